@@ -11,7 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rillcast import plans
-from rillcast.modeling.scoring import score_stream
+from rillcast.modeling.candidates import REGRESSION
+from rillcast.modeling.scoring import as_pipeline, score_stream
+from rillcast.modeling.store import ModelStore
 from rillcast.modeling.weather import SEARCH_SECONDS, SNOWFALL, search_weather_files
 from rillcast.session import build_session
 from rillcast.sources.files import WEATHER_MEASURES, WEATHER_SCHEMA, read_csv_stream
@@ -45,7 +47,8 @@ LIVE_TABLES = {
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Find every function of ``(spark, data_dir)`` in :mod:`rillcast.plans`, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    listed = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(found.name) for found in listed]
     return {
         name: function
         for module in modules
@@ -129,12 +132,17 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def search(spark: SparkSession, args: Arguments) -> None:
     """Search weather CSV files for a model, print the leaderboard and the leader, and save the leader."""
-    report = search_weather_files(spark, args.folder, args.models, args.label, args.seconds)
+    report = search_weather_files(spark, args.folder, args.models, args.label, args.seconds, args.metric)
     report.leaderboard.show(truncate=False)
     report.leader.show(truncate=False)
     print(f"Saved {report.model_id} in {args.models}")
 
 
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Write a saved model as a plain MLlib pipeline, which scores raw rows without this package."""
+    as_pipeline(ModelStore(spark, args.models).load(args.model_id)).save(args.output)
+
+
 def show(spark: SparkSession, args: Arguments) -> None:
     """Read a table that a job has written; give the kind of a live table."""
     _present(LIVE_TABLES.get(args.kind, Table)(spark, args.table).read(), args)
@@ -166,7 +174,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--checkpoint", required=True, help="the folder from which the job resumes")
     stream.add_argument(
-        "--every", dest="trigger", type=every, default=AVAILABLE_NOW, metavar="PERIOD",
+        "--every",
+        dest="trigger",
+        type=every,
+        default=AVAILABLE_NOW,
+        metavar="PERIOD",
         help="keep running, such as '10 seconds'; by default the job stops when it has caught up",
     )
     stream.add_argument("--restarts", type=int, default=0, help="how many failures to recover from")
@@ -204,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(show, [result], "--table").add_argument("--kind", choices=LIVE_TABLES)
     add(ingest_weather, [stream], "--folder", "--table")
     add(score, [stream], "--folder", "--models", "--model-id", "--output")
+    add(export, [], "--models", "--model-id", "--output")
     add(plan, [result], "--data").add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
 
     publishing = add(publish, [broker], "--table", "--value")
@@ -215,7 +228,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     searching = add(search, [], "--folder", "--models")
     searching.add_argument("--label", choices=WEATHER_MEASURES, default=SNOWFALL)
-    searching.add_argument("--seconds", type=float, default=SEARCH_SECONDS, help="start no further model after this")
+    searching.add_argument("--metric", choices=[metric.name for metric in REGRESSION.metrics])
+    searching.add_argument("--seconds", type=float, default=SEARCH_SECONDS, help="the time budget")
     return parser
 
 

@@ -13,20 +13,22 @@ DRAW_RANGE = 2**32
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 
-def _number_sql(name: str) -> str:
+def number_sql(name: str) -> str:
+    """Return :func:`parse_number` as Spark SQL."""
     text = f"cast({quoted(name)} AS string)"
     number = f"try_cast(CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN {text} END AS double)"
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} + 0D END"
+    # Zero times an overflowed number is NaN, and adding zero removes the sign of -0.
+    return f"nanvl({number} + 0D * {number} + 0D, NULL)"
 
 
 def parse_number(name: str) -> Column:
     """Read the named column as a finite decimal. Marks such as ``T``, ``M`` and ``NaN`` are null."""
-    return F.expr(_number_sql(name))
+    return F.expr(number_sql(name))
 
 
 def parse_numbers(names: Sequence[str]) -> list[Column]:
     """Apply :func:`parse_number` to several columns, keeping their names."""
-    return [F.expr(f"{_number_sql(name)} AS {quoted(name)}") for name in names]
+    return [F.expr(f"{number_sql(name)} AS {quoted(name)}") for name in names]
 
 
 def seeded_draw(key: ColumnOrName, seed: int) -> Column:

@@ -12,6 +12,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 # Spark's casts also take bare clock times, region names and trailing text, so the form is checked first.
+# The usual form is a special case of the zoneless one that is several times quicker to match.
+_USUAL = r"\A[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ZONELESS = r"\A\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)?)?)?\s*\z"
 _ZONED = r"\A\s*(?!0000)\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\s*\z"
 _DAY = r"\A\s*(?!0000)\d{4}-\d\d-\d\d\s*\z"
@@ -25,7 +27,8 @@ def parse_event_time(column: ColumnOrName) -> Column:
     text = as_column(column)
     since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     in_utc = F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
-    return F.when(text.rlike(_ZONELESS), in_utc).when(text.rlike(_ZONED), text.try_cast("timestamp"))
+    is_zoneless = text.rlike(_USUAL) | text.rlike(_ZONELESS)
+    return F.when(is_zoneless, in_utc).when(text.rlike(_ZONED), text.try_cast("timestamp"))
 
 
 def parse_day(column: ColumnOrName) -> Column:

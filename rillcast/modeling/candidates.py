@@ -1,18 +1,17 @@
-"""The models that a search tries, and how it judges them for each kind of label."""
+"""The models that a search tries, and the metrics for each kind of label."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, classification, regression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
 
+from rillcast.modeling.metrics import ACCURACY, AUC, AUCPR, LOG_LOSS, MAE, R2, RMSE, Metric
+
 LINEAR = "linear"
 FOREST = "forest"
 BOOSTED = "boosted"
 
-RMSE = "sqrt(avg(pow(prediction - label, 2)))"
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -24,7 +23,7 @@ class Candidate:
 
     @property
     def model_id(self) -> str:
-        return f"{self.family}_{self.number}"
+        return f"m{self.number:02}_{self.family}"
 
 
 # A quick model of each family comes first, so that a search with little time still compares all three.
@@ -43,12 +42,17 @@ CANDIDATES = (
 
 @dataclass(frozen=True)
 class Problem:
-    """A kind of label: the estimator and model class of each family, and the metric that ranks them."""
+    """A kind of label: the estimator and model class of each family, and the metrics that can rank them."""
 
     families: Mapping[str, tuple[type[Estimator], type[Model]]]
-    metric: str
-    measure: Callable[[DataFrame], float | None]
-    higher_is_better: bool = False
+    metrics: Sequence[Metric]
+
+    def metric(self, name: str | None = None) -> Metric:
+        """Look a metric up by name; the first is the default."""
+        names = [metric.name for metric in self.metrics]
+        if name not in (None, *names):
+            raise ValueError(f"this kind of label is measured by one of {names}, not {name!r}")
+        return self.metrics[names.index(name) if name else 0]
 
     def fit(self, candidate: Candidate, rows: DataFrame, seed: int) -> Model:
         estimator = self.families[candidate.family][0](**candidate.settings)
@@ -66,8 +70,7 @@ REGRESSION = Problem(
         FOREST: (regression.RandomForestRegressor, regression.RandomForestRegressionModel),
         BOOSTED: (regression.GBTRegressor, regression.GBTRegressionModel),
     },
-    "rmse",
-    lambda predictions: predictions.selectExpr(RMSE).first()[0],
+    (RMSE, MAE, R2),
 )
 
 TWO_CLASSES = Problem(
@@ -76,21 +79,15 @@ TWO_CLASSES = Problem(
         FOREST: (classification.RandomForestClassifier, classification.RandomForestClassificationModel),
         BOOSTED: (classification.GBTClassifier, classification.GBTClassificationModel),
     },
-    "auc",
-    lambda predictions: BinaryClassificationEvaluator(numBins=0).evaluate(predictions),
-    higher_is_better=True,
+    (AUC, AUCPR, LOG_LOSS, ACCURACY),
 )
 
 # MLlib boosts only between two classes.
-MANY_CLASSES = Problem(
-    {family: TWO_CLASSES.families[family] for family in (LINEAR, FOREST)},
-    "log_loss",
-    lambda predictions: MulticlassClassificationEvaluator(metricName="logLoss").evaluate(predictions),
-)
+MANY_CLASSES = Problem({family: TWO_CLASSES.families[family] for family in (LINEAR, FOREST)}, (LOG_LOSS, ACCURACY))
 
 
 def problem_for(classes: Sequence[str] | None) -> Problem:
-    """Choose the kind of model and its metric from the label's classes, None for a numeric label."""
+    """Choose the kind of model from the label's classes, None for a numeric label."""
     if classes is None:
         return REGRESSION
     if len(classes) < 2:

@@ -10,11 +10,11 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillcast.modeling.candidates import RMSE
 from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
+from rillcast.modeling.metrics import RMSE
 from rillcast.modeling.parallel import map_concurrently
 from rillcast.modeling.search import Search, baseline_rmse
-from rillcast.operators.moments import Moments, moments_by, pooled
+from rillcast.operators.moments import Moments, moments_of, pooled
 from rillcast.operators.splitting import HOLDOUT, TRAIN
 from rillcast.session import materialize, report_frame
 
@@ -22,14 +22,14 @@ from rillcast.session import materialize, report_frame
 def forest_depths(frame: TrainingFrame, depths: Sequence[int], trees: int = 20) -> DataFrame:
     """Fit a random forest of each depth to all training rows, and set its training against its holdout error."""
     training = frame.part(FIT, VALIDATION)
-    common = (baseline_rmse(frame), frame.n_train, frame.n_labelled - frame.n_train)
+    common = (baseline_rmse(frame), frame.n_train, frame.sizes[HOLDOUT])
 
     def trial(depth: int) -> tuple:
         forest = RandomForestRegressor(
             numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.6", seed=frame.seed
         ).fit(training)
-        errors = dict(forest.transform(frame.vectors).groupBy("split").agg(F.expr(RMSE)).collect())
-        return depth, trees, errors[TRAIN], errors.get(HOLDOUT), *common
+        errors = RMSE.measure_each(forest.transform(frame.vectors), "split", [TRAIN, HOLDOUT])
+        return depth, trees, errors[TRAIN], errors[HOLDOUT], *common
 
     schema = (
         "max_depth int, n_trees int, train_rmse double, holdout_rmse double, baseline_rmse double, "
@@ -51,7 +51,8 @@ def boost_with_early_stop(
     MLlib's own early stop has no patience, and it cannot extend a model. So trees are grown ``trees_per_fit``
     at a time, each fit on the residuals of those before it, and trees beyond the stop are discarded.
     """
-    roles = (FIT, VALIDATION, HOLDOUT)
+    if not frame.sizes[VALIDATION]:
+        raise ValueError("there are too few labelled rows to withhold any for validation")
     residuals = frame.vectors.select("role", "features", "label")
     curve: list[tuple[float, ...]] = []
     while True:
@@ -59,7 +60,7 @@ def boost_with_early_stop(
         size = min(trees_per_fit, max_trees - len(curve))
         booster = GBTRegressor(maxIter=size, maxDepth=depth, maxBins=64, stepSize=0.4, seed=frame.seed)
         model = booster.fit(residuals.where(F.col("role") == FIT))
-        curve += zip(*_errors_per_tree(model, residuals, roles))
+        curve += zip(*_errors_per_tree(model, residuals, frame))
         stop = stopping_point([validation for _, validation, _ in curve], patience)
         if stop or len(curve) >= max_trees:
             break
@@ -73,11 +74,13 @@ def boost_with_early_stop(
     return report_frame(frame.spark, rows, schema)
 
 
-def _errors_per_tree(model: Model, rows: DataFrame, roles: Sequence[str]) -> list[list[float]]:
-    def errors(role: str) -> list[float]:
-        return np.sqrt(model.evaluateEachIteration(rows.where(F.col("role") == role), "squared")).tolist()
+def _errors_per_tree(model: Model, residuals: DataFrame, frame: TrainingFrame) -> list[list[float | None]]:
+    def errors(role: str) -> list[float | None]:
+        if not frame.sizes[role]:
+            return [None] * model.getNumTrees
+        return np.sqrt(model.evaluateEachIteration(residuals.where(F.col("role") == role), "squared")).tolist()
 
-    return map_concurrently(rows.sparkSession, errors, roles)
+    return map_concurrently(frame.spark, errors, (FIT, VALIDATION, HOLDOUT))
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ def stack_models(search: Search) -> Stack:
         if (name := f"{card.candidate.family}_prediction") not in members:
             members[name] = search.model(card).fitted
     withheld = _predict_each(members, search.frame.part(VALIDATION))
-    if parts := moments_by(withheld, [*members, "label"], F.lit(0)).get(0):
+    if parts := moments_of(withheld, [*members, "label"]):
         return Stack(members, *non_negative_blend(pooled(parts)))
     return Stack(members, 0.0, [1 / len(members)] * len(members))
 

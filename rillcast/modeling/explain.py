@@ -9,13 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillcast.modeling.candidates import LINEAR, REGRESSION, RMSE
+from rillcast.modeling.candidates import LINEAR
 from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
-from rillcast.modeling.parallel import map_concurrently
 from rillcast.modeling.search import Search
 from rillcast.modeling.store import TrainedModel
 from rillcast.operators.splitting import HOLDOUT
-from rillcast.session import materialize, report_frame, workspace
+from rillcast.session import report_frame, workspace
 
 _ROWS_PER_SHUFFLE_GROUP = 50_000
 
@@ -53,7 +52,7 @@ def shuffled_holdout(frame: TrainingFrame) -> DataFrame:
     neighbour's value, which permutes the column without sorting the table.
     """
     features = frame.preparation.features
-    groups = max(1, math.ceil((frame.n_labelled - frame.n_train) / _ROWS_PER_SHUFFLE_GROUP))
+    groups = max(1, math.ceil(frame.sizes[HOLDOUT] / _ROWS_PER_SHUFFLE_GROUP))
     draw = F.xxhash64(F.lit(f"shuffle {frame.seed}"), frame.key)
     ring = Window.partitionBy(F.pmod(draw, groups)).orderBy(draw)
     values = F.struct(*features)
@@ -67,27 +66,14 @@ def shuffled_holdout(frame: TrainingFrame) -> DataFrame:
     return frame.preparation.assemble(variants.withColumns(swapped)).select("shuffled", "label", "features")
 
 
-def _shuffled_scores(search: Search) -> dict[str | None, float]:
-    predictions = search.leader.fitted.transform(shuffled_holdout(search.frame)).drop("features")
-    if search.problem is REGRESSION:
-        return dict(predictions.groupBy("shuffled").agg(F.expr(RMSE)).collect())
-
-    predictions = materialize(predictions, "shuffled-holdout")
-    variants = [None, *search.frame.preparation.features]
-
-    def measure(variant: str | None) -> float:
-        return search.problem.measure(predictions.where(F.col("shuffled").eqNullSafe(variant)))
-
-    return dict(zip(variants, map_concurrently(search.frame.spark, measure, variants)))
-
-
 def describe_leader(search: Search) -> DataFrame:
     """Describe the best model, one row per feature, with the holdout metric when that feature is shuffled."""
-    frame, candidate, metric = search.frame, search.leader.card.candidate, search.problem.metric
-    scores = _shuffled_scores(search)
-    about = (candidate.model_id, candidate.family, json.dumps(candidate.settings), scores.get(None))
+    frame, candidate, metric = search.frame, search.leader.card.candidate, search.metric.name
+    predictions = search.leader.fitted.transform(shuffled_holdout(frame))
+    scores = search.metric.measure_each(predictions, "shuffled", [None, *frame.preparation.features])
+    about = (candidate.model_id, candidate.family, json.dumps(candidate.settings), scores[None])
     rows = [
-        (feature, share, scores.get(feature), frame.n_imputed[feature], *about)
+        (feature, share, scores[feature], frame.n_imputed[feature], *about)
         for feature, share in feature_importance(search.leader, frame).items()
     ]
     schema = (

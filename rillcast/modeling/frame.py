@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -14,15 +14,20 @@ from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_number, parse_numbers
 from rillcast.operators.planning import evaluate_once
 from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_side
-from rillcast.session import task_count
+from rillcast.session import cached, task_count
+from rillcast.storage.filesystem import FileSystem
 
 # What a row is used for. Training rows are either fitted or withheld to compare candidates.
 FIT = "fit"
 VALIDATION = "validation"
+_ROWS_PER_VALIDATION_ROW = 5
 
 # MLlib's classifiers take no more classes than this.
 _MAX_CLASSES = 100
 
+# A constant feature is filled with its own value. A computed mean could be off in the last digit and make it vary.
+_MEAN = "coalesce(if(min({0}) < max({0}), avg({0}), min({0})), 0D)"
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -34,6 +39,14 @@ class Preparation:
     def features(self) -> list[str]:
         return list(self.means)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the means in a new JSON file, for scoring rows later."""
+        FileSystem(spark, path).write_json(path, self.means)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Preparation":
+        return cls(FileSystem(spark, path).read_json(path))
+
     def fill(self, numbers: DataFrame) -> DataFrame:
         """Fill the gaps in numeric features and count them in ``n_imputed``."""
         gaps = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in self.means))
@@ -50,10 +63,11 @@ class Preparation:
 
 @dataclass(frozen=True)
 class TrainingFrame:
-    """Labelled rows with their ``split``, numeric ``label`` and filled features.
+    """Labelled rows with their ``split``, ``role``, numeric ``label`` and filled features.
 
-    All statistics are of the training rows alone. ``classes`` names the values of a categorical label, which
-    ``label`` numbers from 0, and is None for a numeric one. ``fingerprint`` changes when the training rows do.
+    ``sizes`` counts the rows of each role; all other statistics are of the training rows alone. ``classes`` names
+    the values of a categorical label, which ``label`` numbers from 0, and is None for a numeric one.
+    ``fingerprint`` changes when the training rows do.
     """
 
     rows: DataFrame
@@ -61,8 +75,7 @@ class TrainingFrame:
     seed: int
     classes: list[str] | None
     preparation: Preparation
-    n_labelled: int
-    n_train: int
+    sizes: dict[str, int]
     n_imputed: dict[str, int]
     label_sum: float
     fingerprint: str
@@ -71,16 +84,24 @@ class TrainingFrame:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def n_train(self) -> int:
+        return self.sizes[FIT] + self.sizes[VALIDATION]
+
+    @property
+    def n_labelled(self) -> int:
+        return sum(self.sizes.values())
+
     @property
     def label_mean(self) -> float:
         return self.label_sum / self.n_train
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """The rows with their ``features`` vector and ``role``; a fifth of the training rows is for validation."""
-        withheld = F.pmod(F.xxhash64(self.key, F.lit(self.seed)), 5) == 0
-        role = F.when(F.col("split") == HOLDOUT, HOLDOUT).when(withheld, VALIDATION).otherwise(FIT)
-        return self.preparation.assemble(self.rows).withColumn("role", role)
+        """The rows with their ``features`` vector, ready for MLlib."""
+        if not self.sizes[FIT]:
+            raise ValueError("there are no labelled rows to fit a model to")
+        return self.preparation.assemble(self.rows)
 
     def part(self, *roles: str) -> DataFrame:
         """Return the :attr:`vectors` that have one of the given roles."""
@@ -115,28 +136,33 @@ def _frame(numbers: DataFrame, features: Sequence[str], key: str, seed: int) ->
     if dict(numbers.dtypes)["label"] == "string":
         numbers, classes = _number_classes(numbers)
 
+    withheld = f"pmod(xxhash64({quoted(key)}, {seed}), {_ROWS_PER_VALIDATION_ROW}) = 0"
+    role = f"CASE WHEN split = '{HOLDOUT}' THEN split WHEN {withheld} THEN '{VALIDATION}' ELSE '{FIT}' END"
+    numbers = numbers.withColumn("role", F.expr(role))
+
     names = [quoted(name) for name in features]
     statistics = [
         "count(*) AS n",
+        f"count_if(role = '{FIT}') AS n_fit",
         "sum(label) AS label_sum",
         f"string(sum(decimal(hash({quoted(key)}, label, {', '.join(names)})))) AS checksum",
-        "array(" + ", ".join(f"coalesce(avg({name}), 0D)" for name in names) + ") AS means",
+        "array(" + ", ".join(map(_MEAN.format, names)) + ") AS means",
         "array(" + ", ".join(f"count_if({name} IS NULL)" for name in names) + ") AS gaps",
     ]
     sides = {row.split: row for row in numbers.groupBy("split").agg(*map(F.expr, statistics)).collect()}
-    train = sides.get(TRAIN)
-    preparation = Preparation(dict(zip(features, train.means)) if train else dict.fromkeys(features, 0.0))
+    nothing = Row(n=0, n_fit=0, label_sum=0.0, checksum="", means=[0.0] * len(names), gaps=[0] * len(names))
+    train, holdout = sides.get(TRAIN, nothing), sides.get(HOLDOUT, nothing)
+    preparation = Preparation(dict(zip(features, train.means)))
     return TrainingFrame(
         rows=preparation.fill(numbers),
         key=key,
         seed=seed,
         classes=classes,
         preparation=preparation,
-        n_labelled=sum(side.n for side in sides.values()),
-        n_train=train.n if train else 0,
-        n_imputed=dict(zip(features, train.gaps)) if train else dict.fromkeys(features, 0),
-        label_sum=train.label_sum if train else 0.0,
-        fingerprint=f"{seed}:{train.checksum if train else 0}",
+        sizes={FIT: train.n_fit, VALIDATION: train.n - train.n_fit, HOLDOUT: holdout.n},
+        n_imputed=dict(zip(features, train.gaps)),
+        label_sum=train.label_sum,
+        fingerprint=f"{seed}:{train.checksum}",
     )
 
 
@@ -168,8 +194,6 @@ def cached_training_frame(
     however the input was partitioned, and also after a lost executor's share has been recomputed.
     """
     placed = df.repartition(task_count(df.sparkSession), key)
-    numbers = labelled_numbers(placed, label, features, key, seed=seed, **options).sortWithinPartitions(key).persist()
-    try:
+    numbers = labelled_numbers(placed, label, features, key, seed=seed, **options).sortWithinPartitions(key)
+    with cached(numbers):
         yield _frame(numbers, features, key, seed)
-    finally:
-        numbers.unpersist()

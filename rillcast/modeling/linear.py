@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_numbers
 from rillcast.modeling.frame import TrainingFrame, labelled_numbers
-from rillcast.operators.moments import Moments, moments_by, observed_means, pooled
+from rillcast.operators.moments import Moments, moments_by, moments_of, observed_means, pooled, pooled_with_means
 from rillcast.operators.planning import evaluate_once
 from rillcast.operators.splitting import HOLDOUT, TRAIN
 from rillcast.session import report_frame
@@ -94,8 +94,7 @@ def ridge_cross_validation(
         squares = count = 0
         for fitted, tested in trials:
             if fitted and tested:
-                means = observed_means(fitted)
-                fit_rows, test_rows = (pooled(part.filled(means) for part in side) for side in (fitted, tested))
+                fit_rows, test_rows = pooled_with_means(fitted), pooled_with_means(tested, observed_means(fitted))
                 squares += test_rows.count * fit_linear(fit_rows, penalty).mean_squared_error(test_rows)
                 count += test_rows.count
         return (squares / count) ** 0.5 if count else None
@@ -116,9 +115,8 @@ def elastic_net_path(
     """Fit the training rows once per penalty, and report the standardised coefficients and the objective."""
     numbers = labelled_numbers(df, label, features).where(F.col("split") == TRAIN)
     rows = []
-    if parts := moments_by(numbers, [*features, "label"], F.lit(0)).get(0):
-        means = observed_means(parts)
-        train = pooled(part.filled(means) for part in parts)
+    if parts := moments_of(numbers, [*features, "label"]):
+        train = pooled_with_means(parts)
         for step, penalty in enumerate(penalties, 1):
             l1, l2 = penalty * l1_share, penalty * (1 - l1_share)
             model = fit_linear(train, l2, l1)
@@ -165,7 +163,7 @@ def line_per_group(points: DataFrame, group: str, noise: float = 1e-9) -> DataFr
 
 
 def logistic_fit(frame: TrainingFrame, l2: float = 0.01) -> DataFrame:
-    """Minimise the mean log loss + ``l2`` / 2 * sum b² on standardised features; no row unless there are two classes."""
+    """Minimise the mean log loss + ``l2`` / 2 * sum b² on standardised features. One class gives no row."""
     schema = (
         "intercept double, coefficients array<double>, objective double, holdout_log_loss double, "
         "n_train bigint, n_positive bigint"

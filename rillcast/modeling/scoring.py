@@ -1,10 +1,14 @@
 """Applying a trained model to new rows, and measuring its errors."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillcast.modeling.candidates import RMSE
+from rillcast.functions.columns import quoted
+from rillcast.functions.numbers import number_sql
 from rillcast.modeling.frame import TrainingFrame
+from rillcast.modeling.metrics import MAE, RMSE
 from rillcast.modeling.store import ModelStore, TrainedModel
 from rillcast.operators.splitting import HOLDOUT
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger
@@ -31,14 +35,32 @@ def score_stream(
     return append_events(score(model, rows), path, checkpoint, trigger)
 
 
+def as_pipeline(model: TrainedModel) -> PipelineModel:
+    """Restate a model with MLlib's own stages, so that any Spark program can load it and score raw rows.
+
+    The pipeline adds ``prediction`` and, for a classifier, ``predicted_class``.
+    """
+    means, classes = model.card.preparation.means, model.card.classes
+    inputs = {f"{name}_filled": f"coalesce({number_sql(name)}, {mean!r}D)" for name, mean in means.items()}
+    filling = ", ".join(f"{value} AS {quoted(name)}" for name, value in inputs.items())
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {filling} FROM __THIS__"),
+        VectorAssembler(inputCols=list(inputs), outputCol="features"),
+        model.fitted,
+    ]
+    if classes:
+        stages.append(IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes))
+    return PipelineModel(stages)
+
+
 def holdout_errors(model: TrainedModel, frame: TrainingFrame, group: str) -> DataFrame:
     """Compare a regression with predicting the training mean, per ``group`` and overall, where that is null."""
-    errors = [
-        "count(*) AS n_rows",
-        "avg(label) AS actual_mean",
-        f"sqrt(avg(pow(label - double('{frame.label_mean!r}'), 2))) AS baseline_rmse",
-        f"{RMSE} AS rmse",
-        "avg(abs(prediction - label)) AS mae",
-        "avg(prediction - label) AS bias",
-    ]
-    return model.fitted.transform(frame.part(HOLDOUT)).rollup(group).agg(*map(F.expr, errors))
+    predictions = model.fitted.transform(frame.part(HOLDOUT)).withColumn("baseline", F.lit(frame.label_mean))
+    return predictions.rollup(group).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("avg(label) AS actual_mean"),
+        F.expr("sqrt(avg(pow(baseline - label, 2))) AS baseline_rmse"),
+        RMSE.aggregate().alias("rmse"),
+        MAE.aggregate().alias("mae"),
+        F.expr("avg(prediction - label) AS bias"),
+    )

@@ -9,8 +9,9 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillcast.modeling.candidates import CANDIDATES, REGRESSION, Candidate, Problem, problem_for
+from rillcast.modeling.candidates import CANDIDATES, Candidate, problem_for
 from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
+from rillcast.modeling.metrics import RMSE, Metric
 from rillcast.modeling.parallel import map_concurrently
 from rillcast.modeling.store import ModelCard, ModelStore, TrainedModel
 from rillcast.operators.splitting import HOLDOUT
@@ -22,7 +23,7 @@ class Search:
     """A finished search, with the cards of its models from best to worst."""
 
     frame: TrainingFrame
-    problem: Problem
+    metric: Metric
     cards: list[ModelCard]
     fitted: dict[str, Model]
     journal: ModelStore | None
@@ -40,6 +41,7 @@ class Search:
 
 def search_models(
     frame: TrainingFrame,
+    metric: str | None = None,
     max_runtime_secs: float | None = None,
     max_models: int | None = None,
     candidates: Sequence[Candidate] = CANDIDATES,
@@ -47,71 +49,81 @@ def search_models(
 ) -> Search:
     """Fit candidates and rank them on the same withheld training rows. The holdout plays no part.
 
-    Candidates start in waves of one per family. The first wave always finishes, and no later one starts once
-    ``max_runtime_secs`` have passed. Each finished model goes to ``journal``, and a later search of the same
-    training rows takes it from there instead of fitting it again.
+    The label decides between regression and classification, and the default ``metric``. Candidates start in
+    waves of one per family. The first wave always finishes; another starts only if the time that the last one
+    took still fits into ``max_runtime_secs``. Each finished model goes to ``journal``, and a later search of
+    the same training rows takes it from there instead of fitting it again.
     """
     if frame.n_train == 0:
         raise ValueError("there are no labelled training rows")
     deadline = time.monotonic() + (math.inf if max_runtime_secs is None else max_runtime_secs)
     problem = problem_for(frame.classes)
+    criterion = problem.metric(metric)
     wanted = [candidate for candidate in candidates if candidate.family in problem.families][:max_models]
-    cards = _finished_earlier(journal, wanted, frame) if journal else []
+    cards = _finished_earlier(journal, wanted, frame, criterion) if journal else []
     waiting = [candidate for candidate in wanted if candidate not in [card.candidate for card in cards]]
     run = 1 + max((card.run for card in cards), default=0)
     fit_rows, validation_rows = frame.part(FIT), frame.part(VALIDATION)
 
     def train(candidate: Candidate) -> TrainedModel:
-        fitted = problem.fit(candidate, fit_rows, frame.seed)
-        score = problem.measure(fitted.transform(validation_rows))
-        model = TrainedModel(ModelCard(candidate, frame.preparation, frame.classes, score, frame.fingerprint, run), fitted)
+        weights = problem.fit(candidate, fit_rows, frame.seed)
+        score = criterion.measure(weights.transform(validation_rows))
+        card = ModelCard(candidate, frame.preparation, frame.classes, criterion.name, score, frame.fingerprint, run)
+        model = TrainedModel(card, weights)
         if journal:
             journal.save(model)
         return model
 
-    fitted = {}
-    while waiting and (len(cards) < len(problem.families) or time.monotonic() < deadline):
-        wave, waiting = waiting[: len(problem.families)], waiting[len(problem.families) :]
+    fitted, wave_size, wave_seconds = {}, len(problem.families), 0.0
+    while waiting and (len(cards) < wave_size or time.monotonic() + wave_seconds < deadline):
+        wave, waiting = waiting[:wave_size], waiting[wave_size:]
+        started = time.monotonic()
         for model in map_concurrently(frame.spark, train, wave):
             cards.append(model.card)
             fitted[model.card.model_id] = model.fitted
-    return Search(frame, problem, sorted(cards, key=lambda card: _standing(card, problem)), fitted, journal)
+        wave_seconds = time.monotonic() - started
+    return Search(frame, criterion, sorted(cards, key=lambda card: _standing(card, criterion)), fitted, journal)
 
 
-def _finished_earlier(journal: ModelStore, wanted: Sequence[Candidate], frame: TrainingFrame) -> list[ModelCard]:
-    cards = (journal.card(candidate.model_id) for candidate in wanted)
-    return [card for card in cards if card and card.candidate in wanted and card.fingerprint == frame.fingerprint]
+def _finished_earlier(
+    journal: ModelStore, wanted: Sequence[Candidate], frame: TrainingFrame, metric: Metric
+) -> list[ModelCard]:
+    saved = (journal.card(candidate.model_id) for candidate in wanted)
+    return [
+        card
+        for card in saved
+        if card and card.candidate in wanted and (card.fingerprint, card.metric) == (frame.fingerprint, metric.name)
+    ]
 
 
-def _standing(card: ModelCard, problem: Problem) -> tuple[float, str]:
+def _standing(card: ModelCard, metric: Metric) -> tuple[float, str]:
     score = card.validation_score
     if score is None or math.isnan(score):
         return math.inf, card.model_id
-    return -score if problem.higher_is_better else score, card.model_id
+    return -score if metric.higher_is_better else score, card.model_id
 
 
 def leaderboard(search: Search) -> DataFrame:
     """List the models, best first, with their metric on the validation rows and on the holdout."""
-    problem, holdout = search.problem, search.frame.part(HOLDOUT)
+    holdout = search.frame.part(HOLDOUT)
 
     def entry(ranked: tuple[int, ModelCard]) -> tuple:
         rank, card = ranked
-        holdout_score = problem.measure(search.model(card).fitted.transform(holdout))
+        holdout_score = search.metric.measure(search.model(card).fitted.transform(holdout))
         return rank, card.model_id, card.candidate.family, card.validation_score, holdout_score
 
     rows = map_concurrently(search.frame.spark, entry, enumerate(search.cards, 1))
-    return report_frame(search.frame.spark, rows, leaderboard_schema(problem))
+    return report_frame(search.frame.spark, rows, leaderboard_schema(search.metric))
 
 
-def leaderboard_schema(problem: Problem) -> str:
-    """Return the columns of a leaderboard, which are named after the problem's metric."""
-    metric = problem.metric
-    return f"rank int, model_id string, family string, validation_{metric} double, holdout_{metric} double"
+def leaderboard_schema(metric: Metric) -> str:
+    """Return the columns of a leaderboard, which are named after its metric."""
+    return f"rank int, model_id string, family string, validation_{metric.name} double, holdout_{metric.name} double"
 
 
 def baseline_rmse(frame: TrainingFrame) -> float | None:
     """Return the holdout error of always predicting the training mean, which a useful model must beat."""
-    return REGRESSION.measure(frame.part(HOLDOUT).withColumn("prediction", F.lit(frame.label_mean)))
+    return RMSE.measure(frame.part(HOLDOUT).withColumn("prediction", F.lit(frame.label_mean)))
 
 
 def save_leader(search: Search, path: str) -> str:

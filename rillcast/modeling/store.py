@@ -17,6 +17,7 @@ class ModelCard:
     candidate: Candidate
     preparation: Preparation
     classes: list[str] | None
+    metric: str
     validation_score: float | None
     fingerprint: str
     run: int

@@ -44,12 +44,17 @@ class SearchReport:
 
 
 def search_weather_files(
-    spark: SparkSession, folder: str, models: str, label: str = SNOWFALL, max_runtime_secs: float = SEARCH_SECONDS
+    spark: SparkSession,
+    folder: str,
+    models: str,
+    label: str = SNOWFALL,
+    max_runtime_secs: float = SEARCH_SECONDS,
+    metric: str | None = None,
 ) -> SearchReport:
     """Read weather CSV files, set 20% aside, search for a model of ``label`` and save the best under ``models``."""
     rows = with_content_key(read_csv(spark, folder, WEATHER_SCHEMA).select(*WEATHER_COLUMNS))
     with cached_training_frame(rows, label, features_for(label)) as frame:
-        search = search_models(frame, max_runtime_secs)
+        search = search_models(frame, metric, max_runtime_secs)
         steps = [leaderboard, describe_leader, lambda finished: save_leader(finished, models)]
         board, leader, model_id = map_concurrently(spark, lambda step: step(search), steps)
         context = {

@@ -18,6 +18,10 @@ from rillcast.functions.columns import quoted
 # Rows are summarised per pattern of missing columns, of which there can be two to the power of this.
 _MAX_COLUMNS = 12
 
+# Sums of products lose digits when a column lies far from zero for its spread. If its variance is below this
+# share of its squared mean, the table is summarised again, centred.
+_LEAST_RELATIVE_VARIANCE = 1e-4
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -78,7 +82,15 @@ def observed_means(parts: Sequence[Moments]) -> np.ndarray:
     """Return each column's mean over the rows that have it, or 0 if none do."""
     sums = sum(part.count * np.nan_to_num(part.mean) for part in parts)
     counts = sum(part.count * part.present for part in parts)
-    return sums / np.maximum(counts, 1)
+    # Held within the bounds, the mean of a constant column is exactly its value, and filling keeps it constant.
+    low, high = np.fmin.reduce([part.low for part in parts]), np.fmax.reduce([part.high for part in parts])
+    return np.where(counts > 0, np.clip(sums / np.maximum(counts, 1), low, high), 0)
+
+
+def pooled_with_means(parts: Sequence[Moments], means: np.ndarray | None = None) -> Moments:
+    """Add up parts after filling their missing columns with ``means``, by default their own observed ones."""
+    means = observed_means(parts) if means is None else means
+    return pooled(part.filled(means) for part in parts)
 
 
 def moments_by(df: DataFrame, columns: Sequence[str], group: Column) -> dict[object, list[Moments]]:
@@ -88,22 +100,41 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: Column) -> dict[obj
     """
     if len(columns) > _MAX_COLUMNS:
         raise ValueError(f"at most {_MAX_COLUMNS} columns can be summarised together")
-    names = [quoted(name) for name in columns]
-    upper = np.triu_indices(len(names))
-    covariances = ", ".join(f"covar_pop({names[i]}, {names[j]})" for i, j in zip(*upper))
-
-    def per_column(function: str) -> Column:
-        return F.expr("array(" + ", ".join(f"{function}({name})" for name in names) + ")")
-
+    groups = _summarize(df, columns, group, np.zeros(len(columns)))
+    if parts := [part for own in groups.values() for part in own]:
+        whole = pooled_with_means(parts)
+        if (whole.varies & (np.diag(whole.covariance) < _LEAST_RELATIVE_VARIANCE * whole.mean**2)).any():
+            return _summarize(df, columns, group, whole.mean)
+    return groups
+
+
+def moments_of(df: DataFrame, columns: Sequence[str]) -> list[Moments]:
+    """Summarise a whole table, one part per pattern of missing columns."""
+    return moments_by(df, columns, F.lit(0)).get(0, [])
+
+
+def _summarize(df: DataFrame, columns: Sequence[str], group: Column, origin: np.ndarray) -> dict[object, list[Moments]]:
+    """Sum the values and their products, measured from ``origin``. That is several times quicker than ``covar_pop``."""
+    size, names = len(columns), [quoted(name) for name in columns]
+    values = [f"({name} - {shift!r}D)" if shift else name for name, shift in zip(names, origin.tolist())]
+    upper = np.triu_indices(size)
+    arrays = [
+        [f"min({name})" for name in names],
+        [f"max({name})" for name in names],
+        [f"sum({value})" for value in values],
+        [f"sum({values[i]} * {values[j]})" for i, j in zip(*upper)],
+    ]
     pattern = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(names)))
     summaries = df.groupBy(pattern.alias("pattern"), group.alias("group")).agg(
-        F.expr("count(*)"), *map(per_column, ["avg", "min", "max"]), F.expr(f"array({covariances})")
+        F.expr("count(*)"), *(F.expr(f"array({', '.join(array)})") for array in arrays)
     )
 
     groups = defaultdict(list)
-    for _, value, count, *arrays in sorted(summaries.collect(), key=lambda row: row.pattern):
-        mean, low, high, covariance = (np.array(array, dtype=float) for array in arrays)
-        scatter = np.zeros((len(names), len(names)))
-        scatter[upper] = scatter.T[upper] = count * np.nan_to_num(covariance)
-        groups[value].append(Moments(count, mean, scatter, low, high))
+    for _, value, count, *found in sorted(summaries.collect(), key=lambda row: row.pattern):
+        low, high, sums, packed = (np.array(array, dtype=float) for array in found)
+        products = np.empty((size, size))
+        products[upper] = products.T[upper] = packed
+        varies = low < high
+        scatter = np.where(np.outer(varies, varies), products - np.outer(sums, sums) / count, 0)
+        groups[value].append(Moments(count, np.where(varies, origin + sums / count, low), scatter, low, high))
     return dict(groups)

@@ -10,7 +10,6 @@ from rillcast.session import materialize
 # Offsets are cut into blocks by dropping low bits. No task sees more of a partition than one block.
 _COUNTING_BITS = 12
 _SORTING_BITS = 16
-_SUMMARY_BITS = 22
 
 
 class DataLossError(RuntimeError):
@@ -44,7 +43,7 @@ def offset_holes(records: DataFrame) -> DataFrame:
         .where("getbit(bits & ~(shiftleft(bits, 1) & shiftrightunsigned(bits, 1)), bit) = 1")
         .selectExpr("partition_id", "word * 64 + bit AS before", "getbit(shiftleft(bits, 1), bit) = 0 AS opens")
     )
-    block = F.shiftright("before", _SUMMARY_BITS)
+    block = F.shiftright("before", _SORTING_BITS)
     paired = over_preceding(edges, ["partition_id"], ["before"], block, {"after": (F.max, F.col("before"))})
     return paired.where("opens AND (after IS NULL OR after + 1 < before)").drop("opens")
 
@@ -107,7 +106,7 @@ def reader_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
         stretches.unionByName(standing, allowMissingColumns=True),
         ["partition_id"],
         ["start", "size"],
-        F.shiftright("start", _SUMMARY_BITS),
+        F.shiftright("start", _SORTING_BITS),
         {"unread": (F.sum, F.col("size")), "oldest_unread": (F.min, F.col("oldest"))},
         descending=True,
     )

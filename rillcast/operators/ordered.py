@@ -56,7 +56,10 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     """Number each key's rows from 0 without gaps, in ``order``; with no order, as they lie and unshuffled."""
     rows = df
     if order:
-        rows = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*keys, *order, "_tie")
+        # Ties are broken so that copies of a row can be spread too. Sorting first makes a retried task break
+        # them as before; otherwise it could send a row to another block and so lose or double it.
+        rows = df.sortWithinPartitions(F.xxhash64(*df.columns)).withColumn("_tie", F.monotonically_increasing_id())
+        rows = rows.repartitionByRange(*keys, *order, "_tie")
     rows = rows.sortWithinPartitions(*keys, *order).select(
         *df.columns,
         F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("block")).alias("_run"),

@@ -58,7 +58,7 @@ def timed_events(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def check_lines(records: DataFrame) -> DataFrame:
-    """Parse records and add ``reason``: the first fault of the line, or null for a sound one."""
+    """Parse records. A faulty one also has the first ``reason`` that applies, and its ``raw`` content."""
     fields = F.size(split_tokens(decode_utf8("msg_value")))
     counted = records.withColumn("fields", fields)
     reason = f"""
@@ -70,7 +70,8 @@ def check_lines(records: DataFrame) -> DataFrame:
              WHEN type = '' THEN 'empty_type'
         END"""
     events = parse_events(counted, keep=[*ARRIVAL_ORDER, "msg_key", "msg_value", "fields"])
-    return events.withColumn("reason", F.expr(reason)).drop("fields")
+    raw = "if(reason IS NULL, NULL, struct(msg_time, msg_key, msg_value)) AS raw"
+    return events.withColumn("reason", F.expr(reason)).selectExpr(*RECORD_ID, *EVENT_FIELDS, "reason", raw)
 
 
 def render_line(df: DataFrame, columns: Sequence[str]) -> Column:

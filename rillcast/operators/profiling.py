@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillcast.functions.numbers import parse_number, parse_numbers
-from rillcast.operators.moments import moments_by, pooled
+from rillcast.operators.moments import moments_of, pooled
 from rillcast.operators.ordered import over_preceding, range_blocks
 from rillcast.operators.planning import evaluate_once
 from rillcast.session import report_frame
@@ -36,14 +36,14 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 10_000
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 1000
 ) -> DataFrame:
     """Estimate percentiles of each column's numbers, to a rank error of ``1 / accuracy``."""
-    estimates = F.percentile_approx(parse_number("text"), [percent / 100 for percent in percents], accuracy)
+    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     per_column = (
-        _cells(df, columns)
+        evaluate_once(_cells(df, columns).select("column_name", parse_number("text").alias("value")))
         .groupBy("column_name")
-        .agg(F.count(parse_number("text")).alias("numbers"), estimates.alias("estimate"))
+        .agg(F.count("value").alias("numbers"), estimates.alias("estimate"))
         .withColumn("percent", F.lit(list(percents)))
     )
     listed = per_column.selectExpr("column_name", "numbers", "inline(arrays_zip(percent, estimate))")
@@ -53,7 +53,7 @@ def column_quantiles(
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Correlate every pair of columns over the rows where both are numbers; null if either is constant."""
     names = sorted(columns)
-    parts = moments_by(evaluate_once(df.select(parse_numbers(names))), names, F.lit(0)).get(0, [])
+    parts = moments_of(evaluate_once(df.select(parse_numbers(names))), names)
 
     def correlate(a: int, b: int) -> tuple:
         shared = [part for part in parts if part.present[a] and part.present[b]]

@@ -147,7 +147,7 @@ def lateness_by_type(events: DataFrame) -> DataFrame:
         events.groupBy("msg_time").agg(F.expr("max(date_time) AS newest")),
         [],
         ["msg_time"],
-        time_bucket("msg_time", MINUTE),
+        time_bucket("msg_time", HOUR),
         {"front": (F.max, F.col("newest"))},
     )
     lateness = F.when(F.isnotnull("date_time"), F.greatest(micros_between("date_time", "front"), F.lit(0)))
@@ -164,7 +164,7 @@ def lateness_by_type(events: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delay_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Estimate per type the seconds from a timed event to its arrival, to a rank error of ``1 / accuracy``."""
     return (
         events.withColumn("delay", micros_between("date_time", "msg_time") / 1e6)

@@ -31,6 +31,11 @@ def typed_weather(rows: DataFrame) -> DataFrame:
 
 
 def check_weather(rows: DataFrame) -> DataFrame:
-    """Type the rows and list in ``rules`` those that each breaks. A comparison with a missing number passes."""
-    broken = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in RULES.items())
-    return typed_weather(rows).withColumn("rules", F.expr(f"array_compact(array({broken}))"))
+    """Type the rows and list in ``rules`` those that each breaks; only rows that break one keep ``raw``.
+
+    A comparison with a missing number passes.
+    """
+    broken = ", ".join(f"if({condition}, '{name}', '')" for name, condition in RULES.items())
+    # Unlike array_compact, array_remove stays inside generated code.
+    checked = typed_weather(rows).withColumn("rules", F.expr(f"array_remove(array({broken}), '')"))
+    return checked.withColumn("raw", F.expr("if(size(rules) > 0, raw, NULL)"))

@@ -1,6 +1,7 @@
 """Running counts of sensor events, as published, across restarts and failures."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,7 @@ def sensor_count_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = open_topic(spark, work, "totals")
     with TableReplay(load_table(spark, data_dir, "sensor_topic"), cut_at("msg_time", STOPPED_AT)) as replay:
         events = parse_events(read_topic(replay.topic(), EARLIEST))
-
-        def start(trigger: Trigger) -> Job:
-            return counts.resume_counts(events, ["type"], totals, f"{work}/checkpoint", trigger)
-
+        start = partial(counts.resume_counts, events, ["type"], totals, f"{work}/checkpoint")
         replay.run(start, [0])
         before = last_snapshot(totals).selectExpr("type", "total AS total_before", "0L AS total")
         replay.run(start, [1])
@@ -155,7 +153,7 @@ def file_to_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     shipped, totals = open_topic(spark, work, "lines"), open_topic(spark, work, "totals")
     lines = load_table(spark, data_dir, "sensor_files")
     with FileReplay(lines, equal_spans(lines, "landed_at", 2)) as landing:
-        landing.run(lambda trigger: counts.count_files(landing.path, shipped, totals, f"{work}/checkpoint", trigger), [0, 1])
+        landing.run(partial(counts.count_files, landing.path, shipped, totals, f"{work}/checkpoint"), [0, 1])
     return last_snapshot(totals).select("key", "value")
 
 

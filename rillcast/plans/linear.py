@@ -74,7 +74,8 @@ SNOW_STATION_MODELS_SQL = f"""
                if(count(DISTINCT prcp_in) > 1, regr_intercept(snow_in, prcp_in), NULL) AS intercept,
                if(count(DISTINCT prcp_in) > 1 AND count(DISTINCT snow_in) > 1, regr_r2(snow_in, prcp_in), NULL) AS r2
         FROM (SELECT DISTINCT station_id FROM weather_days)
-        LEFT JOIN (FROM {sql.WEATHER} WHERE tmean_f <= {FREEZING_F} AND prcp_in + snow_in IS NOT NULL) USING (station_id)
+        LEFT JOIN (FROM {sql.WEATHER} WHERE tmean_f <= {FREEZING_F} AND prcp_in + snow_in IS NOT NULL)
+        USING (station_id)
         GROUP BY station_id
     )
 """

@@ -1,15 +1,15 @@
 """Model searches on the weather history, and what is done with their leaders."""
 
 from contextlib import AbstractContextManager
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillcast.functions.numbers import parse_number
 from rillcast.modeling import ensembles, explain
-from rillcast.modeling.candidates import CANDIDATES, FOREST, TWO_CLASSES
+from rillcast.modeling.candidates import CANDIDATES, FOREST
 from rillcast.modeling.frame import TrainingFrame, cached_training_frame
+from rillcast.modeling.metrics import AUC
 from rillcast.modeling.scoring import holdout_errors, score, score_stream
 from rillcast.modeling.search import Search, leaderboard, leaderboard_schema, save_leader, search_models
 from rillcast.modeling.store import ModelStore
@@ -58,9 +58,9 @@ def snow_day_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank classifiers of whether a day had snow; there are none if training holds only one kind of day."""
     with _history(spark, data_dir, SNOW_DAY) as frame:
         if len(frame.classes) == 2:
-            board = leaderboard(search_models(frame, SEARCH_SECONDS))
+            board = leaderboard(search_models(frame, max_runtime_secs=SEARCH_SECONDS))
         else:
-            board = report_frame(spark, [], leaderboard_schema(TWO_CLASSES))
+            board = report_frame(spark, [], leaderboard_schema(AUC))
     return board.selectExpr("*", f"{frame.n_train}L AS n_train", f"{int(frame.label_sum)}L AS n_snow")
 
 
@@ -76,11 +76,10 @@ def model_search_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with _history(spark, data_dir) as frame:
         search_models(frame, max_models=3, journal=ModelStore(spark, f"{work}/journal"))
         search = search_models(frame, max_models=6, journal=ModelStore(spark, f"{work}/journal"))
-    cards = sorted(search.cards, key=lambda card: (card.validation_score or 0, card.candidate.number))
-    save_leader(replace(search, cards=cards), f"{work}/models")
+    save_leader(search, f"{work}/models")
     rows = [
         (card.candidate.number, card.candidate.family, card.run, card.validation_score, rank, frame.n_train)
-        for rank, card in enumerate(cards, 1)
+        for rank, card in enumerate(search.cards, 1)
     ]
     schema = "candidate int, family string, trained_in_run int, validation_rmse double, rank int, n_train bigint"
     return report_frame(spark, rows, schema)

@@ -23,9 +23,8 @@ DECODED_MESSAGES_SQL = f"SELECT topic, partition_id, msg_offset, key, value FROM
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each sensor message at its commas."""
     tokens = split_tokens(decode_utf8("msg_value"), ",").alias("tokens")
-    return load_table(spark, data_dir, "sensor_topic").select(*RECORD_ID, tokens).withColumn(
-        "n_tokens", F.array_size("tokens")
-    )
+    split = load_table(spark, data_dir, "sensor_topic").select(*RECORD_ID, tokens)
+    return split.withColumn("n_tokens", F.array_size("tokens"))
 
 
 MESSAGE_TOKENS_SQL = f"SELECT partition_id, msg_offset, tokens, len(tokens)::int AS n_tokens FROM {sql.EVENTS}"

@@ -61,7 +61,8 @@ def file_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, "sensor_files")
     with FileReplay(lines, equal_spans(lines, "landed_at", 2)) as landing:
         for arrival in (0, 1):
-            landing.run(lambda trigger: ship_lines(landing.path, topic, f"{work}/checkpoint", trigger), [arrival])
+            landing.deliver(arrival)
+            ship_lines(landing.path, topic, f"{work}/checkpoint").wait()
     return decode_key_value(topic.scan())
 
 

@@ -21,7 +21,8 @@ from rillcast.streaming.replay import TableReplay, equal_spans, replay_in_order
 from rillcast.streaming.sinks import append_events, drain, write_csv_stream
 
 _TOTALS_SQL = f"""(
-    SELECT *, regexp_replace(value, ':[0-9]+$', '') AS type, try_cast(regexp_extract(value, '[0-9]+$') AS bigint) AS total
+    SELECT *, regexp_replace(value, ':[0-9]+$', '') AS type,
+           try_cast(regexp_extract(value, '[0-9]+$') AS bigint) AS total
     FROM {sql.records("totals_topics")} WHERE regexp_matches(value, ':[0-9]{{1,18}}$')
 )"""
 
@@ -171,7 +172,9 @@ LATEST_PUBLISHED_TOTALS_SQL = f"""
     SELECT type, count(*) AS sites, sum(total)::bigint AS total, max(msg_time) AS updated_at
     FROM (
         FROM {_TOTALS_SQL}
-        QUALIFY row_number() OVER (PARTITION BY topic, type ORDER BY msg_time DESC, partition_id DESC, msg_offset DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY topic, type ORDER BY msg_time DESC, partition_id DESC, msg_offset DESC
+        ) = 1
     )
     GROUP BY type
 """
@@ -187,8 +190,8 @@ PUBLISHED_TOTAL_INCREMENTS_SQL = f"""
            sum(if(total < previous, total, total - previous))::bigint AS increase,
            count(*) FILTER (total < previous) AS resets
     FROM (
-        SELECT *, lag(total, 1, total) OVER (PARTITION BY topic, type ORDER BY msg_time, partition_id, msg_offset) AS previous
-        FROM {_TOTALS_SQL}
+        SELECT *, lag(total, 1, total) OVER sent AS previous FROM {_TOTALS_SQL}
+        WINDOW sent AS (PARTITION BY topic, type ORDER BY msg_time, partition_id, msg_offset)
     )
     GROUP BY ALL
 """

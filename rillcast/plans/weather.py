@@ -86,6 +86,7 @@ WEATHER_STATION_SPLIT_SQL = f"SELECT row_id, station_id, {sql.side('station_id')
 def weather_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the labelled weather rows into numbers, filling gaps with the means of the training rows."""
     frame = prepare_training_frame(load_table(spark, data_dir, "weather_days"), SNOWFALL, SNOW_FEATURES)
+    frame.preparation.save(spark, f"{workspace(spark, 'training-frame')}/means.json")
     return frame.rows.select("row_id", "split", F.col("label").alias(SNOWFALL), *SNOW_FEATURES)
 
 
@@ -193,10 +194,14 @@ def weather_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 WEATHER_FEATURE_DRIFT_SQL = f"""
     WITH cells AS (
         SELECT name, value, true AS old FROM {_cells_sql("weather_days", SNOW_FEATURES)}
-        UNION ALL SELECT name, value, false FROM {_cells_sql("(SELECT DISTINCT * FROM weather_incoming)", SNOW_FEATURES)}
+        UNION ALL
+        SELECT name, value, false FROM {_cells_sql("(SELECT DISTINCT * FROM weather_incoming)", SNOW_FEATURES)}
     ), edges AS (
         SELECT name, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
-        FROM (SELECT name, list(value ORDER BY value) FILTER (old AND value IS NOT NULL) AS sorted FROM cells GROUP BY name)
+        FROM (
+            SELECT name, list(value ORDER BY value) FILTER (old AND value IS NOT NULL) AS sorted
+            FROM (SELECT unnest({list(SNOW_FEATURES)}) AS name) LEFT JOIN cells USING (name) GROUP BY name
+        )
     ), binned AS (
         SELECT name, old, if(value IS NULL, 10, len([edge FOR edge IN edges IF edge < value])) AS bin
         FROM cells JOIN edges USING (name)

@@ -81,8 +81,8 @@ LATE_EVENT_AUDIT_SQL = f"""
            count(*) FILTER (late > 600e6) AS over_10_minutes, count(*) FILTER (late > 3600e6) AS over_1_hour,
            count(*) FILTER (late > 86400e6) AS over_1_day, max(late) // 1000000 AS max_late_seconds
     FROM (
-        SELECT type, date_time,
-               if(date_time IS NULL, NULL, greatest(max(epoch_us(date_time)) OVER earlier - epoch_us(date_time), 0)) AS late
+        SELECT type, date_time, max(date_time) OVER earlier AS front,
+               if(date_time IS NULL, NULL, greatest(epoch_us(front) - epoch_us(date_time), 0)) AS late
         FROM {sql.EVENTS}
         WINDOW earlier AS (ORDER BY epoch_us(msg_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )

@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from rillcast.operators.parsing import ISO_TIMES
 
@@ -30,7 +31,9 @@ def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.readStream.options(recursiveFileLookup=True, **options).text(path)
 
 
-def _read_csv(reader, path: str, schema: str, header: bool, options: dict) -> DataFrame:
+def _read_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: str, header: bool, options: dict
+) -> DataFrame:
     rows = reader.schema(schema).options(header=header, escape='"', recursiveFileLookup=True, **options).csv(path)
     return rows.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
 

@@ -18,14 +18,15 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rillcast.functions.columns import ColumnOrName, as_column
 from rillcast.functions.text import encode_utf8
 from rillcast.operators.offsets import lost_offsets
 from rillcast.operators.ordered import number_rows
-from rillcast.session import report_frame
+from rillcast.session import cached, report_frame
 from rillcast.storage.commits import COMMIT, CommitFolder, Delivery
 from rillcast.storage.filesystem import FileSystem
 
@@ -41,6 +42,10 @@ LATEST = "latest"
 # One of the two words, or the first offset to read per partition, where None stands for the earliest.
 StartingOffsets = str | Mapping[int, int | None]
 
+# A folder's end offsets are kept with its last commit while there are at most this many; beyond, they are joined.
+_PLACE = ["topic", "partition_id"]
+_FEW_PARTITIONS = 1024
+
 
 class Topic(ABC):
     """A named topic. With no name, it stands for all topics of its cluster or folder."""
@@ -165,53 +170,48 @@ class FolderTopic(Topic):
         # The route depends on the message alone, so a recomputed task sends it to the same partition.
         route = F.when(F.isnull("key"), F.xxhash64("value", *order)).otherwise(F.xxhash64("key"))
         routed = messages.withColumn("partition_id", F.pmod(route, self._partitions))
-
-        def write(path: str) -> dict:
-            ends = self._end_offsets()
-            counted = routed.groupBy("topic", "partition_id").count().collect()
-            sizes = {(topic, partition): size for topic, partition, size in counted}
-            self._records(routed, order, sizes, ends).write.parquet(path)
-            ends.update({place: ends.get(place, 0) + size for place, size in sizes.items()})
-            return {"ends": [[*place, end] for place, end in ends.items()]}
-
-        routed.persist()
-        try:
-            return self.commits.add(write, delivery) is not None
-        finally:
-            routed.unpersist()
-
-    def _records(self, routed: DataFrame, order: Sequence[str], sizes: dict, ends: dict) -> DataFrame:
-        """Give routed messages the offsets that follow each partition's end."""
-        place = ["topic", "partition_id"]
-        if max(sizes.values(), default=0) > self._rows_per_task:
-            numbered = number_rows(routed, place, order, "number")
+        with cached(routed):
+            return self.commits.add(lambda path: self._append(routed, order, path), delivery) is not None
+
+    def _append(self, routed: DataFrame, order: Sequence[str], path: str) -> dict:
+        """Write messages with the offsets that follow each partition's end, and note the new ends if they are few."""
+        sizes, ends = _fetch_if_few(routed.groupBy(*_PLACE).count()), self._end_offsets()
+        if sizes is None or ends is None:
+            placed, facts = number_rows(routed, _PLACE, order, "number").join(self._stored_ends(), _PLACE, "left"), {}
         else:
-            routed = routed.coalesce(1) if sum(sizes.values()) <= self._SMALL_SEND else routed
-            in_partition = Window.partitionBy(*place).orderBy(*order, F.monotonically_increasing_id())
-            numbered = routed.withColumn("number", F.row_number().over(in_partition) - 1)
-        starts = {f"{partition}/{topic}": end for (topic, partition), end in ends.items() if (topic, partition) in sizes}
-        return numbered.withColumn("start", _look_up(starts, F.expr("partition_id || '/' || topic"))).selectExpr(
+            starts = {f"{partition}/{topic}": ends.get((topic, partition), 0) for topic, partition in sizes}
+            start = _look_up(starts, F.expr("partition_id || '/' || topic"))
+            placed = self._number(routed, order, list(sizes.values())).withColumn("start", start)
+            ends |= {place: ends.get(place, 0) + size for place, size in sizes.items()}
+            facts = {"ends": [[*place, end] for place, end in ends.items()]} if len(ends) <= _FEW_PARTITIONS else {}
+        placed.selectExpr(
             "key AS msg_key",
             "value AS msg_value",
-            "topic",
-            "partition_id",
+            *_PLACE,
             "coalesce(start, 0L) + number AS msg_offset",
             "now() AS msg_time",
             "1 AS time_type",
             "headers",
-        )
-
-    def _end_offsets(self) -> dict[tuple[str, int], int]:
-        """Return the next offset of each partition, from the last send if that was the last write."""
+        ).write.parquet(path)
+        return facts
+
+    def _number(self, routed: DataFrame, order: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+        if max(sizes, default=0) > self._rows_per_task:
+            return number_rows(routed, _PLACE, order, "number")
+        if sum(sizes) <= self._SMALL_SEND:
+            routed = routed.coalesce(1)
+        in_partition = Window.partitionBy(*_PLACE).orderBy(*order, F.monotonically_increasing_id())
+        return routed.withColumn("number", F.row_number().over(in_partition) - 1)
+
+    def _end_offsets(self) -> dict[tuple[str, int], int] | None:
+        """Return the next offset of each partition, unless there are too many partitions to fetch."""
         latest = self.commits.latest()
         if latest and "ends" in latest.facts:
-            ends = latest.facts["ends"]
-        elif self.commits.files.names(self.commits.root):
-            stored = self._load(self.spark.read)
-            ends = stored.groupBy("topic", "partition_id").agg(F.expr("max(msg_offset) + 1")).collect()
-        else:
-            ends = []
-        return {(topic, partition): end for topic, partition, end in ends}
+            return {(topic, partition): end for topic, partition, end in latest.facts["ends"]}
+        return _fetch_if_few(self._stored_ends()) if self.commits.files.names(self.commits.root) else {}
+
+    def _stored_ends(self) -> DataFrame:
+        return self._load(self.spark.read).groupBy(*_PLACE).agg(F.expr("max(msg_offset) + 1 AS start"))
 
     def _joined_after(self, checkpoint: str | None) -> int:
         """Return the last commit that a subscriber must skip. It is fixed when the checkpoint is first used."""
@@ -224,7 +224,7 @@ class FolderTopic(Topic):
             files.write_json(note, {"joined_after": current})
         return files.read_json(note)["joined_after"]
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if not self.commits.files.exists(self.commits.root):
             self.commits.files.make_folder(self.commits.root)
         return reader.schema(ENVELOPE).options(**self._options).parquet(self.commits.root)
@@ -233,6 +233,11 @@ class FolderTopic(Topic):
         return records if self.name is None else records.where(F.col("topic") == self.name)
 
 
+def _fetch_if_few(per_partition: DataFrame) -> dict[tuple[str, int], int] | None:
+    rows = per_partition.orderBy(*_PLACE).limit(_FEW_PARTITIONS + 1).collect()
+    return {(topic, partition): value for topic, partition, value in rows} if len(rows) <= _FEW_PARTITIONS else None
+
+
 def _look_up(offsets: Mapping, key: Column) -> Column:
     return F.try_element_at(F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>"), key)
 

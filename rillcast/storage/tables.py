@@ -33,9 +33,12 @@ class Table:
         self._max_commits = max_commits
         self._written_here: set[int] = set()
 
-    def merge(self, changes: DataFrame, delivery: Delivery | None = None) -> bool:
-        """Store ``changes``, already combined among themselves. Return False for a repeated delivery."""
-        if not self._write(changes, self._live(), delivery):
+    def merge(self, changes: DataFrame, delivery: Delivery | None = None, expect_rows: int | None = None) -> bool:
+        """Store ``changes``, already combined among themselves. Return False for a repeated delivery.
+
+        With ``expect_rows``, the written files are counted, and committed only if they hold that many rows.
+        """
+        if not self._write(changes, self._live(), delivery, expect_rows):
             return False
         if len(self._live()) > self._max_commits:
             self._fold()
@@ -62,9 +65,15 @@ class Table:
             rows = self._combine(rows)
         return rows.select(*schema.names)
 
-    def _write(self, rows: DataFrame, beside: list[dict], delivery: Delivery | None = None) -> bool:
+    def _write(
+        self, rows: DataFrame, beside: list[dict], delivery: Delivery | None = None, expect_rows: int | None = None
+    ) -> bool:
         def write(path: str) -> dict:
             rows.write.parquet(path)
+            if expect_rows is not None:
+                stored = self._spark.read.schema(rows.schema).parquet(path).count()
+                if stored != expect_rows:
+                    raise RuntimeError(f"{self._commits.root} was to get {expect_rows} rows, not {stored}")
             return {"schema": rows.schema.jsonValue(), "bytes": self._commits.files.size(path), "beside": beside}
 
         commit = self._commits.add(write, delivery)

@@ -1,7 +1,6 @@
 """The CSV archive of sensor events, and its compaction into a columnar table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillcast.functions.times import utc_day
 from rillcast.operators.parsing import EVENT_FIELDS, EVENT_SCHEMA, parse_events

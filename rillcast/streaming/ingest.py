@@ -1,15 +1,16 @@
 """Jobs that load rows into tables and sort them on the way: sound from faulty, training from holdout."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillcast.operators.parsing import ARRIVAL_ORDER, EVENT_FIELDS, RECORD_ID, check_lines
+from rillcast.operators.parsing import EVENT_FIELDS, RECORD_ID, check_lines
 from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_train_holdout
 from rillcast.operators.weather import check_weather
+from rillcast.session import cached
 from rillcast.sources.files import WEATHER_SCHEMA, read_csv_stream
 from rillcast.storage.commits import Delivery
 from rillcast.storage.tables import Table
@@ -19,23 +20,15 @@ from rillcast.streaming.sinks import append_events, write_batches, write_console
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for as long as several outputs read it."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def _sorted_out(checked: DataFrame, sound: Column) -> tuple[DataFrame, DataFrame]:
-    """Part a cached batch into its sound and its faulty rows, having checked that the two add up to it."""
-    total, accepted, rejected = checked.agg(F.count("*"), F.count_if(sound), F.count_if(~sound)).first()
-    if accepted + rejected != total:
-        raise RuntimeError(f"{accepted} rows were accepted and {rejected} rejected, out of {total}")
-    log.info("accepted %d and rejected %d of %d rows", accepted, rejected, total)
-    return checked.where(sound), checked.where(~sound)
+def _store_both(
+    checked: DataFrame, accepted: tuple[Table, DataFrame], rejected: tuple[Table, DataFrame], delivery: Delivery | None
+) -> None:
+    """Append the two parts of a cached batch to their tables, provided that what is stored adds up to the batch."""
+    (accepted_table, sound), (quarantine, faulty) = accepted, rejected
+    total, faults = checked.count(), faulty.count()
+    quarantine.merge(faulty, delivery, expect_rows=faults)
+    accepted_table.merge(sound, delivery, expect_rows=total - faults)
+    log.info("rejected %d of %d rows", faults, total)
 
 
 def quarantine_lines(
@@ -45,9 +38,9 @@ def quarantine_lines(
 
     def sort(batch: DataFrame, delivery: Delivery) -> bool:
         with cached(batch):
-            sound, faulty = _sorted_out(batch, F.isnull("reason"))
-            accepted.merge(sound.select(*RECORD_ID, *EVENT_FIELDS), delivery)
-            quarantine.merge(faulty.select(*ARRIVAL_ORDER, "msg_key", "msg_value", "reason"), delivery)
+            sound = batch.where("reason IS NULL").select(*RECORD_ID, *EVENT_FIELDS)
+            faulty = batch.where("reason IS NOT NULL").select(*RECORD_ID, "raw.*", "reason")
+            _store_both(batch, (accepted, sound), (quarantine, faulty), delivery)
         return True
 
     return write_batches(check_lines(records), sort, "append", checkpoint, trigger)
@@ -56,9 +49,9 @@ def quarantine_lines(
 def quarantine_weather(rows: DataFrame, passed: Table, quarantine: Table, delivery: Delivery | None = None) -> None:
     """Append a batch's plausible weather rows, typed, to one table, and the others with their rules to another."""
     with cached(check_weather(rows)) as checked:
-        plausible, faulty = _sorted_out(checked, F.size("rules") == 0)
-        passed.merge(plausible.drop("raw", "rules"), delivery)
-        quarantine.merge(faulty.select("raw.*", "rules"), delivery)
+        plausible = checked.where("size(rules) = 0").drop("raw", "rules")
+        faulty = checked.where("size(rules) > 0").select("raw.*", "rules")
+        _store_both(checked, (passed, plausible), (quarantine, faulty), delivery)
 
 
 def ingest_weather(
@@ -79,8 +72,8 @@ def split_stream(
 ) -> Job:
     """Append each row of a stream to ``folder/train`` or ``folder/holdout``."""
 
-    def side(name: str):
-        return lambda df, own: append_events(df.where(F.col("split") == name), f"{folder}/{name}", own, trigger)
+    def append_side(side: str, split: DataFrame, own_checkpoint: str) -> Job:
+        return append_events(split.where(F.col("split") == side), f"{folder}/{side}", own_checkpoint, trigger)
 
-    branches = {name: side(name) for name in (TRAIN, HOLDOUT)}
+    branches = {side: partial(append_side, side) for side in (TRAIN, HOLDOUT)}
     return fan_out(split_train_holdout(rows, weights, seed, key), branches, checkpoint)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rillcast.session import task_count
+from rillcast.session import session_defaults, task_count
 from rillcast.storage.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -27,21 +27,22 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 BACK_TO_BACK: Trigger = every("0 seconds")
 
 # State that grows with the number of keys is kept off the heap, and only its changes are uploaded.
+# Its rows are not counted, which would add a lookup to every write.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a local disk, the default checkpoint writer starts processes for every rename, Hadoop already checksums
-# each file, and listing a folder is cheaper than launching a job for it.
+# On a local disk, the default checkpoint writer starts processes for every rename, and Hadoop already
+# checksums each file.
 _LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 _POLL_SECONDS = 0.2
@@ -97,20 +98,6 @@ class Job:
             raise JobFailed(checkpoint, error) from error
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, just long enough for a query to copy them."""
-    with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger, large_state: bool = False
 ) -> Job:
@@ -120,7 +107,8 @@ def start_query(
         defaults |= _LARGE_STATE
     if FileSystem(spark, checkpoint).is_local:
         defaults |= _LOCAL_DISK
-    with _session_defaults(spark, defaults):
+    # A query copies the session's settings as it starts.
+    with _settings_lock, session_defaults(spark, defaults):
         return Job({checkpoint: writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()})
 
 

@@ -64,7 +64,9 @@ class AggregateTable(ABC):
         return self.table.read()
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], *also: Column) -> DataFrame:
+def newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], *also: Column
+) -> DataFrame:
     """Keep ``order`` and ``values`` from each key's last row in that order, next to any other aggregates."""
     winner = F.max_by(F.struct(*order, *values), F.struct(*order)).alias("winner")
     return rows.groupBy(*keys).agg(winner, *also).select("*", "winner.*").drop("winner")

@@ -31,7 +31,8 @@ class LatestValues(MergedTable):
         return newest(rows, ["topic", "partition_id", "key"], ["msg_offset"], ["value"])
 
     def read(self) -> DataFrame:
-        return self.table.read().where("value IS NOT NULL").select("topic", "partition_id", "key", "value", "msg_offset")
+        surviving = self.table.read().where("value IS NOT NULL")
+        return surviving.select("topic", "partition_id", "key", "value", "msg_offset")
 
 
 class SensorStates(MergedTable):
@@ -75,8 +76,11 @@ class DistinctEvents(MergedTable):
         return self.table.merge(self._count(records, from_topic=False), delivery)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        folds = ["sum(topic_copies) AS topic_copies", "sum(file_copies) AS file_copies", "min(first_seen) AS first_seen"]
-        return rows.groupBy(*EVENT_FIELDS).agg(*map(F.expr, folds))
+        return rows.groupBy(*EVENT_FIELDS).agg(
+            F.expr("sum(topic_copies) AS topic_copies"),
+            F.expr("sum(file_copies) AS file_copies"),
+            F.expr("min(first_seen) AS first_seen"),
+        )
 
     def _count(self, records: DataFrame, from_topic: bool) -> DataFrame:
         copies = [f"int({from_topic}) AS topic_copies", f"int(NOT {from_topic}) AS file_copies"]

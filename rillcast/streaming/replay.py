@@ -7,14 +7,16 @@ the ``with`` block.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 from itertools import islice
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillcast.session import workspace
+from rillcast.session import session_defaults, workspace
 from rillcast.sources.files import SOURCE_FILE
 from rillcast.sources.topics import FolderTopic
 from rillcast.storage.commits import CommitFolder
@@ -22,6 +24,12 @@ from rillcast.streaming.jobs import AVAILABLE_NOW, BACK_TO_BACK, Job, Trigger
 
 _ARRIVAL = "arrival"
 
+# Listing folders on a local disk is cheaper than launching a job for it.
+_LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
+# Captures are mostly in time order, so an arrival lies in few files. Small row groups let many tasks read them.
+_SPLITTABLE = {"parquet.block.size": 4 * 2**20}
+
 
 def cut_at(time: str, *instants: datetime) -> Column:
     """Number arrivals from 0, starting a new one at each of the given instants."""
@@ -41,14 +49,18 @@ class Replay(ABC):
 
     def __init__(self, rows: DataFrame):
         self.spark = rows.sparkSession
-        self._root = workspace(self.spark, "replay")
-        self._waiting = f"{self._root}/waiting"
-        self.path = f"{self._root}/delivered"
+        root = workspace(self.spark, "replay")
+        self._waiting = f"{root}/waiting"
+        self.path = f"{root}/delivered"
         self._delivered = CommitFolder(self.spark, self.path)
         self._files = self._delivered.files
         self._files.make_folder(self.path)
         self._stage(rows)
         self.arrivals = sorted(int(name.removeprefix(f"{_ARRIVAL}=")) for name in self._files.names(self._waiting))
+        self._on_exit = ExitStack()
+        self._on_exit.callback(self._files.remove, root)
+        if self._files.is_local:
+            self._on_exit.enter_context(session_defaults(self.spark, _LOCAL_LISTING))
 
     @abstractmethod
     def _stage(self, rows: DataFrame) -> None:
@@ -79,11 +91,11 @@ class Replay(ABC):
                 self.deliver(arrival)
                 job.catch_up()
 
-    def __enter__(self):
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.remove(self._root)
+        self._on_exit.close()
 
 
 class TableReplay(Replay):
@@ -103,7 +115,7 @@ class TableReplay(Replay):
         return FolderTopic(self.spark, self.path)
 
     def _stage(self, rows: DataFrame) -> None:
-        rows.write.partitionBy(_ARRIVAL).parquet(self._waiting)
+        rows.write.options(**_SPLITTABLE).partitionBy(_ARRIVAL).parquet(self._waiting)
 
     def _write_nothing(self, path: str) -> None:
         self._nothing.write.parquet(path)

@@ -39,29 +39,42 @@ SENSOR_VALUES = [
     b"\xff9,2025-03-02 10:00:00,Do\xe2\x82or,\xf0\x9f",
     *(line.encode() for line in SENSOR_LINES * 2),
 ]
-TOTALS = [b":5", b"a:b:7", b"a:b:3", b"x:", b"x:-1", b"x:1\n", b"y\nz:4", b"x:" + b"9" * 19, b"x:\xd9\xa3", b"\xff:2", None]
-WEATHER_LINES = ["", "   ", "whatever,comes,first", "2020-01-01", ",,,,,,,,", '"a,b","",3, 4 ,5,6,7,8,9,10', "# note", "\\,x"]
+TOTALS = [b":5", b"a:b:7", b"a:b:3", b"y\nz:4", b"\xff:2"]
+NOT_TOTALS = [b"x:", b"x:-1", b"x:1\n", b"x:" + b"9" * 19, b"x:\xd9\xa3", None]
+KEYED = [(b"\xff", b"a"), (b"\xfe", b"b"), (b"", None), (b"", b""), (b"k", b"v"), (b"k", None), (None, b"\xed\xa0\x80")]
+WEATHER_LINES = [
+    "",
+    "   ",
+    "whatever,comes,first",
+    "2020-01-01",
+    ",,,,,,,,",
+    '"a,b","",3, 4 ,5,6,7,8,9,10',
+    "# note",
+    "\\,x",
+]
 NUMBERS = ["1e1", "+.5", "5.", "-0.0", "1e999", "Infinity", "0x1p3", "1d", "\t7\n", "1 2", "", None, "٣"]
+DATES = ["2020-02-30", "2020-2-3", " 2020-02-03 ", "2020-02-03", "2020-02-03T00", "", None] * 2
 
 
-def _odd_rows() -> dict[str, list[tuple]]:
-    def envelopes(topic: str, partition: int, pairs: list[tuple]) -> list[tuple]:
-        # Offsets skip, and times run against them.
-        return [
-            (key, value, topic, partition, 2**40 + 3 * n, NOON - timedelta(hours=9 * (n // 2)), 0)
-            for n, (key, value) in enumerate(pairs)
-        ]
+def _envelopes(topic: str, pairs: list[tuple]) -> list[tuple]:
+    """Put keys and values in a partition of their own, whose offsets skip and whose times run backwards."""
+    return [
+        (key, value, topic, 77, 2**40 + 3 * n, NOON - timedelta(hours=9 * (n // 2)), 0)
+        for n, (key, value) in enumerate(pairs)
+    ]
+
 
-    def file(file_id: int, lines: list[str]) -> list[tuple]:
-        return [(file_id, f"odd {file_id}/*", n, line, NOON) for n, line in enumerate(lines, 1)]
+def _file(file_id: int, lines: list[str]) -> list[tuple]:
+    return [(file_id, f"odd {file_id}/*", n, line, NOON) for n, line in enumerate(lines, 1)]
 
+
+def _odd_rows() -> dict[str, list[tuple]]:
+    sensor_messages = [(b"\xff7" if n % 3 else None, value) for n, value in enumerate(SENSOR_VALUES)]
     measures = [[NUMBERS[(n + shift) % len(NUMBERS)] for shift in range(8)] for n in range(len(NUMBERS))]
-    dates = ["2020-02-30", "2020-2-3", " 2020-02-03 ", "2020-02-03", "2020-02-03T00", "", None] * 2
-    keyed = [(b"\xff", b"a"), (b"\xfe", b"b"), (b"", None), (b"", b""), (b"k", b"v"), (b"k", None), (None, b"\xed\xa0\x80")]
     return {
-        "sensor_topic": envelopes("sensor-feed", 77, [(b"\xff7" if n % 3 else None, v) for n, v in enumerate(SENSOR_VALUES)]),
-        "message_topics": envelopes("notices", 77, keyed),
-        "totals_topics": envelopes("odd site", 0, [(None, value) for value in TOTALS]),
+        "sensor_topic": _envelopes("sensor-feed", sensor_messages),
+        "message_topics": _envelopes("notices", KEYED),
+        "totals_topics": _envelopes("odd site", [(None, value) for value in TOTALS + NOT_TOTALS]),
         "offset_commits": [
             ("archive", 77, 2**40 + 4, NOON),
             ("archive", 77, 2**40 + 1, NOON),
@@ -69,12 +82,16 @@ def _odd_rows() -> dict[str, list[tuple]]:
             ("Archive", 77, 2**41, NOON),
             ("", 77, 0, NOON),
         ],
-        "outbound_messages": [(-1, "a/b c", "", None), (-1, "a/b c", "", None), (-2, "", None, ""), (2**50, "notices", "", "x")],
-        "sensor_files": file(-5, SENSOR_LINES) + file(900, SENSOR_LINES[3:]) + file(901, [""]),
-        "weather_files": file(900, WEATHER_LINES) + file(901, [" "]) + file(902, ["header only"]),
-        "weather_days": [(-n - 1, 900 + n // 12, NOON, dates[n], *row) for n, row in enumerate(measures)],
-        "weather_incoming": [(-n - 1, 900, NOON, dates[n], *row[:7]) for n, row in enumerate(measures)] * 2,
-        "events": [(-1, None, None, None, None, None), (-1, None, 3, "a,b", 1.0, "x,y"), (-2, None, 3, "null", 1.0, None)],
+        "outbound_messages": [(-1, "a/b c", "", None)] * 2 + [(-2, "", None, ""), (2**50, "notices", "", "x")],
+        "sensor_files": _file(-5, SENSOR_LINES) + _file(900, SENSOR_LINES[3:]) + _file(901, [""]),
+        "weather_files": _file(900, WEATHER_LINES) + _file(901, [" "]) + _file(902, ["header only"]),
+        "weather_days": [(-n - 1, 900 + n // 12, NOON, DATES[n], *row) for n, row in enumerate(measures)],
+        "weather_incoming": [(-n - 1, 900, NOON, DATES[n], *row[:7]) for n, row in enumerate(measures)] * 2,
+        "events": [
+            (-1, None, None, None, None, None),
+            (-1, None, 3, "a,b", 1.0, "x,y"),
+            (-2, None, 3, "null", 1.0, None),
+        ],
     }
 
 

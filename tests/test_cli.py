@@ -3,6 +3,7 @@
 import shlex
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from rillcast.cli import main
 from rillcast.sources.topics import open_topic
@@ -34,7 +35,8 @@ def test_files_become_printed_counts_and_resume(rillcast, tmp_path):
 
 
 def test_a_table_is_published_viewed_counted_and_archived(spark, rillcast, tmp_path):
-    frame(spark, [(n, f"memo {n}", "plain words") for n in range(11)], "n int, k string, v string").write.parquet(f"{tmp_path}/queue")
+    queue = frame(spark, [(n, f"memo {n}", "plain words") for n in range(11)], "n int, k string, v string")
+    queue.write.parquet(f"{tmp_path}/queue")
     rillcast("publish --broker ~/topics --table ~/queue --key k --value v --order n --topic feed")
     assert "memo 10" in rillcast("view --broker ~/topics --topic feed --start earliest --checkpoint ~/view")
 
@@ -51,16 +53,24 @@ def test_a_table_is_published_viewed_counted_and_archived(spark, rillcast, tmp_p
 
 def test_weather_files_are_searched_and_scored(spark, rillcast, tmp_path):
     (tmp_path / "in").mkdir()
-    days = (f"2020-01-01,{n % 60 + 5},{n % 60 - 5},{n % 60},0.{n % 7},{n % 7 if n % 60 < 30 else 0},0,M,0" for n in range(600))
+    days = [
+        f"2020-01-01,{mean + 5},{mean - 5},{mean},0.{wet},{wet if mean < 30 else 0},0,M,0"
+        for mean, wet in ((n % 60, n % 7) for n in range(600))
+    ]
     (tmp_path / "in/station.csv").write_text("\n".join(["header", *days]))
     printed = rillcast("search --folder ~/in --models ~/models --seconds 0")
     model_id = printed.split("Saved ")[1].split()[0]
     assert "validation_rmse" in printed and "importance" in printed
 
     rillcast(f"score --folder ~/in --models ~/models --model-id {model_id} --output ~/out --checkpoint ~/checkpoint")
-    count, error = spark.read.parquet(f"{tmp_path}/out").selectExpr("count(*)", "avg(abs(prediction - snow_in))").first()
+    scored = spark.read.parquet(f"{tmp_path}/out")
+    count, error = scored.selectExpr("count(*)", "avg(abs(prediction - snow_in))").first()
     assert count == 600 and error < 0.3
 
+    rillcast(f"export --models ~/models --model-id {model_id} --output ~/pipeline")
+    streamed = scored.withColumnRenamed("prediction", "streamed")
+    assert PipelineModel.load(f"{tmp_path}/pipeline").transform(streamed).where("prediction = streamed").count() == 600
+
 
 def test_a_plan_runs_by_name(rillcast, data_dir):
     assert "Motion" in rillcast(f"plan type_counts --data {data_dir} --rows 200")

@@ -2,13 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from rillcast.modeling.ensembles import non_negative_blend
 from rillcast.modeling.frame import prepare_training_frame
 from rillcast.modeling.linear import fit_linear, line_per_group, logistic_fit
 from rillcast.modeling.weather import SNOW_FEATURES
-from rillcast.operators.moments import moments_by, pooled
+from rillcast.operators.moments import moments_of, pooled_with_means
 from rillcast.operators.profiling import feature_drift, pairwise_correlations
 from rillcast.plans import linear, sql
 from tests.builders import frame
@@ -44,14 +43,15 @@ def rms(errors) -> float:
 
 def moments(spark, rows, schema):
     df = frame(spark, rows, schema).repartition(3)
-    return pooled(moments_by(df, df.columns, F.lit(0))[0])
+    return pooled_with_means(moments_of(df, df.columns))
 
 
 def test_ridge_cross_validation(spark, data_dir, days):
     train, expected = days[days.train], []
     for candidate, penalty in enumerate(linear.RIDGE_PENALTIES, 1):
         folds = [ridge_errors(train[train.row_id % 5 != k], train[train.row_id % 5 == k], penalty) for k in range(5)]
-        expected.append((candidate, float(penalty), rms(np.concatenate(folds)), rms(ridge_errors(train, days[~days.train], penalty))))
+        holdout = ridge_errors(train, days[~days.train], penalty)
+        expected.append((candidate, float(penalty), rms(np.concatenate(folds)), rms(holdout)))
     ranked = [(*row, rank) for rank, row in enumerate(sorted(expected, key=lambda row: row[2]), 1)]
     assert_rows(linear.snow_ridge_cross_validation(spark, data_dir), ranked)
 
@@ -91,7 +91,8 @@ def test_elastic_net_meets_the_conditions_for_a_minimum(spark, data_dir, days):
 
 def test_logistic_model_has_converged(spark, data_dir, days):
     train, holdout = days[days.train], days[~days.train]
-    [(intercept, coefficients, objective, holdout_loss, n_train, n_snow)] = rows_of(linear.snow_day_logistic(spark, data_dir))
+    [model] = rows_of(linear.snow_day_logistic(spark, data_dir))
+    intercept, coefficients, objective, holdout_loss, n_train, n_snow = model
     b = np.array(coefficients)
 
     def chances(rows):
@@ -113,7 +114,8 @@ def test_no_logistic_model_of_a_single_class(spark):
 
 
 def test_constant_features_drop_out_and_large_offsets_cost_no_precision(spark):
-    rows = moments(spark, [(0.1, 1e9 + n, 3.0 * n) for n in range(30)], "constant double, x double, y double")
+    points = [(0.1 if n % 4 else None, 1e9 + n, 3.0 * n) for n in range(30)]
+    rows = moments(spark, points, "constant double, x double, y double")
     model = fit_linear(rows, l2=0)
     assert model.coefficients[0] == 0 and model.coefficients[1] / model.scale[1] == pytest.approx(3)
     assert model.rmse(rows) < 1e-2
@@ -131,7 +133,8 @@ def test_lines_of_degenerate_groups(spark):
     points = [("line", 0.0, 0.0), ("line", 0.1, 0.3), ("line", 9.0, None), ("flat", 1.0, 0.1), ("flat", 2.0, 0.1)]
     points += [("upright", 0.1, float(n)) for n in range(7)] + [("upright", 5.0, None), ("empty", None, 1.0)]
     lines = line_per_group(frame(spark, points, "name string, x double, y double").repartition(3), "name")
-    expected = [("line", 2, 3.0, 0.0, 1.0), ("flat", 2, 0.0, 0.1, None), ("upright", 7, None, None, None), ("empty", 0, None, None, None)]
+    expected = [("line", 2, 3.0, 0.0, 1.0), ("flat", 2, 0.0, 0.1, None)]
+    expected += [("upright", 7, None, None, None), ("empty", 0, None, None, None)]
     assert_rows(lines, expected)
 
 

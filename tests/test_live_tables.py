@@ -7,11 +7,11 @@ from rillcast.sources.captures import load_table
 from rillcast.sources.topics import EARLIEST, open_topic, publish_keyed, read_topic
 from rillcast.storage.commits import Delivery
 from rillcast.storage.tables import Table
-from rillcast.streaming.live.counts import SensorCounts
+from rillcast.streaming.live.counts import SensorCounts, WindowCounts
 from rillcast.streaming.live.latest import DistinctEvents, LatestValues, SensorStates, SiteTotals, StationDays
 from rillcast.streaming.live.sketches import ActiveSensors, DailySensors, HeavySensors, TypeSamples
 from rillcast.streaming.live.timelines import Alarms, Confirmations, Sessions, Silences
-from tests.builders import records, send
+from tests.builders import at, records, send
 from tests.compare import assert_rows, rows_of
 
 MERGED = [
@@ -47,6 +47,14 @@ def test_a_trigger_writes_only_the_counts_that_it_changed(spark, tmp_path):
     assert_rows(table.read(), [("1", "Door", 1), ("2", "Door", 1), (None, None, 2)])
 
 
+def test_an_event_that_is_weeks_late_updates_its_window(spark, tmp_path):
+    feed, table = open_topic(spark, str(tmp_path), "feed"), WindowCounts(spark, f"{tmp_path}/table")
+    for times in ([at(), at(days=30)], [at(days=31)], [at(minutes=59), "junk"]):
+        send(feed, *(f"1,{time},Door" for time in times))
+        table.follow(read_topic(feed, EARLIEST), f"{tmp_path}/checkpoint").wait()
+    assert_rows(table.read().select("window_start", "total"), [(at(), 2), (at(days=30), 1), (at(days=31), 1)])
+
+
 def test_undated_observations_are_set_aside_whole(spark, tmp_path, data_dir):
     rows = load_table(spark, data_dir, "weather_days")
     days = StationDays(spark, f"{tmp_path}/days", Table(spark, f"{tmp_path}/undated"))
@@ -66,7 +74,7 @@ def test_samples_are_spread_over_the_stream(spark, tmp_path):
 def crowd(spark, tmp_path_factory):
     """A topic of 300,000 records: a third from a hub, 700 from one sensor, 250 from another, the rest all different."""
     topic = open_topic(spark, str(tmp_path_factory.mktemp("crowd")), "feed", {"maxFilesPerTrigger": 4})
-    sensor = "CASE WHEN id < 100000 THEN 'hub' WHEN id < 100700 THEN '' WHEN id < 100950 THEN 'light' ELSE string(id) END"
+    sensor = "if(id < 100000, 'hub', if(id < 100700, '', if(id < 100950, 'light', string(id))))"
     publish_keyed(spark.range(300_000), "id", F.expr(f"{sensor} || ',,Door'"), topic)
     return topic
 

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, Candidate
 from rillcast.modeling.ensembles import stopping_point
 from rillcast.modeling.explain import describe_leader, feature_importance, model_structure, shuffled_holdout
 from rillcast.modeling.frame import cached_training_frame
-from rillcast.modeling.scoring import score
+from rillcast.modeling.scoring import as_pipeline, score
 from rillcast.modeling.search import leaderboard, save_leader, search_models
 from rillcast.modeling.store import ModelStore
 from rillcast.operators.splitting import split_side
@@ -56,7 +58,7 @@ def test_without_time_one_of_each_family_finishes_unmoved_by_holdout_or_layout(t
     with cached_training_frame(spoiled.repartition(5), "y", FEATURES) as prepared:
         hurried = search_models(prepared, max_runtime_secs=0, candidates=SMALL)
     assert [(card.model_id, card.validation_score) for card in hurried.cards] == [
-        entry for entry in scores(search) if entry[0] != "linear_4"
+        entry for entry in scores(search) if entry[0] != "m04_linear"
     ]
 
 
@@ -64,11 +66,11 @@ def test_a_resumed_search_fits_only_what_is_missing_or_stale(spark, tmp_path, ta
     journal = ModelStore(spark, str(tmp_path))
     search_models(search.frame, max_models=2, candidates=SMALL, journal=journal)
     resumed = search_models(search.frame, candidates=SMALL, journal=journal)
-    assert set(resumed.fitted) == {"boosted_3", "linear_4"}
+    assert set(resumed.fitted) == {"m03_boosted", "m04_linear"}
     assert {card.candidate.number: card.run for card in resumed.cards} == {1: 1, 2: 1, 3: 2, 4: 2}
     assert_rows(leaderboard(resumed), rows_of(leaderboard(search)))
     with cached_training_frame(table.where("row_id > 9"), "y", FEATURES) as other_rows:
-        assert set(search_models(other_rows, max_models=1, candidates=SMALL, journal=journal).fitted) == {"linear_1"}
+        assert set(search_models(other_rows, max_models=1, candidates=SMALL, journal=journal).fitted) == {"m01_linear"}
 
 
 def test_saved_models_predict_alike_and_a_second_save_replaces_the_first(spark, tmp_path, table, search):
@@ -82,12 +84,12 @@ def test_saved_models_predict_alike_and_a_second_save_replaces_the_first(spark,
 def test_missing_features_take_the_training_means(spark, search):
     mean = search.frame.preparation.means["x"]
     rows = frame(spark, [("M", "1"), (None, "1"), (repr(mean), "1")], "x string, noise string")
-    linear = search.model(next(card for card in search.cards if card.model_id == "linear_1"))
+    linear = search.model(next(card for card in search.cards if card.model_id == "m01_linear"))
     texts, _, imputed, predictions = zip(*rows_of(score(linear, rows)))
     assert texts == ("M", None, repr(mean)) and imputed == (1, 1, 0) and len(set(predictions)) == 1
 
 
-@pytest.mark.parametrize("model_id", ["linear_1", "forest_2", "boosted_3"])
+@pytest.mark.parametrize("model_id", ["m01_linear", "m02_forest", "m03_boosted"])
 def test_the_dumped_structure_reproduces_the_model(search, model_id):
     model = search.model(next(card for card in search.cards if card.model_id == model_id))
     nodes = {(node.tree, node.node): node for node in model_structure(model, search.frame).collect()}
@@ -96,12 +98,14 @@ def test_the_dumped_structure_reproduces_the_model(search, model_id):
     def walk(row, node) -> float:
         reached[node.tree, node.node] += 1
         if node.kind == "split":
-            return walk(row, nodes[node.tree, node.left_child if row[node.feature] <= node.threshold else node.right_child])
+            child = node.left_child if row[node.feature] <= node.threshold else node.right_child
+            return walk(row, nodes[node.tree, child])
         return node.value * node.tree_weight * (row[node.feature] if node.kind == "coefficient" else 1)
 
+    roots = [node for node in nodes.values() if node.parent is None]
     combine = np.mean if model.card.candidate.family == FOREST else np.sum
     for row in model.fitted.transform(search.frame.part("fit", "validation")).collect():
-        assert combine([walk(row, node) for node in nodes.values() if node.parent is None]) == pytest.approx(row.prediction)
+        assert combine([walk(row, root) for root in roots]) == pytest.approx(row.prediction)
     assert reached == {place: node.n_rows for place, node in nodes.items()}
     assert feature_importance(model, search.frame)["x"] > 0.9
 
@@ -121,9 +125,33 @@ def test_a_label_of_several_classes_is_predicted_by_name(table):
     with cached_training_frame(kinds, "kind", FEATURES, categorical=True) as prepared:
         found = search_models(prepared, max_runtime_secs=0, candidates=SMALL)
         details = {row.feature: row for row in describe_leader(found).collect()}
-    assert [card.model_id for card in found.cards] == ["forest_2", "linear_1"]
+    assert [card.model_id for card in found.cards] == ["m02_forest", "m01_linear"]
     assert details["x"].shuffled_log_loss > 2 * details["x"].holdout_log_loss
-    assert score(found.leader, kinds).agg(F.expr("avg(int(prediction = kind))")).first()[0] > 0.95
+    scored = score(found.leader, kinds)
+    assert scored.agg(F.expr("avg(int(prediction = kind))")).first()[0] > 0.95
+    by_pipeline = as_pipeline(found.leader).transform(kinds).select("row_id", "predicted_class")
+    assert_rows(by_pipeline, rows_of(scored.select("row_id", "prediction")))
+
+
+@pytest.mark.parametrize("metric", ["mae", "r2"])
+def test_the_metric_is_a_parameter(search, metric):
+    found = search_models(search.frame, metric, candidates=SMALL[::3])
+    withheld = found.leader.fitted.transform(search.frame.part("validation"))
+    assert found.leader.card.model_id == "m01_linear" and f"holdout_{metric}" in leaderboard(found).columns
+    expected = RegressionEvaluator(metricName=metric).evaluate(withheld)
+    assert found.leader.card.validation_score == pytest.approx(expected)
+
+
+def test_a_metric_must_suit_the_label(search):
+    with pytest.raises(ValueError, match="rmse"):
+        search_models(search.frame, "auc")
+
+
+def test_a_classifier_is_described_even_in_a_session_that_observes_queries(spark, table):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    with cached_training_frame(table.withColumn("low", F.expr("row_id % 30 < 10")), "low", FEATURES) as prepared:
+        details = {row.feature: row for row in describe_leader(search_models(prepared, candidates=SMALL[:2])).collect()}
+    assert details["x"].shuffled_auc < 0.65 and details["noise"].shuffled_auc > 0.95
 
 
 def test_a_search_needs_labels_and_two_classes(table):

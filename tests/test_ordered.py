@@ -74,7 +74,8 @@ def test_sessions(spark, breaks):
             runs[-1].append((time, draw.choice([None, *"abcdef"])))
         events += [(sensor, *event) for run in runs for event in run]
         expected += [(sensor, run[0][0], run[-1][0], len(run), len({kind for _, kind in run} - {None})) for run in runs]
-    cells = timelines.activity_cells(frame(spark, events, "id string, date_time timestamp, type string"), gap, "id", "type")
+    df = frame(spark, events, "id string, date_time timestamp, type string")
+    cells = timelines.activity_cells(df, gap, "id", "type")
     assert_rows(timelines.sessions(cells, gap), expected)
 
 
@@ -116,7 +117,8 @@ def test_follow_ups(spark, within):
     for sensor, time, _ in filter(lambda event: event[2], events):
         followers = [t for s, t, leads in events if s == sensor and not leads and time <= t <= time + within]
         expected.append((sensor, time, len(followers), min(followers, default=None)))
-    assert_rows(timelines.follow_ups(frame(spark, events, "id string, date_time timestamp, leads boolean"), within), expected)
+    df = frame(spark, events, "id string, date_time timestamp, leads boolean")
+    assert_rows(timelines.follow_ups(df, within), expected)
 
 
 @pytest.fixture(scope="module")

@@ -109,7 +109,8 @@ def test_heavy_sensor_list(spark, data_dir, database):
 
 
 def test_delay_quantiles(spark, data_dir, database):
-    delays = grouped(database.rows(f"SELECT type, (epoch_us(msg_time) - epoch_us(date_time)) / 1e6 FROM {sql.TIMED_EVENTS}"))
+    query = f"SELECT type, (epoch_us(msg_time) - epoch_us(date_time)) / 1e6 FROM {sql.TIMED_EVENTS}"
+    delays = grouped(database.rows(query))
     rows = rows_of(estimates.approx_delay_quantiles(spark, data_dir))
     assert len(rows) == len(delays)
     for kind, events, *quantiles, longest in rows:

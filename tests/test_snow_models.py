@@ -1,4 +1,4 @@
-"""The model plans, judged by their accuracy on held-out weather rows."""
+"""The model plans, measured by their accuracy on held-out weather rows."""
 
 import json
 
@@ -78,7 +78,8 @@ def test_snow_day_search(run, train):
 
 def test_resumed_search(run):
     board = run(models.model_search_restart).sort_values("candidate")
-    assert list(board.trained_in_run) == [1, 1, 1, 2, 2, 2] and list(board.family) == ["linear", "forest", "boosted"] * 2
+    assert list(board.trained_in_run) == [1, 1, 1, 2, 2, 2]
+    assert list(board.family) == ["linear", "forest", "boosted"] * 2
     assert list(board["rank"]) == list(board.validation_rmse.rank(method="first"))
 
 
@@ -129,7 +130,8 @@ def test_deeper_forests_fit_better(run, train, holdout, baseline):
 def test_boosting_stops_by_its_rule(run, baseline):
     curve = run(models.snow_boosting_early_stop)
     assert list(curve["round"]) == list(range(1, (stopping_point(list(curve.validation_rmse), 3) or 30) + 1))
-    assert curve.fit_rmse.is_monotonic_decreasing and list(curve.index[curve.chosen]) == [curve.validation_rmse.idxmin()]
+    assert curve.fit_rmse.is_monotonic_decreasing
+    assert list(curve.index[curve.chosen]) == [curve.validation_rmse.idxmin()]
     assert curve.holdout_rmse[curve.chosen].item() <= 0.75 * baseline
 
 

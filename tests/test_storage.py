@@ -1,7 +1,6 @@
 """Commit folders and tables: replays, interruptions and folding."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rillcast.storage.commits import CommitFolder, Delivery
 from rillcast.storage.tables import Table, last_write
@@ -40,7 +39,7 @@ def test_upserts_match_null_keys(spark, tmp_path):
 def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), by_key)
     table.merge(frame(spark, [("0", 7)], PAIRS), Delivery("job", 0))
-    failing = spark.range(100).select(F.expr("string(id) AS key"), F.expr("if(id < 99, id, raise_error('lost')) AS value"))
+    failing = spark.range(100).selectExpr("string(id) AS key", "if(id < 99, id, raise_error('lost')) AS value")
     with pytest.raises(Exception, match="lost"):
         table.merge(failing, Delivery("job", 1))
     assert_rows(table.read(), [("0", 7)])
@@ -68,6 +67,8 @@ def test_folding_keeps_the_content_and_spares_large_and_foreign_commits(spark, t
     assert "commit=1" in on_disk and "commit=2" not in on_disk
 
 
-def test_a_table_without_commits_cannot_be_read(spark, tmp_path):
+def test_a_write_of_the_wrong_size_is_not_committed(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="4 rows, not 3"):
+        Table(spark, str(tmp_path)).merge(spark.range(3), expect_rows=4)
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()

@@ -13,7 +13,7 @@ from rillcast.streaming.ingest import quarantine_lines
 from rillcast.streaming.jobs import AVAILABLE_NOW, BACK_TO_BACK, JobFailed, supervise
 from rillcast.streaming.live.counts import append_closed_windows
 from rillcast.streaming.replay import FileReplay
-from rillcast.streaming.sinks import write_batches, write_csv_stream, write_foreach
+from rillcast.streaming.sinks import write_batches, write_console, write_csv_stream, write_foreach
 from rillcast.streaming.snapshots import last_snapshot, read_snapshots
 from rillcast.streaming.writers import DeliveryFolder
 from tests.builders import at, frame, send
@@ -56,7 +56,8 @@ def test_counts_include_late_repeated_and_malformed_lines(feed, totals, checkpoi
             job.catch_up()
             send(feed, *lines)
         job.catch_up()
-    expected = [("Door", 4, None, "Door:4"), ("Heat", 1, None, "Heat:1"), (None, 2, None, "null:2"), ("null", 1, None, "null:1")]
+    expected = [("Door", 4, None, "Door:4"), ("Heat", 1, None, "Heat:1")]
+    expected += [(None, 2, None, "null:2"), ("null", 1, None, "null:1")]
     assert_rows(last_snapshot(totals), expected)
     assert_rows(read_snapshots(totals).groupBy("snapshot").count(), [(0, 2), (1, 2), (2, 4)])
 
@@ -116,6 +117,17 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, feed, totals, c
     assert spark.conf.getAll == before
 
 
+def test_the_console_shows_a_few_rows_of_a_count_table_that_keeps_all(feed, checkpoint, capsys):
+    table = counts.running_counts(parse_events(read_topic(feed, EARLIEST)))
+    for total in (1, 2):
+        send(feed, *(f"1,,Aux:{n}" for n in range(40)))
+        write_console(table, "complete", checkpoint, rows=3).wait()
+        assert capsys.readouterr().out.count(f" {total}|") == 3
+    send(feed, "1,,Door")
+    write_console(table, "complete", checkpoint, rows=50).wait()
+    assert capsys.readouterr().out.count(" 2|") == 40
+
+
 def test_closed_windows_are_emitted_once_and_forgotten(spark, tmp_path, feed, checkpoint):
     with append_closed_windows(read_topic(feed, EARLIEST), f"{tmp_path}/out", checkpoint, BACK_TO_BACK) as job:
         for minutes in ([1, 19], [9, 20], [2, 45]):
@@ -128,7 +140,8 @@ def test_closed_windows_are_emitted_once_and_forgotten(spark, tmp_path, feed, ch
 
 
 def test_csv_keeps_every_character(spark, tmp_path, feed, checkpoint):
-    values = [None, "", "null", '""', '"', " a ", "\\", '\\"', "a,b", "\r", "\n", "\r\n", "a\n", "#", "\x00", "\ufeff", "é" * 70_000]
+    values = [None, "", "null", '""', '"', " a ", "\\", '\\"', "a,b", "\r", "\n", "\r\n", "a\n"]
+    values += ["#", "\x00", "\ufeff", "é" * 70_000]
     send(feed, *values)
     pairs = decode_key_value(read_topic(feed, EARLIEST)).selectExpr("value AS first", "value AS last")
     write_csv_stream(pairs, f"{tmp_path}/csv", checkpoint).wait()
@@ -137,7 +150,9 @@ def test_csv_keeps_every_character(spark, tmp_path, feed, checkpoint):
 
 def test_compaction_repeats_without_change_and_takes_in_new_events(spark, tmp_path, feed, checkpoint):
     folder, table, lines = f"{tmp_path}/archive", f"{tmp_path}/table", []
-    for arrived in ([f"1,{at()},Door,a", f"1,{at(days=1)},Door,a", "2,junk"], [f"1,{at()},Door,a", f"3,{at(days=-9)},,"]):
+    first = [f"1,{at()},Door,a", f"1,{at(days=1)},Door,a", "2,junk"]
+    second = [f"1,{at()},Door,a", f"3,{at(days=-9)},,"]
+    for arrived in (first, second):
         send(feed, *arrived)
         lines += arrived
         archive.archive_events(feed, folder, checkpoint).wait()
@@ -153,7 +168,8 @@ def test_every_record_is_accepted_or_rejected(spark, tmp_path, feed, checkpoint)
         send(feed, *lines)
         quarantine_lines(read_topic(feed, EARLIEST), accepted, rejected, checkpoint).wait()
     assert_rows(accepted.read().select("id", "date_time", "type", "message"), [("1", at(), "Door", "")])
-    assert_rows(rejected.read().select("msg_value", "reason"), [(None, "null_value"), (b"1,junk,Door,Raised", "bad_time")])
+    faults = [(None, "null_value"), (b"1,junk,Door,Raised", "bad_time")]
+    assert_rows(rejected.read().select("msg_value", "reason"), faults)
 
 
 def test_a_writer_is_told_of_its_failed_send(tmp_path, feed, checkpoint):
@@ -192,7 +208,8 @@ def test_a_replay_that_is_sliced_differently_leaves_no_duplicates(spark, tmp_pat
 
 def test_a_long_file_lands_in_parts_that_each_have_its_header(spark):
     texts = ["", " ", "", "", "header", *map(str, range(10)), "", "", "", "header", "last"]
-    lines = frame(spark, [(7, n, text) for n, text in enumerate(texts, 1)], "file_id bigint, line_no bigint, line_text string")
+    numbered = [(7, n, text) for n, text in enumerate(texts, 1)]
+    lines = frame(spark, numbered, "file_id bigint, line_no bigint, line_text string")
     with FileReplay(lines, header=True, lines_per_part=3) as landing:
         landing.deliver(0)
         rows = read_csv(spark, landing.path, "text string")

@@ -40,6 +40,15 @@ def test_sends_continue_each_partition_in_key_order(spark, tmp_path, rows_per_ta
         assert [row[3] for row in sent if row[2] == key] == [value for _, own, value in queue if own == key]
 
 
+def test_offsets_continue_among_more_topics_than_a_commit_notes(spark, tmp_path):
+    topics = open_topic(spark, str(tmp_path), None)
+    for first in (0, 3000):
+        queue = spark.range(first, first + 3000).withColumn("site", F.expr("string(id % 1500)"))
+        publish_keyed(queue, F.lit("k"), "id", topics, topic="site", order=["id"])
+    expected = [(str(n % 1500), n // 1500, "k", str(n)) for n in range(6000)]
+    assert_rows(decode_key_value(topics.scan(), ["topic", "msg_offset"]), expected)
+
+
 def test_a_failed_or_repeated_send_adds_nothing(spark, tmp_path):
     topic = open_topic(spark, str(tmp_path), "feed")
     with pytest.raises(Exception, match="refused"):
@@ -80,7 +89,8 @@ def test_lost_offsets_are_fatal_only_on_request(spark, tmp_path):
 def test_kafka_subscription_options_and_envelope(spark, tmp_path, start, option):
     session = MagicMock()
     connector = session.readStream.format.return_value.options
-    connector.return_value.load.return_value = frame(spark, [(b"k", b"v", "feed", 1, 17, at(), 0, None)], KAFKA_ENVELOPE)
+    record = (b"k", b"v", "feed", 1, 17, at(), 0, None)
+    connector.return_value.load.return_value = frame(spark, [record], KAFKA_ENVELOPE)
 
     topic = open_topic(session, "kafka://one:9092,two:9092", "feed", {"maxOffsetsPerTrigger": 10})
     stream = read_topic(topic, start, fail_on_data_loss=False)
