@@ -9,16 +9,17 @@ from rillcast.functions.columns import ColumnOrName, as_column, quoted
 
 DRAW_RANGE = 2**32
 
-# Spark's cast also takes NaN, Infinity, hexadecimal floats and the suffixes "d" and "f".
-_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# Spark's cast also takes NaN, Infinity, hexadecimal floats and the suffixes "d" and "f", and it is slow to refuse
+# text. So it is given only text that has a digit and nothing but the characters of a decimal and white space.
+_DECIMAL = r"\A[-+. \t\n\x0B\f\r]*+[0-9][-+.0-9eE \t\n\x0B\f\r]*+\z"
 
 
 def number_sql(name: str) -> str:
     """Return :func:`parse_number` as Spark SQL."""
     text = f"cast({quoted(name)} AS string)"
     number = f"try_cast(CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN {text} END AS double)"
-    # Zero times an overflowed number is NaN, and adding zero removes the sign of -0.
-    return f"nanvl({number} + 0D * {number} + 0D, NULL)"
+    # Modulo infinity, a finite number is itself and an overflowed one is NaN. Adding zero removes the sign of -0.
+    return f"nanvl({number} % double('inf') + 0D, NULL)"
 
 
 def parse_number(name: str) -> Column:

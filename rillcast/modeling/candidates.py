@@ -55,7 +55,7 @@ class Problem:
         return self.metrics[names.index(name) if name else 0]
 
     def fit(self, candidate: Candidate, rows: DataFrame, seed: int) -> Model:
-        estimator = self.families[candidate.family][0](**candidate.settings)
+        estimator = self.families[candidate.family][0](**candidate.settings, weightCol="weight")
         model = (estimator.setSeed(seed) if estimator.hasParam("seed") else estimator).fit(rows)
         if getattr(model, "hasSummary", False):
             # The training summary would travel to the executors with the model. It holds the session, which

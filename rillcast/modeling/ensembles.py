@@ -26,9 +26,9 @@ def forest_depths(frame: TrainingFrame, depths: Sequence[int], trees: int = 20)
 
     def trial(depth: int) -> tuple:
         forest = RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.6", seed=frame.seed
+            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.6", seed=frame.seed, weightCol="weight"
         ).fit(training)
-        errors = RMSE.measure_each(forest.transform(frame.vectors), "split", [TRAIN, HOLDOUT])
+        errors = RMSE.measure_each(forest.transform(frame.examples), "split", [TRAIN, HOLDOUT])
         return depth, trees, errors[TRAIN], errors[HOLDOUT], *common
 
     schema = (
@@ -53,19 +53,19 @@ def boost_with_early_stop(
     """
     if not frame.sizes[VALIDATION]:
         raise ValueError("there are too few labelled rows to withhold any for validation")
-    residuals = frame.vectors.select("role", "features", "label")
+    residuals = frame.examples.select("role", "features", "weight", "label")
     curve: list[tuple[float, ...]] = []
     while True:
         # MLlib steps along twice the residual, so any step size under 1 lowers the error on the fitted rows.
         size = min(trees_per_fit, max_trees - len(curve))
         booster = GBTRegressor(maxIter=size, maxDepth=depth, maxBins=64, stepSize=0.4, seed=frame.seed)
-        model = booster.fit(residuals.where(F.col("role") == FIT))
+        model = booster.setWeightCol("weight").fit(residuals.where(F.col("role") == FIT))
         curve += zip(*_errors_per_tree(model, residuals, frame))
         stop = stopping_point([validation for _, validation, _ in curve], patience)
         if stop or len(curve) >= max_trees:
             break
-        explained = model.transform(residuals)
-        residuals = materialize(explained.selectExpr("role", "features", "label - prediction AS label"), "residuals")
+        unexplained = model.transform(residuals).withColumn("label", F.expr("label - prediction"))
+        residuals = materialize(unexplained.drop("prediction"), "residuals")
 
     curve = curve[:stop]
     chosen = int(np.argmin([validation for _, validation, _ in curve]))
@@ -104,7 +104,7 @@ def stack_models(search: Search) -> Stack:
         if (name := f"{card.candidate.family}_prediction") not in members:
             members[name] = search.model(card).fitted
     withheld = _predict_each(members, search.frame.part(VALIDATION))
-    if parts := moments_of(withheld, [*members, "label"]):
+    if parts := moments_of(withheld, [*members, "label"], weight="weight"):
         return Stack(members, *non_negative_blend(pooled(parts)))
     return Stack(members, 0.0, [1 / len(members)] * len(members))
 

@@ -13,6 +13,7 @@ from rillcast.modeling.candidates import LINEAR
 from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
 from rillcast.modeling.search import Search
 from rillcast.modeling.store import TrainedModel
+from rillcast.operators.moments import moments_of, pooled
 from rillcast.operators.splitting import HOLDOUT
 from rillcast.session import report_frame, workspace
 
@@ -36,8 +37,8 @@ def feature_importance(model: TrainedModel, frame: TrainingFrame) -> dict[str, f
     """Return each feature's share of the model's weights: split gains, or standardised coefficients."""
     features = frame.preparation.features
     if model.card.candidate.family == LINEAR:
-        deviations = frame.part(FIT).agg(*map(F.stddev_pop, features)).first()
-        weights = np.abs(_linear_terms(model)[1]).sum(axis=0) * np.array(deviations)
+        deviations = pooled(moments_of(frame.part(FIT), features, weight="weight")).deviation
+        weights = np.abs(_linear_terms(model)[1]).sum(axis=0) * deviations
     else:
         weights = model.fitted.featureImportances.toArray()
     if not weights.any():
@@ -63,7 +64,7 @@ def shuffled_holdout(frame: TrainingFrame) -> DataFrame:
     )
     shuffled, neighbour = F.col("shuffled"), F.col("_neighbour")
     swapped = {name: F.when(shuffled == name, neighbour[name]).otherwise(F.col(name)) for name in features}
-    return frame.preparation.assemble(variants.withColumns(swapped)).select("shuffled", "label", "features")
+    return frame.preparation.assemble(variants.withColumns(swapped)).select("shuffled", "label", "weight", "features")
 
 
 def describe_leader(search: Search) -> DataFrame:
@@ -107,7 +108,7 @@ def _linear_structure(model: TrainedModel, frame: TrainingFrame) -> list[tuple]:
 
 def _tree_structure(model: TrainedModel, frame: TrainingFrame) -> list[tuple]:
     routed = model.fitted.transform(frame.part(FIT, VALIDATION), {model.fitted.leafCol: "leaves"})
-    leaves = routed.select(F.posexplode(vector_to_array(F.col("leaves")))).groupBy("pos", "col").count()
+    leaves = routed.select("weight", F.posexplode(vector_to_array(F.col("leaves")))).groupBy("pos", "col").sum("weight")
     leaf_rows = {(tree, int(leaf)): count for tree, leaf, count in leaves.collect()}
 
     # Python cannot reach a tree's nodes, but a saved model lists them in the order in which leaves are numbered.

@@ -1,20 +1,20 @@
 """From a table of text to the numbers that models learn from."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StringType
 
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_number, parse_numbers
-from rillcast.operators.planning import evaluate_once
-from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_side
-from rillcast.session import cached, task_count
+from rillcast.operators.planning import computed_once
+from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_train_holdout
+from rillcast.session import cached, materialize, task_count
 from rillcast.storage.filesystem import FileSystem
 
 # What a row is used for. Training rows are either fitted or withheld to compare candidates.
@@ -25,8 +25,15 @@ _ROWS_PER_VALIDATION_ROW = 5
 # MLlib's classifiers take no more classes than this.
 _MAX_CLASSES = 100
 
+# A fit runs dozens of jobs, so a task must be large enough to be worth starting, yet fit into memory.
+_FEWEST_EXAMPLES_PER_TASK = 8_000
+_MOST_EXAMPLES_PER_TASK = 2_000_000
+
+_ADDED_COLUMNS = {"split", "role", "label", "weight", "features", "n_imputed"}
+
 # A constant feature is filled with its own value. A computed mean could be off in the last digit and make it vary.
-_MEAN = "coalesce(if(min({0}) < max({0}), avg({0}), min({0})), 0D)"
+_MEAN = "coalesce(if(min({0}) < max({0}), sum(weight * {0}) / sum(nvl2({0}, weight, 0)), min({0})), 0D)"
+_GAPS = "sum(nvl2({0}, 0, weight))"
 
 
 @dataclass(frozen=True)
@@ -63,7 +70,10 @@ class Preparation:
 
 @dataclass(frozen=True)
 class TrainingFrame:
-    """Labelled rows with their ``split``, ``role``, numeric ``label`` and filled features.
+    """The labelled rows of a table, in two forms, with ``split``, ``role``, ``label``, filled features and ``weight``.
+
+    ``rows`` has each row by itself, with its key. ``examples`` is what models are fitted to and measured on; there,
+    identical rows may stand once, with their number as weight.
 
     ``sizes`` counts the rows of each role; all other statistics are of the training rows alone. ``classes`` names
     the values of a categorical label, which ``label`` numbers from 0, and is None for a numeric one.
@@ -71,11 +81,13 @@ class TrainingFrame:
     """
 
     rows: DataFrame
+    examples: DataFrame
     key: str
     seed: int
     classes: list[str] | None
     preparation: Preparation
     sizes: dict[str, int]
+    n_examples: int
     n_imputed: dict[str, int]
     label_sum: float
     fingerprint: str
@@ -96,16 +108,15 @@ class TrainingFrame:
     def label_mean(self) -> float:
         return self.label_sum / self.n_train
 
-    @cached_property
-    def vectors(self) -> DataFrame:
-        """The rows with their ``features`` vector, ready for MLlib."""
+    def part(self, *roles: str) -> DataFrame:
+        """Return the examples that have one of the given roles, with their ``features`` vector."""
         if not self.sizes[FIT]:
             raise ValueError("there are no labelled rows to fit a model to")
-        return self.preparation.assemble(self.rows)
+        return self.examples.where(F.col("role").isin(*roles))
 
-    def part(self, *roles: str) -> DataFrame:
-        """Return the :attr:`vectors` that have one of the given roles."""
-        return self.vectors.where(F.col("role").isin(*roles))
+    def holdout_rows(self) -> DataFrame:
+        """Return the holdout row by row, with its ``features`` vector."""
+        return self.preparation.assemble(self.rows.where(F.col("split") == HOLDOUT))
 
 
 def labelled_numbers(
@@ -118,82 +129,107 @@ def labelled_numbers(
     seed: int = SEED,
     categorical: bool = False,
 ) -> DataFrame:
-    """Split the rows, read their features as numbers, and leave out those without a ``label``.
+    """Give rows their ``split`` and ``role``, read their features as numbers, and keep those that have a ``label``.
 
     A boolean label is always categorical. A categorical label stays text here; any other is read as a number.
     """
     if label in features:
         raise ValueError(f"{label} cannot be both the label and a feature")
+    if taken := _ADDED_COLUMNS.intersection([key, *keep, *features]):
+        raise ValueError(f"rename the columns {sorted(taken)}, whose names a training frame uses itself")
     categorical = categorical or isinstance(df.schema[label].dataType, BooleanType)
     value = F.col(label).cast("string") if categorical else parse_number(label)
-    split = split_side(key, weights, seed).alias("split")
-    numbers = df.select(key, *keep, split, value.alias("label"), *parse_numbers(features))
-    return evaluate_once(numbers).where("label IS NOT NULL")
+    withheld = f"pmod(xxhash64({quoted(key)}, {seed}), {_ROWS_PER_VALIDATION_ROW}) = 0"
+    role = f"CASE WHEN split = '{HOLDOUT}' THEN split WHEN {withheld} THEN '{VALIDATION}' ELSE '{FIT}' END AS role"
+    numbers = computed_once(value.alias("label"), *parse_numbers(features))
+    split = split_train_holdout(df, weights, seed, key)
+    return split.select(key, *keep, "split", F.expr(role), numbers).where("label IS NOT NULL")
 
 
-def _frame(numbers: DataFrame, features: Sequence[str], key: str, seed: int) -> TrainingFrame:
-    classes = None
-    if dict(numbers.dtypes)["label"] == "string":
-        numbers, classes = _number_classes(numbers)
+def prepare_training_frame(
+    df: DataFrame, label: str, features: Sequence[str], key: str = "row_id", seed: int = SEED, **options
+) -> TrainingFrame:
+    """Build the frame for predicting ``label`` from ``features``; ``options`` are those of :func:`labelled_numbers`."""
+    rows = labelled_numbers(df, label, features, key, seed=seed, **options).withColumn("weight", F.lit(1))
+    return _frame(rows, rows, features, key, seed)
 
-    withheld = f"pmod(xxhash64({quoted(key)}, {seed}), {_ROWS_PER_VALIDATION_ROW}) = 0"
-    role = f"CASE WHEN split = '{HOLDOUT}' THEN split WHEN {withheld} THEN '{VALIDATION}' ELSE '{FIT}' END"
-    numbers = numbers.withColumn("role", F.expr(role))
 
-    names = [quoted(name) for name in features]
-    statistics = [
-        "count(*) AS n",
-        f"count_if(role = '{FIT}') AS n_fit",
-        "sum(label) AS label_sum",
-        f"string(sum(decimal(hash({quoted(key)}, label, {', '.join(names)})))) AS checksum",
-        "array(" + ", ".join(map(_MEAN.format, names)) + ") AS means",
-        "array(" + ", ".join(f"count_if({name} IS NULL)" for name in names) + ") AS gaps",
-    ]
-    sides = {row.split: row for row in numbers.groupBy("split").agg(*map(F.expr, statistics)).collect()}
-    nothing = Row(n=0, n_fit=0, label_sum=0.0, checksum="", means=[0.0] * len(names), gaps=[0] * len(names))
-    train, holdout = sides.get(TRAIN, nothing), sides.get(HOLDOUT, nothing)
+@contextmanager
+def cached_training_frame(
+    df: DataFrame, label: str, features: Sequence[str], key: str = "row_id", seed: int = SEED, **options
+) -> Iterator[TrainingFrame]:
+    """Build the frame as :func:`prepare_training_frame` does, with its examples in memory for repeated fits.
+
+    The table is read once and identical rows are counted. Rounded measurements repeat so often that the many
+    passes of a search then run over far fewer examples than there are rows.
+
+    Examples are placed and ordered by their content. MLlib's sampling follows that layout, so a fit gives the same
+    model however the input was partitioned, and also after a lost executor's share has been recomputed.
+    """
+    rows = labelled_numbers(df, label, features, key, seed=seed, **options).withColumn("weight", F.lit(1))
+    content = ["split", "role", "label", *features]
+    counted = materialize(rows.groupBy(*content).agg(F.expr("count(*) AS weight")), "examples")
+    frame = _frame(rows, counted, features, key, seed)
+    placed = frame.examples.repartition(_fitting_tasks(frame), *content).sortWithinPartitions(*content)
+    with cached(placed):
+        yield replace(frame, examples=placed)
+
+
+def _fitting_tasks(frame: TrainingFrame) -> int:
+    fewest, most = (math.ceil(frame.n_examples / size) for size in (_MOST_EXAMPLES_PER_TASK, _FEWEST_EXAMPLES_PER_TASK))
+    return max(1, fewest, min(most, task_count(frame.spark)))
+
+
+def _frame(rows: DataFrame, examples: DataFrame, features: Sequence[str], key: str, seed: int) -> TrainingFrame:
+    classes = None
+    if isinstance(rows.schema["label"].dataType, StringType):
+        classes = _classes(examples)
+        rows, examples = _number_classes(rows, classes), _number_classes(examples, classes)
+    train, holdout = _statistics(examples, features)
     preparation = Preparation(dict(zip(features, train.means)))
     return TrainingFrame(
-        rows=preparation.fill(numbers),
+        rows=preparation.fill(rows),
+        examples=preparation.assemble(preparation.fill(examples)),
         key=key,
         seed=seed,
         classes=classes,
         preparation=preparation,
-        sizes={FIT: train.n_fit, VALIDATION: train.n - train.n_fit, HOLDOUT: holdout.n},
+        sizes={FIT: train.fit_rows, VALIDATION: train.rows - train.fit_rows, HOLDOUT: holdout.rows},
+        n_examples=train.examples,
         n_imputed=dict(zip(features, train.gaps)),
         label_sum=train.label_sum,
         fingerprint=f"{seed}:{train.checksum}",
     )
 
 
-def _number_classes(numbers: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Number the classes that training has seen, in their own order. Rows of any other class are left out."""
-    seen = numbers.where(F.col("split") == TRAIN).select("label").distinct().limit(_MAX_CLASSES + 1)
-    classes = sorted(row.label for row in seen.collect())
-    if len(classes) > _MAX_CLASSES:
-        raise ValueError(f"a categorical label can have at most {_MAX_CLASSES} values")
-    number = (F.array_position(F.lit(classes).cast("array<string>"), F.col("label")) - 1).cast("double")
-    attribute = {"ml_attr": {"type": "nominal", "vals": classes}}
-    return numbers.withColumn("label", number).where("label >= 0").withMetadata("label", attribute), classes
-
+def _statistics(examples: DataFrame, features: Sequence[str]) -> tuple[Row, Row]:
+    """Summarise the training rows and the holdout."""
+    names = [quoted(name) for name in features]
+    sides = examples.groupBy("split").agg(
+        F.expr("count(*) AS examples"),
+        F.expr("sum(weight) AS rows"),
+        F.expr(f"sum(if(role = '{FIT}', weight, 0)) AS fit_rows"),
+        F.expr("sum(weight * label) AS label_sum"),
+        F.expr(f"bit_xor(xxhash64(role, label, weight, {', '.join(names)})) AS checksum"),
+        F.expr(f"array({', '.join(map(_MEAN.format, names))}) AS means"),
+        F.expr(f"array({', '.join(map(_GAPS.format, names))}) AS gaps"),
+    )
+    found = {side.split: side for side in sides.collect()}
+    size = len(names)
+    nothing = Row(examples=0, rows=0, fit_rows=0, label_sum=0.0, checksum=0, means=[0.0] * size, gaps=[0] * size)
+    return found.get(TRAIN, nothing), found.get(HOLDOUT, nothing)
 
-def prepare_training_frame(
-    df: DataFrame, label: str, features: Sequence[str], key: str = "row_id", seed: int = SEED, **options
-) -> TrainingFrame:
-    """Build the frame for predicting ``label`` from ``features``; ``options`` are those of :func:`labelled_numbers`."""
-    return _frame(labelled_numbers(df, label, features, key, seed=seed, **options), features, key, seed)
 
+def _classes(examples: DataFrame) -> list[str]:
+    seen = examples.where(F.col("split") == TRAIN).select("label").distinct()
+    classes = [row.label for row in seen.orderBy("label").limit(_MAX_CLASSES + 1).collect()]
+    if len(classes) > _MAX_CLASSES:
+        raise ValueError(f"a categorical label can have at most {_MAX_CLASSES} values")
+    return classes
 
-@contextmanager
-def cached_training_frame(
-    df: DataFrame, label: str, features: Sequence[str], key: str = "row_id", seed: int = SEED, **options
-) -> Iterator[TrainingFrame]:
-    """Build the frame as :func:`prepare_training_frame` does, and keep it in memory for repeated fits.
 
-    Rows are placed and ordered by key. MLlib's sampling follows that layout, so a fit gives the same model
-    however the input was partitioned, and also after a lost executor's share has been recomputed.
-    """
-    placed = df.repartition(task_count(df.sparkSession), key)
-    numbers = labelled_numbers(placed, label, features, key, seed=seed, **options).sortWithinPartitions(key)
-    with cached(numbers):
-        yield _frame(numbers, features, key, seed)
+def _number_classes(df: DataFrame, classes: list[str]) -> DataFrame:
+    """Replace each label with its number. A holdout row of a class that training never saw is left out."""
+    number = (F.array_position(F.lit(classes).cast("array<string>"), F.col("label")) - 1).cast("double")
+    attribute = {"ml_attr": {"type": "nominal", "vals": classes}}
+    return df.withColumn("label", number).where("label >= 0").withMetadata("label", attribute)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_numbers
-from rillcast.modeling.frame import TrainingFrame, labelled_numbers
+from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame, labelled_numbers
+from rillcast.modeling.metrics import weighted_mean
 from rillcast.operators.moments import Moments, moments_by, moments_of, observed_means, pooled, pooled_with_means
-from rillcast.operators.planning import evaluate_once
+from rillcast.operators.planning import computed_once
 from rillcast.operators.splitting import HOLDOUT, TRAIN
 from rillcast.session import report_frame
 
@@ -48,7 +49,7 @@ def fit_linear(rows: Moments, l2: float, l1: float = 0.0) -> LinearModel:
     Features are standardised by these rows' mean and population deviation; constant ones get coefficient 0.
     """
     used = rows.varies[:-1]
-    scale = np.where(used, np.sqrt(np.diag(rows.covariance)[:-1]), 1.0)
+    scale = np.where(used, rows.deviation[:-1], 1.0)
     weight = used / scale
     system = rows.covariance[:-1, :-1] * np.outer(weight, weight) + np.diag(np.where(used, l2, 1.0))
     target = rows.covariance[:-1, -1] * weight
@@ -73,7 +74,7 @@ def _shrink(system: np.ndarray, target: np.ndarray, l1: float, start: np.ndarray
 
 def complete_numbers(df: DataFrame, columns: Sequence[str], *also: Column) -> DataFrame:
     """Read ``columns`` as numbers, and keep the rows in which neither they nor those of ``also`` are missing."""
-    return evaluate_once(df.select(*also, *parse_numbers(columns))).dropna()
+    return df.select(computed_once(*also, *parse_numbers(columns))).dropna()
 
 
 def ridge_cross_validation(
@@ -172,18 +173,18 @@ def logistic_fit(frame: TrainingFrame, l2: float = 0.01) -> DataFrame:
         return report_frame(frame.spark, [], schema)
 
     # MLlib would standardise by the sample deviation, so the features are scaled here instead.
-    means, is_training = frame.preparation.means, F.col("split") == TRAIN
-    spreads = [F.expr(f"if(min({name}) < max({name}), 1 / stddev_pop({name}), 0D)") for name in map(quoted, means)]
-    weights = frame.rows.where(is_training).agg(*spreads).first()
-    standardised = frame.rows.withColumns(
-        {name: (F.col(name) - mean) * weight for (name, mean), weight in zip(means.items(), weights)}
+    features = frame.preparation.features
+    train = pooled(moments_of(frame.part(FIT, VALIDATION), features, weight="weight"))
+    scales = np.where(train.varies, train.deviation, 1).tolist()
+    standardised = frame.examples.drop("features").withColumns(
+        {name: (F.col(name) - mean) / scale for name, mean, scale in zip(features, train.mean.tolist(), scales)}
     )
-    estimator = LogisticRegression(regParam=l2, standardization=False, tol=1e-10, maxIter=500)
-    model = estimator.fit(frame.preparation.assemble(standardised.where(is_training)))
+    estimator = LogisticRegression(regParam=l2, standardization=False, tol=1e-10, maxIter=500, weightCol="weight")
+    model = estimator.fit(frame.preparation.assemble(standardised.where(F.col("split") == TRAIN)))
 
     coefficients = model.coefficients.toArray().tolist()
-    margin = sum((F.col(name) * value for name, value in zip(means, coefficients)), F.lit(model.intercept))
-    loss = F.expr("avg(greatest(_margin, 0) + log1p(exp(-abs(_margin))) - label * _margin)")
+    margin = sum((F.col(name) * value for name, value in zip(features, coefficients)), F.lit(model.intercept))
+    loss = F.expr(weighted_mean("greatest(_margin, 0) + log1p(exp(-abs(_margin))) - label * _margin"))
     losses = dict(standardised.withColumn("_margin", margin).groupBy("split").agg(loss).collect())
     objective = losses[TRAIN] + l2 / 2 * sum(value**2 for value in coefficients)
     row = (model.intercept, coefficients, objective, losses.get(HOLDOUT), frame.n_train, int(frame.label_sum))

@@ -10,7 +10,6 @@ from rillcast.functions.numbers import number_sql
 from rillcast.modeling.frame import TrainingFrame
 from rillcast.modeling.metrics import MAE, RMSE
 from rillcast.modeling.store import ModelStore, TrainedModel
-from rillcast.operators.splitting import HOLDOUT
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger
 from rillcast.streaming.sinks import append_events
 
@@ -55,7 +54,7 @@ def as_pipeline(model: TrainedModel) -> PipelineModel:
 
 def holdout_errors(model: TrainedModel, frame: TrainingFrame, group: str) -> DataFrame:
     """Compare a regression with predicting the training mean, per ``group`` and overall, where that is null."""
-    predictions = model.fitted.transform(frame.part(HOLDOUT)).withColumn("baseline", F.lit(frame.label_mean))
+    predictions = model.fitted.transform(frame.holdout_rows()).withColumn("baseline", F.lit(frame.label_mean))
     return predictions.rollup(group).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("avg(label) AS actual_mean"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from rillcast.functions.columns import ColumnOrName
 from rillcast.functions.text import decode_utf8, extract_fields, format_message, split_tokens
 from rillcast.functions.times import parse_event_time, utc_clock
-from rillcast.operators.planning import evaluate_once
+from rillcast.operators.planning import computed_once
 
 # A sensor line is "id,date_time,type,message".
 EVENT_FIELDS = ("id", "date_time", "type", "message")
@@ -54,7 +54,7 @@ def parse_events(
 def timed_events(records: DataFrame, *columns: str) -> DataFrame:
     """Return ``date_time`` and the given event or record columns of the events whose time is readable."""
     events = parse_events(records, keep=[name for name in columns if name not in EVENT_FIELDS])
-    return evaluate_once(events.select(EVENT_TIME, *columns)).where(f"{EVENT_TIME} IS NOT NULL")
+    return events.select(computed_once(EVENT_TIME, *columns)).where(f"{EVENT_TIME} IS NOT NULL")
 
 
 def check_lines(records: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Two nudges for the optimizer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillcast.functions.columns import ColumnOrName
+
 BROADCAST_BYTES = 32 * 2**20
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed into ``df``'s projection, where they would repeat its parsing.
+def computed_once(*columns: ColumnOrName) -> Column:
+    """Select named expressions in such a way that each is evaluated once per row.
 
-    Unused columns are no longer pruned either, so select the wanted ones first.
+    The optimizer copies an expression into every filter on its result, which would repeat costly parsing. It does
+    not look inside a generator, and so it also keeps those of these columns that turn out to be unused.
     """
-    return df.selectExpr("inline(array(struct(*)))")
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

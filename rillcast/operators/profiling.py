@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillcast.functions.numbers import parse_number, parse_numbers
 from rillcast.operators.moments import moments_of, pooled
 from rillcast.operators.ordered import over_preceding, range_blocks
-from rillcast.operators.planning import evaluate_once
+from rillcast.operators.planning import computed_once
 from rillcast.session import report_frame
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -41,7 +41,8 @@ def column_quantiles(
     """Estimate percentiles of each column's numbers, to a rank error of ``1 / accuracy``."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     per_column = (
-        evaluate_once(_cells(df, columns).select("column_name", parse_number("text").alias("value")))
+        _cells(df, columns)
+        .select("column_name", computed_once(parse_number("text").alias("value")))
         .groupBy("column_name")
         .agg(F.count("value").alias("numbers"), estimates.alias("estimate"))
         .withColumn("percent", F.lit(list(percents)))
@@ -53,7 +54,7 @@ def column_quantiles(
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Correlate every pair of columns over the rows where both are numbers; null if either is constant."""
     names = sorted(columns)
-    parts = moments_of(evaluate_once(df.select(parse_numbers(names))), names)
+    parts = moments_of(df.select(computed_once(*parse_numbers(names))), names)
 
     def correlate(a: int, b: int) -> tuple:
         shared = [part for part in parts if part.present[a] and part.present[b]]

@@ -9,7 +9,7 @@ from rillcast.modeling import linear
 from rillcast.modeling.frame import cached_training_frame
 from rillcast.modeling.online import StreamingRidge
 from rillcast.modeling.weather import SNOW_DAY, SNOW_FEATURES, SNOWFALL, with_day_kinds
-from rillcast.operators.planning import evaluate_once
+from rillcast.operators.planning import computed_once
 from rillcast.plans import sql
 from rillcast.session import workspace
 from rillcast.sources.captures import load_table
@@ -60,7 +60,7 @@ def snow_stream_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit per station the inches of snow that fall per inch of precipitation on freezing days."""
     days = load_table(spark, data_dir, "weather_days")
-    numbers = evaluate_once(days.select("station_id", *parse_numbers(["tmean_f", "prcp_in", SNOWFALL])))
+    numbers = days.select("station_id", computed_once(*parse_numbers(["tmean_f", "prcp_in", SNOWFALL])))
     points = numbers.selectExpr("station_id", f"if(tmean_f <= {FREEZING_F}, prcp_in, NULL) AS x", f"{SNOWFALL} AS y")
     return linear.line_per_group(points, "station_id").withColumnRenamed("n_points", "n_days")
 

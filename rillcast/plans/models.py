@@ -135,7 +135,7 @@ def snow_holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the best model's holdout errors, overall and per station, against predicting the mean."""
     with _history(spark, data_dir, keep=["station_id"]) as frame:
-        return materialize(holdout_errors(_one_per_family(frame).leader, frame, "station_id"), "holdout-errors")
+        return holdout_errors(_one_per_family(frame).leader, frame, "station_id")
 
 
 def snow_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +176,6 @@ def snow_boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend a linear, a forest and a boosted model of snowfall, and predict the holdout with all four."""
     with _history(spark, data_dir) as frame:
-        blended = ensembles.stack_models(_one_per_family(frame)).transform(frame.part(HOLDOUT))
-        predictions = ["linear_prediction", "forest_prediction", "boosted_prediction", "prediction"]
-        return materialize(blended.select("row_id", F.col("label").alias(SNOWFALL), *predictions), "stacked")
+        blended = ensembles.stack_models(_one_per_family(frame)).transform(frame.holdout_rows())
+    predictions = ["linear_prediction", "forest_prediction", "boosted_prediction", "prediction"]
+    return blended.select("row_id", F.col("label").alias(SNOWFALL), *predictions)

@@ -71,7 +71,7 @@ def test_days(apply):
 def test_numbers(apply):
     numbers = {"7": 7.0, " -1.5\n": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, "007": 7.0}
     numbers |= dict.fromkeys(["T", "M", "NaN", "Infinity", "1e999", "0,5", "1.0*"])
-    numbers |= dict.fromkeys(["1d", "0x10", ".", "-", "1e", "", None])
+    numbers |= dict.fromkeys(["1d", "0x10", ".", "-", "1e", "--1", "1-", "1.2.3", "1 2", "- 1", "1e1.5", "", None])
     assert apply(parse_number("x"), numbers) == list(numbers.values())
 
 

@@ -104,7 +104,8 @@ def test_the_dumped_structure_reproduces_the_model(search, model_id):
 
     roots = [node for node in nodes.values() if node.parent is None]
     combine = np.mean if model.card.candidate.family == FOREST else np.sum
-    for row in model.fitted.transform(search.frame.part("fit", "validation")).collect():
+    training_rows = search.frame.preparation.assemble(search.frame.rows.where("split = 'train'"))
+    for row in model.fitted.transform(training_rows).collect():
         assert combine([walk(row, root) for root in roots]) == pytest.approx(row.prediction)
     assert reached == {place: node.n_rows for place, node in nodes.items()}
     assert feature_importance(model, search.frame)["x"] > 0.9
@@ -136,7 +137,7 @@ def test_a_label_of_several_classes_is_predicted_by_name(table):
 @pytest.mark.parametrize("metric", ["mae", "r2"])
 def test_the_metric_is_a_parameter(search, metric):
     found = search_models(search.frame, metric, candidates=SMALL[::3])
-    withheld = found.leader.fitted.transform(search.frame.part("validation"))
+    withheld = score(found.leader, search.frame.rows.where("role = 'validation'"))
     assert found.leader.card.model_id == "m01_linear" and f"holdout_{metric}" in leaderboard(found).columns
     expected = RegressionEvaluator(metricName=metric).evaluate(withheld)
     assert found.leader.card.validation_score == pytest.approx(expected)

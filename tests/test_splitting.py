@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from rillcast.modeling.frame import prepare_training_frame
+from rillcast.modeling.frame import cached_training_frame, prepare_training_frame
 from rillcast.operators.splitting import split_train_holdout, with_content_key
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -48,3 +48,18 @@ def test_gaps_are_filled_from_labelled_training_rows_only(spark):
     assert (prepared.preparation.means, prepared.n_imputed) == ({"a": 15, "b": 0}, {"a": 1, "b": 3})
     assert (prepared.n_labelled, prepared.n_train) == (5, 3)
     assert rows_of(prepared.rows.select("a", "b")) == [(10, 0), (20, 0), (15, 0), (999, 999), (15, 0)]
+
+
+def test_identical_rows_are_fitted_once_but_count_in_full(spark):
+    rows = spark.range(3000).selectExpr("id AS row_id", "string(id % 2) AS y")
+    rows = rows.withColumn("x", F.expr("if(row_id % 3 = 0, 'M', string(row_id % 7))"))
+    plain = prepare_training_frame(rows, "y", ["x"])
+    with cached_training_frame(rows, "y", ["x"]) as counted:
+        assert counted.examples.count() == 3 * 2 * 8
+        assert (counted.sizes, counted.n_imputed, counted.label_sum) == (plain.sizes, plain.n_imputed, plain.label_sum)
+        assert counted.preparation.means == pytest.approx(plain.preparation.means)
+
+
+def test_a_feature_may_not_share_a_name_with_the_frames_own_columns(spark):
+    with pytest.raises(ValueError, match="weight"):
+        prepare_training_frame(spark.range(3).selectExpr("id AS row_id", "id AS y", "id AS weight"), "y", ["weight"])
