@@ -19,7 +19,8 @@ from rillcast.session import build_session
 from rillcast.sources.files import WEATHER_MEASURES, WEATHER_SCHEMA, read_csv_stream
 from rillcast.sources.topics import EARLIEST, LATEST, StartingOffsets, Topic, open_topic, publish_keyed, read_topic
 from rillcast.storage.tables import Table
-from rillcast.streaming import archive, counts, ingest, relays
+from rillcast.streaming import counts, ingest, relays
+from rillcast.streaming.archive import archive_events, compact_archive
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, every, supervise
 from rillcast.streaming.live.counts import SensorCounts, WindowCounts
 from rillcast.streaming.live.latest import DistinctEvents, LatestValues, SensorStates, SiteTotals
@@ -57,8 +58,8 @@ def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _topic(spark: SparkSession, args: Arguments, name: str | None) -> Topic:
-    return open_topic(spark, args.broker, name, dict(option.split("=", 1) for option in args.option))
+def _topic(spark: SparkSession, args: Arguments, address: str) -> Topic:
+    return open_topic(spark, address, dict(option.split("=", 1) for option in args.option))
 
 
 def count(spark: SparkSession, args: Arguments) -> Job:
@@ -69,17 +70,17 @@ def count(spark: SparkSession, args: Arguments) -> Job:
 
 def view(spark: SparkSession, args: Arguments) -> Job:
     """Print a topic's keys and values."""
-    return relays.view_topic(_topic(spark, args, args.topic), args.checkpoint, args.trigger, args.start)
+    return relays.view_topic(_topic(spark, args, args.source), args.checkpoint, args.trigger, args.start)
 
 
 def ship(spark: SparkSession, args: Arguments) -> Job:
     """Publish each line of the text files that land in a folder."""
-    return relays.ship_lines(args.folder, _topic(spark, args, args.topic), args.checkpoint, args.trigger)
+    return relays.ship_lines(args.folder, _topic(spark, args, args.target), args.checkpoint, args.trigger)
 
 
 def chain(spark: SparkSession, args: Arguments) -> Job:
     """Ship a folder's lines to one topic, count them, publish the counts to another, and print those."""
-    lines, totals = _topic(spark, args, args.source), _topic(spark, args, args.target)
+    lines, totals = _topic(spark, args, args.via), _topic(spark, args, args.target)
     return counts.count_files(args.folder, lines, totals, args.checkpoint, args.trigger)
 
 
@@ -89,22 +90,21 @@ def relay(spark: SparkSession, args: Arguments) -> Job:
     return relays.relay_as_json(source, target, args.checkpoint, args.trigger, args.start)
 
 
-def archive_topic(spark: SparkSession, args: Arguments) -> Job:
+def archive(spark: SparkSession, args: Arguments) -> Job:
     """Append a topic's sensor events to a folder of CSV files."""
-    topic = _topic(spark, args, args.topic)
-    return archive.archive_events(topic, args.archive, args.checkpoint, args.trigger, args.start)
+    return archive_events(_topic(spark, args, args.source), args.archive, args.checkpoint, args.trigger, args.start)
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> Job:
     """Append a topic's sound sensor lines to one table and its faulty ones to another."""
-    records = read_topic(_topic(spark, args, args.topic), args.start, checkpoint=args.checkpoint)
-    tables = Table(spark, args.accepted), Table(spark, args.rejected)
+    records = read_topic(_topic(spark, args, args.source), args.start, checkpoint=args.checkpoint)
+    tables = Table(spark, args.table), Table(spark, args.quarantine)
     return ingest.quarantine_lines(records, *tables, args.checkpoint, args.trigger)
 
 
 def follow(spark: SparkSession, args: Arguments) -> Job:
     """Keep a live table current from a topic."""
-    records = read_topic(_topic(spark, args, args.topic), args.start, checkpoint=args.checkpoint)
+    records = read_topic(_topic(spark, args, args.source), args.start, checkpoint=args.checkpoint)
     return LIVE_TABLES[args.kind](spark, args.table).follow(records, args.checkpoint, args.trigger)
 
 
@@ -121,13 +121,13 @@ def score(spark: SparkSession, args: Arguments) -> Job:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the rows of a Parquet table as messages."""
-    rows, target = spark.read.parquet(args.table), _topic(spark, args, args.topic)
+    rows, target = spark.read.parquet(args.table), _topic(spark, args, args.target)
     publish_keyed(rows, args.key, args.value, target, topic=args.topic_column, order=args.order)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a CSV archive of events as a Parquet table organised by event day."""
-    archive.compact_archive(spark, args.archive, args.table)
+    compact_archive(spark, args.archive, args.table)
 
 
 def search(spark: SparkSession, args: Arguments) -> None:
@@ -166,70 +166,73 @@ def _starting_offsets(text: str) -> StartingOffsets:
     return {int(partition): offset for partition, offset in json.loads(text).items()}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    broker = argparse.ArgumentParser(add_help=False)
-    broker.add_argument("--broker", required=True, help="kafka://HOST:PORT, or a folder of topics")
-    broker.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="a connector option")
-
-    stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("--checkpoint", required=True, help="the folder from which the job resumes")
-    stream.add_argument(
-        "--every",
-        dest="trigger",
-        type=every,
-        default=AVAILABLE_NOW,
-        metavar="PERIOD",
-        help="keep running, such as '10 seconds'; by default the job stops when it has caught up",
-    )
-    stream.add_argument("--restarts", type=int, default=0, help="how many failures to recover from")
-
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
-    result.add_argument("--rows", type=int, default=20, help="how many rows to print")
+# What each option means, whichever command takes it. Those without a default are required.
+_OPTIONS = {
+    "source": {"help": "the topic to read: kafka://HOST:PORT/NAME, FOLDER or FOLDER#NAME"},
+    "target": {"help": "the topic to write: kafka://HOST:PORT/NAME or FOLDER"},
+    "via": {"help": "the topic that carries the lines"},
+    "option": {"help": "KEY=VALUE for Spark's connector; may be repeated", "action": "append", "default": []},
+    "start": {"help": 'earliest, latest or {"PARTITION": OFFSET}', "type": _starting_offsets, "default": EARLIEST},
+    "checkpoint": {"help": "the folder from which the job resumes"},
+    "every": {"help": "keep running with this period, such as '10 seconds', even when caught up", "default": None},
+    "restarts": {"help": "how many failures to recover from", "type": int, "default": 0},
+    "folder": {"help": "the folder in which files land"},
+    "archive": {"help": "the folder of the CSV archive"},
+    "table": {"help": "the folder of the table"},
+    "quarantine": {"help": "the folder of the table of faulty records"},
+    "kind": {"help": "the kind of live table", "choices": LIVE_TABLES},
+    "key": {"help": "the column of message keys", "default": None},
+    "value": {"help": "the column of message values"},
+    "order": {"help": "the columns that order each key's messages", "nargs": "*", "default": []},
+    "topic-column": {"help": "a column that names each message's topic", "default": None},
+    "models": {"help": "the folder of saved models"},
+    "model-id": {"help": "the id under which a search saved its leader"},
+    "label": {"help": "the measure to predict", "choices": WEATHER_MEASURES, "default": SNOWFALL},
+    "metric": {"help": "what ranks the models", "choices": [m.name for m in REGRESSION.metrics], "default": "rmse"},
+    "seconds": {"help": "the time budget of the search", "type": float, "default": SEARCH_SECONDS},
+    "data": {"help": "the folder of captured tables"},
+    "output": {"help": "a new folder for the result"},
+    "rows": {"help": "how many rows to print if there is no output folder", "type": int, "default": 20},
+}
 
+
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rillcast", description="Sensor streams and model selection on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable, groups: list, *required: str, start: str | None = None) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, parents=groups, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, streams=stream in groups)
-        for flag in required:
-            command.add_argument(flag, required=True)
-        if start:
-            choices = f'earliest, latest, or offsets such as {{"0": 17}}; by default {start}'
-            command.add_argument("--start", type=_starting_offsets, default=start, help=choices)
+    def add(run: Callable, *options: str, **defaults) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        for name in options:
+            required = "default" not in _OPTIONS[name] and name not in defaults
+            command.add_argument(f"--{name}", required=required, **_OPTIONS[name])
+        command.set_defaults(run=run, **defaults)
         return command
 
-    job = [broker, stream]
-    add(count, job, "--source", "--target", start=LATEST)
-    add(view, job, "--topic", start=LATEST)
-    add(ship, job, "--folder", "--topic")
-    add(chain, job, "--folder", "--source", "--target")
-    add(relay, job, "--source", "--target", start=EARLIEST)
-    add(archive_topic, job, "--topic", "--archive", start=EARLIEST)
-    add(compact, [], "--archive", "--table")
-    add(quarantine, job, "--topic", "--accepted", "--rejected", start=EARLIEST)
-    following = add(follow, job, "--topic", "--table", start=EARLIEST)
-    following.add_argument("--kind", required=True, choices=LIVE_TABLES)
-    add(show, [result], "--table").add_argument("--kind", choices=LIVE_TABLES)
-    add(ingest_weather, [stream], "--folder", "--table")
-    add(score, [stream], "--folder", "--models", "--model-id", "--output")
-    add(export, [], "--models", "--model-id", "--output")
-    add(plan, [result], "--data").add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
-
-    publishing = add(publish, [broker], "--table", "--value")
-    publishing.add_argument("--key", help="the column of message keys; by default messages are keyless")
-    publishing.add_argument("--order", nargs="*", default=[], help="columns that order each key's messages")
-    destination = publishing.add_mutually_exclusive_group(required=True)
-    destination.add_argument("--topic")
-    destination.add_argument("--topic-column")
-
-    searching = add(search, [], "--folder", "--models")
-    searching.add_argument("--label", choices=WEATHER_MEASURES, default=SNOWFALL)
-    searching.add_argument("--metric", choices=[metric.name for metric in REGRESSION.metrics])
-    searching.add_argument("--seconds", type=float, default=SEARCH_SECONDS, help="the time budget")
+    job = ("checkpoint", "every", "restarts")
+    subscriber = ("source", "start", "option", *job)
+    add(count, *subscriber, "target", start=LATEST)
+    add(view, *subscriber, start=LATEST)
+    add(publish, "table", "target", "key", "value", "order", "topic-column", "option")
+    add(ship, "folder", "target", "option", *job)
+    add(chain, "folder", "via", "target", "option", *job)
+    add(relay, *subscriber, "target")
+    add(archive, *subscriber, "archive")
+    add(compact, "archive", "table")
+    add(quarantine, *subscriber, "table", "quarantine")
+    add(follow, *subscriber, "kind", "table")
+    add(show, "table", "kind", "output", "rows", kind=None, output=None)
+    add(ingest_weather, "folder", "table", *job)
+    add(search, "folder", "models", "label", "metric", "seconds")
+    add(score, "folder", "models", "model-id", "output", *job)
+    add(export, "models", "model-id", "output")
+    planning = add(plan, "data", "output", "rows", output=None)
+    planning.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="one of %(choices)s")
     return parser
 
 
@@ -238,7 +241,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rillcast").setLevel(logging.INFO)
     spark = spark or build_session(f"rillcast {args.run.__name__}", args.master)
-    if args.streams:
+    if "checkpoint" in args:
+        args.trigger = every(args.every) if args.every else AVAILABLE_NOW
         supervise(lambda: args.run(spark, args), args.restarts)
     else:
         args.run(spark, args)

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_number, parse_numbers
 from rillcast.operators.moments import moments_of, pooled
 from rillcast.operators.ordered import over_preceding, range_blocks
@@ -16,39 +17,35 @@ from rillcast.session import report_frame
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.unpivot([], list(columns), "column_name", "text")
+def _describe(df: DataFrame, columns: Sequence[str], statistics: str) -> DataFrame:
+    """Compute in one pass a row of ``statistics`` per column, in whose SQL it is ``text.{0}`` and ``number.{0}``."""
+    both = df.select(F.struct(*columns).alias("text"), computed_once(F.struct(*parse_numbers(columns)).alias("number")))
+    listed = ", ".join(f"struct({statistics.format(quoted(name))})" for name in columns)
+    described = both.agg(F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({listed})")).alias("by_name"))
+    return described.select(F.explode("by_name").alias("column_name", "found")).select("column_name", "found.*")
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the null, unreadable and numeric values of each column, and describe the numbers."""
-    statistics = [
-        "count_if(text IS NULL) AS nulls",
-        "count(text) - count(value) AS unreadable",
-        "count(value) AS numbers",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        "avg(value) AS mean_value",
-        "stddev_samp(value) AS stddev_value",
-    ]
-    cells = _cells(df, columns).withColumn("value", parse_number("text"))
-    return cells.groupBy("column_name").agg(*map(F.expr, statistics))
+    statistics = """
+        count_if(text.{0} IS NULL) AS nulls,
+        count(text.{0}) - count(number.{0}) AS unreadable,
+        count(number.{0}) AS numbers,
+        min(number.{0}) AS min_value,
+        max(number.{0}) AS max_value,
+        avg(number.{0}) AS mean_value,
+        stddev_samp(number.{0}) AS stddev_value"""
+    return _describe(df, columns, statistics)
 
 
 def column_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 1000
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 2000
 ) -> DataFrame:
-    """Estimate percentiles of each column's numbers, to a rank error of ``1 / accuracy``."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
-    per_column = (
-        _cells(df, columns)
-        .select("column_name", computed_once(parse_number("text").alias("value")))
-        .groupBy("column_name")
-        .agg(F.count("value").alias("numbers"), estimates.alias("estimate"))
-        .withColumn("percent", F.lit(list(percents)))
-    )
-    listed = per_column.selectExpr("column_name", "numbers", "inline(arrays_zip(percent, estimate))")
-    return listed.select("column_name", "percent", "numbers", "estimate")
+    """Estimate percentiles of each column that has numbers, to a rank error of ``1 / accuracy``."""
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    statistics = f"count(number.{{0}}) AS numbers, percentile_approx(number.{{0}}, array({shares}), {accuracy}) AS q"
+    listed = _describe(df, columns, statistics).select("*", F.posexplode("q").alias("place", "estimate"))
+    return listed.select("column_name", F.get(F.lit(list(percents)), "place").alias("percent"), "numbers", "estimate")
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,8 +73,8 @@ def feature_drift(history: DataFrame, incoming: DataFrame, features: Sequence[st
     The bins are the exact quantiles of the history, plus one for missing values, and each is given one extra
     row so that none is empty. Both tables are read once, into counts per distinct value.
     """
-    cells = _cells(history, features).withColumn("is_history", F.lit(True))
-    cells = cells.unionByName(_cells(incoming, features).withColumn("is_history", F.lit(False)))
+    both = history.select(*features, F.lit(True).alias("is_history")).union(incoming.select(*features, F.lit(False)))
+    cells = both.unpivot("is_history", list(features), "column_name", "text")
     values = cells.groupBy("column_name", parse_number("text").alias("value")).agg(
         F.expr("count_if(is_history) AS history"), F.expr("count_if(NOT is_history) AS incoming")
     )
@@ -85,11 +82,11 @@ def feature_drift(history: DataFrame, incoming: DataFrame, features: Sequence[st
 
     numbers = F.expr("if(value IS NULL, 0, history)")
     ranked = over_preceding(values, ["column_name"], ["value"], F.col("block"), {"below": (F.sum, numbers)})
-    sizes = values.groupBy("column_name").agg(F.sum(numbers).alias("n"))
+    size_per_feature = F.broadcast(values.groupBy("column_name").agg(F.sum(numbers).alias("n")))
     # Edge k stands at position ceil(k * n / bins), so it lies below a value exactly if k * n <= bins * below.
     value_bin = f"least(coalesce(below, 0) * {bins} div greatest(n, 1), {bins - 1})"
     histogram = (
-        ranked.join(F.broadcast(sizes), "column_name")
+        ranked.join(size_per_feature, "column_name")
         .groupBy("column_name", F.expr(f"if(value IS NULL, {bins}, {value_bin})"))
         .sum("history", "incoming")
     )

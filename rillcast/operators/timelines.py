@@ -141,7 +141,11 @@ def follow_ups(events: DataFrame, within: timedelta) -> DataFrame:
 
 
 def lateness_by_type(events: DataFrame) -> DataFrame:
-    """Measure per type how far events trail the newest event that had arrived before them, by ``msg_time``."""
+    """Measure per type how far events trail the newest event that had arrived before them, by ``msg_time``.
+
+    That front is worked out once per distinct arrival time and joined back. Should a burst of events share one
+    arrival time, adaptive execution splits their part of the join.
+    """
     events = materialize(events.select("type", "msg_time", "date_time"), "event-times")
     fronts = over_preceding(
         events.groupBy("msg_time").agg(F.expr("max(date_time) AS newest")),
@@ -164,7 +168,7 @@ def lateness_by_type(events: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
+def delay_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Estimate per type the seconds from a timed event to its arrival, to a rank error of ``1 / accuracy``."""
     return (
         events.withColumn("delay", micros_between("date_time", "msg_time") / 1e6)

@@ -41,7 +41,7 @@ TYPE_COUNTS_SQL = f"SELECT type, count(*) AS total FROM {sql.EVENTS} GROUP BY ty
 def sensor_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the counting job over the sensor topic and return the snapshot that it published last."""
     work = workspace(spark, "sensor-counts")
-    source, totals = captured_topic(spark, data_dir, "sensor_topic"), open_topic(spark, work, "totals")
+    source, totals = captured_topic(spark, data_dir, "sensor_topic"), open_topic(spark, f"{work}/totals")
 
     def detail(events: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
         return write_console(events, "append", checkpoint, trigger, Table(spark, f"{work}/transcript"))
@@ -56,7 +56,7 @@ SENSOR_COUNT_JOB_SQL = f"SELECT *, {_MESSAGE_SQL} AS value FROM ({TYPE_COUNTS_SQ
 def sensor_count_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the counting job midway, resume it, run it again with nothing new, and compare what it published."""
     work = workspace(spark, "count-restart")
-    totals = open_topic(spark, work, "totals")
+    totals = open_topic(spark, f"{work}/totals")
     with TableReplay(load_table(spark, data_dir, "sensor_topic"), cut_at("msg_time", STOPPED_AT)) as replay:
         events = parse_events(read_topic(replay.topic(), EARLIEST))
         start = partial(counts.resume_counts, events, ["type"], totals, f"{work}/checkpoint")
@@ -78,7 +78,7 @@ SENSOR_COUNT_RESTART_SQL = f"""
 def resumed_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count types straight from landing sensor files, stopping the job and resuming it between two landings."""
     work = workspace(spark, "file-counts")
-    totals = open_topic(spark, work, "totals")
+    totals = open_topic(spark, f"{work}/totals")
     lines = load_table(spark, data_dir, "sensor_files")
     with FileReplay(lines, equal_spans(lines, "landed_at", 2)) as landing:
         events = parse_events(read_lines(spark, landing.path), source="value")
@@ -94,7 +94,7 @@ RESUMED_FILE_COUNTS_SQL = f"SELECT type, count(*) AS total FROM {sql.FILE_EVENTS
 def partition_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running counts by two keys, published as ``partition:type:total``."""
     work = workspace(spark, "partition-counts")
-    totals, keys = open_topic(spark, work, "totals"), ["partition_id", "type"]
+    totals, keys = open_topic(spark, f"{work}/totals"), ["partition_id", "type"]
     events = parse_events(stream_capture(spark, data_dir, "sensor_topic"), keep=["partition_id"])
     counts.write_snapshots(counts.running_counts(events, keys), keys, totals, f"{work}/checkpoint").wait()
     return last_snapshot(totals, f"partition_id bigint, {TYPE_COUNTS}").drop("key")
@@ -109,7 +109,7 @@ PARTITION_TYPE_COUNTS_SQL = f"""
 def watermarked_type_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each type's count and span of event time under a watermark, which drops nothing from such totals."""
     work = workspace(spark, "type-spans")
-    totals = open_topic(spark, work, "totals")
+    totals = open_topic(spark, f"{work}/totals")
     span = ["count(*) AS total", "min(date_time) AS earliest", "max(date_time) AS latest"]
 
     def start(records: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
@@ -129,7 +129,7 @@ WATERMARKED_TYPE_SPANS_SQL = f"""
 def count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counting job one day of records per trigger and return every snapshot that it published."""
     work = workspace(spark, "snapshots")
-    totals = open_topic(spark, work, "totals")
+    totals = open_topic(spark, f"{work}/totals")
     with TableReplay(load_table(spark, data_dir, "sensor_topic"), time_bucket("msg_time", DAY)) as replay:
         events = parse_events(read_topic(replay.topic(), EARLIEST), keep=["msg_time"])
         table = events.groupBy("type").agg(F.expr("count(*) AS total"), F.expr("max(msg_time) AS heard_at"))
@@ -150,7 +150,7 @@ COUNT_SNAPSHOTS_SQL = f"""
 def file_to_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from landing sensor files to a viewer of the counts, and return the last snapshot's messages."""
     work = workspace(spark, "file-chain")
-    shipped, totals = open_topic(spark, work, "lines"), open_topic(spark, work, "totals")
+    shipped, totals = open_topic(spark, f"{work}/lines"), open_topic(spark, f"{work}/totals")
     lines = load_table(spark, data_dir, "sensor_files")
     with FileReplay(lines, equal_spans(lines, "landed_at", 2)) as landing:
         landing.run(partial(counts.count_files, landing.path, shipped, totals, f"{work}/checkpoint"), [0, 1])
@@ -163,7 +163,7 @@ FILE_TO_PUBLISHED_COUNTS_SQL = f"SELECT NULL::varchar AS key, {_MESSAGE_SQL} AS
 def table_to_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ``events`` table as sensor lines keyed by event id, and run the counting job on that topic."""
     work = workspace(spark, "table-counts")
-    lines, totals = open_topic(spark, work, "lines"), open_topic(spark, work, "totals")
+    lines, totals = open_topic(spark, f"{work}/lines"), open_topic(spark, f"{work}/totals")
     table = load_table(spark, data_dir, "events")
     publish_keyed(table, "event_id", render_line(table, ["user_id", "ts", "event_type", "props"]), lines)
     counts.count_sensor_types(lines, totals, f"{work}/checkpoint", AVAILABLE_NOW, EARLIEST, detail=None).wait()
@@ -179,7 +179,7 @@ TABLE_TO_TOPIC_COUNTS_SQL = f"""
 def sensor_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the count and detail branches through an outage of the count topic, and set their results side by side."""
     work = workspace(spark, "fan-out")
-    totals = InterruptedTopic(open_topic(spark, work, "totals"), trigger_number=1)
+    totals = InterruptedTopic(open_topic(spark, f"{work}/totals"), trigger_number=1)
     records = load_table(spark, data_dir, "sensor_topic")
 
     def detail(events: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
@@ -210,7 +210,7 @@ SENSOR_FAN_OUT_SQL = f"""
 def backfill_then_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the counts from the sensor files, and continue them from the keyed records of the topic."""
     work = workspace(spark, "backfill")
-    totals = open_topic(spark, work, "totals")
+    totals = open_topic(spark, f"{work}/totals")
     history, live = load_table(spark, data_dir, "sensor_files"), stream_capture(spark, data_dir, "sensor_topic")
     counts.count_from_history(history, live, totals, f"{work}/checkpoint").wait()
     schema = "type string, history_total bigint, live_total bigint, total bigint"
@@ -229,7 +229,7 @@ BACKFILL_THEN_LIVE_COUNTS_SQL = f"""
 
 def deduplicated_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish counts in which a redelivered event counts once, even if the job was restarted in between."""
-    totals = open_topic(spark, workspace(spark, "distinct-counts"), "totals")
+    totals = open_topic(spark, workspace(spark, "distinct-counts"))
 
     def start(records: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
         return counts.count_distinct_events(records, totals, checkpoint, trigger)

@@ -22,7 +22,7 @@ from rillcast.streaming.writers import DeliveryFolder
 
 def keyed_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbound queue to the topics it names, each key's messages in order, and read them back."""
-    topics = open_topic(spark, workspace(spark, "outbound"), None)
+    topics = open_topic(spark, workspace(spark, "outbound"))
     queue = load_table(spark, data_dir, "outbound_messages")
     publish_keyed(queue, "msg_key", "msg_value", topics, topic="topic", order=["message_id"])
     sent = key_positions(decode_key_value(topics.scan(), keep=["topic", *RECORD_ID]))
@@ -31,7 +31,7 @@ def keyed_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_keyed_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sensor files' lines keyed by file name, so that a consumer gets each file in order."""
-    topic = open_topic(spark, workspace(spark, "keyed-lines"), "lines")
+    topic = open_topic(spark, workspace(spark, "keyed-lines"))
     publish_keyed(load_table(spark, data_dir, "sensor_files"), "file_name", "line_text", topic, order=["line_no"])
     sent = key_positions(decode_key_value(topic.scan(), keep=["topic", *RECORD_ID]))
     return sent.select("key", "value", "key_position")
@@ -57,7 +57,7 @@ WATCHED_LINES_SQL = "SELECT line_text AS value FROM sensor_files"
 def file_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the lines of landing sensor files to a topic, with a restart on the way, and read the topic back."""
     work = workspace(spark, "shipping")
-    topic = open_topic(spark, work, "lines")
+    topic = open_topic(spark, f"{work}/lines")
     lines = load_table(spark, data_dir, "sensor_files")
     with FileReplay(lines, equal_spans(lines, "landed_at", 2)) as landing:
         for arrival in (0, 1):
@@ -72,7 +72,7 @@ FILE_LINES_TO_TOPIC_SQL = "SELECT NULL::varchar AS key, line_text AS value FROM
 def published_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``topic:partition:total`` for every partition of the message topics, and read the messages back."""
     work = workspace(spark, "partition-sizes")
-    target = open_topic(spark, work, "sizes")
+    target = open_topic(spark, f"{work}/sizes")
     sizes = count_by(stream_capture(spark, data_dir, "message_topics"), ["topic", "partition_id"])
     write_topic(sizes, format_message(sizes.columns), target, "complete", f"{work}/checkpoint").wait()
     return decode_key_value(target.scan())
@@ -87,7 +87,7 @@ PUBLISHED_PARTITION_SIZES_SQL = """
 def events_json_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the sensor topic to a JSON topic keyed by sensor, and consume that again."""
     work = workspace(spark, "json-relay")
-    target = open_topic(spark, work, "events")
+    target = open_topic(spark, f"{work}/events")
     relay_as_json(captured_topic(spark, data_dir, "sensor_topic"), target, f"{work}/checkpoint").wait()
     return parse_json_events(target.scan())
 

@@ -54,6 +54,11 @@ class Topic(ABC):
         self.spark = spark
         self.name = name
 
+    @property
+    def destination(self) -> str | None:
+        """The topic to which messages go unless they name their own."""
+        return self.name
+
     @abstractmethod
     def scan(self) -> DataFrame:
         """Read all retained records as a batch."""
@@ -124,9 +129,10 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A topic kept as Parquet files of envelopes. Sends are atomic, and a repeated delivery adds nothing.
 
-    ``path`` may also be a stored capture of a topic, as one file or a folder. ``options`` go to Spark's file
-    source, for example ``maxBytesPerTrigger``. A send that puts more than ``rows_per_task`` messages on one
-    partition is spread over several tasks.
+    A folder has one writer at a time, and may hold several topics; messages that name none take the folder's name.
+    ``path`` may also be a stored capture, as one file or a folder. ``options`` go to Spark's file source, for
+    example ``maxBytesPerTrigger``. A send that puts more than ``rows_per_task`` messages on one partition is
+    spread over several tasks.
     """
 
     # A send of at most this many messages, such as a table of counts, is written as a single file.
@@ -139,7 +145,7 @@ class FolderTopic(Topic):
         name: str | None = None,
         options: Mapping | None = None,
         partitions: int = 8,
-        rows_per_task: int = 250_000,
+        rows_per_task: int = 100_000,
     ):
         super().__init__(spark, name)
         self.commits = CommitFolder(spark, path)
@@ -147,6 +153,10 @@ class FolderTopic(Topic):
         self._partitions = partitions
         self._rows_per_task = rows_per_task
 
+    @property
+    def destination(self) -> str:
+        return self.name or self.commits.root.rsplit("/", 1)[-1]
+
     def scan(self) -> DataFrame:
         return self._own(self._load(self.spark.read))
 
@@ -242,11 +252,13 @@ def _look_up(offsets: Mapping, key: Column) -> Column:
     return F.try_element_at(F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>"), key)
 
 
-def open_topic(spark: SparkSession, broker: str, name: str | None, options: Mapping | None = None) -> Topic:
-    """Open a topic at ``kafka://host:port[,host:port]``, or in the folder that ``broker`` names."""
-    if broker.startswith("kafka://"):
-        return KafkaTopic(spark, broker.removeprefix("kafka://"), name, options)
-    return FolderTopic(spark, broker if name is None else f"{broker.rstrip('/')}/{name}", name, options)
+def open_topic(spark: SparkSession, address: str, options: Mapping | None = None) -> Topic:
+    """Open ``kafka://HOST:PORT/NAME`` or ``FOLDER#NAME``. Without the name, the address means all topics there."""
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(spark, servers, name or None, options)
+    path, _, name = address.partition("#")
+    return FolderTopic(spark, path, name or None, options)
 
 
 def read_topic(
@@ -278,14 +290,14 @@ def publish_keyed(
 ) -> bool:
     """Send each row of a batch as a message, and raise if any send fails.
 
-    Messages with one key share a partition and follow ``order``. ``topic`` routes rows one by one when the
-    target has no name. Returns False if the target already held this ``delivery``.
+    Messages with one key share a partition and follow ``order``. ``topic`` sends each row to a topic of
+    its own in the target's cluster or folder. Returns False if the target already held this ``delivery``.
     """
-    if (topic is None) == (target.name is None):
+    if topic is None and target.destination is None:
         raise ValueError("name the topic either on the target or in a column")
     sort_keys = {f"order_{position}": name for position, name in enumerate(order)}
     messages = df.select(
-        (F.lit(target.name) if topic is None else as_column(topic)).alias("topic"),
+        (F.lit(target.destination) if topic is None else as_column(topic)).alias("topic"),
         (F.expr("binary(NULL)") if key is None else encode_utf8(key)).alias("key"),
         encode_utf8(value).alias("value"),
         (F.expr(f"cast(NULL AS {HEADERS})") if headers is None else headers).alias("headers"),

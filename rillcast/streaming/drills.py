@@ -22,6 +22,10 @@ class InterruptedTopic(Topic):
         self._topic = topic
         self._outage: int | None = trigger_number
 
+    @property
+    def destination(self) -> str | None:
+        return self._topic.destination
+
     def scan(self) -> DataFrame:
         return self._topic.scan()
 

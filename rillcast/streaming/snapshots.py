@@ -37,7 +37,7 @@ def publish_snapshot(counts: DataFrame, keys: Sequence[str], target: Topic, deli
 
 
 def _header(name: str) -> Column:
-    return F.expr(f"string(try_element_at(map_from_entries(headers), '{name}')) AS {name}")
+    return F.expr(f"string(get(filter(headers, header -> header.key = '{name}'), 0).value) AS {name}")
 
 
 def _messages(topic: Topic) -> DataFrame:

@@ -26,7 +26,7 @@ def rillcast(spark, tmp_path, capsys):
 
 def test_files_become_printed_counts_and_resume(rillcast, tmp_path):
     (tmp_path / "in").mkdir()
-    command = "chain --broker ~/topics --folder ~/in --source lines --target totals --checkpoint ~/checkpoint"
+    command = "chain --folder ~/in --via ~/lines --target ~/totals --checkpoint ~/checkpoint"
     (tmp_path / "in/a.txt").write_text("1,2025-03-01 10:00:00,Door,Raised\n" * 2 + "2,2025-03-01,Heat,Raised\n")
     assert "Door:2" in rillcast(command)
     (tmp_path / "in/b.txt").write_text("1,2020-01-01 00:00:00,Door,Cleared")
@@ -37,20 +37,38 @@ def test_files_become_printed_counts_and_resume(rillcast, tmp_path):
 def test_a_table_is_published_viewed_counted_and_archived(spark, rillcast, tmp_path):
     queue = frame(spark, [(n, f"memo {n}", "plain words") for n in range(11)], "n int, k string, v string")
     queue.write.parquet(f"{tmp_path}/queue")
-    rillcast("publish --broker ~/topics --table ~/queue --key k --value v --order n --topic feed")
-    assert "memo 10" in rillcast("view --broker ~/topics --topic feed --start earliest --checkpoint ~/view")
+    rillcast("publish --table ~/queue --key k --value v --order n --target ~/feed")
+    assert "memo 10" in rillcast("view --source ~/feed --start earliest --checkpoint ~/view")
 
-    rillcast("count --broker ~/topics --source feed --target totals --start '{}' --checkpoint ~/count")
-    assert_rows(last_snapshot(open_topic(spark, f"{tmp_path}/topics", "totals")), [(None, 11, None, "null:11")])
+    rillcast("count --source ~/feed --target ~/totals --start '{}' --checkpoint ~/count")
+    assert_rows(last_snapshot(open_topic(spark, f"{tmp_path}/totals")), [(None, 11, None, "null:11")])
 
-    rillcast("follow --broker ~/topics --topic feed --kind latest-values --table ~/latest --checkpoint ~/follow")
+    rillcast("follow --source ~/feed --kind latest-values --table ~/latest --checkpoint ~/follow")
     assert rillcast("show --table ~/latest --kind latest-values").count("plain words") == 11
 
-    rillcast("archive-topic --broker ~/topics --topic feed --archive ~/csv --checkpoint ~/archive")
+    rillcast("archive --source ~/feed --archive ~/csv --checkpoint ~/archive")
     rillcast("compact --archive ~/csv --table ~/events")
     assert read_compacted(spark, f"{tmp_path}/events").count() == 11
 
 
+def test_rows_published_to_their_own_topics_are_viewed_by_name(spark, rillcast, tmp_path):
+    queue = frame(spark, [("notices", "wanted"), ("Notices", "other"), ("notices-old", "other")], "t string, v string")
+    queue.write.parquet(f"{tmp_path}/queue")
+    rillcast("publish --table ~/queue --value v --topic-column t --target ~/outbound")
+    printed = rillcast("view --source ~/outbound#notices --start earliest --checkpoint ~/view")
+    assert "wanted" in printed and "other" not in printed
+
+
+def test_shipped_lines_are_quarantined_and_relayed(rillcast, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.txt").write_text("1,2025-03-01 10:00:00,Door,Raised\n2,junk,Heat,Raised\n")
+    rillcast("ship --folder ~/in --target ~/feed --checkpoint ~/ship")
+    rillcast("quarantine --source ~/feed --table ~/sound --quarantine ~/faulty --checkpoint ~/check")
+    assert "Door" in rillcast("show --table ~/sound") and "bad_time" in rillcast("show --table ~/faulty")
+    rillcast("relay --source ~/feed --target ~/json --checkpoint ~/relay")
+    assert rillcast("view --source ~/json --start earliest --checkpoint ~/view").count('{"partition_id"') == 2
+
+
 def test_weather_files_are_searched_and_scored(spark, rillcast, tmp_path):
     (tmp_path / "in").mkdir()
     days = [
@@ -58,6 +76,7 @@ def test_weather_files_are_searched_and_scored(spark, rillcast, tmp_path):
         for mean, wet in ((n % 60, n % 7) for n in range(600))
     ]
     (tmp_path / "in/station.csv").write_text("\n".join(["header", *days]))
+    assert "2020-01-01" in rillcast("ingest-weather --folder ~/in --table ~/days --checkpoint ~/ingest")
     printed = rillcast("search --folder ~/in --models ~/models --seconds 0")
     model_id = printed.split("Saved ")[1].split()[0]
     assert "validation_rmse" in printed and "importance" in printed

@@ -39,7 +39,7 @@ def test_batching_and_replays_do_not_matter(spark, tmp_path, data_dir, kind, nam
 
 
 def test_a_trigger_writes_only_the_counts_that_it_changed(spark, tmp_path):
-    feed, table = open_topic(spark, str(tmp_path), "feed"), SensorCounts(spark, f"{tmp_path}/table")
+    feed, table = open_topic(spark, f"{tmp_path}/feed"), SensorCounts(spark, f"{tmp_path}/table")
     for lines in (["1,,Door", "2,,Door", None], [None]):
         send(feed, *lines)
         table.follow(read_topic(feed, EARLIEST), f"{tmp_path}/checkpoint").wait()
@@ -48,7 +48,7 @@ def test_a_trigger_writes_only_the_counts_that_it_changed(spark, tmp_path):
 
 
 def test_an_event_that_is_weeks_late_updates_its_window(spark, tmp_path):
-    feed, table = open_topic(spark, str(tmp_path), "feed"), WindowCounts(spark, f"{tmp_path}/table")
+    feed, table = open_topic(spark, f"{tmp_path}/feed"), WindowCounts(spark, f"{tmp_path}/table")
     for times in ([at(), at(days=30)], [at(days=31)], [at(minutes=59), "junk"]):
         send(feed, *(f"1,{time},Door" for time in times))
         table.follow(read_topic(feed, EARLIEST), f"{tmp_path}/checkpoint").wait()
@@ -73,7 +73,7 @@ def test_samples_are_spread_over_the_stream(spark, tmp_path):
 @pytest.fixture(scope="module")
 def crowd(spark, tmp_path_factory):
     """A topic of 300,000 records: a third from a hub, 700 from one sensor, 250 from another, the rest all different."""
-    topic = open_topic(spark, str(tmp_path_factory.mktemp("crowd")), "feed", {"maxFilesPerTrigger": 4})
+    topic = open_topic(spark, str(tmp_path_factory.mktemp("crowd")), {"maxFilesPerTrigger": 4})
     sensor = "if(id < 100000, 'hub', if(id < 100700, '', if(id < 100950, 'light', string(id))))"
     publish_keyed(spark.range(300_000), "id", F.expr(f"{sensor} || ',,Door'"), topic)
     return topic

@@ -12,6 +12,7 @@ from rillcast.functions.times import DAY, HOUR, MINUTE
 from rillcast.operators import offsets, timelines
 from rillcast.operators.ordered import number_rows, over_preceding
 from rillcast.operators.planning import broadcast_if_small
+from rillcast.session import session_defaults
 from tests.builders import at, frame
 from tests.compare import assert_rows, rows_of
 
@@ -44,11 +45,8 @@ def test_running_aggregates(spark, descending):
 @pytest.mark.parametrize("order", [[], ["n"]])
 def test_rows_are_numbered_without_gaps_even_among_copies(spark, order):
     rows = [("hot", 5)] * 300 + [(key, n) for n in range(200, 0, -1) for key in ("hot", None)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = rows_of(number_rows(frame(spark, rows, "key string, n int"), ["key"], order, "number"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_rows([row[:2] for row in numbered], rows)
     for key in ("hot", None):
         numbers, values = zip(*sorted((number, n) for own, n, number in numbered if own == key))

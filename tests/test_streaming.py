@@ -36,12 +36,12 @@ class UnacknowledgedTopic(FolderTopic):
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return open_topic(spark, str(tmp_path), "feed")
+    return open_topic(spark, f"{tmp_path}/feed")
 
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return open_topic(spark, str(tmp_path), "totals")
+    return open_topic(spark, f"{tmp_path}/totals")
 
 
 @pytest.fixture

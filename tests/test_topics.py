@@ -41,7 +41,7 @@ def test_sends_continue_each_partition_in_key_order(spark, tmp_path, rows_per_ta
 
 
 def test_offsets_continue_among_more_topics_than_a_commit_notes(spark, tmp_path):
-    topics = open_topic(spark, str(tmp_path), None)
+    topics = open_topic(spark, str(tmp_path))
     for first in (0, 3000):
         queue = spark.range(first, first + 3000).withColumn("site", F.expr("string(id % 1500)"))
         publish_keyed(queue, F.lit("k"), "id", topics, topic="site", order=["id"])
@@ -50,7 +50,7 @@ def test_offsets_continue_among_more_topics_than_a_commit_notes(spark, tmp_path)
 
 
 def test_a_failed_or_repeated_send_adds_nothing(spark, tmp_path):
-    topic = open_topic(spark, str(tmp_path), "feed")
+    topic = open_topic(spark, f"{tmp_path}/feed")
     with pytest.raises(Exception, match="refused"):
         publish_keyed(spark.range(9), None, F.expr("if(id < 8, id, raise_error('refused'))"), topic)
     sends = [publish_keyed(spark.range(9), None, "id", topic, delivery=Delivery("job", 0)) for _ in range(2)]
@@ -65,7 +65,7 @@ def test_a_send_follows_records_that_were_imported(spark, tmp_path):
 
 
 def test_a_late_subscriber_misses_the_past_but_nothing_after_a_restart(spark, tmp_path, capsys):
-    topic, transcript = open_topic(spark, str(tmp_path), "feed"), Table(spark, f"{tmp_path}/seen")
+    topic, transcript = open_topic(spark, f"{tmp_path}/feed"), Table(spark, f"{tmp_path}/seen")
     for line in ("before", "while down"):
         send(topic, line)
         view_topic(topic, f"{tmp_path}/checkpoint", transcript=transcript).wait()
@@ -75,7 +75,7 @@ def test_a_late_subscriber_misses_the_past_but_nothing_after_a_restart(spark, tm
 
 def test_lost_offsets_are_fatal_only_on_request(spark, tmp_path):
     records(spark, ["a", "b"], first_offset=5).write.parquet(f"{tmp_path}/feed")
-    topic = open_topic(spark, str(tmp_path), "feed")
+    topic = open_topic(spark, f"{tmp_path}/feed")
     with pytest.raises(DataLossError, match="partition 0 has lost offsets 2 to 4"):
         read_topic(topic, {0: 2})
     assert drain(read_topic(topic, {0: 2}, fail_on_data_loss=False)).count() == 2
@@ -92,7 +92,7 @@ def test_kafka_subscription_options_and_envelope(spark, tmp_path, start, option)
     record = (b"k", b"v", "feed", 1, 17, at(), 0, None)
     connector.return_value.load.return_value = frame(spark, [record], KAFKA_ENVELOPE)
 
-    topic = open_topic(session, "kafka://one:9092,two:9092", "feed", {"maxOffsetsPerTrigger": 10})
+    topic = open_topic(session, "kafka://one:9092,two:9092/feed", {"maxOffsetsPerTrigger": 10})
     stream = read_topic(topic, start, fail_on_data_loss=False)
 
     session.readStream.format.assert_called_once_with("kafka")
