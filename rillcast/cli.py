@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ from rillcast.streaming.jobs import AVAILABLE_NOW, Job, every, supervise
 from rillcast.streaming.live.counts import SensorCounts, WindowCounts
 from rillcast.streaming.live.latest import DistinctEvents, LatestValues, SensorStates, SiteTotals
 from rillcast.streaming.live.sketches import ActiveSensors, DailySensors, HeavySensors, TypeSamples
-from rillcast.streaming.live.timelines import Alarms, Sessions, Silences
+from rillcast.streaming.live.timelines import Alarms, Confirmations, Sessions, Silences
 
 Arguments = argparse.Namespace
 
@@ -34,6 +35,7 @@ LIVE_TABLES = {
     "alarms": Alarms,
     "daily-sensors": DailySensors,
     "distinct-events": DistinctEvents,
+    "fume-heat": partial(Confirmations, leader="Fume", follower="Heat"),
     "heavy-sensors": HeavySensors,
     "hourly-counts": WindowCounts,
     "latest-values": LatestValues,
@@ -126,8 +128,8 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a CSV archive of events as a Parquet table organised by event day."""
-    compact_archive(spark, args.archive, args.table)
+    """Rewrite the new files of a CSV archive into a Parquet table organised by event day."""
+    compact_archive(spark, args.archive, args.table).wait()
 
 
 def search(spark: SparkSession, args: Arguments) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rillcast.functions.columns import ColumnOrName
 from rillcast.functions.numbers import DRAW_RANGE, seeded_draw
+from rillcast.session import task_count
 
 TRAIN = "train"
 HOLDOUT = "holdout"
@@ -42,7 +43,9 @@ def with_content_key(df: DataFrame, name: str = "row_id") -> DataFrame:
     """
     groups = df.groupBy(*df.columns).agg(F.expr("count(*) AS _copies"))
     lots = groups.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_TASK}L))"))
-    copies = lots.repartition(*lots.columns).withColumn(
+    tasks = task_count(df.sparkSession)
+    spread = lots.where("_first = 1").union(lots.where("_first > 1").repartition(tasks, *lots.columns))
+    copies = spread.withColumn(
         "_copy", F.expr(f"explode(sequence(_first, least(_copies, _first + {_COPIES_PER_TASK - 1})))")
     )
     # A hash skips nulls, so it is also told which columns are null.

@@ -179,6 +179,7 @@ TABLE_TO_TOPIC_COUNTS_SQL = f"""
 def sensor_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the count and detail branches through an outage of the count topic, and set their results side by side."""
     work = workspace(spark, "fan-out")
+    checkpoint = f"{work}/checkpoint"
     totals = InterruptedTopic(open_topic(spark, f"{work}/totals"), trigger_number=1)
     records = load_table(spark, data_dir, "sensor_topic")
 
@@ -187,12 +188,12 @@ def sensor_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with TableReplay(records, equal_spans(records, "msg_time", 2)) as replay:
 
-        def start(trigger: Trigger = AVAILABLE_NOW) -> Job:
-            return counts.count_sensor_types(replay.topic(), totals, f"{work}/checkpoint", trigger, EARLIEST, detail)
+        def start() -> Job:
+            return counts.count_sensor_types(replay.topic(), totals, checkpoint, AVAILABLE_NOW, EARLIEST, detail)
 
-        replay.run(start, [0])
-        replay.deliver(1)
-        supervise(start, restarts=1)
+        for arrival in (0, 1):
+            replay.deliver(arrival)
+            supervise(start, restarts=1)
 
     summary = ["count(*) AS detail_rows", "count(date_time) AS timed_rows", "max(date_time) AS latest_time"]
     stored = spark.read.parquet(f"{work}/detail").groupBy(F.col("type").alias("stored")).agg(*map(F.expr, summary))

@@ -13,7 +13,7 @@ from rillcast.sources.files import read_lines
 from rillcast.sources.topics import EARLIEST, open_topic, publish_keyed, read_topic
 from rillcast.streaming.counts import running_counts
 from rillcast.streaming.drills import InterruptedWriter
-from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger, supervise
+from rillcast.streaming.jobs import Job, supervise
 from rillcast.streaming.relays import relay_as_json, ship_lines
 from rillcast.streaming.replay import FileReplay, TableReplay, equal_spans
 from rillcast.streaming.sinks import drain, write_foreach, write_topic
@@ -100,14 +100,16 @@ def custom_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         events = parse_events(read_topic(replay.topic(), EARLIEST), keep=RECORD_ID)
         messages = events.select(*RECORD_ID, format_message(["id", "type", "message"]).alias("value"))
         target = DeliveryFolder(spark, f"{work}/target", messages.schema)
-        writers = iter([target.new_writer(), InterruptedWriter(target.new_writer(), rows=10), target.new_writer()])
+        # The first run delivers the first arrival, the second fails on the next, and the third replays that.
+        outages = iter([False, True])
 
-        def start(trigger: Trigger = AVAILABLE_NOW) -> Job:
-            return write_foreach(messages, next(writers), "append", f"{work}/checkpoint", trigger)
+        def start() -> Job:
+            writer = InterruptedWriter(target.new_writer(), rows=10) if next(outages, False) else target.new_writer()
+            return write_foreach(messages, writer, "append", f"{work}/checkpoint")
 
-        replay.run(start, [0])
-        replay.deliver(1)
-        supervise(start, restarts=1)
+        for arrival in (0, 1):
+            replay.deliver(arrival)
+            supervise(start, restarts=1)
     return target.read()
 
 

@@ -40,7 +40,7 @@ def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = workspace(spark, "message-archive")
     messages = decode_key_value(stream_capture(spark, data_dir, "message_topics"), keep=["topic"])
     write_csv_stream(messages, f"{work}/archive", f"{work}/checkpoint").wait()
-    return read_csv_archive(spark, f"{work}/archive", "topic string, key string, value string")
+    return read_csv_archive(spark.read, f"{work}/archive", "topic string, key string, value string")
 
 
 ARCHIVED_MESSAGES_SQL = f"SELECT topic, key, value FROM {sql.records('message_topics')}"
@@ -82,7 +82,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the CSV archive into a table by event day, and summarise each day of that table."""
     work = workspace(spark, "compaction")
     archive_events(captured_topic(spark, data_dir, "sensor_topic"), f"{work}/archive", f"{work}/checkpoint").wait()
-    compact_archive(spark, f"{work}/archive", f"{work}/table")
+    compact_archive(spark, f"{work}/archive", f"{work}/table").wait()
 
     # Counting per file, sensor and type first spares the three distinct counts from expanding every event.
     stored = read_compacted(spark, f"{work}/table").withColumn("file", F.col("_metadata.file_path"))

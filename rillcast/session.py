@@ -28,7 +28,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Return the width of shuffles that Spark cannot resize later: stream state and training caches."""
+    """Return the width for a shuffle that adaptive execution cannot size, such as that of stream state."""
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rillcast.operators.parsing import ISO_TIMES
 
+Reader = DataFrameReader | DataStreamReader
+
 # A daily weather file: the date, then the highest, lowest and mean temperature, precipitation, snowfall, and
 # cooling, heating and growing degree days.
 WEATHER_MEASURES = ("tmax_f", "tmin_f", "tmean_f", "prcp_in", "snow_in", "cdd", "hdd", "gdd")
@@ -31,9 +33,7 @@ def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.readStream.options(recursiveFileLookup=True, **options).text(path)
 
 
-def _read_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: str, header: bool, options: dict
-) -> DataFrame:
+def _read_csv(reader: Reader, path: str, schema: str, header: bool, options: dict) -> DataFrame:
     rows = reader.schema(schema).options(header=header, escape='"', recursiveFileLookup=True, **options).csv(path)
     return rows.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
 
@@ -52,9 +52,8 @@ def read_csv_stream(spark: SparkSession, path: str, schema: str, header: bool =
     return _read_csv(spark.readStream, path, schema, header, options)
 
 
-def read_csv_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back exactly the rows that :func:`rillcast.streaming.sinks.write_csv_stream` has committed."""
+def read_csv_archive(reader: Reader, path: str, schema: str) -> DataFrame:
+    """Read, with ``spark.read`` or ``spark.readStream``, exactly the rows that ``write_csv_stream`` has committed."""
     # Spark reads any field equal to nullValue as null, quoted or not. A marker that no field holds leaves
     # quoted empty text alone, while unquoted empty fields are still null.
-    reader = spark.read.schema(schema).options(**ARCHIVE_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path)
+    return reader.schema(schema).options(**ARCHIVE_CSV, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)

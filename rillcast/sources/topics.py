@@ -18,15 +18,15 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from rillcast.functions.columns import ColumnOrName, as_column
 from rillcast.functions.text import encode_utf8
 from rillcast.operators.offsets import lost_offsets
 from rillcast.operators.ordered import number_rows
 from rillcast.session import cached, report_frame
+from rillcast.sources.files import Reader
 from rillcast.storage.commits import COMMIT, CommitFolder, Delivery
 from rillcast.storage.filesystem import FileSystem
 
@@ -161,20 +161,22 @@ class FolderTopic(Topic):
         return self._own(self._load(self.spark.read))
 
     def subscribe(self, start: StartingOffsets, fail_on_data_loss: bool, checkpoint: str | None) -> DataFrame:
+        if checkpoint is None:
+            skipped = self._skipped(start, fail_on_data_loss)
+        else:
+            files, note = FileSystem(self.spark, checkpoint), f"{checkpoint}/subscription.json"
+            if not files.exists(note):
+                files.write_json(note, self._skipped(start, fail_on_data_loss))
+            skipped = files.read_json(note)
+
         records = self._own(self._load(self.spark.readStream))
-        if start == EARLIEST:
-            return records
-        if start == LATEST:
+        if "through_commit" in skipped:
             commit = F.regexp_extract("_metadata.file_path", rf"/{COMMIT}=(\d+)/[^/]+\z", 1).try_cast("bigint")
-            return records.where(commit > self._joined_after(checkpoint))
-
-        known = {partition: offset for partition, offset in start.items() if offset is not None}
-        if fail_on_data_loss:
-            rows = [("this subscriber", partition, offset) for partition, offset in known.items()]
-            positions = report_frame(self.spark, rows, "reader_name string, partition_id bigint, position bigint")
-            lost_offsets(self.scan(), positions, strict=True)
-        position = _look_up(known, F.col("partition_id").cast("string"))
-        return records.where(F.col("msg_offset") >= F.coalesce(position, "msg_offset"))
+            return records.where(commit > skipped["through_commit"])
+        if "before_offsets" in skipped:
+            position = _look_up(skipped["before_offsets"], F.col("partition_id").cast("string"))
+            return records.where(F.col("msg_offset") >= F.coalesce(position, "msg_offset"))
+        return records
 
     def send(self, messages: DataFrame, order: Sequence[str], delivery: Delivery | None) -> bool:
         # The route depends on the message alone, so a recomputed task sends it to the same partition.
@@ -223,18 +225,20 @@ class FolderTopic(Topic):
     def _stored_ends(self) -> DataFrame:
         return self._load(self.spark.read).groupBy(*_PLACE).agg(F.expr("max(msg_offset) + 1 AS start"))
 
-    def _joined_after(self, checkpoint: str | None) -> int:
-        """Return the last commit that a subscriber must skip. It is fixed when the checkpoint is first used."""
-        latest = self.commits.latest()
-        current = latest.number if latest else -1
-        if checkpoint is None:
-            return current
-        files, note = FileSystem(self.spark, checkpoint), f"{checkpoint}/subscription.json"
-        if not files.exists(note):
-            files.write_json(note, {"joined_after": current})
-        return files.read_json(note)["joined_after"]
+    def _skipped(self, start: StartingOffsets, fail_on_data_loss: bool) -> dict:
+        """Describe the records that a subscriber who joins now at ``start`` must not see."""
+        if start == EARLIEST:
+            return {}
+        if start == LATEST:
+            latest = self.commits.latest()
+            return {"through_commit": latest.number if latest else -1}
+        known = {partition: offset for partition, offset in start.items() if offset is not None}
+        if fail_on_data_loss:
+            positions = report_frame(self.spark, known.items(), "partition_id bigint, position bigint")
+            lost_offsets(self.scan(), positions.withColumn("reader_name", F.lit("this subscriber")), strict=True)
+        return {"before_offsets": known}
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: Reader) -> DataFrame:
         if not self.commits.files.exists(self.commits.root):
             self.commits.files.make_folder(self.commits.root)
         return reader.schema(ENVELOPE).options(**self._options).parquet(self.commits.root)

@@ -42,17 +42,16 @@ class CommitFolder:
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
         self._latest: Commit | None = None
+        self._written_here: set[int] = set()
 
     def path(self, number: int) -> str:
         return f"{self.root}/{COMMIT}={number}"
 
     def latest(self) -> Commit | None:
-        """Return the newest commit. The folder is listed only if someone else has written to it."""
-        known = self._latest
-        if known and self.files.exists(known.path) and not self.files.exists(self.path(known.number + 1)):
-            return known
-        numbers = self._numbers()
-        self._latest = self._load(numbers[-1]) if numbers else None
+        """Return the newest commit. Numbers have no gaps, so the folder is listed only if another writer added one."""
+        if self._latest is None or self.files.exists(self.path(self._latest.number + 1)):
+            numbers = self._numbers()
+            self._latest = self._load(numbers[-1]) if numbers else None
         return self._latest
 
     def history(self) -> list[Commit]:
@@ -86,9 +85,17 @@ class CommitFolder:
         if self.files.exists(f"{final}/{name}"):
             self.files.remove(f"{final}/{name}")
             raise FileExistsError(f"another writer committed {final}")
+        self._written_here.add(number)
         self._latest = Commit(number, final, facts, delivered)
         return self._latest
 
+    def discard_own(self, keep: set[int]) -> None:
+        """Remove the data, but not the receipts, of the commits that this object wrote, except those in ``keep``."""
+        for number in self._written_here - keep:
+            for name in self.files.names(self.path(number)):
+                self.files.remove(f"{self.path(number)}/{name}")
+        self._written_here &= keep
+
     def _numbers(self) -> list[int]:
         prefix = f"{COMMIT}="
         names = self.files.names(self.root)

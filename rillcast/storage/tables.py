@@ -31,7 +31,6 @@ class Table:
         self._commits = CommitFolder(spark, path)
         self._combine = combine
         self._max_commits = max_commits
-        self._written_here: set[int] = set()
 
     def merge(self, changes: DataFrame, delivery: Delivery | None = None, expect_rows: int | None = None) -> bool:
         """Store ``changes``, already combined among themselves. Return False for a repeated delivery.
@@ -76,10 +75,7 @@ class Table:
                     raise RuntimeError(f"{self._commits.root} was to get {expect_rows} rows, not {stored}")
             return {"schema": rows.schema.jsonValue(), "bytes": self._commits.files.size(path), "beside": beside}
 
-        commit = self._commits.add(write, delivery)
-        if commit:
-            self._written_here.add(commit.number)
-        return commit is not None
+        return self._commits.add(write, delivery) is not None
 
     def _fold(self) -> None:
         """Rewrite the newest commits as one, sparing each that outweighs all those after it."""
@@ -87,7 +83,5 @@ class Table:
         sizes = [part["bytes"] for part in live]
         spared = next((i for i in range(len(live) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(live) - 2)
         # What the previous fold replaced has been out of use for a whole cycle, so readers are done with it.
-        for number in self._written_here - {part["number"] for part in live}:
-            self._commits.files.remove(self._commits.path(number))
-            self._written_here.remove(number)
+        self._commits.discard_own(keep={part["number"] for part in live})
         self._write(self._read(live[spared:]), live[:spared])

@@ -1,15 +1,16 @@
 """The CSV archive of sensor events, and its compaction into a columnar table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillcast.functions.times import utc_day
 from rillcast.operators.parsing import EVENT_FIELDS, EVENT_SCHEMA, parse_events
 from rillcast.sources.files import read_csv_archive
 from rillcast.sources.topics import EARLIEST, StartingOffsets, Topic, read_topic
-from rillcast.storage.commits import CommitFolder
-from rillcast.storage.filesystem import FileSystem
+from rillcast.storage.commits import COMMIT, CommitFolder, Delivery
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger
-from rillcast.streaming.sinks import write_csv_stream
+from rillcast.streaming.sinks import write_batches, write_csv_stream
 
 
 def archive_events(
@@ -27,40 +28,33 @@ def archive_events(
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Read all archived events."""
-    return read_csv_archive(spark, archive, EVENT_SCHEMA).select(*EVENT_FIELDS)
-
+    return read_csv_archive(spark.read, archive, EVENT_SCHEMA).select(*EVENT_FIELDS)
 
-def _read_by_day(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{EVENT_SCHEMA}, event_day date").parquet(path)
 
+def compact_archive(spark: SparkSession, archive: str, table: str, trigger: Trigger = AVAILABLE_NOW) -> Job:
+    """Rewrite the archive's many small files as a Parquet table, in folders by the UTC day of the events themselves.
 
-def compact_archive(spark: SparkSession, archive: str, table: str) -> bool:
-    """Rewrite the archive as Parquet with one folder per UTC day of the events themselves.
-
-    The new version takes the place of the old only after its rows have been counted. Returns False, having
-    done nothing, if the archive has not grown since the last compaction.
+    Each run takes in only the files that are new since the last, so a second run changes nothing. Its output
+    becomes part of the table only after its rows have been counted against theirs. The archive is left as it is.
     """
-    versions = CommitFolder(spark, table)
-    source = {"archive": archive, "bytes": FileSystem(spark, archive).size(archive)}
-    if (current := versions.latest()) and current.facts == source:
-        return False
+    commits = CommitFolder(spark, table)
 
-    def write(path: str) -> dict:
-        events = read_archive(spark, archive).withColumn("event_day", utc_day("date_time"))
+    def write(events: DataFrame, path: str) -> dict:
         # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
         events.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(path)
-        archived, stored = events.count(), _read_by_day(spark, path).count()
+        archived, stored = events.count(), read_compacted(spark, path).count()
         if stored != archived:
             raise RuntimeError(f"compaction stored {stored} of {archived} events")
-        return source
+        return {"events": stored}
+
+    def compact(events: DataFrame, delivery: Delivery) -> bool:
+        return commits.add(partial(write, events), delivery) is not None
 
-    versions.add(write)
-    return True
+    new_files = read_csv_archive(spark.readStream, archive, f"{EVENT_SCHEMA}, arrival_day date")
+    by_day = new_files.select(*EVENT_FIELDS, utc_day("date_time").alias("event_day"))
+    return write_batches(by_day, compact, "append", f"{table}/_checkpoint", trigger)
 
 
 def read_compacted(spark: SparkSession, table: str) -> DataFrame:
-    """Read the current version of a compacted table. A filter on ``event_day`` skips whole folders."""
-    current = CommitFolder(spark, table).latest()
-    if current is None:
-        raise FileNotFoundError(f"nothing has been compacted into {table}")
-    return _read_by_day(spark, current.path)
+    """Read a compacted table. A filter on ``event_day`` skips whole folders."""
+    return spark.read.schema(f"{EVENT_SCHEMA}, event_day date").parquet(table).drop(COMMIT)

@@ -62,11 +62,20 @@ def test_folding_keeps_the_content_and_spares_large_and_foreign_commits(spark, t
     assert_rows(table.read(), content.items())
 
     read_from = {path.split("/")[-2] for path in table.read().inputFiles()}
-    on_disk = {path.name for path in tmp_path.glob("commit=*")}
+    on_disk = {path.parent.name for path in tmp_path.glob("commit=*/*.parquet")}
     assert "commit=0" in read_from and len(read_from) <= 3
     assert "commit=1" in on_disk and "commit=2" not in on_disk
 
 
+def test_a_reader_sees_later_commits_after_those_between_were_folded_away(spark, tmp_path):
+    writer, reader = Table(spark, str(tmp_path), max_commits=2), Table(spark, str(tmp_path))
+    writer.merge(spark.range(50_000))
+    assert reader.read().count() == 50_000
+    for _ in range(3):
+        writer.merge(spark.range(1))
+    assert not list(tmp_path.glob("commit=1/*.parquet")) and reader.read().count() == 50_003
+
+
 def test_a_write_of_the_wrong_size_is_not_committed(spark, tmp_path):
     with pytest.raises(RuntimeError, match="4 rows, not 3"):
         Table(spark, str(tmp_path)).merge(spark.range(3), expect_rows=4)

@@ -145,18 +145,20 @@ def test_csv_keeps_every_character(spark, tmp_path, feed, checkpoint):
     send(feed, *values)
     pairs = decode_key_value(read_topic(feed, EARLIEST)).selectExpr("value AS first", "value AS last")
     write_csv_stream(pairs, f"{tmp_path}/csv", checkpoint).wait()
-    assert_rows(read_csv_archive(spark, f"{tmp_path}/csv", "first string, last string"), zip(values, values))
+    assert_rows(read_csv_archive(spark.read, f"{tmp_path}/csv", "first string, last string"), zip(values, values))
 
 
 def test_compaction_repeats_without_change_and_takes_in_new_events(spark, tmp_path, feed, checkpoint):
-    folder, table, lines = f"{tmp_path}/archive", f"{tmp_path}/table", []
+    folder, table = f"{tmp_path}/archive", f"{tmp_path}/table"
     first = [f"1,{at()},Door,a", f"1,{at(days=1)},Door,a", "2,junk"]
     second = [f"1,{at()},Door,a", f"3,{at(days=-9)},,"]
     for arrived in (first, second):
         send(feed, *arrived)
-        lines += arrived
         archive.archive_events(feed, folder, checkpoint).wait()
-        assert [archive.compact_archive(spark, folder, table) for _ in range(2)] == [True, False]
+        archive.compact_archive(spark, folder, table).wait()
+        files = archive.read_compacted(spark, table).inputFiles()
+        archive.compact_archive(spark, folder, table).wait()
+        assert archive.read_compacted(spark, table).inputFiles() == files
         stored = rows_of(archive.read_compacted(spark, table))
         assert_rows([row[:4] for row in stored], rows_of(parse_events(feed.scan())))
         assert all(day == (time and time.date()) for _, time, _, _, day in stored)

@@ -73,6 +73,14 @@ def test_a_late_subscriber_misses_the_past_but_nothing_after_a_restart(spark, tm
     assert "while down" in capsys.readouterr().out
 
 
+def test_a_checkpoint_overrides_a_later_request_for_the_end(spark, tmp_path):
+    topic, transcript = open_topic(spark, f"{tmp_path}/feed"), Table(spark, f"{tmp_path}/seen")
+    for start in (EARLIEST, LATEST):
+        send(topic, start)
+        view_topic(topic, f"{tmp_path}/checkpoint", starting_offsets=start, transcript=transcript).wait()
+    assert_rows(transcript.read(), [(None, EARLIEST), (None, LATEST)])
+
+
 def test_lost_offsets_are_fatal_only_on_request(spark, tmp_path):
     records(spark, ["a", "b"], first_offset=5).write.parquet(f"{tmp_path}/feed")
     topic = open_topic(spark, f"{tmp_path}/feed")
