@@ -204,16 +204,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Callable, *options: str, **defaults) -> argparse.ArgumentParser:
-        command = commands.add_parser(
-            run.__name__.replace("_", "-"),
-            help=run.__doc__,
-            description=run.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
         for name in options:
-            required = "default" not in _OPTIONS[name] and name not in defaults
-            command.add_argument(f"--{name}", required=required, **_OPTIONS[name])
-        command.set_defaults(run=run, **defaults)
+            settings = _OPTIONS[name] | ({"default": defaults[name]} if name in defaults else {})
+            if settings.get("default"):
+                settings["help"] += " (default: %(default)s)"
+            command.add_argument(f"--{name}", required="default" not in settings, **settings)
         return command
 
     job = ("checkpoint", "every", "restarts")

@@ -1,4 +1,4 @@
-"""Tuning tree ensembles for a numeric label, and blending the models of a search."""
+"""Tuning a forest for a numeric label, and blending the models of a search."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from rillcast.modeling.parallel import map_concurrently
 from rillcast.modeling.search import Search, baseline_rmse
 from rillcast.operators.moments import Moments, moments_of, pooled
 from rillcast.operators.splitting import HOLDOUT, TRAIN
-from rillcast.session import materialize, report_frame
+from rillcast.session import report_frame
 
 
 def forest_depths(frame: TrainingFrame, depths: Sequence[int], trees: int = 20) -> DataFrame:
@@ -38,51 +38,6 @@ def forest_depths(frame: TrainingFrame, depths: Sequence[int], trees: int = 20)
     return report_frame(frame.spark, map_concurrently(frame.spark, trial, depths), schema)
 
 
-def stopping_point(errors: Sequence[float], patience: int) -> int | None:
-    """Return after how many trees ``patience`` in a row had set no new lowest error, if that has happened."""
-    return next((n for n in range(1, len(errors) + 1) if n - 1 - np.argmin(errors[:n]) >= patience), None)
-
-
-def boost_with_early_stop(
-    frame: TrainingFrame, max_trees: int = 30, patience: int = 3, depth: int = 3, trees_per_fit: int = 10
-) -> DataFrame:
-    """Add regression trees one by one until the validation error stops falling, and report each one's errors.
-
-    MLlib's own early stop has no patience, and it cannot extend a model. So trees are grown ``trees_per_fit``
-    at a time, each fit on the residuals of those before it, and trees beyond the stop are discarded.
-    """
-    if not frame.sizes[VALIDATION]:
-        raise ValueError("there are too few labelled rows to withhold any for validation")
-    residuals = frame.examples.select("role", "features", "weight", "label")
-    curve: list[tuple[float, ...]] = []
-    while True:
-        # MLlib steps along twice the residual, so any step size under 1 lowers the error on the fitted rows.
-        size = min(trees_per_fit, max_trees - len(curve))
-        booster = GBTRegressor(maxIter=size, maxDepth=depth, maxBins=64, stepSize=0.4, seed=frame.seed)
-        model = booster.setWeightCol("weight").fit(residuals.where(F.col("role") == FIT))
-        curve += zip(*_errors_per_tree(model, residuals, frame))
-        stop = stopping_point([validation for _, validation, _ in curve], patience)
-        if stop or len(curve) >= max_trees:
-            break
-        unexplained = model.transform(residuals).withColumn("label", F.expr("label - prediction"))
-        residuals = materialize(unexplained.drop("prediction"), "residuals")
-
-    curve = curve[:stop]
-    chosen = int(np.argmin([validation for _, validation, _ in curve]))
-    rows = [(number + 1, *errors, number == chosen, frame.n_train) for number, errors in enumerate(curve)]
-    schema = "round int, fit_rmse double, validation_rmse double, holdout_rmse double, chosen boolean, n_train bigint"
-    return report_frame(frame.spark, rows, schema)
-
-
-def _errors_per_tree(model: Model, residuals: DataFrame, frame: TrainingFrame) -> list[list[float | None]]:
-    def errors(role: str) -> list[float | None]:
-        if not frame.sizes[role]:
-            return [None] * model.getNumTrees
-        return np.sqrt(model.evaluateEachIteration(residuals.where(F.col("role") == role), "squared")).tolist()
-
-    return map_concurrently(frame.spark, errors, (FIT, VALIDATION, HOLDOUT))
-
-
 @dataclass(frozen=True)
 class Stack:
     """One model per family, and the blend of their predictions."""

@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_numbers
-from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame, labelled_numbers
-from rillcast.modeling.metrics import weighted_mean
+from rillcast.modeling.frame import labelled_numbers
 from rillcast.operators.moments import Moments, moments_by, moments_of, observed_means, pooled, pooled_with_means
 from rillcast.operators.planning import computed_once
-from rillcast.operators.splitting import HOLDOUT, TRAIN
+from rillcast.operators.splitting import TRAIN
 from rillcast.session import report_frame
 
 _MAX_SWEEPS = 100_000
@@ -87,29 +85,34 @@ def ridge_cross_validation(
     fold = F.when(F.col("split") == TRAIN, F.pmod(key, folds))
     parts = moments_by(labelled_numbers(df, label, features, key), [*features, "label"], fold)
     holdout = parts.pop(None, [])
-
-    def other_than(left_out: int | None) -> list[Moments]:
-        return [part for number in sorted(parts) if number != left_out for part in parts[number]]
-
-    def pooled_rmse(trials: list[tuple[list[Moments], list[Moments]]], penalty: float) -> float | None:
-        squares = count = 0
-        for fitted, tested in trials:
-            if fitted and tested:
-                fit_rows, test_rows = pooled_with_means(fitted), pooled_with_means(tested, observed_means(fitted))
-                squares += test_rows.count * fit_linear(fit_rows, penalty).mean_squared_error(test_rows)
-                count += test_rows.count
-        return (squares / count) ** 0.5 if count else None
-
-    crossed = [(other_than(number), parts[number]) for number in sorted(parts)]
-    rows = [
-        (candidate, float(penalty), pooled_rmse(crossed, penalty), pooled_rmse([(other_than(None), holdout)], penalty))
+    numbers = sorted(parts)
+    training = [part for number in numbers for part in parts[number]]
+    rotations = [
+        ([part for number in numbers if number != left_out for part in parts[number]], parts[left_out])
+        for left_out in numbers
+    ]
+    scores = [
+        (candidate, float(penalty), _ridge_rmse(rotations, penalty), _ridge_rmse([(training, holdout)], penalty))
         for candidate, penalty in enumerate(penalties, 1)
     ]
-    ranked = [(*row, rank) for rank, row in enumerate(sorted(rows, key=lambda row: row[2] or 0), 1)]
+    best_first = sorted(scores, key=lambda score: score[2] or 0)
+    ranked = [(*score, rank) for rank, score in enumerate(best_first, 1)]
     schema = "candidate int, penalty double, cv_rmse double, holdout_rmse double, rank int"
     return report_frame(df.sparkSession, ranked, schema)
 
 
+def _ridge_rmse(trials: Sequence[tuple[list[Moments], list[Moments]]], penalty: float) -> float | None:
+    """Fit the first rows of each trial and pool the errors on the second; None if no trial has both."""
+    squares = count = 0
+    for fitted, tested in trials:
+        if fitted and tested:
+            means = observed_means(fitted)
+            test_rows = pooled_with_means(tested, means)
+            squares += test_rows.count * fit_linear(pooled_with_means(fitted), penalty).mean_squared_error(test_rows)
+            count += test_rows.count
+    return (squares / count) ** 0.5 if count else None
+
+
 def elastic_net_path(
     df: DataFrame, label: str, features: Sequence[str], penalties: Sequence[float], l1_share: float = 0.5
 ) -> DataFrame:
@@ -161,31 +164,3 @@ def line_per_group(points: DataFrame, group: str, noise: float = 1e-9) -> DataFr
     defined = {"slope": "x_varies", "intercept": "x_varies", "r2": "x_varies AND y_varies"}
     results = [f"if({when}, if(abs({name}) <= {noise}D, 0D, {name}), NULL) AS {name}" for name, when in defined.items()]
     return fits.selectExpr(quoted(group), "n_points", *results)
-
-
-def logistic_fit(frame: TrainingFrame, l2: float = 0.01) -> DataFrame:
-    """Minimise the mean log loss + ``l2`` / 2 * sum b² on standardised features. One class gives no row."""
-    schema = (
-        "intercept double, coefficients array<double>, objective double, holdout_log_loss double, "
-        "n_train bigint, n_positive bigint"
-    )
-    if len(frame.classes or ()) != 2:
-        return report_frame(frame.spark, [], schema)
-
-    # MLlib would standardise by the sample deviation, so the features are scaled here instead.
-    features = frame.preparation.features
-    train = pooled(moments_of(frame.part(FIT, VALIDATION), features, weight="weight"))
-    scales = np.where(train.varies, train.deviation, 1).tolist()
-    standardised = frame.examples.drop("features").withColumns(
-        {name: (F.col(name) - mean) / scale for name, mean, scale in zip(features, train.mean.tolist(), scales)}
-    )
-    estimator = LogisticRegression(regParam=l2, standardization=False, tol=1e-10, maxIter=500, weightCol="weight")
-    model = estimator.fit(frame.preparation.assemble(standardised.where(F.col("split") == TRAIN)))
-
-    coefficients = model.coefficients.toArray().tolist()
-    margin = sum((F.col(name) * value for name, value in zip(features, coefficients)), F.lit(model.intercept))
-    loss = F.expr(weighted_mean("greatest(_margin, 0) + log1p(exp(-abs(_margin))) - label * _margin"))
-    losses = dict(standardised.withColumn("_margin", margin).groupBy("split").agg(loss).collect())
-    objective = losses[TRAIN] + l2 / 2 * sum(value**2 for value in coefficients)
-    row = (model.intercept, coefficients, objective, losses.get(HOLDOUT), frame.n_train, int(frame.label_sum))
-    return report_frame(frame.spark, [row], schema)

@@ -7,6 +7,7 @@ from rillcast.functions.numbers import parse_numbers
 from rillcast.functions.times import parse_day, utc_day
 from rillcast.modeling import linear
 from rillcast.modeling.frame import cached_training_frame
+from rillcast.modeling.logistic import logistic_fit
 from rillcast.modeling.online import StreamingRidge
 from rillcast.modeling.weather import SNOW_DAY, SNOW_FEATURES, SNOWFALL, with_day_kinds
 from rillcast.operators.planning import computed_once
@@ -42,7 +43,7 @@ def snow_day_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a penalised logistic model of whether a day has snow."""
     days = with_day_kinds(load_table(spark, data_dir, "weather_days"))
     with cached_training_frame(days, SNOW_DAY, SNOW_FEATURES) as frame:
-        return linear.logistic_fit(frame).withColumnRenamed("n_positive", "n_snow")
+        return logistic_fit(frame).withColumnRenamed("n_positive", "n_snow")
 
 
 def snow_stream_refit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillcast.functions.numbers import parse_number
 from rillcast.modeling import ensembles, explain
+from rillcast.modeling.boosting import boost_with_early_stop
 from rillcast.modeling.candidates import CANDIDATES, FOREST
 from rillcast.modeling.frame import TrainingFrame, cached_training_frame
 from rillcast.modeling.metrics import AUC
@@ -170,7 +171,7 @@ def snow_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost trees for snowfall until the validation error stops falling."""
     with _history(spark, data_dir) as frame:
-        return ensembles.boost_with_early_stop(frame)
+        return boost_with_early_stop(frame).learning_curve()
 
 
 def snow_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 
 from rillcast.modeling.ensembles import non_negative_blend
 from rillcast.modeling.frame import prepare_training_frame
-from rillcast.modeling.linear import fit_linear, line_per_group, logistic_fit
+from rillcast.modeling.linear import fit_linear, line_per_group
+from rillcast.modeling.logistic import logistic_fit
 from rillcast.modeling.weather import SNOW_FEATURES
 from rillcast.operators.moments import moments_of, pooled_with_means
 from rillcast.operators.profiling import feature_drift, pairwise_correlations

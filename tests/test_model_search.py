@@ -6,8 +6,8 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from rillcast.modeling.boosting import boost_with_early_stop, stopping_point
 from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, Candidate
-from rillcast.modeling.ensembles import stopping_point
 from rillcast.modeling.explain import describe_leader, feature_importance, model_structure, shuffled_holdout
 from rillcast.modeling.frame import cached_training_frame
 from rillcast.modeling.scoring import as_pipeline, score
@@ -162,6 +162,13 @@ def test_a_search_needs_labels_and_two_classes(table):
                 search_models(prepared)
 
 
+def test_trees_of_several_fits_add_up_to_the_reported_errors(search):
+    boosted = boost_with_early_stop(search.frame, max_trees=5, depth=1, trees_per_fit=2)
+    predictions = boosted.transform(search.frame.holdout_rows())
+    assert boosted.size > 2
+    assert RegressionEvaluator().evaluate(predictions) == pytest.approx(boosted.steps[boosted.size - 1].holdout_rmse)
+
+
 @pytest.mark.parametrize(
     ("errors", "stop"),
     [([3, 2, 1], None), ([3, 3, 3], None), ([3, 3, 3, 3, 1], 4), ([3, 4, 4, 2, 2, 5, 2, 1], 7)],

@@ -5,7 +5,7 @@ import json
 import numpy as np
 import pytest
 
-from rillcast.modeling.ensembles import stopping_point
+from rillcast.modeling.boosting import stopping_point
 from rillcast.modeling.weather import SNOW_FEATURES
 from rillcast.plans import models, sql, weather
 from tests.compare import Database
@@ -141,3 +141,26 @@ def test_stacked_ensemble(run, holdout, baseline):
     weights = np.linalg.lstsq(members, rows.prediction)[0]
     assert len(rows) == len(holdout) and np.allclose(members @ weights, rows.prediction) and weights[:3].min() > -1e-9
     assert rms(rows.prediction - rows.snow_in) < min(0.75 * baseline, rms(rows.linear_prediction - rows.snow_in))
+
+
+def test_the_saved_and_the_dumped_leader_is_the_one_that_tops_the_leaderboard(run, train):
+    top = run(models.snow_leaderboard).iloc[0]
+    card, nodes = run(models.snow_leader_card), run(models.snow_leader_structure)
+    assert {*card.model_id, *nodes.model_id} == {top.model_id}
+    assert list(card.fill_value) == pytest.approx(list(train[card.feature].mean()))
+    assert set(nodes[nodes.kind == "leaf"].groupby("tree").n_rows.sum()) == {len(train)}
+
+
+def test_three_kinds_of_day_are_told_apart(run):
+    assert run(models.day_kind_model_search).holdout_log_loss[0] < 0.2
+
+
+def test_snow_days_hinge_on_precipitation(run):
+    details = run(models.snow_day_leader_details).set_index("feature")
+    assert details.shuffled_auc.idxmin() == "prcp_in" and details.holdout_auc.min() >= 0.93
+
+
+def test_wintry_days_are_forecast_to_have_snow(run, incoming):
+    rows = run(models.snow_day_forecast).merge(incoming.drop_duplicates("row_id"), on="row_id")
+    assert len(rows) == incoming.row_id.nunique()
+    assert rows.snow_day[rows.wintry].mean() > 0.9 and rows.snow_day[rows.prcp_in == 0].mean() < 0.05
