@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from rillcast.operators.planning import broadcast_if_small
 from rillcast.session import materialize
 
-Fold = Callable[[str], Column]
+POSITION = "position"
+_BLOCK_BITS = 15
+
+# Maps each new column to F.sum, F.min or F.max and the value to fold.
+Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 
 def over_preceding(
@@ -20,13 +24,12 @@ def over_preceding(
     keys: Sequence[str],
     order: Sequence[str],
     block: Column,
-    aggregates: Mapping[str, tuple[Fold, Column]],
+    aggregates: Aggregates,
     descending: bool = False,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come before each row; null where there are none.
 
-    ``block`` must never fall as ``order`` rises, as the hour of a time does. ``aggregates`` maps each new
-    column to ``F.sum``, ``F.min`` or ``F.max`` and the value to fold.
+    ``block`` must never fall as ``order`` rises, as the hour of a time does.
     """
     direction = F.desc if descending else F.asc
     folds = {name: fold(name) for name, (fold, _) in aggregates.items()}
@@ -44,12 +47,17 @@ def over_preceding(
     return fold_preceding(headed, [*keys, "_block"], in_block).where("_carried IS NULL").drop("_block", "_carried")
 
 
-def range_blocks(df: DataFrame, order: Sequence[str], name: str = "block") -> DataFrame:
-    """Add evenly filled blocks for an order that has no natural ones.
+def with_positions(df: DataFrame, order: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Sort rows across the cluster and return ``keep`` with a ``position`` that rises with ``order``, with gaps.
 
-    The cuts come from a sample, so the rows are stored: a recomputation must not see other cuts.
+    The sort's cuts come from a sample, so the rows are stored: a recomputation must not give other positions.
     """
-    return materialize(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "blocks")
+    return materialize(df.orderBy(*order).select(*keep, F.monotonically_increasing_id().alias(POSITION)), "sorted")
+
+
+def over_earlier_positions(df: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    """Apply :func:`over_preceding` to rows :func:`with_positions`, whose blocks are small however the values lie."""
+    return over_preceding(df, keys, [POSITION], F.shiftright(POSITION, _BLOCK_BITS), aggregates)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -57,17 +65,15 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     rows = df
     if order:
         # Ties are broken so that copies of a row can be spread too. Sorting first makes a retried task break
-        # them as before; otherwise it could send a row to another block and so lose or double it.
+        # them as before; otherwise it could send a row to another task and so lose or double it.
         rows = df.sortWithinPartitions(F.xxhash64(*df.columns)).withColumn("_tie", F.monotonically_increasing_id())
         rows = rows.repartitionByRange(*keys, *order, "_tie")
-    rows = rows.sortWithinPartitions(*keys, *order).select(
-        *df.columns,
-        F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("block")).alias("_run"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    rows = materialize(rows, "numbering")
-
-    before = Window.partitionBy("_run.key").orderBy("_run.block")
-    runs = rows.groupBy("_run").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-    shifts = runs.select("_run", (F.sum("size").over(before) - F.col("size") - F.col("first")).alias("_shift"))
-    return rows.join(broadcast_if_small(shifts), "_run").select(*df.columns, F.expr("_row + _shift").alias(name))
+    # A run is the part of a key's rows that one task holds. Its rows get consecutive ids, which are then shifted.
+    run = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("task"))
+    rows = rows.sortWithinPartitions(*keys, *order).withColumns({"_run": run, "_id": F.monotonically_increasing_id()})
+    rows = materialize(rows.drop("_tie"), "numbering")
+
+    runs = rows.groupBy("_run").agg(F.expr("count(*) AS size"), F.expr("max(_id) + 1 AS end_id"))
+    end_number = F.sum("size").over(Window.partitionBy("_run.key").orderBy("_run.task"))
+    shifts = broadcast_if_small(runs.select("_run", (end_number - F.col("end_id")).alias("_shift")))
+    return rows.join(shifts, "_run").select(*df.columns, F.expr("_id + _shift").alias(name))

@@ -10,41 +10,38 @@ from pyspark.sql import functions as F
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_number, parse_numbers
 from rillcast.operators.moments import moments_of, pooled
-from rillcast.operators.ordered import over_preceding, range_blocks
+from rillcast.operators.ordered import over_earlier_positions, with_positions
 from rillcast.operators.planning import computed_once
+from rillcast.operators.quantiles import approximate_quantiles
 from rillcast.session import report_frame
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+_PROFILE = """struct(
+    count_if(text.{0} IS NULL) AS nulls,
+    count(text.{0}) - count(number.{0}) AS unreadable,
+    count(number.{0}) AS numbers,
+    min(number.{0}) AS min_value,
+    max(number.{0}) AS max_value,
+    avg(number.{0}) AS mean_value,
+    stddev_samp(number.{0}) AS stddev_value
+)"""
 
-def _describe(df: DataFrame, columns: Sequence[str], statistics: str) -> DataFrame:
-    """Compute in one pass a row of ``statistics`` per column, in whose SQL it is ``text.{0}`` and ``number.{0}``."""
+
+def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count the null, unreadable and numeric values of each column, and describe the numbers, all in one pass."""
     both = df.select(F.struct(*columns).alias("text"), computed_once(F.struct(*parse_numbers(columns)).alias("number")))
-    listed = ", ".join(f"struct({statistics.format(quoted(name))})" for name in columns)
-    described = both.agg(F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({listed})")).alias("by_name"))
-    return described.select(F.explode("by_name").alias("column_name", "found")).select("column_name", "found.*")
+    profiles = F.array(*(F.expr(_PROFILE.format(quoted(name))) for name in columns))
+    by_name = both.agg(F.map_from_arrays(F.lit(list(columns)), profiles).alias("by_name"))
+    return by_name.select(F.explode("by_name").alias("column_name", "profile")).select("column_name", "profile.*")
 
 
-def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the null, unreadable and numeric values of each column, and describe the numbers."""
-    statistics = """
-        count_if(text.{0} IS NULL) AS nulls,
-        count(text.{0}) - count(number.{0}) AS unreadable,
-        count(number.{0}) AS numbers,
-        min(number.{0}) AS min_value,
-        max(number.{0}) AS max_value,
-        avg(number.{0}) AS mean_value,
-        stddev_samp(number.{0}) AS stddev_value"""
-    return _describe(df, columns, statistics)
-
-
-def column_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 2000
-) -> DataFrame:
-    """Estimate percentiles of each column that has numbers, to a rank error of ``1 / accuracy``."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    statistics = f"count(number.{{0}}) AS numbers, percentile_approx(number.{{0}}, array({shares}), {accuracy}) AS q"
-    listed = _describe(df, columns, statistics).select("*", F.posexplode("q").alias("place", "estimate"))
+def column_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Estimate percentiles of each column that has numbers."""
+    cells = df.unpivot([], list(columns), "column_name", "text")
+    numbers = cells.select("column_name", computed_once(parse_number("text").alias("value"))).dropna()
+    found = approximate_quantiles(numbers, ["column_name"], [percent / 100 for percent in percents])
+    listed = found.selectExpr("column_name", "size AS numbers", "posexplode(quantiles) AS (place, estimate)")
     return listed.select("column_name", F.get(F.lit(list(percents)), "place").alias("percent"), "numbers", "estimate")
 
 
@@ -78,10 +75,10 @@ def feature_drift(history: DataFrame, incoming: DataFrame, features: Sequence[st
     values = cells.groupBy("column_name", parse_number("text").alias("value")).agg(
         F.expr("count_if(is_history) AS history"), F.expr("count_if(NOT is_history) AS incoming")
     )
-    values = range_blocks(values, ["column_name", "value"])
+    values = with_positions(values, ["column_name", "value"], keep=values.columns)
 
     numbers = F.expr("if(value IS NULL, 0, history)")
-    ranked = over_preceding(values, ["column_name"], ["value"], F.col("block"), {"below": (F.sum, numbers)})
+    ranked = over_earlier_positions(values, ["column_name"], {"below": (F.sum, numbers)})
     size_per_feature = F.broadcast(values.groupBy("column_name").agg(F.sum(numbers).alias("n")))
     # Edge k stands at position ceil(k * n / bins), so it lies below a value exactly if k * n <= bins * below.
     value_bin = f"least(coalesce(below, 0) * {bins} div greatest(n, 1), {bins - 1})"

@@ -1,7 +1,7 @@
 """Patterns in each sensor's events over time: sessions, silences, alarms, confirmations and lateness.
 
 A single hub can send a large share of all events, so no operator sorts a sensor's events in one task. Each cuts
-time into blocks, and passes at most one row per sensor and block to the step that looks across blocks.
+the timeline into blocks, and passes at most one row per key and block to the step that looks across blocks.
 """
 
 from datetime import timedelta
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillcast.functions.times import DAY, HOUR, MINUTE, micros, micros_between, time_bucket
-from rillcast.operators.ordered import over_preceding
+from rillcast.operators.ordered import over_earlier_positions, over_preceding, with_positions
+from rillcast.operators.parsing import RECORD_ID
+from rillcast.operators.quantiles import approximate_quantiles
 from rillcast.session import materialize
 
 LATENESS_LIMITS = {"over_10_minutes": 10 * MINUTE, "over_1_hour": HOUR, "over_1_day": DAY}
+DELAY_PERCENTS = (50, 95, 99)
 
 _CELLS_PER_BLOCK = 144
 
@@ -143,21 +146,14 @@ def follow_ups(events: DataFrame, within: timedelta) -> DataFrame:
 def lateness_by_type(events: DataFrame) -> DataFrame:
     """Measure per type how far events trail the newest event that had arrived before them, by ``msg_time``.
 
-    That front is worked out once per distinct arrival time and joined back. Should a burst of events share one
-    arrival time, adaptive execution splits their part of the join.
+    Events that arrive together are taken oldest first, so none of them makes another late and one running maximum
+    suffices. Their records' identities order them further, which lets even a burst of copies be spread.
     """
-    events = materialize(events.select("type", "msg_time", "date_time"), "event-times")
-    fronts = over_preceding(
-        events.groupBy("msg_time").agg(F.expr("max(date_time) AS newest")),
-        [],
-        ["msg_time"],
-        time_bucket("msg_time", HOUR),
-        {"front": (F.max, F.col("newest"))},
-    )
+    arrivals = with_positions(events, ["msg_time", "date_time", *RECORD_ID], keep=["type", "date_time"])
+    fronts = over_earlier_positions(arrivals, [], {"front": (F.max, F.col("date_time"))})
     lateness = F.when(F.isnotnull("date_time"), F.greatest(micros_between("date_time", "front"), F.lit(0)))
     return (
-        events.join(fronts, "msg_time", "left")
-        .withColumn("lateness", lateness)
+        fronts.withColumn("lateness", lateness)
         .groupBy("type")
         .agg(
             F.expr("count(*) AS events"),
@@ -168,15 +164,9 @@ def lateness_by_type(events: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Estimate per type the seconds from a timed event to its arrival, to a rank error of ``1 / accuracy``."""
-    return (
-        events.withColumn("delay", micros_between("date_time", "msg_time") / 1e6)
-        .groupBy("type")
-        .agg(
-            F.expr("count(*) AS events"),
-            F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("q"),
-            F.expr("max(delay) AS max_delay"),
-        )
-        .selectExpr("type", "events", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99", "max_delay")
-    )
+def delay_quantiles(events: DataFrame) -> DataFrame:
+    """Estimate per type the median and the tail of the seconds from a timed event to its arrival."""
+    delays = events.withColumn("value", micros_between("date_time", "msg_time") / 1e6)
+    estimates = [f"quantiles[{place}] AS p{percent}" for place, percent in enumerate(DELAY_PERCENTS)]
+    found = approximate_quantiles(delays, ["type"], [percent / 100 for percent in DELAY_PERCENTS])
+    return found.selectExpr("type", "size AS events", *estimates, "maximum AS max_delay")

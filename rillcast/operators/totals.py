@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillcast.functions.text import decode_utf8
-from rillcast.functions.times import HOUR, time_bucket, utc_day
-from rillcast.operators.ordered import over_preceding
+from rillcast.functions.times import utc_day
+from rillcast.operators.ordered import POSITION, over_earlier_positions, with_positions
 from rillcast.operators.parsing import ARRIVAL_ORDER
 
 
@@ -33,13 +33,8 @@ def daily_increments(totals: DataFrame) -> DataFrame:
     A total below its predecessor means that the site started over; it counts as a reset and adds all of
     itself. An increase beyond 64 bits is null.
     """
-    paired = over_preceding(
-        totals,
-        ["topic", "type"],
-        ARRIVAL_ORDER,
-        time_bucket("msg_time", HOUR),
-        {"previous": (F.max, F.struct(*ARRIVAL_ORDER, "total"))},
-    )
+    ordered = with_positions(totals, ["topic", "type", *ARRIVAL_ORDER], keep=["topic", "type", "msg_time", "total"])
+    paired = over_earlier_positions(ordered, ["topic", "type"], {"previous": (F.max, F.struct(POSITION, "total"))})
     step = "CASE WHEN previous IS NULL THEN 0 WHEN total < previous.total THEN total ELSE total - previous.total END"
     return paired.groupBy("topic", "type", utc_day("msg_time").alias("day")).agg(
         F.expr("count(*) AS messages"),

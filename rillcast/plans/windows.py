@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillcast.functions.times import HOUR, MINUTE
 from rillcast.operators.counting import rate_spikes, slide, window_counts
-from rillcast.operators.parsing import parse_events, timed_events
+from rillcast.operators.parsing import ARRIVAL_ORDER, parse_events, timed_events
 from rillcast.operators.timelines import lateness_by_type
 from rillcast.plans import sql
 from rillcast.plans.live import follow_capture
@@ -73,7 +73,7 @@ TYPE_RATE_SPIKES_SQL = f"""
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per type the events that would be behind a watermark of ten minutes, an hour or a day."""
-    return lateness_by_type(parse_events(load_table(spark, data_dir, "sensor_topic"), keep=["msg_time"]))
+    return lateness_by_type(parse_events(load_table(spark, data_dir, "sensor_topic"), keep=ARRIVAL_ORDER))
 
 
 LATE_EVENT_AUDIT_SQL = f"""

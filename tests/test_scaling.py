@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 from rillcast.operators.counting import top_per_group
 from rillcast.operators.ordered import number_rows, over_preceding
 from rillcast.operators.parsing import timed_events
+from rillcast.operators.quantiles import approximate_quantiles
 from rillcast.operators.timelines import lateness_by_type
 from rillcast.plans import counts, parsing, reading, tables, timelines, windows
 from rillcast.session import session_defaults, workspace
 from rillcast.sources.captures import captured_topic, load_table
+from tests.compare import assert_rows
 
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
 
+def file_sizes(spark, df) -> list[int]:
+    """Count the rows that each task wrote to the intermediate table behind ``df``."""
+    per_file = spark.read.parquet(*df.inputFiles()).groupBy("_metadata.file_path").count()
+    return [size for _, size in per_file.collect()]
+
+
 @pytest.fixture
 def explain(capsys):
     def physical_plan(df) -> str:
@@ -63,6 +69,7 @@ def test_a_subscription_reaches_the_parquet_reader(spark, data_dir, explain):
         timelines.fume_heat_matches,
         timelines.sensor_sessions,
         timelines.sensor_silences,
+        windows.late_event_audit,
         windows.sliding_type_counts,
     ],
     ids=lambda plan: plan.__name__,
@@ -85,15 +92,27 @@ def test_the_running_sum_of_a_single_key_is_shared_by_all_tasks(spark, as_if_lar
 
 def test_identical_copies_are_numbered_by_many_tasks(spark, as_if_large):
     numbered = number_rows(spark.range(20_000).selectExpr("id < 0 AS key", "id < 0 AS n"), ["key"], ["n"], "number")
-    stored = spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata.file_path").count().collect()
-    assert max(size for _, size in stored) < 4_000
-
-
-def test_a_burst_with_one_arrival_time_is_split_in_the_lateness_join(spark, as_if_large, explain):
-    times = ["timestamp_seconds(if(id % 10 = 0, id, 5)) AS msg_time", "timestamp_seconds(hash(id)) AS date_time"]
-    audit = lateness_by_type(spark.range(60_000).selectExpr("string(id % 3) AS type", *times))
-    assert sum(row.events for row in audit.collect()) == 60_000
-    assert "skew=true" in explain(audit)
+    assert max(file_sizes(spark, numbered)) < 4_000
+
+
+def test_a_burst_with_one_arrival_time_is_cut_into_blocks(spark, as_if_large):
+    burst = spark.range(200_000).selectExpr(
+        "'Door' AS type",
+        "timestamp_seconds(if(id = 7, 0, 5)) AS msg_time",
+        "timestamp_seconds(if(id < 9, 4000 * id, 0)) AS date_time",
+        "0 AS partition_id",
+        "id AS msg_offset",
+    )
+    audit = lateness_by_type(burst)
+    assert_rows(audit, [("Door", 200_000, 0, 199_998, 199_998, 0, 28_000)])
+    assert max(file_sizes(spark, audit)) < 40_000
+
+
+def test_quantiles_stay_accurate_when_sketches_are_compacted_and_merged(spark):
+    values = spark.range(2_000_000, numPartitions=40).selectExpr("id % 2 AS key", "double(id div 2) AS value")
+    for _, size, maximum, quantiles in approximate_quantiles(values, ["key"], [0.01, 0.5, 0.99]).collect():
+        assert (size, maximum) == (1_000_000, 999_999)
+        assert quantiles == pytest.approx([10_000, 500_000, 990_000], abs=2000)
 
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
