@@ -23,7 +23,7 @@ from rillcast.storage.tables import Table
 from rillcast.streaming import counts, ingest, relays
 from rillcast.streaming.archive import archive_events, compact_archive
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, every, supervise
-from rillcast.streaming.live.counts import SensorCounts, WindowCounts
+from rillcast.streaming.live.counts import SensorCounts, WindowCounts, append_closed_windows
 from rillcast.streaming.live.latest import DistinctEvents, LatestValues, SensorStates, SiteTotals
 from rillcast.streaming.live.sketches import ActiveSensors, DailySensors, HeavySensors, TypeSamples
 from rillcast.streaming.live.timelines import Alarms, Confirmations, Sessions, Silences
@@ -64,12 +64,27 @@ def _topic(spark: SparkSession, args: Arguments, address: str) -> Topic:
     return open_topic(spark, address, dict(option.split("=", 1) for option in args.option))
 
 
+def _records(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_topic(_topic(spark, args, args.source), args.start, checkpoint=args.checkpoint)
+
+
 def count(spark: SparkSession, args: Arguments) -> Job:
     """Count a topic's sensor events per type, publish type:total on every trigger, and print the events."""
     source, target = _topic(spark, args, args.source), _topic(spark, args, args.target)
     return counts.count_sensor_types(source, target, args.checkpoint, args.trigger, args.start)
 
 
+def count_distinct(spark: SparkSession, args: Arguments) -> Job:
+    """Publish type:total on every trigger, counting a redelivered event only once."""
+    target = _topic(spark, args, args.target)
+    return counts.count_distinct_events(_records(spark, args), target, args.checkpoint, args.trigger)
+
+
+def count_windows(spark: SparkSession, args: Arguments) -> Job:
+    """Append each type's ten-minute counts to a Parquet folder, once the watermark has closed their window."""
+    return append_closed_windows(_records(spark, args), args.output, args.checkpoint, args.trigger)
+
+
 def view(spark: SparkSession, args: Arguments) -> Job:
     """Print a topic's keys and values."""
     return relays.view_topic(_topic(spark, args, args.source), args.checkpoint, args.trigger, args.start)
@@ -99,15 +114,13 @@ def archive(spark: SparkSession, args: Arguments) -> Job:
 
 def quarantine(spark: SparkSession, args: Arguments) -> Job:
     """Append a topic's sound sensor lines to one table and its faulty ones to another."""
-    records = read_topic(_topic(spark, args, args.source), args.start, checkpoint=args.checkpoint)
     tables = Table(spark, args.table), Table(spark, args.quarantine)
-    return ingest.quarantine_lines(records, *tables, args.checkpoint, args.trigger)
+    return ingest.quarantine_lines(_records(spark, args), *tables, args.checkpoint, args.trigger)
 
 
 def follow(spark: SparkSession, args: Arguments) -> Job:
     """Keep a live table current from a topic."""
-    records = read_topic(_topic(spark, args, args.source), args.start, checkpoint=args.checkpoint)
-    return LIVE_TABLES[args.kind](spark, args.table).follow(records, args.checkpoint, args.trigger)
+    return LIVE_TABLES[args.kind](spark, args.table).follow(_records(spark, args), args.checkpoint, args.trigger)
 
 
 def ingest_weather(spark: SparkSession, args: Arguments) -> Job:
@@ -193,7 +206,7 @@ _OPTIONS = {
     "metric": {"help": "what ranks the models", "choices": [m.name for m in REGRESSION.metrics], "default": "rmse"},
     "seconds": {"help": "the time budget of the search", "type": float, "default": SEARCH_SECONDS},
     "data": {"help": "the folder of captured tables"},
-    "output": {"help": "a new folder for the result"},
+    "output": {"help": "the folder for the result"},
     "rows": {"help": "how many rows to print if there is no output folder", "type": int, "default": 20},
 }
 
@@ -216,6 +229,8 @@ def build_parser() -> argparse.ArgumentParser:
     job = ("checkpoint", "every", "restarts")
     subscriber = ("source", "start", "option", *job)
     add(count, *subscriber, "target", start=LATEST)
+    add(count_distinct, *subscriber, "target")
+    add(count_windows, *subscriber, "output")
     add(view, *subscriber, start=LATEST)
     add(publish, "table", "target", "key", "value", "order", "topic-column", "option")
     add(ship, "folder", "target", "option", *job)

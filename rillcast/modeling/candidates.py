@@ -1,7 +1,9 @@
 """The models that a search tries, and the metrics for each kind of label."""
 
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, product
 
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.sql import DataFrame
@@ -39,6 +41,36 @@ CANDIDATES = (
     Candidate(9, BOOSTED, {"maxIter": 40, "maxDepth": 5, "maxBins": 128, "stepSize": 0.1}),
 )
 
+# A search with time to spare goes on with settings drawn from these.
+SETTING_CHOICES = {
+    LINEAR: {"regParam": (0.0001, 0.001, 0.01, 0.1, 1.0), "elasticNetParam": (0.0, 0.25, 0.5, 0.75, 1.0)},
+    FOREST: {
+        "numTrees": (50, 100),
+        "maxDepth": (8, 10, 12),
+        "maxBins": (64, 128),
+        "featureSubsetStrategy": ("0.4", "0.6", "0.8"),
+        "minInstancesPerNode": (1, 5, 20),
+    },
+    BOOSTED: {
+        "maxIter": (30, 60),
+        "maxDepth": (3, 4, 5, 6),
+        "maxBins": (64, 128),
+        "stepSize": (0.05, 0.1, 0.2),
+        "subsamplingRate": (0.6, 0.8, 1.0),
+    },
+}
+
+
+def default_candidates(seed: int, drawn_per_family: int = 20) -> list[Candidate]:
+    """List the fixed candidates, then a random search without repeats, with the families taking turns."""
+    draw = random.Random(seed)
+    drawn = []
+    for family, choices in SETTING_CHOICES.items():
+        grid = [dict(zip(choices, values)) for values in product(*choices.values())]
+        drawn.append([(family, settings) for settings in draw.sample(grid, drawn_per_family)])
+    in_turns = chain.from_iterable(zip(*drawn))
+    return [*CANDIDATES, *(Candidate(number, *model) for number, model in enumerate(in_turns, len(CANDIDATES) + 1))]
+
 
 @dataclass(frozen=True)
 class Problem:

@@ -9,7 +9,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillcast.modeling.candidates import CANDIDATES, Candidate, problem_for
+from rillcast.modeling.candidates import Candidate, default_candidates, problem_for
 from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
 from rillcast.modeling.metrics import RMSE, Metric
 from rillcast.modeling.parallel import map_concurrently
@@ -42,9 +42,9 @@ class Search:
 def search_models(
     frame: TrainingFrame,
     metric: str | None = None,
-    max_runtime_secs: float | None = None,
+    max_runtime_secs: float = math.inf,
     max_models: int | None = None,
-    candidates: Sequence[Candidate] = CANDIDATES,
+    candidates: Sequence[Candidate] | None = None,
     journal: ModelStore | None = None,
 ) -> Search:
     """Fit candidates and rank them on the same withheld training rows. The holdout plays no part.
@@ -56,9 +56,10 @@ def search_models(
     """
     if frame.n_train == 0:
         raise ValueError("there are no labelled training rows")
-    deadline = time.monotonic() + (math.inf if max_runtime_secs is None else max_runtime_secs)
+    deadline = time.monotonic() + max_runtime_secs
     problem = problem_for(frame.classes)
     criterion = problem.metric(metric)
+    candidates = candidates or default_candidates(frame.seed)
     wanted = [candidate for candidate in candidates if candidate.family in problem.families][:max_models]
     cards = _finished_earlier(journal, wanted, frame, criterion) if journal else []
     waiting = [candidate for candidate in wanted if candidate not in [card.candidate for card in cards]]

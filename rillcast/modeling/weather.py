@@ -16,6 +16,8 @@ from rillcast.sources.files import WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_SC
 SNOWFALL = "snow_in"
 SNOW_DAY = "snow_day"
 DAY_KIND = "day_kind"
+
+# The default time budget of a search.
 SEARCH_SECONDS = 5
 
 

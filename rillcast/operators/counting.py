@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rillcast.functions.times import HOUR, MINUTE, bucket_start, interval, time_bucket
 from rillcast.operators.parsing import EVENT_TIME
 
+# How late a sensor event may be before it counts as late.
 WATERMARK_DELAY = 10 * MINUTE
 
 

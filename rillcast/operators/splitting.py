@@ -15,6 +15,8 @@ from rillcast.session import task_count
 
 TRAIN = "train"
 HOLDOUT = "holdout"
+
+# The default shares of training and holdout rows, and the default seed.
 WEIGHTS = (0.8, 0.2)
 SEED = 1
 

@@ -38,33 +38,41 @@ def merge_cells(cells: DataFrame, *keys: str) -> DataFrame:
 
 def sessions(cells: DataFrame, gap: timedelta) -> DataFrame:
     """Group cells of width ``gap``, by id and type, into sessions that end at a pause longer than ``gap``."""
+    pieces = materialize(_sessions_within_blocks(cells, gap), "session-pieces")
+    return (
+        pieces.join(_continuations(pieces, gap), ["id", "start"], "left")
+        .groupBy("id", F.coalesce("inherited", "start").alias("session_start"))
+        .agg(*map(F.expr, ["max(last) AS session_end", "sum(events) AS events", "count(DISTINCT type) AS types"]))
+    )
+
+
+def _sessions_within_blocks(cells: DataFrame, gap: timedelta) -> DataFrame:
+    """Find sessions as if each block stood alone. A session is known by its ``start`` and has a row per type."""
     in_block = Window.partitionBy("id", "block").orderBy("first", "last")
-    heard = F.max("last").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(micros_between(heard, "first") <= micros(gap), None).otherwise(F.col("first"))
-    pieces = materialize(
+    last_heard = F.max("last").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(micros_between(last_heard, "first") <= micros(gap), None).otherwise(F.col("first"))
+    return (
         cells.withColumn("block", F.floor(F.col("cell") / _CELLS_PER_BLOCK))
-        .withColumn("start", opens)
-        .withColumn("start", F.max("start").over(in_block))
+        .withColumn("opening", opening)
+        .withColumn("start", F.max("opening").over(in_block))
         .groupBy("id", "block", "start", "type")
-        .agg(F.expr("max(last) AS last"), F.expr("sum(events) AS events")),
-        "session-pieces",
+        .agg(F.expr("max(last) AS last"), F.expr("sum(events) AS events"))
     )
 
-    # A block's first session may continue an earlier one, whose start it then inherits.
+
+def _continuations(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Find the sessions that open a block but go on from an earlier one, with the start they have ``inherited``."""
+    blocks = pieces.groupBy("id", "block").agg(
+        F.expr("min(start) AS start"), F.expr("max(start) AS last_start"), F.expr("max(last) AS last")
+    )
     before = Window.partitionBy("id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    continued = (
-        pieces.groupBy("id", "block")
-        .agg(*map(F.expr, ["min(start) AS start", "max(start) AS last_start", "max(last) AS last"]))
-        .withColumn("continues", micros_between(F.max("last").over(before), "start") <= micros(gap))
-        .withColumn("inherited", F.max(F.expr("if(continues AND last_start = start, NULL, last_start)")).over(before))
+    last_true_start = F.expr("if(continues AND last_start = start, NULL, last_start)")
+    return (
+        blocks.withColumn("continues", micros_between(F.max("last").over(before), "start") <= micros(gap))
+        .withColumn("inherited", F.max(last_true_start).over(before))
         .where("continues")
         .select("id", "start", "inherited")
     )
-    return (
-        pieces.join(continued, ["id", "start"], "left")
-        .groupBy("id", F.coalesce("inherited", "start").alias("session_start"))
-        .agg(*map(F.expr, ["max(last) AS session_end", "sum(events) AS events", "count(DISTINCT type) AS types"]))
-    )
 
 
 def silences(cells: DataFrame, longer_than: timedelta) -> DataFrame:
@@ -107,24 +115,27 @@ def follow_ups(events: DataFrame, within: timedelta) -> DataFrame:
     Returns ``id``, ``date_time``, ``followers`` and ``first_follower``. Matching pairs are never formed: the
     followers of a span are the difference between running counts taken at its two ends.
     """
-    span, block = micros(within), micros(max(within, HOUR))
-    timed = events.selectExpr("id", "leads", "unix_micros(date_time) AS time").withColumn(
-        "home", F.expr(f"time - pmod(time, {block})")
+    span, width = micros(within), micros(max(within, HOUR))
+    timed = events.withColumn("time", F.unix_micros("date_time"))
+    timed = timed.selectExpr("id", "leads", "time", f"time - pmod(time, {width}) AS block")
+    # A leader marks the start of its span with side 1 and the end with side -1.
+    span_ends = (
+        timed.where("leads")
+        .withColumn("side", F.expr("explode(array(1, -1))"))
+        .withColumn("at", F.expr(f"if(side = 1, time, time + {span})"))
+    )
+    # A follower has side 0. One that is early in its block is also lent to the block before.
+    followers = (
+        timed.where("NOT leads")
+        .withColumn("block", F.expr(f"explode(array(block, block - {width}))"))
+        .where(f"time - block < {width + span}")
+        .withColumns({"side": F.lit(0), "at": F.col("time")})
     )
-    # A leader marks both ends of its span. A follower early in a block is also lent to the block before.
-    marks = timed.selectExpr(
-        "id",
-        "time",
-        f"""inline(if(leads,
-            array(struct(home AS block, time AS at, 1 AS side), struct(home AS block, time + {span} AS at, -1 AS side)),
-            array(struct(home AS block, time AS at, 0 AS side), struct(home - {block} AS block, time AS at, 0 AS side))
-        ))""",
-    ).where(f"at - block < {block + span}")
 
     backwards = (
         Window.partitionBy("id", "block").orderBy(F.desc("at"), "side").rowsBetween(Window.unboundedPreceding, 0)
     )
-    counted = marks.withColumns(
+    counted = span_ends.unionByName(followers).withColumns(
         {
             "later": F.expr("count_if(side = 0)").over(backwards),
             "next": F.expr("min(if(side = 0, at, NULL))").over(backwards),

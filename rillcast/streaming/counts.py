@@ -66,9 +66,7 @@ def count_sensor_types(
     return fan_out(parse_events(records), branches, checkpoint)
 
 
-def count_files(
-    folder: str, lines: Topic, totals: Topic, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
-) -> Job:
+def count_files(folder: str, lines: Topic, totals: Topic, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> Job:
     """Run the whole chain: text files to the topic ``lines``, its counts to ``totals``, and those to a viewer."""
     stages = [
         lambda: ship_lines(folder, lines, f"{checkpoint}/ship", trigger),

@@ -32,7 +32,10 @@ class RowWriter(Protocol):
 
 
 class SliceWriter:
-    """Writes a slice to one Parquet file, which appears only if all of its rows were sent."""
+    """Writes a slice to one Parquet file, which appears only if all of its rows were sent.
+
+    ``target`` is a URI that pyarrow can open on the executors.
+    """
 
     _BUFFERED_ROWS = 8192
 
@@ -97,7 +100,7 @@ class DeliveryFolder:
         return SliceWriter(self._files.uri(self._path), run, to_arrow_schema(self._schema))
 
     def read(self) -> DataFrame:
-        """Return the deliveries that stand, each with the ``epoch_id`` of its trigger."""
+        """Return the deliveries that stand, each with its trigger's ``epoch_id``. The last may be under way."""
         folders = [f"{self._path}/run={run}" for run in self._runs()]
         standing = {epoch: f"{folder}/{epoch}" for folder in folders for epoch in self._files.names(folder)}
         schema = StructType(list(self._schema)).add("epoch_id", "long")

@@ -9,7 +9,7 @@ from rillcast.cli import main
 from rillcast.sources.topics import open_topic
 from rillcast.streaming.archive import read_compacted
 from rillcast.streaming.snapshots import last_snapshot
-from tests.builders import frame
+from tests.builders import at, frame, records
 from tests.compare import assert_rows
 
 
@@ -69,6 +69,14 @@ def test_shipped_lines_are_quarantined_and_relayed(rillcast, tmp_path):
     assert rillcast("view --source ~/json --start earliest --checkpoint ~/view").count('{"partition_id"') == 2
 
 
+def test_a_capture_is_counted_without_repeats_and_by_window(spark, rillcast, tmp_path):
+    records(spark, [f"1,{at()},Door"] * 3 + [f"1,{at(hours=1)},Door"]).write.parquet(f"{tmp_path}/capture")
+    rillcast("count-distinct --source ~/capture --target ~/totals --checkpoint ~/distinct")
+    assert_rows(last_snapshot(open_topic(spark, f"{tmp_path}/totals")).select("value"), [("Door:2",)])
+    rillcast("count-windows --source ~/capture --output ~/windows --checkpoint ~/closing")
+    assert_rows(spark.read.parquet(f"{tmp_path}/windows"), [(at(), at(minutes=10), "Door", 3)])
+
+
 def test_weather_files_are_searched_and_scored(spark, rillcast, tmp_path):
     (tmp_path / "in").mkdir()
     days = [

@@ -7,7 +7,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rillcast.modeling.boosting import boost_with_early_stop, stopping_point
-from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, Candidate
+from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, REGRESSION, TWO_CLASSES, Candidate, default_candidates
 from rillcast.modeling.explain import describe_leader, feature_importance, model_structure, shuffled_holdout
 from rillcast.modeling.frame import cached_training_frame
 from rillcast.modeling.scoring import as_pipeline, score
@@ -143,6 +143,16 @@ def test_the_metric_is_a_parameter(search, metric):
     assert found.leader.card.validation_score == pytest.approx(expected)
 
 
+def test_the_default_candidates_are_repeatable_distinct_and_valid(spark):
+    listed = default_candidates(seed=1)
+    assert listed == default_candidates(seed=1) != default_candidates(seed=2)
+    assert [candidate.family for candidate in listed] == [LINEAR, FOREST, BOOSTED] * (len(listed) // 3)
+    assert len({str(candidate.settings) for candidate in listed}) == len(listed)
+    for problem in (REGRESSION, TWO_CLASSES):
+        for candidate in listed:
+            problem.families[candidate.family][0](**candidate.settings).copy()
+
+
 def test_a_metric_must_suit_the_label(search):
     with pytest.raises(ValueError, match="rmse"):
         search_models(search.frame, "auc")

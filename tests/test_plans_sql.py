@@ -1,19 +1,28 @@
-"""Every plan that SQL can state returns what DuckDB computes."""
+"""Every plan that SQL can state returns what DuckDB computes, also while other plans share its session."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rillcast.cli import all_plans
 
-STATED = [
-    pytest.param(plan, statement, id=name)
+STATEMENTS = {
+    plan: statement
     for name, plan in all_plans().items()
     if (statement := getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("plan", "statement"), STATED)
-def test_plan_matches_its_sql(spark, data_dir, database, plan, statement):
-    database.assert_matches(plan(spark, data_dir), statement)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Run the selected plans, four at a time."""
+    selected = [test.callspec.params["plan"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {plan: pool.submit(plan, spark, data_dir) for plan in selected}
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+def test_plan_matches_its_sql(results, database, plan):
+    database.assert_matches(results[plan].result(), STATEMENTS[plan])
