@@ -17,7 +17,7 @@ from rillcast.operators.moments import moments_of, pooled
 from rillcast.operators.splitting import HOLDOUT
 from rillcast.session import report_frame, workspace
 
-_ROWS_PER_SHUFFLE_GROUP = 50_000
+_ROWS_PER_SHUFFLE_GROUP = 5_000
 
 _STRUCTURE = (
     "model_id string, family string, tree int, node int, parent int, depth int, kind string, feature string, "

@@ -68,6 +68,7 @@ def read_snapshots(topic: Topic, schema: str = TYPE_COUNTS) -> DataFrame:
 def last_snapshot(topic: Topic, schema: str = TYPE_COUNTS) -> DataFrame:
     """Return the rows of the snapshot that is the newest now, with each message's ``key`` and ``value``."""
     messages = _messages(topic)
-    if newest := messages.select("writer", "snapshot").orderBy(F.desc("msg_time"), F.desc("snapshot")).first():
-        messages = messages.where((F.col("writer") == newest.writer) & (F.col("snapshot") == newest.snapshot))
-    return _rows(messages, schema).drop("writer", "snapshot")
+    newest = messages.select("writer", "snapshot").orderBy(F.desc("msg_time"), F.desc("snapshot")).first()
+    writer, snapshot = newest or (None, None)
+    own = messages.where((F.col("writer") == writer) & (F.col("snapshot") == snapshot))
+    return _rows(own, schema).drop("writer", "snapshot")

@@ -50,11 +50,12 @@ class SliceWriter:
         self._files.create_dir(folder)
         self._draft, self._final = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/slice-{slice_id}.parquet"
         self._parquet = pq.ParquetWriter(self._draft, self.schema, filesystem=self._files)
-        self._rows = []
+        self._rows, self._sent = [], 0
         return True
 
     def process(self, row: Row) -> None:
         self._rows.append(row)
+        self._sent += 1
         if len(self._rows) == self._BUFFERED_ROWS:
             self._flush()
 
@@ -62,11 +63,17 @@ class SliceWriter:
         with self._parquet:
             if error is None and self._rows:
                 self._flush()
-        if error is None:
+        # A duplicate attempt that Spark cancels sees its rows end early, without an error.
+        if error is None and self._sent > self._rows_stored():
             self._files.move(self._draft, self._final)
         else:
             self._files.delete_file(self._draft)
 
+    def _rows_stored(self) -> int:
+        if not self._files.get_file_info(self._final).is_file:
+            return -1
+        return pq.read_metadata(self._final, filesystem=self._files).num_rows
+
     def _flush(self) -> None:
         columns = [self._column(values, kind) for values, kind in zip(zip(*self._rows), self.schema.types)]
         self._parquet.write_table(pa.table(columns, schema=self.schema))

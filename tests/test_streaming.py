@@ -194,20 +194,33 @@ def test_a_writer_is_told_of_its_failed_send(tmp_path, feed, checkpoint):
     assert calls.read_text() == "open 0 0, process, process, close ConnectionError"
 
 
-def test_a_replay_that_is_sliced_differently_leaves_no_duplicates(spark, tmp_path):
+def test_neither_a_replay_sliced_differently_nor_a_cancelled_attempt_shows(spark, tmp_path):
     target = DeliveryFolder(spark, f"{tmp_path}/odd name", spark.range(0).schema)
-    first_run = {(0, 0): [0], (0, 1): [1], (1, 1): [2]}
-    second_run = {(0, 1): [1, 2, 3]}
-    for slices in (first_run, second_run):
+    first_run = [(0, 0, [0]), (0, 1, [1]), (1, 1, [2])]
+    second_run = [(0, 1, [1]), (0, 1, [1, 2, 3]), (0, 1, [1, 2])]
+    for attempts in (first_run, second_run):
         writer = target.new_writer()
-        for place, values in slices.items():
-            writer.open(*place)
+        for slice_id, epoch_id, values in attempts:
+            writer.open(slice_id, epoch_id)
             for value in values:
                 writer.process((value,))
             writer.close(None)
     assert_rows(target.read(), [(0, 0), (1, 1), (2, 1), (3, 1)])
 
 
+def test_delivered_times_keep_their_instant(spark, tmp_path, feed, checkpoint):
+    send(feed, "1,2024-11-03 05:30:00.000001,Door", "1,2024-11-03 06:30:00,Door", "1,junk")
+    events = parse_events(read_topic(feed, EARLIEST))
+    target = DeliveryFolder(spark, f"{tmp_path}/target", events.schema)
+    write_foreach(events, target.new_writer(), "append", checkpoint).wait()
+    assert_rows(target.read().drop("epoch_id"), rows_of(parse_events(feed.scan())))
+
+
+def test_a_topic_without_snapshots_has_no_last_one(totals):
+    send(totals, "Door:1")
+    assert last_snapshot(totals).isEmpty()
+
+
 def test_a_long_file_lands_in_parts_that_each_have_its_header(spark):
     texts = ["", " ", "", "", "header", *map(str, range(10)), "", "", "", "header", "last"]
     numbered = [(7, n, text) for n, text in enumerate(texts, 1)]
