@@ -11,6 +11,7 @@ from rillcast.modeling.frame import cached_training_frame
 from rillcast.modeling.parallel import map_concurrently
 from rillcast.modeling.search import baseline_rmse, leaderboard, save_leader, search_models
 from rillcast.operators.splitting import with_content_key
+from rillcast.session import materialize
 from rillcast.sources.files import WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_SCHEMA, read_csv
 
 SNOWFALL = "snow_in"
@@ -55,7 +56,7 @@ def search_weather_files(
 ) -> SearchReport:
     """Read weather CSV files, set 20% aside, search for a model of ``label`` and save the best under ``models``."""
     rows = with_content_key(read_csv(spark, folder, WEATHER_SCHEMA).select(*WEATHER_COLUMNS))
-    with cached_training_frame(rows, label, features_for(label)) as frame:
+    with cached_training_frame(materialize(rows, "weather-rows"), label, features_for(label)) as frame:
         search = search_models(frame, metric, max_runtime_secs)
         steps = [leaderboard, describe_leader, lambda finished: save_leader(finished, models)]
         board, leader, model_id = map_concurrently(spark, lambda step: step(search), steps)

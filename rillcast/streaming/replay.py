@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillcast.session import session_defaults, workspace
+from rillcast.session import session_defaults, task_count, workspace
 from rillcast.sources.files import SOURCE_FILE
 from rillcast.sources.topics import FolderTopic
 from rillcast.storage.commits import CommitFolder
@@ -134,7 +134,9 @@ class FileReplay(Replay):
         arrival = F.lit(0) if arrival is None else arrival
         part = F.floor(F.col("line_no") / lines_per_part)
         lines = lines.select(arrival.alias(_ARRIVAL), "file_id", part.alias("part"), "line_no", "line_text")
-        super().__init__(lines.unionByName(self._repeated_headers(lines)) if header else lines)
+        if header and not lines.where("part != 0").isEmpty():
+            lines = lines.unionByName(self._repeated_headers(lines))
+        super().__init__(lines)
 
     @staticmethod
     def file_id() -> Column:
@@ -153,6 +155,8 @@ class FileReplay(Replay):
         first = F.row_number().over(Window.partitionBy(_ARRIVAL, "file").orderBy("line_no")) == 1
         mark = F.when(first & F.col("line_text").startswith("\ufeff"), "\ufeff")
         named = rows.withColumn("file", F.expr("file_id || '_' || part"))
+        # The cost lies in the number of files, which adaptive execution would give to one task if they are small.
+        named = named.repartition(task_count(self.spark), _ARRIVAL, "file")
         marked = named.withColumn("line_text", F.concat_ws("", mark, "line_text"))
         ordered = marked.sortWithinPartitions(_ARRIVAL, "file", "line_no").select(_ARRIVAL, "file", "line_text")
         ordered.write.partitionBy(_ARRIVAL, "file").text(self._waiting)
