@@ -246,7 +246,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(score, "folder", "models", "model-id", "output", *job)
     add(export, "models", "model-id", "output")
     planning = add(plan, "data", "output", "rows", output=None)
-    planning.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="one of %(choices)s")
+    planning.add_argument("name", choices=all_plans(), metavar="NAME", help="one of the plans below")
+    planning.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in sorted(all_plans().items()))
+    planning.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -1,4 +1,7 @@
-"""The two ways in which a stream keeps a table current."""
+"""The two ways in which a stream keeps a table current.
+
+What is stored depends on a table's settings, such as the width of its windows, so always open it with the same.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
