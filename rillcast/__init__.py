@@ -6,6 +6,7 @@ from rillcast.modeling.explain import describe_leader
 from rillcast.modeling.frame import cached_training_frame, prepare_training_frame
 from rillcast.modeling.scoring import score
 from rillcast.modeling.search import leaderboard, save_leader, search_models
+from rillcast.modeling.selection import select_model
 from rillcast.modeling.store import ModelStore
 from rillcast.operators.counting import count_by, with_event_time
 from rillcast.operators.parsing import decode_key_value, parse_events
@@ -43,6 +44,7 @@ __all__ = [
     "save_leader",
     "score",
     "search_models",
+    "select_model",
     "split_tokens",
     "split_train_holdout",
     "supervise",

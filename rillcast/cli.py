@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rillcast import plans
-from rillcast.modeling.candidates import REGRESSION
 from rillcast.modeling.scoring import as_pipeline, score_stream
+from rillcast.modeling.selection import Selection, select_model
 from rillcast.modeling.store import ModelStore
-from rillcast.modeling.weather import SEARCH_SECONDS, SNOWFALL, search_weather_files
+from rillcast.modeling.weather import SEARCH_SECONDS, SNOW_FEATURES, SNOWFALL, search_weather_files
 from rillcast.session import build_session
-from rillcast.sources.files import WEATHER_MEASURES, WEATHER_SCHEMA, read_csv_stream
+from rillcast.sources.files import WEATHER_COLUMNS, read_csv_stream, text_schema
 from rillcast.sources.topics import EARLIEST, LATEST, StartingOffsets, Topic, open_topic, publish_keyed, read_topic
 from rillcast.storage.tables import Table
 from rillcast.streaming import counts, ingest, relays
@@ -129,14 +129,14 @@ def ingest_weather(spark: SparkSession, args: Arguments) -> Job:
 
 
 def score(spark: SparkSession, args: Arguments) -> Job:
-    """Score the weather CSV files that land in a folder with a saved model."""
-    rows = read_csv_stream(spark, args.folder, WEATHER_SCHEMA)
+    """Score the CSV files that land in a folder with a saved model."""
+    rows = read_csv_stream(spark, args.folder, text_schema(args.fields))
     return score_stream(rows, args.models, args.model_id, args.output, args.checkpoint, args.trigger)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the rows of a Parquet table as messages."""
-    rows, target = spark.read.parquet(args.table), _topic(spark, args, args.target)
+    rows, target = _table(spark, args.table), _topic(spark, args, args.target)
     publish_keyed(rows, args.key, args.value, target, topic=args.topic_column, order=args.order)
 
 
@@ -147,10 +147,13 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def search(spark: SparkSession, args: Arguments) -> None:
     """Search weather CSV files for a model, print the leaderboard and the leader, and save the leader."""
-    report = search_weather_files(spark, args.folder, args.models, args.label, args.seconds, args.metric)
-    report.leaderboard.show(truncate=False)
-    report.leader.show(truncate=False)
-    print(f"Saved {report.model_id} in {args.models}")
+    _report(search_weather_files(spark, args.folder, args.models, args.label, **_search_options(spark, args)), args)
+
+
+def search_table(spark: SparkSession, args: Arguments) -> None:
+    """Search any table for a model of a numeric or a categorical label, report it and save it."""
+    rows, options = _table(spark, args.table), _search_options(spark, args)
+    _report(select_model(rows, args.label, args.features, args.models, args.key, args.categorical, **options), args)
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -160,7 +163,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def show(spark: SparkSession, args: Arguments) -> None:
     """Read a table that a job has written; give the kind of a live table."""
-    _present(LIVE_TABLES.get(args.kind, Table)(spark, args.table).read(), args)
+    _present(LIVE_TABLES[args.kind](spark, args.table).read() if args.kind else _table(spark, args.table), args)
 
 
 def plan(spark: SparkSession, args: Arguments) -> None:
@@ -168,6 +171,23 @@ def plan(spark: SparkSession, args: Arguments) -> None:
     _present(all_plans()[args.name](spark, args.data), args)
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that a job has written, or else any Parquet folder."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
+def _search_options(spark: SparkSession, args: Arguments) -> dict:
+    journal = ModelStore(spark, args.journal) if args.journal else None
+    return {"metric": args.metric, "max_runtime_secs": args.seconds, "max_models": args.max_models, "journal": journal}
+
+
+def _report(selection: Selection, args: Arguments) -> None:
+    for table in (selection.leaderboard, selection.leader):
+        table.show(table.count(), truncate=False)
+    print(f"Saved {selection.model_id} in {args.models}")
+
+
 def _present(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -196,14 +216,19 @@ _OPTIONS = {
     "table": {"help": "the folder of the table"},
     "quarantine": {"help": "the folder of the table of faulty records"},
     "kind": {"help": "the kind of live table", "choices": LIVE_TABLES},
-    "key": {"help": "the column of message keys", "default": None},
+    "key": {"help": "the column of keys", "default": None},
     "value": {"help": "the column of message values"},
     "order": {"help": "the columns that order each key's messages", "nargs": "*", "default": []},
     "topic-column": {"help": "a column that names each message's topic", "default": None},
     "models": {"help": "the folder of saved models"},
     "model-id": {"help": "the id under which a search saved its leader"},
-    "label": {"help": "the measure to predict", "choices": WEATHER_MEASURES, "default": SNOWFALL},
-    "metric": {"help": "what ranks the models", "choices": [m.name for m in REGRESSION.metrics], "default": "rmse"},
+    "label": {"help": "the column to predict", "default": SNOWFALL},
+    "features": {"help": "the columns to predict it from", "nargs": "+", "default": SNOW_FEATURES},
+    "categorical": {"help": "the label names classes", "action": "store_true", "default": False},
+    "fields": {"help": "the fields of the files, in order", "nargs": "+", "default": WEATHER_COLUMNS},
+    "metric": {"help": "rmse, mae or r2; for classes auc, aucpr, log_loss or accuracy", "default": None},
+    "max-models": {"help": "how many models to try at most", "type": int, "default": None},
+    "journal": {"help": "a folder of finished models, from which the search resumes", "default": None},
     "seconds": {"help": "the time budget of the search", "type": float, "default": SEARCH_SECONDS},
     "data": {"help": "the folder of captured tables"},
     "output": {"help": "the folder for the result"},
@@ -242,8 +267,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(follow, *subscriber, "kind", "table")
     add(show, "table", "kind", "output", "rows", kind=None, output=None)
     add(ingest_weather, "folder", "table", *job)
-    add(search, "folder", "models", "label", "metric", "seconds")
-    add(score, "folder", "models", "model-id", "output", *job)
+    searching = ("label", "models", "metric", "seconds", "max-models", "journal")
+    add(search, "folder", *searching)
+    add(search_table, "table", "features", "key", "categorical", *searching)
+    add(score, "folder", "fields", "models", "model-id", "output", *job)
     add(export, "models", "model-id", "output")
     planning = add(plan, "data", "output", "rows", output=None)
     planning.add_argument("name", choices=all_plans(), metavar="NAME", help="one of the plans below")

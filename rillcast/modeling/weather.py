@@ -1,18 +1,11 @@
 """The labels of the weather data, and the model search job for a folder of weather files."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillcast.functions.numbers import parse_number
-from rillcast.modeling.explain import describe_leader
-from rillcast.modeling.frame import cached_training_frame
-from rillcast.modeling.parallel import map_concurrently
-from rillcast.modeling.search import baseline_rmse, leaderboard, save_leader, search_models
-from rillcast.operators.splitting import with_content_key
-from rillcast.session import materialize
-from rillcast.sources.files import WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_SCHEMA, read_csv
+from rillcast.modeling.selection import Selection, select_model
+from rillcast.sources.files import WEATHER_MEASURES, WEATHER_SCHEMA, read_csv
 
 SNOWFALL = "snow_in"
 SNOW_DAY = "snow_day"
@@ -37,32 +30,14 @@ def with_day_kinds(days: DataFrame) -> DataFrame:
     return days.withColumns({SNOW_DAY: snowy, DAY_KIND: kind})
 
 
-@dataclass(frozen=True)
-class SearchReport:
-    """What a search found, and the id under which its leader was saved."""
-
-    leaderboard: DataFrame
-    leader: DataFrame
-    model_id: str
-
-
 def search_weather_files(
     spark: SparkSession,
     folder: str,
     models: str,
     label: str = SNOWFALL,
     max_runtime_secs: float = SEARCH_SECONDS,
-    metric: str | None = None,
-) -> SearchReport:
-    """Read weather CSV files, set 20% aside, search for a model of ``label`` and save the best under ``models``."""
-    rows = with_content_key(read_csv(spark, folder, WEATHER_SCHEMA).select(*WEATHER_COLUMNS))
-    with cached_training_frame(materialize(rows, "weather-rows"), label, features_for(label)) as frame:
-        search = search_models(frame, metric, max_runtime_secs)
-        steps = [leaderboard, describe_leader, lambda finished: save_leader(finished, models)]
-        board, leader, model_id = map_concurrently(spark, lambda step: step(search), steps)
-        context = {
-            "baseline_rmse": F.lit(baseline_rmse(frame)).cast("double"),
-            "n_labelled": F.lit(frame.n_labelled).cast("bigint"),
-            "n_train": F.lit(frame.n_train).cast("bigint"),
-        }
-    return SearchReport(board.withColumns(context), leader, model_id)
+    **options,
+) -> Selection:
+    """Select and save a model of one measure of the weather CSV files in ``folder``; see :func:`select_model`."""
+    rows = read_csv(spark, folder, WEATHER_SCHEMA)
+    return select_model(rows, label, features_for(label), models, max_runtime_secs=max_runtime_secs, **options)

@@ -1,19 +1,27 @@
 """Watched folders of text and CSV files. A file is read once, so it must be complete when it appears."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from rillcast.functions.columns import quoted
 from rillcast.operators.parsing import ISO_TIMES
 
 Reader = DataFrameReader | DataStreamReader
 
+
+def text_schema(names: Sequence[str]) -> str:
+    """Declare columns that are all read as text."""
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
 # A daily weather file: the date, then the highest, lowest and mean temperature, precipitation, snowfall, and
 # cooling, heating and growing degree days.
 WEATHER_MEASURES = ("tmax_f", "tmin_f", "tmean_f", "prcp_in", "snow_in", "cdd", "hdd", "gdd")
 WEATHER_COLUMNS = ("obs_date", *WEATHER_MEASURES)
-WEATHER_SCHEMA = ", ".join(f"{name} string" for name in WEATHER_COLUMNS)
+WEATHER_SCHEMA = text_schema(WEATHER_COLUMNS)
 
 SOURCE_FILE = "source_file"
 

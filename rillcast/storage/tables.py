@@ -43,6 +43,11 @@ class Table:
             self._fold()
         return True
 
+    def exists(self) -> bool:
+        """Tell whether the folder holds a table of this kind."""
+        latest = self._commits.latest()
+        return latest is not None and "beside" in latest.facts
+
     def read(self) -> DataFrame:
         """Return the table as of its latest commit."""
         live = self._live()

@@ -99,5 +99,19 @@ def test_weather_files_are_searched_and_scored(spark, rillcast, tmp_path):
     assert PipelineModel.load(f"{tmp_path}/pipeline").transform(streamed).where("prediction = streamed").count() == 600
 
 
+def test_any_table_is_searched_for_a_classifier_that_then_scores_files(spark, rillcast, tmp_path):
+    table = spark.range(600).selectExpr("id % 60 AS heat", "if(id % 60 < 30, 'ice', 'water') AS state")
+    table.write.parquet(f"{tmp_path}/table")
+    options = "--label state --categorical --features heat --metric accuracy --max-models 1 --journal ~/journal"
+    assert "holdout_accuracy" in rillcast(f"search-table --table ~/table --models ~/models {options}")
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/new.csv").write_text("place,heat\npond,3\nlake,55\n")
+    model = "--models ~/models --model-id m01_linear"
+    rillcast(f"score --folder ~/in --fields place heat {model} --output ~/out --checkpoint ~/checkpoint")
+    scored = spark.read.parquet(f"{tmp_path}/out")
+    assert_rows(scored.select("place", "prediction"), [("pond", "ice"), ("lake", "water")])
+
+
 def test_a_plan_runs_by_name(rillcast, data_dir):
     assert "Motion" in rillcast(f"plan type_counts --data {data_dir} --rows 200")
