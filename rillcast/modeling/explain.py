@@ -1,44 +1,28 @@
-"""What a trained model has learned: how much each feature matters, and its full structure."""
+"""How much each feature matters to a trained model."""
 
 import json
 import math
-from collections import defaultdict
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillcast.modeling.candidates import LINEAR
-from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
+from rillcast.modeling.frame import TrainingFrame
 from rillcast.modeling.search import Search
 from rillcast.modeling.store import TrainedModel
-from rillcast.operators.moments import moments_of, pooled
+from rillcast.modeling.structure import linear_terms
 from rillcast.operators.splitting import HOLDOUT
-from rillcast.session import report_frame, workspace
+from rillcast.session import report_frame
 
 _ROWS_PER_SHUFFLE_GROUP = 5_000
 
-_STRUCTURE = (
-    "model_id string, family string, tree int, node int, parent int, depth int, kind string, feature string, "
-    "threshold double, left_child int, right_child int, value double, tree_weight double, n_rows bigint"
-)
-
-
-def _linear_terms(model: TrainedModel) -> tuple[np.ndarray, np.ndarray]:
-    """Return a linear model's intercepts and coefficients, a row per class if there are more than two."""
-    fitted = model.fitted
-    if model.card.classes:
-        return fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-    return np.array([fitted.intercept]), np.array([fitted.coefficients.toArray()])
-
 
 def feature_importance(model: TrainedModel, frame: TrainingFrame) -> dict[str, float]:
     """Return each feature's share of the model's weights: split gains, or standardised coefficients."""
     features = frame.preparation.features
     if model.card.candidate.family == LINEAR:
-        deviations = pooled(moments_of(frame.part(FIT), features, weight="weight")).deviation
-        weights = np.abs(_linear_terms(model)[1]).sum(axis=0) * deviations
+        weights = np.abs(linear_terms(model)[1]).sum(axis=0) * frame.deviations()
     else:
         weights = model.fitted.featureImportances.toArray()
     if not weights.any():
@@ -54,7 +38,7 @@ def shuffled_holdout(frame: TrainingFrame) -> DataFrame:
     """
     features = frame.preparation.features
     groups = max(1, math.ceil(frame.sizes[HOLDOUT] / _ROWS_PER_SHUFFLE_GROUP))
-    draw = F.xxhash64(F.lit(f"shuffle {frame.seed}"), frame.key)
+    draw = F.xxhash64(F.lit(f"shuffle {frame.seed}"), frame.key, *features)
     ring = Window.partitionBy(F.pmod(draw, groups)).orderBy(draw)
     values = F.struct(*features)
     variants = (
@@ -82,58 +66,3 @@ def describe_leader(search: Search) -> DataFrame:
         f"model_id string, family string, settings string, holdout_{metric} double"
     )
     return report_frame(frame.spark, rows, schema)
-
-
-def model_structure(model: TrainedModel, frame: TrainingFrame) -> DataFrame:
-    """Dump a model so that its predictions can be worked out by hand, with the training rows at each node.
-
-    A linear model has an ``intercept`` row and a ``coefficient`` row per feature, in the features' own units.
-    A tree has ``split`` rows, which send values up to ``threshold`` to the left, and ``leaf`` rows. A forest
-    averages the leaf values that a row reaches, and a boosted model adds them up by ``tree_weight``.
-    """
-    parts = _linear_structure if model.card.candidate.family == LINEAR else _tree_structure
-    rows = [(model.card.model_id, model.card.candidate.family, *part) for part in parts(model, frame)]
-    return report_frame(frame.spark, rows, _STRUCTURE)
-
-
-def _linear_structure(model: TrainedModel, frame: TrainingFrame) -> list[tuple]:
-    rows = []
-    for equation, (intercept, coefficients) in enumerate(zip(*_linear_terms(model))):
-        terms = [("intercept", None, intercept)]
-        terms += [("coefficient", *term) for term in zip(frame.preparation.features, coefficients)]
-        for node, (kind, feature, value) in enumerate(terms):
-            rows.append((equation, node, None, 0, kind, feature, None, None, None, float(value), 1.0, frame.n_train))
-    return rows
-
-
-def _tree_structure(model: TrainedModel, frame: TrainingFrame) -> list[tuple]:
-    routed = model.fitted.transform(frame.part(FIT, VALIDATION), {model.fitted.leafCol: "leaves"})
-    leaves = routed.select("weight", F.posexplode(vector_to_array(F.col("leaves")))).groupBy("pos", "col").sum("weight")
-    leaf_rows = {(tree, int(leaf)): count for tree, leaf, count in leaves.collect()}
-
-    # Python cannot reach a tree's nodes, but a saved model lists them in the order in which leaves are numbered.
-    path = workspace(frame.spark, "model-structure")
-    model.fitted.write().session(frame.spark).save(path)
-    trees = defaultdict(list)
-    for tree, node in frame.spark.read.parquet(f"{path}/data").collect():
-        trees[tree].append(node)
-
-    rows = []
-    for tree, weight in enumerate(model.fitted.treeWeights):
-        nodes = sorted(trees[tree], key=lambda node: node.id)
-        splits = [node for node in nodes if node.leftChild >= 0]
-        leaf_ids = [node.id for node in nodes if node.leftChild < 0]
-        reached = {node_id: leaf_rows.get((tree, leaf), 0) for leaf, node_id in enumerate(leaf_ids)}
-        for node in reversed(splits):
-            reached[node.id] = reached[node.leftChild] + reached[node.rightChild]
-
-        lineage = {0: (None, 0)}
-        for node in nodes:
-            parent, depth = lineage[node.id]
-            test = ("leaf", None, None, None, None)
-            if node.leftChild >= 0:
-                lineage[node.leftChild] = lineage[node.rightChild] = (node.id, depth + 1)
-                feature = frame.preparation.features[node.split.featureIndex]
-                test = ("split", feature, node.split.leftCategoriesOrThreshold[0], node.leftChild, node.rightChild)
-            rows.append((tree, node.id, parent, depth, *test, node.prediction, weight, reached[node.id]))
-    return rows

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StringType
 
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_number, parse_numbers
+from rillcast.modeling.metrics import weighted_mean
 from rillcast.operators.planning import computed_once
 from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_train_holdout
 from rillcast.session import cached, materialize, task_count
@@ -114,6 +115,12 @@ class TrainingFrame:
             raise ValueError("there are no labelled rows to fit a model to")
         return self.examples.where(F.col("role").isin(*roles))
 
+    def deviations(self) -> list[float]:
+        """Compute each filled feature's population deviation over the training rows; exactly 0 if it is constant."""
+        means = self.preparation.means.items()
+        variances = [weighted_mean(f"pow({quoted(name)} - {mean!r}D, 2)") for name, mean in means]
+        return [math.sqrt(variance) for variance in self.part(FIT, VALIDATION).selectExpr(*variances).first()]
+
     def holdout_rows(self) -> DataFrame:
         """Return the holdout row by row, with its ``features`` vector."""
         return self.preparation.assemble(self.rows.where(F.col("split") == HOLDOUT))

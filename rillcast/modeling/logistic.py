@@ -1,13 +1,11 @@
 """A penalised logistic model, fitted to convergence so that any run reproduces it."""
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
+from rillcast.modeling.frame import TrainingFrame
 from rillcast.modeling.metrics import weighted_mean
-from rillcast.operators.moments import moments_of, pooled
 from rillcast.operators.splitting import HOLDOUT, TRAIN
 from rillcast.session import report_frame
 
@@ -40,8 +38,6 @@ def logistic_fit(frame: TrainingFrame, l2: float = 0.01) -> DataFrame:
 
 def _standardised(frame: TrainingFrame) -> DataFrame:
     """Scale by the training mean and population deviation; MLlib itself would use the sample deviation."""
-    features = frame.preparation.features
-    train = pooled(moments_of(frame.part(FIT, VALIDATION), features, weight="weight"))
-    means, scales = train.mean.tolist(), np.where(train.varies, train.deviation, 1).tolist()
-    scaled = {name: (F.col(name) - mean) / scale for name, mean, scale in zip(features, means, scales)}
+    means = frame.preparation.means
+    scaled = {name: (F.col(name) - means[name]) / (scale or 1) for name, scale in zip(means, frame.deviations())}
     return frame.examples.drop("features").withColumns(scaled)

@@ -7,7 +7,7 @@ from rillcast.operators.ordered import over_preceding
 from rillcast.operators.planning import broadcast_if_small
 from rillcast.session import materialize
 
-# Offsets are cut into blocks by dropping low bits. No task sees more of a partition than one block.
+# Offsets are cut into blocks by dropping low bits. No sort holds more of a partition than one block.
 _COUNTING_BITS = 12
 _SORTING_BITS = 16
 
@@ -39,9 +39,10 @@ def offset_holes(records: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS bits")
     )
     edges = (
-        words.selectExpr("*", "explode(sequence(0, 63)) AS bit")
-        .where("getbit(bits & ~(shiftleft(bits, 1) & shiftrightunsigned(bits, 1)), bit) = 1")
-        .selectExpr("partition_id", "word * 64 + bit AS before", "getbit(shiftleft(bits, 1), bit) = 0 AS opens")
+        words.selectExpr("*", "bits & ~shiftleft(bits, 1) AS firsts", "bits & ~shiftrightunsigned(bits, 1) AS lasts")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(firsts | lasts, bit) = 1")
+        .selectExpr("partition_id", "word * 64 + bit AS before", "getbit(firsts, bit) = 1 AS opens")
     )
     block = F.shiftright("before", _SORTING_BITS)
     paired = over_preceding(edges, ["partition_id"], ["before"], block, {"after": (F.max, F.col("before"))})

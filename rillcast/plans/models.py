@@ -14,6 +14,7 @@ from rillcast.modeling.metrics import AUC
 from rillcast.modeling.scoring import holdout_errors, score, score_stream
 from rillcast.modeling.search import Search, leaderboard, leaderboard_schema, save_leader, search_models
 from rillcast.modeling.store import ModelStore
+from rillcast.modeling.structure import model_structure
 from rillcast.modeling.weather import (
     DAY_KIND,
     SEARCH_SECONDS,
@@ -101,7 +102,7 @@ def snow_day_leader_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_leader_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the best model of snowfall node by node, with the training rows that reach each."""
     with _history(spark, data_dir) as frame:
-        return explain.model_structure(_one_per_family(frame).leader, frame)
+        return model_structure(_one_per_family(frame).leader, frame)
 
 
 def snow_leader_card(spark: SparkSession, data_dir: str) -> DataFrame:

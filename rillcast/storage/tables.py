@@ -1,6 +1,7 @@
 """Parquet tables that take appends and upserts from a stream."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ def last_write(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, "newest.*")
 
 
+class _Part(NamedTuple):
+    """A commit that belongs to a table's current content, and its size in bytes."""
+
+    number: int
+    size: int
+
+
 class Table:
     """A table whose writes cost as much as the change, whatever the size of the table.
 
@@ -46,7 +54,7 @@ class Table:
     def exists(self) -> bool:
         """Tell whether the folder holds a table of this kind."""
         latest = self._commits.latest()
-        return latest is not None and "beside" in latest.facts
+        return latest is not None and "earlier" in latest.facts
 
     def read(self) -> DataFrame:
         """Return the table as of its latest commit."""
@@ -55,22 +63,22 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self._commits.root}")
         return self._read(live)
 
-    def _live(self) -> list[dict]:
+    def _live(self) -> list[_Part]:
         latest = self._commits.latest()
         if latest is None:
             return []
-        return [*latest.facts["beside"], {"number": latest.number, "bytes": latest.facts["bytes"]}]
+        return [*map(_Part._make, latest.facts["earlier"]), _Part(latest.number, latest.facts["size"])]
 
-    def _read(self, parts: list[dict]) -> DataFrame:
+    def _read(self, parts: list[_Part]) -> DataFrame:
         schema = StructType.fromJson(self._commits.latest().facts["schema"])
-        paths = [self._commits.path(part["number"]) for part in parts]
+        paths = [self._commits.path(part.number) for part in parts]
         rows = self._spark.read.schema(schema).option("basePath", self._commits.root).parquet(*paths)
         if self._combine and len(parts) > 1:
             rows = self._combine(rows)
         return rows.select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, beside: list[dict], delivery: Delivery | None = None, expect_rows: int | None = None
+        self, rows: DataFrame, earlier: list[_Part], delivery: Delivery | None = None, expect_rows: int | None = None
     ) -> bool:
         def write(path: str) -> dict:
             rows.write.parquet(path)
@@ -78,15 +86,15 @@ class Table:
                 stored = self._spark.read.schema(rows.schema).parquet(path).count()
                 if stored != expect_rows:
                     raise RuntimeError(f"{self._commits.root} was to get {expect_rows} rows, not {stored}")
-            return {"schema": rows.schema.jsonValue(), "bytes": self._commits.files.size(path), "beside": beside}
+            return {"schema": rows.schema.jsonValue(), "size": self._commits.files.size(path), "earlier": earlier}
 
         return self._commits.add(write, delivery) is not None
 
     def _fold(self) -> None:
         """Rewrite the newest commits as one, sparing each that outweighs all those after it."""
         live = self._live()
-        sizes = [part["bytes"] for part in live]
+        sizes = [part.size for part in live]
         spared = next((i for i in range(len(live) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(live) - 2)
         # What the previous fold replaced has been out of use for a whole cycle, so readers are done with it.
-        self._commits.discard_own(keep={part["number"] for part in live})
+        self._commits.discard_own(keep={part.number for part in live})
         self._write(self._read(live[spared:]), live[:spared])

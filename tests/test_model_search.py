@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rillcast.modeling.boosting import boost_with_early_stop, stopping_point
 from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, REGRESSION, TWO_CLASSES, Candidate, default_candidates
-from rillcast.modeling.explain import describe_leader, feature_importance, model_structure, shuffled_holdout
+from rillcast.modeling.explain import describe_leader, feature_importance, shuffled_holdout
 from rillcast.modeling.frame import cached_training_frame
 from rillcast.modeling.scoring import as_pipeline, score
 from rillcast.modeling.search import leaderboard, save_leader, search_models
 from rillcast.modeling.store import ModelStore
+from rillcast.modeling.structure import model_structure
 from rillcast.operators.splitting import split_side
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -62,6 +63,12 @@ def test_without_time_one_of_each_family_finishes_unmoved_by_holdout_or_layout(t
     ]
 
 
+def test_recomputed_examples_give_the_same_models(search):
+    search.frame.examples.unpersist(blocking=True).persist()
+    again = search_models(search.frame, candidates=SMALL)
+    assert [(card.model_id, card.validation_score) for card in again.cards] == scores(search)
+
+
 def test_a_resumed_search_fits_only_what_is_missing_or_stale(spark, tmp_path, table, search):
     journal = ModelStore(spark, str(tmp_path))
     search_models(search.frame, max_models=2, candidates=SMALL, journal=journal)
