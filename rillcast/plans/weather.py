@@ -33,7 +33,7 @@ def _csv_rows_sql(skipped_lines: int) -> str:
 
 
 def _cells_sql(table: str, columns: tuple[str, ...]) -> str:
-    cells = (f"SELECT '{name}' AS name, {name} AS text, {sql.number(name)} AS value FROM {table}" for name in columns)
+    cells = (f"SELECT '{name}' AS name, {sql.number(name)} AS value FROM {table}" for name in columns)
     return f"({' UNION ALL '.join(cells)})"
 
 
@@ -159,12 +159,13 @@ def weather_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(load_table(spark, data_dir, "weather_days"), WEATHER_MEASURES)
 
 
-WEATHER_COLUMN_PROFILE_SQL = f"""
-    SELECT name AS column_name, count(*) - count(text) AS nulls, count(text) - count(value) AS unreadable,
-           count(value) AS numbers, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
-           stddev_samp(value) AS stddev_value
-    FROM {_cells_sql("weather_days", WEATHER_MEASURES)} GROUP BY name
-"""
+WEATHER_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) - count(text) AS nulls, count(text) - count(value) AS unreadable,
+               count(value) AS numbers, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
+               stddev_samp(value) AS stddev_value
+        FROM (SELECT {name} AS text, {sql.number(name)} AS value FROM weather_days)"""
+    for name in WEATHER_MEASURES
+)
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,19 +66,16 @@ def write_console(
     transcript: Table | None = None,
     rows: int = 20,
 ) -> Job:
-    """Print the first ``rows`` of each trigger, and append all of its rows once to ``transcript``.
+    """Print the first ``rows`` of each trigger, and append all of its rows once to ``transcript`` or count them.
 
     Spark's own console sink gathers a whole trigger on one machine before it prints a screenful. This one
     fetches only what it shows.
     """
 
     def show(batch: DataFrame, delivery: Delivery) -> bool:
-        if rows:
-            print(f"Trigger {delivery.number}")
-            batch.show(rows, truncate=40)
-        if transcript:
-            return transcript.merge(batch, delivery)
-        return False
+        print(f"Trigger {delivery.number}" if transcript else f"Trigger {delivery.number}: {batch.count()} rows")
+        batch.show(rows, truncate=40)
+        return transcript.merge(batch, delivery) if transcript else True
 
     return write_batches(df, show, mode, checkpoint, trigger)
 
