@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rillcast.functions.columns import quoted
-from rillcast.operators.parsing import ISO_TIMES
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -32,7 +31,6 @@ ARCHIVE_CSV = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    **ISO_TIMES,
 }
 
 

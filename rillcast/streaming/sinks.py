@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from rillcast.functions.columns import ColumnOrName
+from rillcast.operators.parsing import ISO_TIMES
 from rillcast.session import workspace
 from rillcast.sources.files import ARCHIVE_CSV
 from rillcast.sources.topics import Topic, publish_keyed
@@ -96,7 +97,8 @@ def write_csv_stream(
     df: DataFrame, path: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW, partition_by: Sequence[str] = ()
 ) -> Job:
     """Append each row exactly once to a folder of CSV files that read back without loss."""
-    writer = df.writeStream.format("csv").options(path=path, maxRecordsPerFile=_ROWS_PER_CSV_FILE, **ARCHIVE_CSV)
+    writer = df.writeStream.format("csv").options(path=path, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+    writer = writer.options(**ARCHIVE_CSV, **ISO_TIMES)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return start_query(df.sparkSession, writer, checkpoint, trigger)

@@ -52,9 +52,7 @@ def _messages(topic: Topic) -> DataFrame:
 
 def _rows(messages: DataFrame, schema: str) -> DataFrame:
     once = messages.drop("msg_time").distinct()
-    return once.withColumn("row", F.from_json("row", schema, ISO_TIMES)).select(
-        "writer", "snapshot", "row.*", "key", "value"
-    )
+    return once.withColumn("row", F.from_json("row", schema)).select("writer", "snapshot", "row.*", "key", "value")
 
 
 def read_snapshots(topic: Topic, schema: str = TYPE_COUNTS) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rillcast.operators.parsing import decode_key_value, parse_events
+from rillcast.operators.parsing import decode_key_value, parse_events, parse_json_events
 from rillcast.sources.files import read_csv, read_csv_archive
 from rillcast.sources.topics import EARLIEST, FolderTopic, open_topic, read_topic
 from rillcast.storage.tables import Table
@@ -12,6 +12,7 @@ from rillcast.streaming.drills import InterruptedTopic, InterruptedWriter
 from rillcast.streaming.ingest import quarantine_lines
 from rillcast.streaming.jobs import AVAILABLE_NOW, BACK_TO_BACK, JobFailed, supervise
 from rillcast.streaming.live.counts import append_closed_windows
+from rillcast.streaming.relays import relay_as_json
 from rillcast.streaming.replay import FileReplay
 from rillcast.streaming.sinks import write_batches, write_console, write_csv_stream, write_foreach
 from rillcast.streaming.snapshots import last_snapshot, read_snapshots
@@ -148,6 +149,17 @@ def test_csv_keeps_every_character(spark, tmp_path, feed, checkpoint):
     assert_rows(read_csv_archive(spark.read, f"{tmp_path}/csv", "first string, last string"), zip(values, values))
 
 
+def test_times_at_the_ends_of_the_calendar_survive_csv_and_json(spark, tmp_path, feed, totals):
+    times = ["0001-01-01 00:00:00+18:00", "1582-10-10", "1969-12-31 23:59:59.999999", "9999-12-31 23:59:59.5-18:00"]
+    send(feed, *(f"1,{time}" for time in times))
+    archive.archive_events(feed, f"{tmp_path}/csv", f"{tmp_path}/archiving").wait()
+    relay_as_json(feed, totals, f"{tmp_path}/relaying").wait()
+    instants = rows_of(parse_events(feed.scan()).selectExpr("unix_micros(date_time)"))
+    assert (None,) not in instants
+    for events in (archive.read_archive(spark, f"{tmp_path}/csv"), parse_json_events(totals.scan())):
+        assert_rows(events.selectExpr("unix_micros(date_time)"), instants)
+
+
 def test_compaction_repeats_without_change_and_takes_in_new_events(spark, tmp_path, feed, checkpoint):
     folder, table = f"{tmp_path}/archive", f"{tmp_path}/table"
     first = [f"1,{at()},Door,a", f"1,{at(days=1)},Door,a", "2,junk"]
