@@ -1,6 +1,7 @@
 """Delivering tables, files and streams to topics, folders and custom writers, and reading them back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillcast.functions.text import format_message
 from rillcast.operators.counting import count_by
@@ -20,6 +21,11 @@ from rillcast.streaming.sinks import drain, write_foreach, write_topic
 from rillcast.streaming.writers import DeliveryFolder
 
 
+def _latest(rows: DataFrame, trigger: str) -> DataFrame:
+    """Keep what the last trigger wrote, given a column that rises from one trigger to the next."""
+    return rows.where(F.col(trigger) == rows.agg(F.max(trigger)).scalar())
+
+
 def keyed_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbound queue to the topics it names, each key's messages in order, and read them back."""
     topics = open_topic(spark, workspace(spark, "outbound"))
@@ -70,12 +76,12 @@ FILE_LINES_TO_TOPIC_SQL = "SELECT NULL::varchar AS key, line_text AS value FROM
 
 
 def published_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish ``topic:partition:total`` for every partition of the message topics, and read the messages back."""
+    """Publish ``topic:partition:total`` for every partition of the message topics, and read the last ones back."""
     work = workspace(spark, "partition-sizes")
     target = open_topic(spark, f"{work}/sizes")
     sizes = count_by(stream_capture(spark, data_dir, "message_topics"), ["topic", "partition_id"])
     write_topic(sizes, format_message(sizes.columns), target, "complete", f"{work}/checkpoint").wait()
-    return decode_key_value(target.scan())
+    return decode_key_value(_latest(target.scan(), "msg_time"))
 
 
 PUBLISHED_PARTITION_SIZES_SQL = """
@@ -114,13 +120,13 @@ def custom_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the running count table to a row writer as ``type:total`` messages, and return what it stored."""
+    """Hand the running count table to a row writer as ``type:total`` messages, and return the last it stored."""
     work = workspace(spark, "delivered-counts")
     counts = running_counts(parse_events(stream_capture(spark, data_dir, "sensor_topic")))
     messages = counts.withColumn("value", format_message(["type", "total"]))
     target = DeliveryFolder(spark, f"{work}/target", messages.schema)
     write_foreach(messages, target.new_writer(), "complete", f"{work}/checkpoint").wait()
-    return target.read().drop("epoch_id")
+    return _latest(target.read(), "epoch_id").drop("epoch_id")
 
 
 DELIVERED_TYPE_COUNTS_SQL = f"""

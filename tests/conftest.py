@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rillcast.sources import captures
 from tests.compare import Database
 from tests.odd_data import write_odd_folder
 
@@ -32,9 +33,11 @@ def tables_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(tables_root, tmp_path_factory) -> str:
-    """The smallest tables, with odd rows added to each."""
-    return write_odd_folder(tables_root / "sf0.001", tmp_path_factory.mktemp("data"))
+def data_dir(tables_root, tmp_path_factory):
+    """The smallest tables, each with a second file of odd rows that a stream reads in a trigger of its own."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(captures, "TRIGGER_BYTES_PER_TASK", 1)
+        yield write_odd_folder(tables_root / "sf0.001", tmp_path_factory.mktemp("data"))
 
 
 @pytest.fixture(scope="session")
