@@ -24,6 +24,9 @@ WEATHER_SCHEMA = text_schema(WEATHER_COLUMNS)
 
 SOURCE_FILE = "source_file"
 
+# By default, Spark silently skips a file that was last modified a week before the newest one it has seen.
+_ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 # RFC 4180 quoting, with nothing trimmed. A null is an empty field and empty text is a pair of quotes.
 ARCHIVE_CSV = {
     "escape": '"',
@@ -36,11 +39,11 @@ ARCHIVE_CSV = {
 
 def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     """Stream each line of the files under ``path`` as ``value``, without its terminator."""
-    return spark.readStream.options(recursiveFileLookup=True, **options).text(path)
+    return spark.readStream.options(**(_ALL_FILES | options)).text(path)
 
 
 def _read_csv(reader: Reader, path: str, schema: str, header: bool, options: dict) -> DataFrame:
-    rows = reader.schema(schema).options(header=header, escape='"', recursiveFileLookup=True, **options).csv(path)
+    rows = reader.schema(schema).options(header=header, escape='"', **(_ALL_FILES | options)).csv(path)
     return rows.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs across triggers, failures and restarts. The sensor lines are made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from rillcast.streaming.drills import InterruptedTopic, InterruptedWriter
 from rillcast.streaming.ingest import quarantine_lines
 from rillcast.streaming.jobs import AVAILABLE_NOW, BACK_TO_BACK, JobFailed, supervise
 from rillcast.streaming.live.counts import append_closed_windows
-from rillcast.streaming.relays import relay_as_json
+from rillcast.streaming.relays import relay_as_json, ship_lines
 from rillcast.streaming.replay import FileReplay
 from rillcast.streaming.sinks import write_batches, write_console, write_csv_stream, write_foreach
 from rillcast.streaming.snapshots import last_snapshot, read_snapshots
@@ -233,6 +235,16 @@ def test_a_topic_without_snapshots_has_no_last_one(totals):
     assert last_snapshot(totals).isEmpty()
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_shipped(tmp_path, feed, checkpoint):
+    (tmp_path / "in").mkdir()
+    for name, age_in_days in [("fresh", 0), ("delayed", 90)]:
+        landed = tmp_path / "in" / name
+        landed.write_text(name)
+        os.utime(landed, (0, landed.stat().st_mtime - age_in_days * 86_400))
+        ship_lines(f"{tmp_path}/in", feed, checkpoint).wait()
+    assert_rows(decode_key_value(feed.scan()), [(None, "fresh"), (None, "delayed")])
+
+
 def test_a_long_file_lands_in_parts_that_each_have_its_header(spark):
     texts = ["", " ", "", "", "header", *map(str, range(10)), "", "", "", "header", "last"]
     numbered = [(7, n, text) for n, text in enumerate(texts, 1)]
