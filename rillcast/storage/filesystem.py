@@ -56,12 +56,15 @@ class FileSystem:
             stream.close()
 
     def write_json(self, path: str, content: dict) -> None:
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         folder, name = path.rsplit("/", 1)
         draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
