@@ -3,12 +3,29 @@
 The results are reports of one row per input row, with digests in place of texts, so that two runs are easy to compare.
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillcast.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from rillcast.llm.capture_index import look_up, write_index
+from rillcast.llm.embedding_dedup import near_duplicate_vectors
 from rillcast.llm.jaccard import jaccard_classes
+from rillcast.llm.labels import in_fold
+from rillcast.llm.language_model import score_documents
+from rillcast.llm.lattice import Pieces
+from rillcast.llm.mixing import mix_sources
 from rillcast.llm.pii import find_personal_data
+from rillcast.llm.quality_classifier import fit_quality_model, score_quality
 from rillcast.llm.quality_rules import apply_rules
+from rillcast.llm.ragged import list_values
+from rillcast.llm.steps import stored
+from rillcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from rillcast.llm.warc import payload_digest, read_records, write_archives
+from rillcast.llm.workers import batch_function
+from rillcast.session import workspace
 from rillcast.sources.captures import load_table
 
 BASE_PII_KINDS = ("email", "ip", "card", "phone")
@@ -18,16 +35,91 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents")
 
 
+def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> DataFrame:
+    return load_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each use of a document in a mixture that is as large as the corpus, but has far more even sources."""
+    return mix_sources(_documents(spark, data_dir)).select("doc.doc_id", "doc.source", "*").drop("doc")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return _predictions(score_toxicity(docs, model), held_out, 0.5)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return jaccard_classes(_documents(spark, data_dir))
 
 
+def _sha256_of_ids(token_lists: pa.Array) -> pa.Array:
+    ids, offsets = list_values(token_lists)
+    words = ids.astype("<u4")
+    return pa.array([hashlib.sha256(words[start:stop]).hexdigest() for start, stop in zip(offsets, offsets[1:])])
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, and give the digests of the ids and of the decoded text."""
+    tokenizer = Tokenizer()
+    return decode_tokens(encode_texts(_documents(spark, data_dir), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        batch_function(spark, _sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a quarter of the labels held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    model = fit_quality_model(docs, _training_labels(spark, data_dir, "quality", held_out))
+    return _predictions(score_quality(docs, model), held_out, 0.7)
+
+
+def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability under a subword model that has learned from six sevenths of them."""
+    return score_documents(_documents(spark, data_dir), Pieces.from_file(), in_fold(7, 2))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by its length, its repetition and its distance from the language references."""
     return apply_rules(_documents(spark, data_dir), keep=["doc_id"]).select("doc.doc_id", "*").drop("doc")
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is 0.98 or more."""
+    return near_duplicate_vectors(load_table(spark, data_dir, "embeddings"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, look up all their URLs, and describe the records that are read back."""
+    pages, archives, index = load_table(spark, data_dir, "pages"), workspace(spark, "warc"), workspace(spark, "index")
+    write_index(write_archives(pages, archives), index)
+    records = read_records(look_up(pages, index), archives).select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to_record",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        payload_digest("payload").alias("payload_digest"),
+    )
+    records = stored(records, "records")
+    responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
+    originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest")
+    resolved = revisits.drop("payload_bytes", "payload_digest").join(originals.distinct(), "refers_to_record", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return responses.withColumn("refers_to", F.lit(None).cast("long")).select(columns).union(resolved.select(columns))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's spans of personal data, with counts and a digest of the four kinds that always stay."""
 

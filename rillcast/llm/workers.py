@@ -1,6 +1,7 @@
 """Running numpy code on the executors, over Arrow batches of bounded size."""
 
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -78,4 +79,24 @@ def batch_function(
     def run(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(values[rows]) for rows in bounded_slices(values, max_size)])
 
-    return F.arrow_udf(run, result_type)
+    # The optimizer would otherwise copy the call into each expression and filter that uses its result.
+    return F.arrow_udf(run, result_type).asNondeterministic()
+
+
+def map_rows(df: DataFrame, compute: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Stream each task's rows through ``compute``, for work such as file access that is done record by record."""
+    prepare_workers(df.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in compute(row for batch in batches for row in batch.to_pylist()):
+            pending.append(row)
+            size += sum(map(sys.getsizeof, row.values()))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, fields)
+                pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, fields)
+
+    return df.mapInArrow(run, schema)
