@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rillcast.llm.expressions import text_or_empty
+from rillcast.llm.memo import Memo
 from rillcast.llm.merge_tree import MergeTable, merge_words
 from rillcast.llm.pretokens import piece_offsets
 from rillcast.llm.ragged import binary_array, list_array, list_values, offsets_of, ranges, string_bytes
@@ -53,9 +54,10 @@ class Tokenizer:
         spelled |= {id_: content for content, id_ in self._added.items()}
         # The empty entry at the end stands for every unknown id.
         self._spellings = pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 2)], pa.binary())
+        self._merged = Memo(self._merge)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Encode non-null texts, merging each distinct piece of the batch once."""
+        """Encode non-null texts, merging only the pieces that have not been seen lately."""
         data, offsets = string_bytes(texts)
         added_starts, added_ends, added_ids = self._find_added(data, offsets)
         cuts = piece_offsets(data, np.concatenate([offsets, added_starts, added_ends]))
@@ -63,8 +65,7 @@ class Tokenizer:
             cuts = np.setdiff1d(cuts, ranges(added_starts + 1, added_ends - added_starts - 1), assume_unique=True)
 
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct, distinct_offsets = string_bytes(pieces.dictionary)
-        ids, id_offsets = merge_words(self._byte_ids[distinct], distinct_offsets, self._merges)
+        ids, id_offsets = list_values(self._merged(pieces.dictionary))
 
         codes = pieces.indices.to_numpy()
         firsts, counts = id_offsets[codes], np.diff(id_offsets)[codes]
@@ -82,6 +83,10 @@ class Tokenizer:
         texts = binary_array(data, byte_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def _merge(self, pieces: pa.Array) -> pa.ListArray:
+        data, offsets = string_bytes(pieces)
+        return list_array(*merge_words(self._byte_ids[data], offsets, self._merges))
+
     def _find_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return the starts, ends and ids of the added tokens that the texts spell out, leftmost and longest first."""
         pattern = re.compile(b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or b"(?!)")

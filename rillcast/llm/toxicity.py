@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rillcast.llm.additive_model import sigmoid
 from rillcast.llm.expressions import text_or_empty
 from rillcast.llm.labels import labelled_sample
+from rillcast.llm.memo import Memo
 from rillcast.llm.ragged import Words, list_array, list_values, offsets_of, ranges
 from rillcast.llm.steps import stored
 from rillcast.llm.string_kernel import KernelMachine, SubsequenceKernel
@@ -54,14 +55,14 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine that judges words, and the logistic coefficients of :func:`_pooled_margins`."""
+    """The machine's ``margins`` of words, and the logistic coefficients of :func:`_pooled_margins`."""
 
-    machine: KernelMachine | None
+    margins: Memo | None
     coefficients: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Score non-null texts."""
-        evidence = np.ones((len(texts), 1)) if self.machine is None else _pooled_margins(self.machine, texts)
+        evidence = np.ones((len(texts), 1)) if self.margins is None else _pooled_margins(self.margins, texts)
         return sigmoid(evidence @ self.coefficients)
 
 
@@ -99,10 +100,10 @@ def _spelled_out(is_letter: np.ndarray, offsets: np.ndarray) -> list[tuple[int,
     return [(at, min(at + _WINDOW, stop)) for start, stop in runs for at in range(start, stop, _WINDOW // 2)]
 
 
-def _pooled_margins(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
+def _pooled_margins(margins_of: Memo, texts: pa.Array) -> np.ndarray:
     """Return for each text a constant, its highest word margins, and the root of its share of positive margins."""
     words = plain_words(texts)
-    margins = machine.margins(words.vocabulary)
+    margins = margins_of(words.vocabulary).to_numpy()
     notable = np.flatnonzero((margins > _LOWEST_MARGIN)[words.codes])
     values, text_of = margins[words.codes[notable]], np.searchsorted(words.offsets, notable, side="right") - 1
     values = values[np.lexsort((-values, text_of))]
@@ -125,15 +126,16 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         toxic, total = sample.selectExpr("nvl(sum(weight * label), 0)", "nvl(sum(weight), 0)").first()
         return ToxicityModel(None, np.log([(toxic + 0.5) / (total - toxic + 1)]))
     machine = _fit_machine(suspects, clean_words, training)
+    margins = Memo(lambda words: pa.array(machine.margins(words)))
 
     def pool(texts: pa.Array) -> pa.Array:
-        rows = _pooled_margins(machine, texts)
+        rows = _pooled_margins(margins, texts)
         return list_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
 
     evidence = batch_function(docs.sparkSession, pool, "array<double>")("text")
     pooled = sample.withColumn("evidence", evidence).drop("text").toArrow().sort_by("doc_id")
     rows = list_values(pooled["evidence"])[0].reshape(len(pooled), -1)
-    return ToxicityModel(machine, _fit_logistic(rows, pooled["label"].to_numpy(), pooled["weight"].to_numpy()))
+    return ToxicityModel(margins, _fit_logistic(rows, pooled["label"].to_numpy(), pooled["weight"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
