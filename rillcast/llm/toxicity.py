@@ -46,7 +46,7 @@ class Training:
     clean_words: int = 200_000
     negatives_per_pass: int = 1500
     max_positives: int = 2000
-    landmarks: int = 768
+    landmarks: int = 512
     passes: int = 4
     decay: float = 0.5
     cost: float = 10.0
