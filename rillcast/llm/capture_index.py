@@ -17,7 +17,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 
 from rillcast.llm.members import MemberWriter, open_members
-from rillcast.llm.steps import stored
+from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.warc import target_uri
 from rillcast.llm.workers import map_rows
 from rillcast.storage.filesystem import FileSystem
@@ -42,6 +42,7 @@ def url_key(url: str | None) -> str:
     return f"{site}{port}){path or '/'}" + ("?" + "&".join(sorted(query.split("&"))) if query else "")
 
 
+@frees_intermediates
 def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> None:
     """Index all captures (url, file, offset, length) in a folder that holds no index yet.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rillcast.llm.components import FOREST_SCHEMA, Forest, distinct_items, item_classes
 from rillcast.llm.ragged import list_array, list_values, offsets_of, ranges, string_bytes
-from rillcast.llm.steps import stored
+from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.workers import map_batches
 from rillcast.operators.planning import broadcast_if_small
 
@@ -75,6 +75,7 @@ def estimate_cosines(codes: np.ndarray, factors: np.ndarray, units: np.ndarray,
     return rotated @ signs.T / (factors * math.sqrt(signs.shape[1])).astype(np.float32)
 
 
+@frees_intermediates
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """Return (vec_id, n_links, component_id, kept) for each row of ``embeddings`` (vec_id, embedding, label).
 
@@ -167,12 +168,11 @@ def _compare_tiles(vectors: pa.Table, search: Search) -> pa.Table:
         undecided = estimate_cosines(codes[coded], factors[coded], units[queries], search.seed) >= lowest_estimate
         if low == high:
             undecided &= nodes[queries, None] < nodes[coded]
-        rows, columns = np.flatnonzero(undecided.any(axis=1)), np.flatnonzero(undecided.any(axis=0))
-        exact = units[queries[rows]] @ units[coded[columns]].T
-        row, column = np.nonzero(undecided[np.ix_(rows, columns)] & (exact >= search.threshold))
-        left, right = queries[rows[row]], coded[columns[column]]
+        row, column = np.nonzero(undecided)
+        left, right = queries[row], coded[column]
         for cells in earlier_cells.T:
             unseen = cells[left] != cells[right]
             left, right = left[unseen], right[unseen]
-        forest.link(left, right)
+        for pairs in np.array_split(np.stack([left, right]), 1 + len(left) * units.shape[1] // _BATCH_COORDINATES, axis=1):
+            forest.link(*pairs[:, np.einsum("ij,ij->i", *units[pairs]) >= search.threshold])
     return forest.table()

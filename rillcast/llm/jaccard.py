@@ -24,7 +24,7 @@ from rillcast.llm.divide_skip import InvertedIndex
 from rillcast.llm.expressions import text_or_empty
 from rillcast.llm.ragged import list_array, list_values, offsets_of
 from rillcast.llm.shingles import shingle_sets
-from rillcast.llm.steps import stored
+from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.workers import map_batches
 
 SHARD_SHINGLES = 200_000
@@ -60,6 +60,7 @@ class _Similarity:
         return n > 0 and self.screened(n) - n_private >= _ceil_div(self.overlap(n), 5)
 
 
+@frees_intermediates
 def jaccard_classes(
     docs: DataFrame, shingle_size: int = 5, percent: int = 80, shard_shingles: int = SHARD_SHINGLES
 ) -> DataFrame:
@@ -90,6 +91,7 @@ def jaccard_classes(
     return linkable.join(classes, "fingerprint").select(columns).union(alone.select(columns))
 
 
+@frees_intermediates
 def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """Keep, with all its columns, the document with the smallest doc_id of each class of :func:`jaccard_classes`.
 

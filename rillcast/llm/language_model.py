@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillcast.llm.expressions import text_or_empty
 from rillcast.llm.lattice import END, Lattice, Pieces
 from rillcast.llm.ragged import Words, list_array, offsets_of
-from rillcast.llm.steps import stored
+from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.workers import batch_function, map_batches
 
 FREQUENT_WORDS = 200_000
@@ -29,6 +29,7 @@ _END_WORD = ""
 _SUMS = ("n_known", "base_score", "score")
 
 
+@frees_intermediates
 def score_documents(
     docs: DataFrame, pieces: Pieces, held_out: Column, em_steps: int = 1, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:

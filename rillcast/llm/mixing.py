@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rillcast.functions.columns import quoted
 from rillcast.llm.expressions import text_or_empty, words_of
-from rillcast.llm.steps import stored
+from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.operators.ordered import over_preceding
 from rillcast.operators.planning import broadcast_if_small
 
@@ -78,6 +78,7 @@ def source_quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     return sizes.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
 
 
+@frees_intermediates
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
     """Return a row for each use of a row of ``docs`` (doc_id, text, source), whose columns are in the struct ``doc``.
 

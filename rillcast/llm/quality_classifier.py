@@ -9,6 +9,7 @@ from rillcast.llm.additive_model import AdditiveModel, Boosting, fit_additive_mo
 from rillcast.llm.expressions import text_or_empty
 from rillcast.llm.labels import labelled_sample
 from rillcast.llm.ragged import Words, list_array, list_values, owners, reduce_each, string_bytes
+from rillcast.llm.steps import frees_intermediates
 from rillcast.llm.workers import batch_function
 
 ROWS_PER_CLASS = 10_000
@@ -63,6 +64,7 @@ def _feature_rows(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_features(texts).values()))
 
 
+@frees_intermediates
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS, boosting: Boosting = Boosting()
 ) -> AdditiveModel:

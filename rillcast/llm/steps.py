@@ -1,8 +1,15 @@
 """Intermediate tables of jobs that take several steps."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
-from rillcast.session import materialize, session_defaults
+from pyspark.sql import DataFrame, SparkSession
+
+from rillcast.session import session_defaults, store, workspace
+from rillcast.storage.filesystem import FileSystem
+
+_own_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("own_tables")
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -11,5 +18,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     A lost executor then costs only the current step. A stored aggregate also reaches a later join through an
     exchange of its own, without which adaptive execution would not split that join's hot keys.
     """
+    path = workspace(df.sparkSession, purpose)
+    _own_tables.get([]).append((df.sparkSession, path))
     with session_defaults(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(df, purpose)
+        return store(df, path)
+
+
+def frees_intermediates(operator: Callable) -> Callable:
+    """When an operator returns or fails, remove the tables that it has :func:`stored` and its result does not read."""
+
+    @wraps(operator)
+    def run(*args, **kwargs):
+        tables, result = [], None
+        token = _own_tables.set(tables)
+        try:
+            result = operator(*args, **kwargs)
+            return result
+        finally:
+            _own_tables.reset(token)
+            read = {file.split("/")[-2] for file in result.inputFiles()} if isinstance(result, DataFrame) else set()
+            for spark, path in tables:
+                if path.split("/")[-1] in read:
+                    _own_tables.get([]).append((spark, path))
+                else:
+                    FileSystem(spark, path).remove(path)
+
+    return run

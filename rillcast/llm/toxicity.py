@@ -20,7 +20,7 @@ from rillcast.llm.expressions import text_or_empty
 from rillcast.llm.labels import labelled_sample
 from rillcast.llm.memo import Memo
 from rillcast.llm.ragged import Words, list_array, list_values, offsets_of, ranges
-from rillcast.llm.steps import stored
+from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.string_kernel import KernelMachine, SubsequenceKernel
 from rillcast.llm.workers import batch_function, map_batches
 
@@ -114,6 +114,7 @@ def _pooled_margins(margins_of: Memo, texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.ones(len(texts)), np.minimum(highest, 1), np.sqrt(percent)])
 
 
+@frees_intermediates
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the sentences or longer texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks.
 

@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end, and every query on empty tables. The personal data is made up."""
 
+import os
 from collections import Counter
 
 import pyarrow as pa
@@ -20,7 +21,10 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     docs.repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
 
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
     result = corpus_pipeline.run(spark, str(tmp_path))
+    assert len([name for name in set(os.listdir(shared)) - before if ".zip" not in name]) == 1
     assert set(result.columns) == {*docs.columns, "token_ids", "n_tokens"} - {"text"}
     uses = result.collect()
     repeats = Counter(use.doc_id for use in uses if use.source is None)
