@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillcast.functions.columns import ColumnOrName, as_column
@@ -25,8 +25,7 @@ def parse_event_time(column: ColumnOrName) -> Column:
     A time without a zone is in UTC and may leave off trailing fields.
     """
     text = as_column(column)
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    in_utc = utc_instant(text.try_cast("timestamp_ntz"))
     is_zoneless = text.rlike(_USUAL) | text.rlike(_ZONELESS)
     return F.when(is_zoneless, in_utc).when(text.rlike(_ZONED), text.try_cast("timestamp"))
 
@@ -78,3 +77,21 @@ def utc_clock(column: ColumnOrName) -> Column:
     """Return what a clock in UTC shows at an instant, as a timestamp without zone."""
     since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(column)
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+
+
+def utc_instant(column: ColumnOrName) -> Column:
+    """Return the instant at which a clock in UTC shows a timestamp without zone."""
+    since_epoch = as_column(column) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+
+
+def instant_of(df: DataFrame, name: str) -> Column:
+    """Read a column of instants, clock times, days or text as instants. Whatever has no zone is in UTC."""
+    kind = df.schema[name].dataType.typeName()
+    if kind == "timestamp":
+        return F.col(name)
+    if kind in ("timestamp_ntz", "date"):
+        return utc_instant(F.col(name).cast("timestamp_ntz"))
+    if kind == "string":
+        return parse_event_time(name)
+    raise TypeError(f"the column {name} holds {kind} values, which are not times")

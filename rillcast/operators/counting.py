@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillcast.functions.times import HOUR, MINUTE, bucket_start, interval, time_bucket
+from rillcast.functions.times import DAY, HOUR, MINUTE, bucket_start, instant_of, interval, micros, time_bucket
 from rillcast.operators.parsing import EVENT_TIME
 
 # How late a sensor event may be before it counts as late.
 WATERMARK_DELAY = 10 * MINUTE
 
+# Spark's watermark starts at 1970 and would drop all earlier events. This span moves the year 1 beyond that.
+_HEAD_START = 2000 * 366 * DAY
+
 
 def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows of a batch or stream per key, as ``total``. Repeats count, and null is a key."""
@@ -19,8 +22,22 @@ def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_event_time(df: DataFrame, column: str = EVENT_TIME, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """Declare how late events may be. It drops rows only from aggregates that group by that time."""
-    return df.withWatermark(column, interval(delay))
+    """Declare how late events may be, by a column of any kind of time, which becomes one of instants.
+
+    That drops rows only from aggregates that group by this time.
+    """
+    return df.withColumn(column, instant_of(df, column)).withWatermark(column, interval(delay))
+
+
+def closed_windows(
+    stream: DataFrame, time: str, width: timedelta, delay: timedelta, keys: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Aggregate per key and tumbling UTC window, for a sink that appends each window once the watermark closes it."""
+    shift = micros(width) * (_HEAD_START // width + 1)
+    shifted = stream.withColumn(time, F.timestamp_micros(F.unix_micros(instant_of(stream, time)) + shift))
+    totals = with_event_time(shifted, time, delay).groupBy(F.window(time, interval(width)), *keys).agg(*aggregates)
+    bounds = (f"timestamp_micros(unix_micros(window.{end}) - {shift}L) AS window_{end}" for end in ("start", "end"))
+    return totals.selectExpr(*bounds, "* EXCEPT (window)")
 
 
 def window_counts(events: DataFrame, width: timedelta, keys: Sequence[str] = ("type",)) -> DataFrame:

@@ -89,16 +89,14 @@ def reader_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
         "offset-stretches",
     )
 
-    # A topic's list of partitions is metadata that each of its readers holds anyway.
+    # The report has a row for each reader and partition, so these two lists of names are paired; no records are.
     ends = stretches.groupBy("partition_id").agg(
         F.expr("min(start) AS first_offset"), F.expr("max(last) + 1 AS end_offset")
     )
-    partitions = ends.agg(F.collect_list(F.struct("*"))).scalar()
     standing = (
         positions.select("reader_name")
         .distinct()
-        .withColumn("partitions", partitions)
-        .selectExpr("reader_name", "inline(partitions)")
+        .crossJoin(ends)
         .join(positions, ["reader_name", "partition_id"], "left")
         .withColumn("start", F.coalesce("position", "first_offset"))
     )
@@ -119,10 +117,11 @@ def reader_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
 def key_positions(messages: DataFrame) -> DataFrame:
     """Add ``key_position``: a keyed message's place, from 1, among those of its key in its partition."""
     counted = over_preceding(
-        messages,
+        messages.where("key IS NOT NULL"),
         ["topic", "partition_id", "key"],
         ["msg_offset"],
         F.shiftright("msg_offset", _SORTING_BITS),
         {"key_position": (F.sum, F.lit(1))},
     )
-    return counted.withColumn("key_position", F.expr("if(key IS NULL, NULL, coalesce(key_position, 0) + 1)"))
+    keyed = counted.withColumn("key_position", F.expr("coalesce(key_position, 0) + 1"))
+    return keyed.unionByName(messages.where("key IS NULL"), allowMissingColumns=True)

@@ -6,11 +6,10 @@ the blocks in parallel, and carry one summary row per block across the cuts.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillcast.operators.planning import broadcast_if_small
-from rillcast.session import materialize
+from rillcast.session import materialize, store, workspace
 
 POSITION = "position"
 _BLOCK_BITS = 15
@@ -60,8 +59,19 @@ def over_earlier_positions(df: DataFrame, keys: Sequence[str], aggregates: Aggre
     return over_preceding(df, keys, [POSITION], F.shiftright(POSITION, _BLOCK_BITS), aggregates)
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 0 without gaps, in ``order``; with no order, as they lie and unshuffled."""
+def number_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    folder: str | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Number each key's rows without gaps, in ``order``; with no order, as they lie and unshuffled.
+
+    A key starts from its ``next`` in ``earlier``, or from 0. The result is read from two tables in ``folder``: ``rows``,
+    and the far smaller ``runs``, from which :func:`next_numbers` tells where to go on.
+    """
     rows = df
     if order:
         # Ties are broken so that copies of a row can be spread too. Sorting first makes a retried task break
@@ -71,9 +81,21 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     # A run is the part of a key's rows that one task holds. Its rows get consecutive ids, which are then shifted.
     run = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("task"))
     rows = rows.sortWithinPartitions(*keys, *order).withColumns({"_run": run, "_id": F.monotonically_increasing_id()})
-    rows = materialize(rows.drop("_tie"), "numbering")
+    folder = folder or workspace(df.sparkSession, "numbering")
+    rows = store(rows.drop("_tie"), f"{folder}/rows")
 
     runs = rows.groupBy("_run").agg(F.expr("count(*) AS size"), F.expr("max(_id) + 1 AS end_id"))
-    end_number = F.sum("size").over(Window.partitionBy("_run.key").orderBy("_run.task"))
-    shifts = broadcast_if_small(runs.select("_run", (end_number - F.col("end_id")).alias("_shift")))
-    return rows.join(shifts, "_run").select(*df.columns, F.expr("_id + _shift").alias(name))
+    if earlier is not None:
+        before_all = F.struct(F.struct(*keys).alias("key"), F.lit(-1).alias("task"))
+        runs = runs.union(earlier.select(before_all, "next", F.lit(None)))
+    in_turn = Window.partitionBy("_run.key").orderBy("_run.task")
+    ends = {"next": F.sum("size").over(in_turn), "is_last": F.lead("size").over(in_turn).isNull()}
+    # Stored, the runs have a known size, by which Spark decides whether to broadcast them.
+    shifts = store(runs.withColumns(ends), f"{folder}/runs").selectExpr("_run", "next - end_id AS _shift")
+    return rows.join(shifts, "_run", "left").select(*df.columns, F.expr("_id + _shift").alias(name))
+
+
+def next_numbers(spark: SparkSession, folder: str, key_schema: str) -> DataFrame:
+    """Return each key with the ``next`` number after those that :func:`number_rows` gave out in ``folder``."""
+    runs = spark.read.schema(f"_run struct<key: struct<{key_schema}>>, next bigint, is_last boolean")
+    return runs.parquet(f"{folder}/runs").where("is_last").select("_run.key.*", "next")

@@ -40,15 +40,16 @@ def parse_events(
     sep: str = ",",
     source: str = "msg_value",
     keep: Sequence[str] = (),
+    time_field: str = EVENT_TIME,
 ) -> DataFrame:
     """Parse the bytes or text in ``source`` into ``fields``, one row out per row in.
 
-    Fields are text and untrimmed, except ``date_time``, which is an instant. Nothing is rejected: absent
+    Fields are text and untrimmed, except ``time_field``, which is an instant. Nothing is rejected: absent
     fields and unreadable times are null.
     """
     tokens = records.select(*keep, split_tokens(decode_utf8(source), sep).alias("_tokens"))
     events = tokens.select(*keep, *extract_fields("_tokens", fields))
-    return events.withColumn(EVENT_TIME, parse_event_time(EVENT_TIME)) if EVENT_TIME in fields else events
+    return events.withColumn(time_field, parse_event_time(time_field)) if time_field in fields else events
 
 
 def timed_events(records: DataFrame, *columns: str) -> DataFrame:

@@ -57,7 +57,8 @@ def sensor_count_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the counting job midway, resume it, run it again with nothing new, and compare what it published."""
     work = workspace(spark, "count-restart")
     totals = open_topic(spark, f"{work}/totals")
-    with TableReplay(load_table(spark, data_dir, "sensor_topic"), cut_at("msg_time", STOPPED_AT)) as replay:
+    records = load_table(spark, data_dir, "sensor_topic")
+    with TableReplay(records, cut_at("msg_time", STOPPED_AT), ["msg_value"]) as replay:
         events = parse_events(read_topic(replay.topic(), EARLIEST))
         start = partial(counts.resume_counts, events, ["type"], totals, f"{work}/checkpoint")
         replay.run(start, [0])
@@ -116,7 +117,7 @@ def watermarked_type_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = with_event_time(parse_events(records)).groupBy("type").agg(*map(F.expr, span))
         return counts.write_snapshots(spans, ["type"], totals, checkpoint, trigger)
 
-    replay_in_order(load_table(spark, data_dir, "sensor_topic"), start)
+    replay_in_order(load_table(spark, data_dir, "sensor_topic"), start, columns=["msg_value"])
     return last_snapshot(totals, f"{TYPE_COUNTS}, earliest timestamp, latest timestamp").drop("key", "value")
 
 
@@ -130,7 +131,8 @@ def count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counting job one day of records per trigger and return every snapshot that it published."""
     work = workspace(spark, "snapshots")
     totals = open_topic(spark, f"{work}/totals")
-    with TableReplay(load_table(spark, data_dir, "sensor_topic"), time_bucket("msg_time", DAY)) as replay:
+    records = load_table(spark, data_dir, "sensor_topic")
+    with TableReplay(records, time_bucket("msg_time", DAY), ["msg_value", "msg_time"], bytes_per_task=None) as replay:
         events = parse_events(read_topic(replay.topic(), EARLIEST), keep=["msg_time"])
         table = events.groupBy("type").agg(F.expr("count(*) AS total"), F.expr("max(msg_time) AS heard_at"))
         replay.run(lambda trigger: counts.write_snapshots(table, ["type"], totals, f"{work}/checkpoint", trigger))
@@ -186,7 +188,7 @@ def sensor_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     def detail(events: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
         return append_events(events, f"{work}/detail", checkpoint, trigger)
 
-    with TableReplay(records, equal_spans(records, "msg_time", 2)) as replay:
+    with TableReplay(records, equal_spans(records, "msg_time", 2), ["msg_value"]) as replay:
 
         def start() -> Job:
             return counts.count_sensor_types(replay.topic(), totals, checkpoint, AVAILABLE_NOW, EARLIEST, detail)
@@ -235,7 +237,7 @@ def deduplicated_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(records: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
         return counts.count_distinct_events(records, totals, checkpoint, trigger)
 
-    replay_in_order(load_table(spark, data_dir, "sensor_topic"), start, runs=[1, 1])
+    replay_in_order(load_table(spark, data_dir, "sensor_topic"), start, runs=[1, 1], columns=["msg_value"])
     return last_snapshot(totals, f"{TYPE_COUNTS}, duplicates bigint").drop("key", "value")
 
 
@@ -249,7 +251,7 @@ DEDUPLICATED_TYPE_COUNTS_SQL = f"""
 def sensor_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events per sensor and type over several triggers, upserting only the pairs that changed."""
     table = SensorCounts(spark, workspace(spark, "sensor-counts"))
-    replay_in_order(load_table(spark, data_dir, "sensor_topic"), table.follow)
+    replay_in_order(load_table(spark, data_dir, "sensor_topic"), table.follow, columns=["msg_value"])
     return table.read().withColumn("value", format_message(["id", "type", "total"]))
 
 

@@ -51,7 +51,7 @@ def snow_stream_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     work = workspace(spark, "stream-refit")
     load_year = F.year(utc_day("loaded_at"))
     model = StreamingRidge(spark, f"{work}/model", SNOWFALL, SNOW_FEATURES, load_year)
-    with TableReplay(load_table(spark, data_dir, "weather_days"), load_year) as replay:
+    with TableReplay(load_table(spark, data_dir, "weather_days"), load_year, bytes_per_task=None) as replay:
         half = len(replay.arrivals) // 2
         for years in filter(None, (replay.arrivals[:half], replay.arrivals[half:])):
             replay.run(lambda trigger: model.follow(replay.stream(), f"{work}/checkpoint", trigger), years)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rillcast.functions.text import format_message
 from rillcast.operators.counting import count_by
 from rillcast.operators.offsets import key_positions
-from rillcast.operators.parsing import RECORD_ID, decode_key_value, parse_events, parse_json_events
+from rillcast.operators.parsing import ARRIVAL_ORDER, RECORD_ID, decode_key_value, parse_events, parse_json_events
 from rillcast.plans import sql
 from rillcast.session import workspace
 from rillcast.sources.captures import captured_topic, load_table, stream_capture
@@ -102,20 +102,24 @@ def custom_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every event through a row writer whose connection drops once, and return what stands at the end."""
     work = workspace(spark, "custom-sink")
     records = load_table(spark, data_dir, "sensor_topic")
-    with TableReplay(records, equal_spans(records, "msg_time", 2)) as replay:
+    with TableReplay(records, equal_spans(records, "msg_time", 2), [*RECORD_ID, "msg_value"]) as replay:
         events = parse_events(read_topic(replay.topic(), EARLIEST), keep=RECORD_ID)
         messages = events.select(*RECORD_ID, format_message(["id", "type", "message"]).alias("value"))
         target = DeliveryFolder(spark, f"{work}/target", messages.schema)
-        # The first run delivers the first arrival, the second fails on the next, and the third replays that.
-        outages = iter([False, True])
+        last = records.select(*ARRIVAL_ORDER).orderBy(*map(F.desc, ARRIVAL_ORDER)).select(*RECORD_ID).take(1)
+        outages, failures = [], []
 
         def start() -> Job:
-            writer = InterruptedWriter(target.new_writer(), rows=10) if next(outages, False) else target.new_writer()
+            writer = InterruptedWriter(target.new_writer(), outages.pop().asDict()) if outages else target.new_writer()
             return write_foreach(messages, writer, "append", f"{work}/checkpoint")
 
         for arrival in (0, 1):
+            # The first attempt at an arrival fails if it comes to the last record of all.
+            outages[:] = last
             replay.deliver(arrival)
-            supervise(start, restarts=1)
+            failures += supervise(start, restarts=1)
+    if len(failures) != len(last):
+        raise RuntimeError(f"the drill should have survived {len(last)} failed sends, not {len(failures)}")
     return target.read()
 
 

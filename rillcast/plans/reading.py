@@ -79,7 +79,7 @@ def topic_read_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = Table(spark, f"{work}/seen", lambda rows: last_write(rows, ["type"]))
     summary = ["count(*) AS total", "min(msg_time) AS first_msg_time", "max(msg_time) AS last_msg_time"]
     records = load_table(spark, data_dir, "sensor_topic")
-    with TableReplay(records, cut_at("msg_time", JOINED_AT, RESTARTED_AT)) as replay:
+    with TableReplay(records, cut_at("msg_time", JOINED_AT, RESTARTED_AT), ["msg_value", "msg_time"]) as replay:
 
         def start(trigger: Trigger) -> Job:
             events = parse_events(read_topic(replay.topic(), LATEST, checkpoint=checkpoint), keep=["msg_time"])

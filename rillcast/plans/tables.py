@@ -68,7 +68,7 @@ def sensor_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the sensor stream as CSV, with a restart on the way, and read the archive back."""
     work = workspace(spark, "archive")
     records = load_table(spark, data_dir, "sensor_topic")
-    with TableReplay(records, equal_spans(records, "msg_time", 2)) as replay:
+    with TableReplay(records, equal_spans(records, "msg_time", 2), ["msg_value", "msg_time"]) as replay:
         for arrival in (0, 1):
             replay.deliver(arrival)
             archive_events(replay.topic(), f"{work}/archive", f"{work}/checkpoint").wait()
@@ -137,7 +137,8 @@ EVENT_TABLE_MERGE_SQL = f"""
 def sensor_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each sensor's latest message per type, across a restart."""
     states = SensorStates(spark, workspace(spark, "sensor-states"))
-    replay_in_order(load_table(spark, data_dir, "sensor_topic"), states.follow, runs=[1, 1])
+    records = load_table(spark, data_dir, "sensor_topic").drop("msg_key", "topic", "time_type")
+    replay_in_order(records, states.follow, runs=[1, 1])
     return states.read()
 
 

@@ -69,13 +69,17 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a workspace and read it back, so that it is computed once and outlives executors."""
-    path = workspace(df.sparkSession, purpose)
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Store ``df`` in a workspace, so that it is computed once and outlives executors."""
+    return store(df, workspace(df.sparkSession, purpose))
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few computed figures into a DataFrame without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -5,20 +5,16 @@ Topics are captured as tables of envelopes, and watched folders as tables with o
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillcast.session import task_count
+from rillcast.sources.files import SUBFOLDERS, TRIGGER_BYTES_PER_TASK, stream_options
 from rillcast.sources.topics import EARLIEST, FolderTopic, read_topic
 
-# A large table is streamed in triggers of this many bytes per shuffle task. So a long run saves its progress as it
-# goes, and what a trigger caches or shuffles does not grow with the table.
-TRIGGER_BYTES_PER_TASK = 256 * 2**20
-
 
 def _path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def _pace(spark: SparkSession) -> dict:
-    return {"maxBytesPerTrigger": TRIGGER_BYTES_PER_TASK * task_count(spark)}
+    return stream_options(spark, SUBFOLDERS, TRIGGER_BYTES_PER_TASK)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,7 +25,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, in place."""
     reader = spark.readStream.schema(load_table(spark, data_dir, name).schema)
-    return reader.options(recursiveFileLookup=True, **_pace(spark)).parquet(_path(data_dir, name))
+    return reader.options(**_pace(spark)).parquet(_path(data_dir, name))
 
 
 def captured_topic(spark: SparkSession, data_dir: str, name: str, topic: str | None = None) -> FolderTopic:

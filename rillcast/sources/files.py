@@ -1,12 +1,13 @@
 """Watched folders of text and CSV files. A file is read once, so it must be complete when it appears."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rillcast.functions.columns import quoted
+from rillcast.session import task_count
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -25,10 +26,19 @@ WEATHER_SCHEMA = text_schema(WEATHER_COLUMNS)
 SOURCE_FILE = "source_file"
 
 # By default, Spark silently skips a file that was last modified a week before the newest one it has seen.
-_ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+MAX_FILE_AGE = "36500d"
 
-# RFC 4180 quoting, with nothing trimmed. A null is an empty field and empty text is a pair of quotes.
+# A backlog is streamed in triggers of this many bytes per shuffle task. So a long run saves its progress as it
+# goes, and what a trigger caches or shuffles does not grow with the backlog.
+TRIGGER_BYTES_PER_TASK = 256 * 2**20
+
+SUBFOLDERS = {"recursiveFileLookup": True}
+
+# RFC 4180 quoting, with nothing trimmed. A null is an empty field and empty text is a pair of quotes. The header
+# keeps a file from starting with a value, of which readers would drop a leading byte order mark.
 ARCHIVE_CSV = {
+    "header": True,
+    "enforceSchema": False,
     "escape": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
@@ -37,13 +47,27 @@ ARCHIVE_CSV = {
 }
 
 
+def stream_options(
+    spark: SparkSession, chosen: Mapping | None = None, bytes_per_task: int | None = TRIGGER_BYTES_PER_TASK
+) -> dict:
+    """Return the options of every file stream: files of any age, in triggers of bounded size unless the bound is None.
+
+    ``chosen`` options prevail. A stream remembers the name of each file younger than ``maxFileAge``, so one that
+    runs for years should choose an age beyond which no file can arrive.
+    """
+    options = {"maxFileAge": MAX_FILE_AGE, **(chosen or {})}
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", bytes_per_task * task_count(spark) if bytes_per_task else 2**62)
+    return options
+
+
 def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     """Stream each line of the files under ``path`` as ``value``, without its terminator."""
-    return spark.readStream.options(**(_ALL_FILES | options)).text(path)
+    return spark.readStream.options(**stream_options(spark, SUBFOLDERS | options)).text(path)
 
 
 def _read_csv(reader: Reader, path: str, schema: str, header: bool, options: dict) -> DataFrame:
-    rows = reader.schema(schema).options(header=header, escape='"', **(_ALL_FILES | options)).csv(path)
+    rows = reader.schema(schema).options(header=header, escape='"', **(SUBFOLDERS | options)).csv(path)
     return rows.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
 
 
@@ -58,7 +82,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True, *
 
 def read_csv_stream(spark: SparkSession, path: str, schema: str, header: bool = True, **options) -> DataFrame:
     """Watch ``path`` and read each new file as :func:`read_csv` does."""
-    return _read_csv(spark.readStream, path, schema, header, options)
+    return _read_csv(spark.readStream, path, schema, header, stream_options(spark, options))
 
 
 def read_csv_archive(reader: Reader, path: str, schema: str) -> DataFrame:

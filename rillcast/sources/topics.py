@@ -18,15 +18,15 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillcast.functions.columns import ColumnOrName, as_column
 from rillcast.functions.text import encode_utf8
 from rillcast.operators.offsets import lost_offsets
-from rillcast.operators.ordered import number_rows
-from rillcast.session import cached, report_frame
-from rillcast.sources.files import Reader
+from rillcast.operators.ordered import next_numbers, number_rows
+from rillcast.session import report_frame
+from rillcast.sources.files import SUBFOLDERS, Reader, stream_options
 from rillcast.storage.commits import COMMIT, CommitFolder, Delivery
 from rillcast.storage.filesystem import FileSystem
 
@@ -42,9 +42,11 @@ LATEST = "latest"
 # One of the two words, or the first offset to read per partition, where None stands for the earliest.
 StartingOffsets = str | Mapping[int, int | None]
 
-# A folder's end offsets are kept with its last commit while there are at most this many; beyond, they are joined.
 _PLACE = ["topic", "partition_id"]
-_FEW_PARTITIONS = 1024
+# The hidden part of a commit that tells the next send where each partition ends.
+_NUMBERING = "_numbering"
+# Starting offsets reach the Parquet reader as at most this many lower bounds.
+_PUSHED_BOUNDS = 32
 
 
 class Topic(ABC):
@@ -131,27 +133,16 @@ class FolderTopic(Topic):
 
     A folder has one writer at a time, and may hold several topics; messages that name none take the folder's name.
     ``path`` may also be a stored capture, as one file or a folder. ``options`` go to Spark's file source, for
-    example ``maxBytesPerTrigger``. A send that puts more than ``rows_per_task`` messages on one partition is
-    spread over several tasks.
+    example ``maxBytesPerTrigger``. Every writer of a topic must use the same number of ``partitions``.
     """
 
-    # A send of at most this many messages, such as a table of counts, is written as a single file.
-    _SMALL_SEND = 10_000
-
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        name: str | None = None,
-        options: Mapping | None = None,
-        partitions: int = 8,
-        rows_per_task: int = 100_000,
+        self, spark: SparkSession, path: str, name: str | None = None, options: Mapping | None = None, partitions: int = 8
     ):
         super().__init__(spark, name)
         self.commits = CommitFolder(spark, path)
-        self._options = {"recursiveFileLookup": True, **(options or {})}
+        self._options = stream_options(spark, SUBFOLDERS | dict(options or {}))
         self._partitions = partitions
-        self._rows_per_task = rows_per_task
 
     @property
     def destination(self) -> str:
@@ -171,59 +162,47 @@ class FolderTopic(Topic):
 
         records = self._own(self._load(self.spark.readStream))
         if "through_commit" in skipped:
-            commit = F.regexp_extract("_metadata.file_path", rf"/{COMMIT}=(\d+)/[^/]+\z", 1).try_cast("bigint")
-            return records.where(commit > skipped["through_commit"])
-        if "before_offsets" in skipped:
-            position = _look_up(skipped["before_offsets"], F.col("partition_id").cast("string"))
-            return records.where(F.col("msg_offset") >= F.coalesce(position, "msg_offset"))
+            is_new_file = ~F.col("_metadata.file_path").isin(skipped.get("files", []))
+            return records.where(F.coalesce(_commit_number() > skipped["through_commit"], is_new_file))
+        if skipped.get("before_offsets"):
+            return records.where(from_offsets(skipped["before_offsets"]))
         return records
 
     def send(self, messages: DataFrame, order: Sequence[str], delivery: Delivery | None) -> bool:
         # The route depends on the message alone, so a recomputed task sends it to the same partition.
         route = F.when(F.isnull("key"), F.xxhash64("value", *order)).otherwise(F.xxhash64("key"))
         routed = messages.withColumn("partition_id", F.pmod(route, self._partitions))
-        with cached(routed):
-            return self.commits.add(lambda path: self._append(routed, order, path), delivery) is not None
-
-    def _append(self, routed: DataFrame, order: Sequence[str], path: str) -> dict:
-        """Write messages with the offsets that follow each partition's end, and note the new ends if they are few."""
-        sizes, ends = _fetch_if_few(routed.groupBy(*_PLACE).count()), self._end_offsets()
-        if sizes is None or ends is None:
-            placed, facts = number_rows(routed, _PLACE, order, "number").join(self._stored_ends(), _PLACE, "left"), {}
-        else:
-            starts = {f"{partition}/{topic}": ends.get((topic, partition), 0) for topic, partition in sizes}
-            start = _look_up(starts, F.expr("partition_id || '/' || topic"))
-            placed = self._number(routed, order, list(sizes.values())).withColumn("start", start)
-            ends |= {place: ends.get(place, 0) + size for place, size in sizes.items()}
-            facts = {"ends": [[*place, end] for place, end in ends.items()]} if len(ends) <= _FEW_PARTITIONS else {}
-        placed.selectExpr(
+        return self.commits.add(lambda path: self._append(routed, order, path), delivery) is not None
+
+    def _append(self, routed: DataFrame, order: Sequence[str], path: str) -> None:
+        """Write messages with the offsets that follow each partition's end. They are staged once, inside the draft."""
+        numbering = f"{path}/{_NUMBERING}"
+        number_rows(routed, _PLACE, order, "msg_offset", numbering, self._end_offsets()).selectExpr(
             "key AS msg_key",
             "value AS msg_value",
             *_PLACE,
-            "coalesce(start, 0L) + number AS msg_offset",
+            "msg_offset",
             "now() AS msg_time",
             "1 AS time_type",
             "headers",
-        ).write.parquet(path)
-        return facts
-
-    def _number(self, routed: DataFrame, order: Sequence[str], sizes: Sequence[int]) -> DataFrame:
-        if max(sizes, default=0) > self._rows_per_task:
-            return number_rows(routed, _PLACE, order, "number")
-        if sum(sizes) <= self._SMALL_SEND:
-            routed = routed.coalesce(1)
-        in_partition = Window.partitionBy(*_PLACE).orderBy(*order, F.monotonically_increasing_id())
-        return routed.withColumn("number", F.row_number().over(in_partition) - 1)
-
-    def _end_offsets(self) -> dict[tuple[str, int], int] | None:
-        """Return the next offset of each partition, unless there are too many partitions to fetch."""
-        latest = self.commits.latest()
-        if latest and "ends" in latest.facts:
-            return {(topic, partition): end for topic, partition, end in latest.facts["ends"]}
-        return _fetch_if_few(self._stored_ends()) if self.commits.files.names(self.commits.root) else {}
+        ).write.mode("append").parquet(path)
+        self.commits.files.remove(f"{numbering}/rows")
 
-    def _stored_ends(self) -> DataFrame:
-        return self._load(self.spark.read).groupBy(*_PLACE).agg(F.expr("max(msg_offset) + 1 AS start"))
+    def _end_offsets(self) -> DataFrame | None:
+        """Return the ``next`` offset of each partition: from the last send, or else from the records themselves."""
+        latest = self.commits.latest()
+        if latest and self.commits.files.exists(numbering := f"{latest.path}/{_NUMBERING}"):
+            return next_numbers(self.spark, numbering, "topic string, partition_id bigint")
+        if self.commits.files.names(self.commits.root):
+            return self._load(self.spark.read).groupBy(*_PLACE).agg(F.expr("max(msg_offset) + 1 AS next"))
+        return None
+
+    def _captured_files(self) -> list[str]:
+        """List the files that lie outside the commits."""
+        if all(name.startswith(f"{COMMIT}=") for name in self.commits.files.names(self.commits.root)):
+            return []
+        files = self._load(self.spark.read).where(_commit_number().isNull()).select("_metadata.file_path")
+        return [path for (path,) in files.distinct().collect()]
 
     def _skipped(self, start: StartingOffsets, fail_on_data_loss: bool) -> dict:
         """Describe the records that a subscriber who joins now at ``start`` must not see."""
@@ -231,7 +210,7 @@ class FolderTopic(Topic):
             return {}
         if start == LATEST:
             latest = self.commits.latest()
-            return {"through_commit": latest.number if latest else -1}
+            return {"through_commit": latest.number if latest else -1, "files": self._captured_files()}
         known = {partition: offset for partition, offset in start.items() if offset is not None}
         if fail_on_data_loss:
             positions = report_frame(self.spark, known.items(), "partition_id bigint, position bigint")
@@ -247,22 +226,38 @@ class FolderTopic(Topic):
         return records if self.name is None else records.where(F.col("topic") == self.name)
 
 
-def _fetch_if_few(per_partition: DataFrame) -> dict[tuple[str, int], int] | None:
-    rows = per_partition.orderBy(*_PLACE).limit(_FEW_PARTITIONS + 1).collect()
-    return {(topic, partition): value for topic, partition, value in rows} if len(rows) <= _FEW_PARTITIONS else None
+def _commit_number() -> Column:
+    return F.regexp_extract("_metadata.file_path", rf"/{COMMIT}=(\d+)/[^/]+\z", 1).try_cast("bigint")
 
 
-def _look_up(offsets: Mapping, key: Column) -> Column:
-    return F.try_element_at(F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>"), key)
+def from_offsets(offsets: Mapping[int | str, int]) -> Column:
+    """Admit the records at or after their partition's offset, and all records of the other partitions.
+
+    The lookup decides. The plain comparisons before it admit no fewer records, and let Parquet skip row groups.
+    """
+    positions = sorted((offset, int(partition)) for partition, offset in offsets.items())
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    bounds = ~partition.isin([number for _, number in positions])
+    group_size = -(-len(positions) // _PUSHED_BOUNDS)
+    for first in range(0, len(positions), group_size):
+        group = positions[first : first + group_size]
+        bounds |= partition.isin([number for _, number in group]) & (offset >= group[0][0])
+    position = F.try_element_at(F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>"), partition.cast("string"))
+    return bounds & (offset >= F.coalesce(position, offset))
 
 
 def open_topic(spark: SparkSession, address: str, options: Mapping | None = None) -> Topic:
-    """Open ``kafka://HOST:PORT/NAME`` or ``FOLDER#NAME``. Without the name, the address means all topics there."""
+    """Open ``kafka://HOST:PORT/NAME`` or ``FOLDER#NAME``. Without the name, the address means all topics there.
+
+    A folder takes the option ``partitions``, the number over which it spreads what is sent to it.
+    """
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
         return KafkaTopic(spark, servers, name or None, options)
     path, _, name = address.partition("#")
-    return FolderTopic(spark, path, name or None, options)
+    options = dict(options or {})
+    layout = {"partitions": int(options.pop("partitions"))} if "partitions" in options else {}
+    return FolderTopic(spark, path, name or None, options, **layout)
 
 
 def read_topic(

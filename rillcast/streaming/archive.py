@@ -3,12 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillcast.functions.times import utc_day
 from rillcast.operators.parsing import EVENT_FIELDS, EVENT_SCHEMA, parse_events
-from rillcast.sources.files import read_csv_archive
+from rillcast.session import cached
+from rillcast.sources.files import read_csv_archive, stream_options
 from rillcast.sources.topics import EARLIEST, StartingOffsets, Topic, read_topic
-from rillcast.storage.commits import COMMIT, CommitFolder, Delivery
+from rillcast.storage.commits import CommitFolder, Delivery
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger
 from rillcast.streaming.sinks import write_batches, write_csv_stream
 
@@ -32,29 +34,48 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def compact_archive(spark: SparkSession, archive: str, table: str, trigger: Trigger = AVAILABLE_NOW) -> Job:
-    """Rewrite the archive's many small files as a Parquet table, in folders by the UTC day of the events themselves.
+    """Rewrite the archive's many small files as a Parquet table with one folder per UTC day of the events themselves.
 
-    Each run takes in only the files that are new since the last, so a second run changes nothing. Its output
-    becomes part of the table only after its rows have been counted against theirs. The archive is left as it is.
+    Each run takes in only the files that are new since the last, so a second run changes nothing. The days that they
+    touch are written anew and counted, and only then swapped in. A day is absent for the instant of its swap, and a
+    swap that is interrupted is finished by the next run. The archive is left as it is, and the folders that were
+    replaced stay under ``_compactions``, in folders called ``_replaced`` that may be cleared.
     """
-    commits = CommitFolder(spark, table)
+    commits = CommitFolder(spark, f"{table}/_compactions")
+    files = commits.files
 
-    def write(events: DataFrame, path: str) -> dict:
+    def rewrite_days(events: DataFrame, path: str) -> dict:
+        arrived = dict(events.groupBy(F.col("event_day").cast("string")).count().collect())
+        day = F.col("event_day").cast("string")
+        touched = day.isin([name for name in arrived if name]) | (day.isNull() & F.lit(None in arrived))
+        earlier = read_compacted(spark, table).where(touched)
         # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
-        events.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(path)
-        archived, stored = events.count(), read_compacted(spark, path).count()
-        if stored != archived:
-            raise RuntimeError(f"compaction stored {stored} of {archived} events")
+        events.unionByName(earlier).hint("rebalance", "event_day").write.partitionBy("event_day").parquet(path)
+        expected, stored = sum(arrived.values()) + earlier.count(), read_compacted(spark, path).count()
+        if stored != expected:
+            raise RuntimeError(f"compaction stored {stored} of {expected} events")
         return {"events": stored}
 
+    def swap_in() -> None:
+        if latest := commits.latest():
+            for day in files.names(latest.path):
+                if files.exists(f"{table}/{day}"):
+                    files.make_folder(f"{latest.path}/_replaced")
+                    files.rename(f"{table}/{day}", f"{latest.path}/_replaced/{day}")
+                files.rename(f"{latest.path}/{day}", f"{table}/{day}")
+
     def compact(events: DataFrame, delivery: Delivery) -> bool:
-        return commits.add(partial(write, events), delivery) is not None
+        with cached(events):
+            commit = commits.add(partial(rewrite_days, events), delivery)
+        swap_in()
+        return commit is not None
 
-    new_files = read_csv_archive(spark.readStream, archive, f"{EVENT_SCHEMA}, arrival_day date")
+    reader = spark.readStream.options(**stream_options(spark))
+    new_files = read_csv_archive(reader, archive, f"{EVENT_SCHEMA}, arrival_day date")
     by_day = new_files.select(*EVENT_FIELDS, utc_day("date_time").alias("event_day"))
     return write_batches(by_day, compact, "append", f"{table}/_checkpoint", trigger)
 
 
 def read_compacted(spark: SparkSession, table: str) -> DataFrame:
     """Read a compacted table. A filter on ``event_day`` skips whole folders."""
-    return spark.read.schema(f"{EVENT_SCHEMA}, event_day date").parquet(table).drop(COMMIT)
+    return spark.read.schema(f"{EVENT_SCHEMA}, event_day date").parquet(table)

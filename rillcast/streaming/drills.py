@@ -1,7 +1,7 @@
 """Outages on demand, to rehearse how a job recovers before it has to."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
@@ -40,20 +40,18 @@ class InterruptedTopic(Topic):
 
 
 class InterruptedWriter:
-    """A writer whose connection drops in the first slice of a trigger, after ``rows`` sends."""
+    """A writer whose connection drops when it comes to the row that has the given values."""
 
-    def __init__(self, writer: RowWriter, rows: int):
+    def __init__(self, writer: RowWriter, values: Mapping[str, object]):
         self._writer = writer
-        self._rows = rows
+        self._values = dict(values)
 
     def open(self, slice_id: int, epoch_id: int) -> bool:
-        self._sends_left = self._rows if slice_id == 0 else -1
         return self._writer.open(slice_id, epoch_id)
 
     def process(self, row: Row) -> None:
-        if self._sends_left == 0:
+        if all(row[name] == value for name, value in self._values.items()):
             raise ConnectionError("recovery drill: the connection has dropped")
-        self._sends_left -= 1
         self._writer.process(row)
 
     def close(self, error: Exception | None) -> None:

@@ -3,10 +3,11 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillcast.functions.times import HOUR, MINUTE
-from rillcast.operators.counting import WATERMARK_DELAY, count_by, window_counts, with_event_time
-from rillcast.operators.parsing import parse_events, timed_events
+from rillcast.operators.counting import WATERMARK_DELAY, closed_windows, count_by, window_counts
+from rillcast.operators.parsing import EVENT_TIME, parse_events, timed_events
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger
 from rillcast.streaming.live.base import AggregateTable
 from rillcast.streaming.sinks import append_events
@@ -46,8 +47,8 @@ def append_closed_windows(
 ) -> Job:
     """Append each window's counts once, when the watermark has passed its end, and forget the window.
 
-    State stays bounded at the price of dropping events for closed windows. Spark's watermark starts at 1970, so
-    earlier windows are closed from the outset.
+    State stays bounded at the price of dropping events for closed windows.
     """
-    events = with_event_time(timed_events(records, "type"), delay=delay)
-    return append_events(window_counts(events, width), path, checkpoint, trigger)
+    total = F.count("*").alias("total")
+    counts = closed_windows(timed_events(records, "type"), EVENT_TIME, width, delay, ["type"], total)
+    return append_events(counts, path, checkpoint, trigger)

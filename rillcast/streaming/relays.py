@@ -20,9 +20,9 @@ def view_topic(
     return write_console(decode_key_value(records), "append", checkpoint, trigger, transcript)
 
 
-def ship_lines(folder: str, target: Topic, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> Job:
-    """Publish each line of each text file that lands in ``folder`` as a keyless message."""
-    return write_topic(read_lines(target.spark, folder), "value", target, "append", checkpoint, trigger)
+def ship_lines(folder: str, target: Topic, checkpoint: str, trigger: Trigger = AVAILABLE_NOW, **options) -> Job:
+    """Publish each line of each text file that lands in ``folder`` as a keyless message, in bounded triggers."""
+    return write_topic(read_lines(target.spark, folder, **options), "value", target, "append", checkpoint, trigger)
 
 
 def relay_as_json(
@@ -31,8 +31,13 @@ def relay_as_json(
     checkpoint: str,
     trigger: Trigger = AVAILABLE_NOW,
     starting_offsets: StartingOffsets = EARLIEST,
+    ordered: bool = False,
 ) -> Job:
-    """Republish sensor lines as JSON events, keyed by sensor and in the order in which they arrived."""
+    """Republish sensor lines as JSON events, keyed by sensor.
+
+    With ``ordered``, each trigger sends a sensor's events in the order in which they arrived, at the cost of a sort.
+    """
     records = read_topic(source, starting_offsets, fail_on_data_loss=False, checkpoint=checkpoint)
     events = parse_events(records, keep=ARRIVAL_ORDER)
-    return write_topic(events, event_json(), target, "append", checkpoint, trigger, key="id", order=ARRIVAL_ORDER)
+    order = ARRIVAL_ORDER if ordered else ()
+    return write_topic(events, event_json(), target, "append", checkpoint, trigger, key="id", order=order)

@@ -1,8 +1,8 @@
 """Replaying captured input to a streaming job, unchanged, in the instalments in which it arrived.
 
 A replay copies its rows once to a workspace, grouped by an integer ``arrival``. Delivering an arrival renames
-its folder into the place that the job watches, where it becomes one trigger. The copy is removed on leaving
-the ``with`` block.
+its folder into the place that the job watches, which reads it in triggers of bounded size. The copy is removed on
+leaving the ``with`` block.
 """
 
 from abc import ABC, abstractmethod
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillcast.session import session_defaults, task_count, workspace
-from rillcast.sources.files import SOURCE_FILE
+from rillcast.sources.files import SOURCE_FILE, SUBFOLDERS, TRIGGER_BYTES_PER_TASK, stream_options
 from rillcast.sources.topics import FolderTopic
 from rillcast.storage.commits import CommitFolder
 from rillcast.streaming.jobs import AVAILABLE_NOW, BACK_TO_BACK, Job, Trigger
@@ -27,9 +27,6 @@ _ARRIVAL = "arrival"
 # Listing folders on a local disk is cheaper than launching a job for it.
 _LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
 
-# Captures are mostly in time order, so an arrival lies in few files. Small row groups let many tasks read them.
-_SPLITTABLE = {"parquet.block.size": 4 * 2**20}
-
 
 def cut_at(time: str, *instants: datetime) -> Column:
     """Number arrivals from 0, starting a new one at each of the given instants."""
@@ -79,7 +76,7 @@ class Replay(ABC):
             self._delivered.add(self._write_nothing)
 
     def run(self, start: Callable[[Trigger], Job], arrivals: Sequence[int] | None = None) -> None:
-        """Start a job, give it ``arrivals`` (by default all) one trigger at a time, and stop it."""
+        """Start a job, give it ``arrivals`` (by default all) one at a time, and stop it."""
         first, *later = arrivals or self.arrivals or [0]
         self.deliver(first)
         if not later:
@@ -99,23 +96,33 @@ class Replay(ABC):
 
 
 class TableReplay(Replay):
-    """Replays the rows of a table as Parquet files."""
+    """Replays ``columns`` of a table, by default all, as Parquet files.
+
+    A large arrival takes several triggers, in no particular order. A job that needs each arrival in exactly one
+    trigger sets ``bytes_per_task`` to None.
+    """
 
-    def __init__(self, rows: DataFrame, arrival: Column):
-        self._nothing = rows.limit(0)
-        super().__init__(rows.withColumn(_ARRIVAL, arrival))
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: Column,
+        columns: Sequence[str] = ("*",),
+        bytes_per_task: int | None = TRIGGER_BYTES_PER_TASK,
+    ):
+        self._nothing = rows.select(*columns).limit(0)
+        self._options = stream_options(rows.sparkSession, SUBFOLDERS, bytes_per_task)
+        super().__init__(rows.select(*columns, arrival.alias(_ARRIVAL)))
 
     def stream(self) -> DataFrame:
         """Read what is delivered as a stream."""
-        reader = self.spark.readStream.schema(self._nothing.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.path)
+        return self.spark.readStream.schema(self._nothing.schema).options(**self._options).parquet(self.path)
 
     def topic(self) -> FolderTopic:
         """Read what is delivered as a topic, for a table of envelopes."""
-        return FolderTopic(self.spark, self.path)
+        return FolderTopic(self.spark, self.path, options=self._options)
 
     def _stage(self, rows: DataFrame) -> None:
-        rows.write.options(**_SPLITTABLE).partitionBy(_ARRIVAL).parquet(self._waiting)
+        rows.write.partitionBy(_ARRIVAL).parquet(self._waiting)
 
     def _write_nothing(self, path: str) -> None:
         self._nothing.write.parquet(path)
@@ -166,14 +173,19 @@ class FileReplay(Replay):
 
 
 def replay_in_order(
-    rows: DataFrame, start: Callable[[DataFrame, str, Trigger], Job], runs: Sequence[int] = (3,), time: str = "msg_time"
+    rows: DataFrame,
+    start: Callable[[DataFrame, str, Trigger], Job],
+    runs: Sequence[int] = (3,),
+    time: str = "msg_time",
+    **options,
 ) -> None:
     """Replay a table in order of ``time`` to a job that takes a stream, a checkpoint and a trigger.
 
-    ``runs`` gives the number of triggers in each run of the job; between two runs it is stopped and resumed.
+    ``runs`` gives the number of arrivals in each run of the job; between two runs it is stopped and resumed.
+    ``options`` are those of :class:`TableReplay`.
     """
     checkpoint = workspace(rows.sparkSession, "checkpoint")
     arrivals = iter(range(sum(runs)))
-    with TableReplay(rows, equal_spans(rows, time, sum(runs))) as replay:
-        for triggers in runs:
-            replay.run(partial(start, replay.stream(), checkpoint), list(islice(arrivals, triggers)))
+    with TableReplay(rows, equal_spans(rows, time, sum(runs)), **options) as replay:
+        for count in runs:
+            replay.run(partial(start, replay.stream(), checkpoint), list(islice(arrivals, count)))

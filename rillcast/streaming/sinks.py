@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rillcast.functions.columns import ColumnOrName
 from rillcast.operators.parsing import ISO_TIMES
-from rillcast.session import workspace
+from rillcast.session import cached, workspace
 from rillcast.sources.files import ARCHIVE_CSV
 from rillcast.sources.topics import Topic, publish_keyed
 from rillcast.storage.commits import Delivery
@@ -74,9 +74,10 @@ def write_console(
     """
 
     def show(batch: DataFrame, delivery: Delivery) -> bool:
-        print(f"Trigger {delivery.number}" if transcript else f"Trigger {delivery.number}: {batch.count()} rows")
-        batch.show(rows, truncate=40)
-        return transcript.merge(batch, delivery) if transcript else True
+        with cached(batch):
+            print(f"Trigger {delivery.number}" + ("" if transcript else f": {batch.count()} rows"))
+            batch.show(rows, truncate=40)
+            return transcript.merge(batch, delivery) if transcript else True
 
     return write_batches(df, show, mode, checkpoint, trigger)
 

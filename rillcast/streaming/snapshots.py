@@ -1,7 +1,7 @@
 """Count tables as ``type:total`` messages.
 
 The payload is plain text for any consumer. It cannot tell a null type from the text ``null``, nor one trigger
-from the next, so each message also carries its row and the identity of its snapshot as headers.
+from the next, so each message also carries its row, and the identity and size of its snapshot, as headers.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rillcast.functions.text import decode_utf8, format_message
 from rillcast.operators.parsing import ISO_TIMES
+from rillcast.session import cached
 from rillcast.sources.topics import Topic, publish_keyed
 from rillcast.storage.commits import Delivery
 
@@ -19,21 +20,24 @@ TYPE_COUNTS = "type string, total bigint"
 _HEADERS = """array(
     named_struct('key', 'writer', 'value', binary(_writer)),
     named_struct('key', 'snapshot', 'value', binary(_snapshot)),
+    named_struct('key', 'size', 'value', binary(_size)),
     named_struct('key', 'row', 'value', binary(_row))
 )"""
 
 
 def publish_snapshot(counts: DataFrame, keys: Sequence[str], target: Topic, delivery: Delivery) -> bool:
     """Send each row of ``counts`` as a keyless message of its ``keys`` and ``total``, joined by colons."""
-    labelled = counts.withColumns(
-        {
-            "_writer": F.lit(delivery.writer),
-            "_snapshot": F.lit(str(delivery.number)),
-            "_row": F.to_json(F.expr("struct(*)"), ISO_TIMES),
-        }
-    )
-    value = format_message([*keys, "total"])
-    return publish_keyed(labelled, None, value, target, headers=F.expr(_HEADERS), delivery=delivery)
+    with cached(counts):
+        labelled = counts.withColumns(
+            {
+                "_writer": F.lit(delivery.writer),
+                "_snapshot": F.lit(str(delivery.number)),
+                "_size": F.lit(str(counts.count())),
+                "_row": F.to_json(F.expr("struct(*)"), ISO_TIMES),
+            }
+        )
+        value = format_message([*keys, "total"])
+        return publish_keyed(labelled, None, value, target, headers=F.expr(_HEADERS), delivery=delivery)
 
 
 def _header(name: str) -> Column:
@@ -43,7 +47,7 @@ def _header(name: str) -> Column:
 def _messages(topic: Topic) -> DataFrame:
     messages = topic.scan().select(
         "msg_time",
-        *map(_header, ["writer", "snapshot", "row"]),
+        *map(_header, ["writer", "snapshot", "size", "row"]),
         decode_utf8("msg_key").alias("key"),
         decode_utf8("msg_value").alias("value"),
     )
@@ -51,7 +55,7 @@ def _messages(topic: Topic) -> DataFrame:
 
 
 def _rows(messages: DataFrame, schema: str) -> DataFrame:
-    once = messages.drop("msg_time").distinct()
+    once = messages.drop("msg_time", "size").distinct()
     return once.withColumn("row", F.from_json("row", schema)).select("writer", "snapshot", "row.*", "key", "value")
 
 
@@ -64,9 +68,13 @@ def read_snapshots(topic: Topic, schema: str = TYPE_COUNTS) -> DataFrame:
 
 
 def last_snapshot(topic: Topic, schema: str = TYPE_COUNTS) -> DataFrame:
-    """Return the rows of the snapshot that is the newest now, with each message's ``key`` and ``value``."""
+    """Return the rows of the newest snapshot that has arrived whole, with each message's ``key`` and ``value``."""
     messages = _messages(topic)
-    newest = messages.select("writer", "snapshot").orderBy(F.desc("msg_time"), F.desc("snapshot")).first()
+    snapshots = messages.groupBy("writer", "snapshot").agg(
+        F.expr("count(DISTINCT row) >= nvl(max(bigint(size)), 0) AS whole"), F.expr("max(msg_time) AS sent_at")
+    )
+    whole = snapshots.where("whole").orderBy(F.desc("sent_at"), F.desc("snapshot"))
+    newest = whole.select("writer", "snapshot").first()
     writer, snapshot = newest or (None, None)
     own = messages.where((F.col("writer") == writer) & (F.col("snapshot") == snapshot))
     return _rows(own, schema).drop("writer", "snapshot")

@@ -63,7 +63,6 @@ def test_a_subscription_reaches_the_parquet_reader(spark, data_dir, explain):
 @pytest.mark.parametrize(
     "plan",
     [
-        reading.reader_lag,
         reading.topic_lost_offsets,
         tables.published_total_increments,
         timelines.fume_heat_matches,
@@ -78,6 +77,12 @@ def test_reports_neither_pair_all_rows_nor_force_a_broadcast(spark, data_dir, as
     assert not re.search("Cartesian|Broadcast|Python", explain(plan(spark, data_dir)))
 
 
+def test_the_lag_report_pairs_only_the_names_of_readers_and_partitions(spark, data_dir, as_if_large, explain):
+    plan = explain(reading.reader_lag(spark, data_dir))
+    assert not re.search("Broadcast|Python|collect_list", plan)
+    assert set(re.findall(r"CartesianProduct .*\n[ :+-]*(\w+) \(", plan)) == {"HashAggregate"}
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, explain):
     totals = spark.range(9).selectExpr("id % 2 AS type", "id", "id AS total")
     assert re.search(r"row_number\(\), 3, Partial", explain(top_per_group(totals, "type", "id", 3)))

@@ -19,7 +19,7 @@ from rillcast.streaming.replay import FileReplay
 from rillcast.streaming.sinks import write_batches, write_console, write_csv_stream, write_foreach
 from rillcast.streaming.snapshots import last_snapshot, read_snapshots
 from rillcast.streaming.writers import DeliveryFolder
-from tests.builders import at, frame, send
+from tests.builders import at, frame, records, send
 from tests.compare import assert_rows, rows_of
 
 
@@ -188,7 +188,7 @@ def test_every_record_is_accepted_or_rejected(spark, tmp_path, feed, checkpoint)
     assert_rows(rejected.read().select("msg_value", "reason"), faults)
 
 
-def test_a_writer_is_told_of_its_failed_send(tmp_path, feed, checkpoint):
+def test_a_writer_is_told_of_its_failed_send(spark, tmp_path, checkpoint):
     calls = tmp_path / "calls.txt"
 
     class Recorder:
@@ -202,9 +202,11 @@ def test_a_writer_is_told_of_its_failed_send(tmp_path, feed, checkpoint):
         def close(self, error):
             calls.write_text(", ".join([*self.seen, f"close {type(error).__name__}"]))
 
-    send(feed, "a", "b", "c")
+    records(spark, ["a", "b", "c"]).coalesce(1).write.parquet(f"{tmp_path}/capture")
+    in_one_slice = read_topic(open_topic(spark, f"{tmp_path}/capture"), EARLIEST)
+    writer = InterruptedWriter(Recorder(), {"msg_value": b"c"})
     with pytest.raises(JobFailed):
-        write_foreach(read_topic(feed, EARLIEST), InterruptedWriter(Recorder(), rows=2), "append", checkpoint).wait()
+        write_foreach(in_one_slice, writer, "append", checkpoint).wait()
     assert calls.read_text() == "open 0 0, process, process, close ConnectionError"
 
 

@@ -1,6 +1,8 @@
 """Publishing to topics and subscribing to them."""
 
 import json
+import os
+import re
 from unittest.mock import MagicMock, patch
 
 import pytest
@@ -9,7 +11,16 @@ from pyspark.sql import functions as F
 
 from rillcast.operators.offsets import DataLossError
 from rillcast.operators.parsing import RECORD_ID, decode_key_value
-from rillcast.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, open_topic, publish_keyed, read_topic
+from rillcast.sources.topics import (
+    EARLIEST,
+    LATEST,
+    FolderTopic,
+    KafkaTopic,
+    from_offsets,
+    open_topic,
+    publish_keyed,
+    read_topic,
+)
 from rillcast.storage.commits import Delivery
 from rillcast.storage.tables import Table
 from rillcast.streaming.relays import view_topic
@@ -23,11 +34,10 @@ KAFKA_ENVELOPE = (
 )
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 10_000], ids=["spread", "one task per partition"])
-def test_sends_continue_each_partition_in_key_order(spark, tmp_path, rows_per_task):
+def test_sends_continue_each_partition_in_key_order(spark, tmp_path):
     queue = [(n, ["hot", "hot", "", None, f"k{n % 7}"][n % 5], str(n)) for n in range(400)]
     for half in (queue[:200], queue[200:]):
-        topic = FolderTopic(spark, str(tmp_path), "feed", partitions=3, rows_per_task=rows_per_task)
+        topic = open_topic(spark, f"{tmp_path}#feed", {"partitions": "3"})
         publish_keyed(frame(spark, reversed(half), "n int, k string, v string"), "k", "v", topic, order=["n"])
 
     sent = sorted(rows_of(decode_key_value(topic.scan(), keep=RECORD_ID)))
@@ -40,7 +50,7 @@ def test_sends_continue_each_partition_in_key_order(spark, tmp_path, rows_per_ta
         assert [row[3] for row in sent if row[2] == key] == [value for _, own, value in queue if own == key]
 
 
-def test_offsets_continue_among_more_topics_than_a_commit_notes(spark, tmp_path):
+def test_offsets_continue_among_many_topics(spark, tmp_path):
     topics = open_topic(spark, str(tmp_path))
     for first in (0, 3000):
         queue = spark.range(first, first + 3000).withColumn("site", F.expr("string(id % 1500)"))
@@ -49,6 +59,32 @@ def test_offsets_continue_among_more_topics_than_a_commit_notes(spark, tmp_path)
     assert_rows(decode_key_value(topics.scan(), ["topic", "msg_offset"]), expected)
 
 
+def test_a_large_send_to_one_partition_has_no_gaps_and_leaves_no_copy(spark, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    topic = open_topic(spark, str(tmp_path), {"partitions": 1})
+    publish_keyed(spark.range(150_000), F.lit("hot"), "id", topic, order=["id"])
+    assert topic.scan().where("msg_offset = bigint(string(msg_value))").count() == 150_000
+    hidden = sum(path.stat().st_size for path in tmp_path.glob("*/_*/**/*.parquet"))
+    assert set(os.listdir(shared)) == before and hidden < 20_000
+
+
+def test_a_partition_that_a_send_passes_over_keeps_its_end(spark, tmp_path):
+    topics = open_topic(spark, str(tmp_path), {"partitions": 1})
+    for name in ("a", "b", "a"):
+        publish_keyed(spark.range(1), None, "id", topics, topic=F.lit(name))
+    assert_rows(topics.scan().select("topic", "msg_offset"), [("a", 0), ("a", 1), ("b", 0)])
+
+
+def test_starting_offsets_reach_the_parquet_reader_and_are_exact_among_many_partitions(spark, tmp_path, capsys):
+    spark.range(1000).selectExpr("id % 100 AS partition_id", "id div 100 AS msg_offset").write.parquet(f"{tmp_path}/t")
+    stored = open_topic(spark, f"{tmp_path}/t").scan()
+    stored.where(from_offsets({3: 7})).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,7\)", capsys.readouterr().out)
+    offsets = {partition: partition % 11 for partition in range(90)}
+    assert stored.where(from_offsets(offsets)).count() == 1000 - sum(offsets.values())
+
+
 def test_a_failed_or_repeated_send_adds_nothing(spark, tmp_path):
     topic = open_topic(spark, f"{tmp_path}/feed")
     with pytest.raises(Exception, match="refused"):
@@ -73,6 +109,14 @@ def test_a_late_subscriber_misses_the_past_but_nothing_after_a_restart(spark, tm
     assert "while down" in capsys.readouterr().out
 
 
+def test_a_late_subscriber_to_a_capture_folder_sees_exactly_the_later_files(spark, tmp_path):
+    topic, transcript = open_topic(spark, f"{tmp_path}/feed"), Table(spark, f"{tmp_path}/seen")
+    for offset, line in enumerate(["before", "second", "third"]):
+        records(spark, [line], offset).write.mode("append").parquet(f"{tmp_path}/feed")
+        view_topic(topic, f"{tmp_path}/checkpoint", transcript=transcript).wait()
+    assert_rows(transcript.read(), [(None, "second"), (None, "third")])
+
+
 def test_a_checkpoint_overrides_a_later_request_for_the_end(spark, tmp_path):
     topic, transcript = open_topic(spark, f"{tmp_path}/feed"), Table(spark, f"{tmp_path}/seen")
     for start in (EARLIEST, LATEST):
