@@ -104,7 +104,7 @@ def chain(spark: SparkSession, args: Arguments) -> Job:
 def relay(spark: SparkSession, args: Arguments) -> Job:
     """Republish a topic's sensor lines as JSON, keyed by sensor."""
     source, target = _topic(spark, args, args.source), _topic(spark, args, args.target)
-    return relays.relay_as_json(source, target, args.checkpoint, args.trigger, args.start)
+    return relays.relay_as_json(source, target, args.checkpoint, args.trigger, args.start, args.ordered)
 
 
 def archive(spark: SparkSession, args: Arguments) -> Job:
@@ -147,13 +147,17 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def search(spark: SparkSession, args: Arguments) -> None:
     """Search weather CSV files for a model, print the leaderboard and the leader, and save the leader."""
-    _report(search_weather_files(spark, args.folder, args.models, args.label, **_search_options(spark, args)), args)
+    options = _search_options(spark, args) | {"predictions": args.predictions}
+    _report(search_weather_files(spark, args.folder, args.models, args.label, **options), args)
 
 
 def search_table(spark: SparkSession, args: Arguments) -> None:
     """Search any table for a model of a numeric or a categorical label, report it and save it."""
-    rows, options = _table(spark, args.table), _search_options(spark, args)
-    _report(select_model(rows, args.label, args.features, args.models, args.key, args.categorical, **options), args)
+    options = _search_options(spark, args) | {"categorical": args.categorical, "numbers": args.numbers}
+    selection = select_model(_table(spark, args.table), args.label, args.features, args.models, args.key, **options)
+    if args.predictions:
+        selection.holdout_predictions().write.parquet(args.predictions)
+    _report(selection, args)
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -224,6 +228,9 @@ _OPTIONS = {
     "model-id": {"help": "the id under which a search saved its leader"},
     "label": {"help": "the column to predict", "default": SNOWFALL},
     "features": {"help": "the columns to predict it from", "nargs": "+", "default": SNOW_FEATURES},
+    "numbers": {"help": "the text columns that hold numbers; other text is a category", "nargs": "*", "default": []},
+    "predictions": {"help": "a new folder for the rows set aside, with their predictions", "default": None},
+    "ordered": {"help": "keep each sensor's events in order of arrival", "action": "store_true", "default": False},
     "categorical": {"help": "the label names classes", "action": "store_true", "default": False},
     "fields": {"help": "the fields of the files, in order", "nargs": "+", "default": WEATHER_COLUMNS},
     "metric": {"help": "rmse, mae or r2; for classes auc, aucpr, log_loss or accuracy", "default": None},
@@ -260,7 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, "table", "target", "key", "value", "order", "topic-column", "option")
     add(ship, "folder", "target", "option", *job)
     add(chain, "folder", "via", "target", "option", *job)
-    add(relay, *subscriber, "target")
+    add(relay, *subscriber, "target", "ordered")
     add(archive, *subscriber, "archive")
     add(compact, "archive", "table")
     add(quarantine, *subscriber, "table", "quarantine")
@@ -268,8 +275,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(show, "table", "kind", "output", "rows", kind=None, output=None)
     add(ingest_weather, "folder", "table", *job)
     searching = ("label", "models", "metric", "seconds", "max-models", "journal")
-    add(search, "folder", *searching)
-    add(search_table, "table", "features", "key", "categorical", *searching)
+    add(search, "folder", "predictions", *searching)
+    add(search_table, "table", "features", "numbers", "key", "categorical", "predictions", *searching)
     add(score, "folder", "fields", "models", "model-id", "output", *job)
     add(export, "models", "model-id", "output")
     planning = add(plan, "data", "output", "rows", output=None)

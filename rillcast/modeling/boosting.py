@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillcast.modeling.blends import weighted_sum
 from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
 from rillcast.modeling.parallel import map_concurrently
 from rillcast.operators.splitting import HOLDOUT
@@ -19,10 +21,8 @@ _STEP_SIZE = 0.4
 
 @dataclass(frozen=True)
 class Step:
-    """A tree, its weight, and the errors of the model up to and including it."""
+    """The errors of the model up to and including one of its trees."""
 
-    tree: DecisionTreeRegressionModel
-    weight: float
     fit_rmse: float
     validation_rmse: float
     holdout_rmse: float | None
@@ -30,22 +30,19 @@ class Step:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Every step until the stop. The model consists of the steps up to the lowest validation error."""
+    """Every step until the stop. The ``model`` consists of the trees up to the lowest validation error."""
 
     frame: TrainingFrame
     steps: list[Step]
+    model: PipelineModel
 
     @property
     def size(self) -> int:
-        return 1 + int(np.argmin([step.validation_rmse for step in self.steps]))
+        return _best_size(self.steps)
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Add the model's ``prediction`` to rows that have ``features``."""
-        summed = vectors.withColumn("_so_far", F.lit(0.0))
-        for step in self.steps[: self.size]:
-            added = F.expr(f"_so_far + {step.weight!r}D * prediction")
-            summed = step.tree.transform(summed).withColumn("_so_far", added).drop("prediction")
-        return summed.withColumnRenamed("_so_far", "prediction")
+        return self.model.transform(vectors)
 
     def learning_curve(self) -> DataFrame:
         """Report the errors after each step, and at which step the model was ``chosen``."""
@@ -57,6 +54,10 @@ class BoostedTrees:
         return report_frame(self.frame.spark, rows, f"round int, {errors}, chosen boolean, n_train bigint")
 
 
+def _best_size(steps: Sequence[Step]) -> int:
+    return 1 + int(np.argmin([step.validation_rmse for step in steps]))
+
+
 def stopping_point(errors: Sequence[float], patience: int) -> int | None:
     """Return after how many trees ``patience`` in a row had set no new lowest error, if that has happened."""
     best = 0
@@ -74,23 +75,32 @@ def boost_with_early_stop(
     """Add trees until ``patience`` in a row have not lowered the validation error.
 
     MLlib's own early stop has no patience, and it cannot extend a model. So trees are grown ``trees_per_fit``
-    at a time, each fit on the residuals of those before it, and trees beyond the stop are discarded.
+    at a time, each fit on the residuals of those before it, and the last fit is redone to end at the best tree.
     """
     if not frame.sizes[VALIDATION]:
         raise ValueError("there are too few labelled rows to withhold any for validation")
-    booster = GBTRegressor(maxDepth=depth, maxBins=64, stepSize=_STEP_SIZE, seed=frame.seed, weightCol="weight")
-    residuals = frame.examples.select("role", "features", "weight", "label")
+    booster = GBTRegressor(maxDepth=depth, maxBins=64, stepSize=_STEP_SIZE, seed=frame.seed)
+    residuals = frame.examples.select("role", "features", "label")
     steps: list[Step] = []
+    fits: list[tuple[GBTRegressionModel, DataFrame]] = []
     while True:
         booster.setMaxIter(min(trees_per_fit, max_trees - len(steps)))
         model = booster.fit(residuals.where(F.col("role") == FIT))
+        fits.append((model, residuals))
         steps += _measured_steps(model, residuals, frame)
         stop = stopping_point([step.validation_rmse for step in steps], patience)
         if stop or len(steps) >= max_trees:
-            return BoostedTrees(frame, steps[:stop])
+            break
         unexplained = model.transform(residuals).withColumn("label", F.expr("label - prediction"))
         residuals = materialize(unexplained.drop("prediction"), "residuals")
 
+    whole_fits, further_trees = divmod(_best_size(steps[:stop]), trees_per_fit)
+    kept = [model for model, _ in fits[:whole_fits]]
+    if further_trees:
+        kept.append(booster.setMaxIter(further_trees).fit(fits[whole_fits][1].where(F.col("role") == FIT)))
+    parts = {f"fit_{number}_prediction": model for number, model in enumerate(kept)}
+    return BoostedTrees(frame, steps[:stop], weighted_sum(parts, [1.0] * len(parts)))
+
 
 def _measured_steps(model: GBTRegressionModel, residuals: DataFrame, frame: TrainingFrame) -> list[Step]:
     def errors(role: str) -> list[float | None]:
@@ -99,4 +109,4 @@ def _measured_steps(model: GBTRegressionModel, residuals: DataFrame, frame: Trai
         return np.sqrt(model.evaluateEachIteration(residuals.where(F.col("role") == role), "squared")).tolist()
 
     per_role = map_concurrently(frame.spark, errors, (FIT, VALIDATION, HOLDOUT))
-    return [Step(*step) for step in zip(model.trees, model.treeWeights, *per_role)]
+    return [Step(*step) for step in zip(*per_role)]

@@ -13,6 +13,9 @@ from rillcast.modeling.metrics import ACCURACY, AUC, AUCPR, LOG_LOSS, MAE, R2, R
 LINEAR = "linear"
 FOREST = "forest"
 BOOSTED = "boosted"
+# Models of these two families are pipelines of several MLlib models.
+STACKED = "stacked"
+EARLY_STOPPED = "early_stopped"
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,7 @@ class Problem:
         return self.metrics[names.index(name) if name else 0]
 
     def fit(self, candidate: Candidate, rows: DataFrame, seed: int) -> Model:
-        estimator = self.families[candidate.family][0](**candidate.settings, weightCol="weight")
+        estimator = self.families[candidate.family][0](**candidate.settings)
         model = (estimator.setSeed(seed) if estimator.hasParam("seed") else estimator).fit(rows)
         if getattr(model, "hasSummary", False):
             # The training summary would travel to the executors with the model. It holds the session, which

@@ -1,19 +1,20 @@
 """Tuning a forest for a numeric label, and blending the models of a search."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml import Model
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from rillcast.modeling.blends import weighted_sum
+from rillcast.modeling.boosting import boost_with_early_stop
+from rillcast.modeling.candidates import EARLY_STOPPED, STACKED
 from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
 from rillcast.modeling.metrics import RMSE
 from rillcast.modeling.parallel import map_concurrently
-from rillcast.modeling.search import Search, baseline_rmse
+from rillcast.modeling.search import Search, baseline_rmse, search_models
 from rillcast.operators.moments import Moments, moments_of, pooled
 from rillcast.operators.splitting import HOLDOUT, TRAIN
 from rillcast.session import report_frame
@@ -26,7 +27,7 @@ def forest_depths(frame: TrainingFrame, depths: Sequence[int], trees: int = 20)
 
     def trial(depth: int) -> tuple:
         forest = RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.6", seed=frame.seed, weightCol="weight"
+            numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.6", seed=frame.seed
         ).fit(training)
         errors = RMSE.measure_each(forest.transform(frame.examples), "split", [TRAIN, HOLDOUT])
         return depth, trees, errors[TRAIN], errors[HOLDOUT], *common
@@ -38,36 +39,32 @@ def forest_depths(frame: TrainingFrame, depths: Sequence[int], trees: int = 20)
     return report_frame(frame.spark, map_concurrently(frame.spark, trial, depths), schema)
 
 
-@dataclass(frozen=True)
-class Stack:
-    """One model per family, and the blend of their predictions."""
-
-    members: dict[str, Model]
-    intercept: float
-    weights: list[float]
-
-    def transform(self, vectors: DataFrame) -> DataFrame:
-        """Add each member's ``FAMILY_prediction`` and the blended ``prediction``."""
-        terms = (F.col(name) * weight for name, weight in zip(self.members, self.weights))
-        return _predict_each(self.members, vectors).withColumn("prediction", sum(terms, F.lit(self.intercept)))
+def stack_models(search: Search) -> PipelineModel:
+    """Blend the best regression of each family, by their predictions for the rows withheld from their fits.
 
+    The blend adds each member's ``FAMILY_prediction`` and its own ``prediction``.
+    """
+    best = {card.candidate.family: card for card in reversed(search.cards)}
+    members = {f"{family}_prediction": search.model(card).fitted for family, card in best.items()}
+    average = weighted_sum(members, [1 / len(members)] * len(members))
+    if parts := moments_of(average.transform(search.frame.part(VALIDATION)), [*members, "label"]):
+        intercept, weights = non_negative_blend(pooled(parts))
+        return weighted_sum(members, weights, intercept)
+    return average
 
-def stack_models(search: Search) -> Stack:
-    """Blend the best regression of each family, by their predictions for the rows withheld from their fits."""
-    members = {}
-    for card in search.cards:
-        if (name := f"{card.candidate.family}_prediction") not in members:
-            members[name] = search.model(card).fitted
-    withheld = _predict_each(members, search.frame.part(VALIDATION))
-    if parts := moments_of(withheld, [*members, "label"], weight="weight"):
-        return Stack(members, *non_negative_blend(pooled(parts)))
-    return Stack(members, 0.0, [1 / len(members)] * len(members))
 
+def with_ensembles(search: Search) -> Search:
+    """Add to a search of regressions a stack of each family's last candidate, and a booster that stops early.
 
-def _predict_each(members: dict[str, Model], vectors: DataFrame) -> DataFrame:
-    for name, model in members.items():
-        vectors = model.transform(vectors).withColumnRenamed("prediction", name)
-    return vectors
+    Both tune themselves on rows withheld from the fitted ones, so the search's validation rows judge all models alike.
+    """
+    inner = search.frame.without_validation_rows()
+    in_order = sorted((card.candidate for card in search.cards), key=lambda candidate: candidate.number)
+    members = list({candidate.family: candidate for candidate in in_order}.values())
+    builders = [lambda: stack_models(search_models(inner, candidates=members)), lambda: boost_with_early_stop(inner)]
+    stack, booster = map_concurrently(inner.spark, lambda build: build(), builders)
+    stacked = search.including(STACKED, {"members": [member.model_id for member in members]}, stack)
+    return stacked.including(EARLY_STOPPED, {"trees": booster.size}, booster.model)
 
 
 def non_negative_blend(rows: Moments) -> tuple[float, list[float]]:

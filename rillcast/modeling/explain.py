@@ -25,6 +25,8 @@ def feature_importance(model: TrainedModel, frame: TrainingFrame) -> dict[str, f
         weights = np.abs(linear_terms(model)[1]).sum(axis=0) * frame.deviations()
     else:
         weights = model.fitted.featureImportances.toArray()
+    owners = [features.index(entry.feature) for entry in frame.preparation.inputs]
+    weights = np.bincount(owners, weights, len(features))
     if not weights.any():
         weights = np.ones(len(features))
     return dict(zip(features, (weights / weights.sum()).tolist()))
@@ -48,7 +50,7 @@ def shuffled_holdout(frame: TrainingFrame) -> DataFrame:
     )
     shuffled, neighbour = F.col("shuffled"), F.col("_neighbour")
     swapped = {name: F.when(shuffled == name, neighbour[name]).otherwise(F.col(name)) for name in features}
-    return frame.preparation.assemble(variants.withColumns(swapped)).select("shuffled", "label", "weight", "features")
+    return frame.preparation.assemble(variants.withColumns(swapped)).select("shuffled", "label", "features")
 
 
 def describe_leader(search: Search) -> DataFrame:

@@ -5,14 +5,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from rillcast.functions.columns import quoted
-from rillcast.functions.numbers import parse_number, parse_numbers
-from rillcast.modeling.metrics import weighted_mean
+from rillcast.functions.numbers import parse_number
+from rillcast.modeling.preparation import BOOLEAN, CATEGORY, NUMBER, Preparation, reading_sql
 from rillcast.operators.planning import computed_once
 from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_train_holdout
 from rillcast.session import cached, materialize, task_count
@@ -26,55 +25,24 @@ _ROWS_PER_VALIDATION_ROW = 5
 # MLlib's classifiers take no more classes than this.
 _MAX_CLASSES = 100
 
+# A category's most frequent training values get an indicator each, and its rarer ones are pooled.
+MAX_LEVELS = 32
+
 # A fit runs dozens of jobs, so a task must be large enough to be worth starting, yet fit into memory.
 _FEWEST_EXAMPLES_PER_TASK = 8_000
 _MOST_EXAMPLES_PER_TASK = 2_000_000
 
-_ADDED_COLUMNS = {"split", "role", "label", "weight", "features", "n_imputed"}
+_ADDED_COLUMNS = {"split", "role", "label", "features", "n_imputed"}
 
 # A constant feature is filled with its own value. A computed mean could be off in the last digit and make it vary.
-_MEAN = "coalesce(if(min({0}) < max({0}), sum(weight * {0}) / sum(nvl2({0}, weight, 0)), min({0})), 0D)"
-_GAPS = "sum(nvl2({0}, 0, weight))"
-
-
-@dataclass(frozen=True)
-class Preparation:
-    """The features of a model, in order, each with the training mean that fills its gaps."""
-
-    means: dict[str, float]
-
-    @property
-    def features(self) -> list[str]:
-        return list(self.means)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Keep the means in a new JSON file, for scoring rows later."""
-        FileSystem(spark, path).write_json(path, self.means)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Preparation":
-        return cls(FileSystem(spark, path).read_json(path))
-
-    def fill(self, numbers: DataFrame) -> DataFrame:
-        """Fill the gaps in numeric features and count them in ``n_imputed``."""
-        gaps = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in self.means))
-        return numbers.withColumn("n_imputed", gaps).fillna(self.means)
-
-    def assemble(self, filled: DataFrame) -> DataFrame:
-        """Add the vector ``features``."""
-        return VectorAssembler(inputCols=self.features, outputCol="features").transform(filled)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Take a batch or stream of raw rows all the way to ``features``."""
-        return self.assemble(self.fill(rows.withColumns({name: parse_number(name) for name in self.means})))
+_MEAN = "coalesce(if(min({0}) < max({0}), avg({0}), min({0})), 0D)"
 
 
 @dataclass(frozen=True)
 class TrainingFrame:
-    """The labelled rows of a table, in two forms, with ``split``, ``role``, ``label``, filled features and ``weight``.
+    """The labelled ``rows`` of a table, with their key, ``split``, ``role``, ``label`` and filled features.
 
-    ``rows`` has each row by itself, with its key. ``examples`` is what models are fitted to and measured on; there,
-    identical rows may stand once, with their number as weight.
+    ``examples`` are the same rows with the vector ``features``, which models are fitted to and measured on.
 
     ``sizes`` counts the rows of each role; all other statistics are of the training rows alone. ``classes`` names
     the values of a categorical label, which ``label`` numbers from 0, and is None for a numeric one.
@@ -88,7 +56,6 @@ class TrainingFrame:
     classes: list[str] | None
     preparation: Preparation
     sizes: dict[str, int]
-    n_examples: int
     n_imputed: dict[str, int]
     label_sum: float
     fingerprint: str
@@ -116,15 +83,40 @@ class TrainingFrame:
         return self.examples.where(F.col("role").isin(*roles))
 
     def deviations(self) -> list[float]:
-        """Compute each filled feature's population deviation over the training rows; exactly 0 if it is constant."""
-        means = self.preparation.means.items()
-        variances = [weighted_mean(f"pow({quoted(name)} - {mean!r}D, 2)") for name, mean in means]
-        return [math.sqrt(variance) for variance in self.part(FIT, VALIDATION).selectExpr(*variances).first()]
+        """Compute each input's population deviation over the training rows; exactly 0 if it is constant."""
+        spreads = [f"stddev_pop({entry.sql(quoted(entry.feature))})" for entry in self.preparation.inputs]
+        return list(self.part(FIT, VALIDATION).selectExpr(*spreads).first())
 
     def holdout_rows(self) -> DataFrame:
-        """Return the holdout row by row, with its ``features`` vector."""
+        """Return the holdout with its ``features`` vector."""
         return self.preparation.assemble(self.rows.where(F.col("split") == HOLDOUT))
 
+    def without_validation_rows(self) -> "TrainingFrame":
+        """Leave the validation rows out and withhold some of the fitted rows instead.
+
+        A model that tunes itself on the new frame can then be compared fairly on this frame's validation rows.
+        """
+
+        def resplit(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("role") != VALIDATION).withColumn("role", _role(self.key, self.seed + 1))
+
+        examples = resplit(self.examples)
+        sizes = dict.fromkeys(self.sizes, 0) | dict(examples.groupBy("role").count().collect())
+        label_sum = examples.where(F.col("split") == TRAIN).selectExpr("nvl(sum(label), 0D)").first()[0]
+        changed = {"sizes": sizes, "label_sum": label_sum, "fingerprint": f"{self.fingerprint}:inner"}
+        return replace(self, rows=resplit(self.rows), examples=examples, **changed)
+
+
+def _role(key: str, seed: int) -> Column:
+    withheld = f"pmod(xxhash64({quoted(key)}, {seed}), {_ROWS_PER_VALIDATION_ROW}) = 0"
+    return F.expr(f"CASE WHEN split = '{HOLDOUT}' THEN split WHEN {withheld} THEN '{VALIDATION}' ELSE '{FIT}' END")
+
+
+def feature_kinds(df: DataFrame, features: Sequence[str], categories: Sequence[str] = ()) -> dict[str, str]:
+    """Tell each feature's kind: a category if it is listed as one, a boolean by its type, and otherwise a number."""
+    booleans = [column.name for column in df.schema if isinstance(column.dataType, BooleanType)]
+    return {name: CATEGORY if name in categories else BOOLEAN if name in booleans else NUMBER for name in features}
+
 
 def labelled_numbers(
     df: DataFrame,
@@ -135,8 +127,9 @@ def labelled_numbers(
     weights: Sequence[float] = WEIGHTS,
     seed: int = SEED,
     categorical: bool = False,
+    categories: Sequence[str] = (),
 ) -> DataFrame:
-    """Give rows their ``split`` and ``role``, read their features as numbers, and keep those that have a ``label``.
+    """Give rows their ``split`` and ``role``, read their features by kind, and keep those that have a ``label``.
 
     A boolean label is always categorical. A categorical label stays text here; any other is read as a number.
     """
@@ -146,19 +139,28 @@ def labelled_numbers(
         raise ValueError(f"rename the columns {sorted(taken)}, whose names a training frame uses itself")
     categorical = categorical or isinstance(df.schema[label].dataType, BooleanType)
     value = F.col(label).cast("string") if categorical else parse_number(label)
-    withheld = f"pmod(xxhash64({quoted(key)}, {seed}), {_ROWS_PER_VALIDATION_ROW}) = 0"
-    role = f"CASE WHEN split = '{HOLDOUT}' THEN split WHEN {withheld} THEN '{VALIDATION}' ELSE '{FIT}' END AS role"
-    numbers = computed_once(value.alias("label"), *parse_numbers(features))
+    kinds = feature_kinds(df, features, categories).items()
+    values = computed_once(value.alias("label"), *(F.expr(reading_sql(name, kind)).alias(name) for name, kind in kinds))
     split = split_train_holdout(df, weights, seed, key)
-    return split.select(key, *keep, "split", F.expr(role), numbers).where("label IS NOT NULL")
+    return split.select(key, *keep, "split", _role(key, seed).alias("role"), values).where("label IS NOT NULL")
 
 
 def prepare_training_frame(
-    df: DataFrame, label: str, features: Sequence[str], key: str = "row_id", seed: int = SEED, **options
+    df: DataFrame,
+    label: str,
+    features: Sequence[str],
+    key: str = "row_id",
+    seed: int = SEED,
+    categories: Sequence[str] = (),
+    stored: bool = False,
+    **options,
 ) -> TrainingFrame:
-    """Build the frame for predicting ``label`` from ``features``; ``options`` are those of :func:`labelled_numbers`."""
-    rows = labelled_numbers(df, label, features, key, seed=seed, **options).withColumn("weight", F.lit(1))
-    return _frame(rows, rows, features, key, seed)
+    """Build the frame for predicting ``label`` from ``features``, of which ``categories`` are unordered values.
+
+    With ``stored``, the table is read and parsed only once. ``options`` are those of :func:`labelled_numbers`.
+    """
+    rows = labelled_numbers(df, label, features, key, seed=seed, categories=categories, **options)
+    return _frame(materialize(rows, "examples") if stored else rows, feature_kinds(df, features, categories), key, seed)
 
 
 @contextmanager
@@ -167,66 +169,68 @@ def cached_training_frame(
 ) -> Iterator[TrainingFrame]:
     """Build the frame as :func:`prepare_training_frame` does, with its examples in memory for repeated fits.
 
-    The table is read once and identical rows are counted. Rounded measurements repeat so often that the many
-    passes of a search then run over far fewer examples than there are rows.
-
     Examples are placed and ordered by their content. MLlib's sampling follows that layout, so a fit gives the same
     model however the input was partitioned, and also after a lost executor's share has been recomputed.
     """
-    rows = labelled_numbers(df, label, features, key, seed=seed, **options).withColumn("weight", F.lit(1))
-    content = ["split", "role", "label", *features]
-    counted = materialize(rows.groupBy(*content).agg(F.expr("count(*) AS weight")), "examples")
-    frame = _frame(rows, counted, features, key, seed)
+    frame = prepare_training_frame(df, label, features, key, seed, stored=True, **options)
+    content = [key, "label", *features]
     placed = frame.examples.repartition(_fitting_tasks(frame), *content).sortWithinPartitions(*content)
     with cached(placed):
         yield replace(frame, examples=placed)
 
 
 def _fitting_tasks(frame: TrainingFrame) -> int:
-    fewest, most = (math.ceil(frame.n_examples / size) for size in (_MOST_EXAMPLES_PER_TASK, _FEWEST_EXAMPLES_PER_TASK))
+    fewest, most = (math.ceil(frame.n_train / size) for size in (_MOST_EXAMPLES_PER_TASK, _FEWEST_EXAMPLES_PER_TASK))
     return max(1, fewest, min(most, task_count(frame.spark)))
 
 
-def _frame(rows: DataFrame, examples: DataFrame, features: Sequence[str], key: str, seed: int) -> TrainingFrame:
+def _frame(rows: DataFrame, kinds: dict[str, str], key: str, seed: int) -> TrainingFrame:
     classes = None
     if isinstance(rows.schema["label"].dataType, StringType):
-        classes = _classes(examples)
-        rows, examples = _number_classes(rows, classes), _number_classes(examples, classes)
-    train, holdout = _statistics(examples, features)
-    preparation = Preparation(dict(zip(features, train.means)))
+        classes = _classes(rows)
+        rows = _number_classes(rows, classes)
+    filled = [name for name, kind in kinds.items() if kind != CATEGORY]
+    train, holdout = _statistics(rows, list(kinds), filled)
+    preparation = Preparation(
+        means=dict(zip(filled, train.means)),
+        levels={name: _levels(rows, name) for name in kinds if name not in filled},
+        booleans=[name for name in filled if kinds[name] == BOOLEAN],
+    )
     return TrainingFrame(
         rows=preparation.fill(rows),
-        examples=preparation.assemble(preparation.fill(examples)),
+        examples=preparation.assemble(preparation.fill(rows)),
         key=key,
         seed=seed,
         classes=classes,
         preparation=preparation,
         sizes={FIT: train.fit_rows, VALIDATION: train.rows - train.fit_rows, HOLDOUT: holdout.rows},
-        n_examples=train.examples,
-        n_imputed=dict(zip(features, train.gaps)),
+        n_imputed=dict(zip(kinds, train.gaps)),
         label_sum=train.label_sum,
         fingerprint=f"{seed}:{train.checksum}",
     )
 
 
-def _statistics(examples: DataFrame, features: Sequence[str]) -> tuple[Row, Row]:
+def _statistics(rows: DataFrame, features: Sequence[str], filled: Sequence[str]) -> tuple[Row, Row]:
     """Summarise the training rows and the holdout."""
     names = [quoted(name) for name in features]
-    sides = examples.groupBy("split").agg(
-        F.expr("count(*) AS examples"),
-        F.expr("sum(weight) AS rows"),
-        F.expr(f"sum(if(role = '{FIT}', weight, 0)) AS fit_rows"),
-        F.expr("sum(weight * label) AS label_sum"),
-        F.expr(f"bit_xor(xxhash64(role, label, weight, {', '.join(names)})) AS checksum"),
-        F.expr(f"array({', '.join(map(_MEAN.format, names))}) AS means"),
-        F.expr(f"array({', '.join(map(_GAPS.format, names))}) AS gaps"),
+    sides = rows.groupBy("split").agg(
+        F.expr("count(*) AS rows"),
+        F.expr(f"count_if(role = '{FIT}') AS fit_rows"),
+        F.expr("sum(label) AS label_sum"),
+        F.expr(f"sum(cast(xxhash64(role, label, {', '.join(names)}) AS decimal(28))) AS checksum"),
+        F.expr(f"array({', '.join(_MEAN.format(quoted(name)) for name in filled)}) AS means"),
+        F.expr(f"array({', '.join(f'count_if({name} IS NULL)' for name in names)}) AS gaps"),
     )
     found = {side.split: side for side in sides.collect()}
-    size = len(names)
-    nothing = Row(examples=0, rows=0, fit_rows=0, label_sum=0.0, checksum=0, means=[0.0] * size, gaps=[0] * size)
+    nothing = Row(rows=0, fit_rows=0, label_sum=0.0, checksum=0, means=[0.0] * len(filled), gaps=[0] * len(names))
     return found.get(TRAIN, nothing), found.get(HOLDOUT, nothing)
 
 
+def _levels(rows: DataFrame, name: str) -> list[str]:
+    seen = rows.where(F.col("split") == TRAIN).select(F.col(name).alias("level")).dropna().groupBy("level").count()
+    return [row.level for row in seen.orderBy(F.desc("count"), "level").take(MAX_LEVELS)]
+
+
 def _classes(examples: DataFrame) -> list[str]:
     seen = examples.where(F.col("split") == TRAIN).select("label").distinct()
     classes = [row.label for row in seen.orderBy("label").limit(_MAX_CLASSES + 1).collect()]
@@ -236,7 +240,7 @@ def _classes(examples: DataFrame) -> list[str]:
 
 
 def _number_classes(df: DataFrame, classes: list[str]) -> DataFrame:
-    """Replace each label with its number. A holdout row of a class that training never saw is left out."""
+    """Replace each label with its number. A class that training never saw gets one past the last."""
     number = (F.array_position(F.lit(classes).cast("array<string>"), F.col("label")) - 1).cast("double")
     attribute = {"ml_attr": {"type": "nominal", "vals": classes}}
-    return df.withColumn("label", number).where("label >= 0").withMetadata("label", attribute)
+    return df.withColumn("label", F.pmod(number, len(classes) + 1)).withMetadata("label", attribute)

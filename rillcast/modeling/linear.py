@@ -3,6 +3,7 @@
 In all moments here, the last column is the label and the others are the features.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -66,7 +67,8 @@ def _shrink(system: np.ndarray, target: np.ndarray, l1: float, start: np.ndarray
             pull = target[j] - row @ coefficients + row[j] * coefficients[j]
             coefficients[j] = (pull - min(max(pull, -l1), l1)) / row[j]
         if np.abs(coefficients - before).max() <= _CONVERGED * np.abs(target).max():
-            break
+            return coefficients
+    warnings.warn(f"coordinate descent has not converged in {_MAX_SWEEPS} sweeps", RuntimeWarning, stacklevel=3)
     return coefficients
 
 

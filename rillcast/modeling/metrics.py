@@ -1,4 +1,4 @@
-"""Measures of how well predictions match their ``label``, each counted ``weight`` times."""
+"""Measures of how well predictions match their ``label``."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -49,31 +49,27 @@ class CurveArea(Metric):
     curve: str
 
     def measure(self, predictions: DataFrame) -> float | None:
-        return BinaryClassificationEvaluator(metricName=self.curve, weightCol="weight", numBins=0).evaluate(predictions)
+        # A class that training never saw counts as the one that was not predicted.
+        judged = predictions.withColumn("label", F.expr("if(label > 1, 1 - prediction, label)"))
+        return BinaryClassificationEvaluator(metricName=self.curve, numBins=0).evaluate(judged)
 
     def measure_each(self, predictions: DataFrame, column: str, values: Sequence) -> dict:
-        with cached(predictions.select(column, "label", "weight", "rawPrediction")) as scored:
+        with cached(predictions.select(column, "label", "prediction", "rawPrediction")) as scored:
             parts = [scored.where(F.col(column).eqNullSafe(value)) for value in values]
             return dict(zip(values, map_concurrently(scored.sparkSession, self.measure, parts)))
 
 
-def weighted_mean(expression: str) -> str:
-    """Write the SQL for the mean of an expression over examples that each stand for ``weight`` rows."""
-    return f"(sum(weight * ({expression})) / sum(weight))"
-
-
 def _log_loss() -> Column:
     chance = F.get(vector_to_array(F.col("probability")), F.expr("int(label)"))
-    return -F.sum(F.col("weight") * F.log(F.greatest(chance, F.lit(_LEAST_PROBABILITY)))) / F.sum("weight")
+    return -F.avg(F.log(F.greatest(chance, F.lit(_LEAST_PROBABILITY))))
 
 
-_SQUARED_ERROR = weighted_mean("pow(prediction - label, 2)")
-_LABEL_VARIANCE = f"{weighted_mean('label * label')} - pow({weighted_mean('label')}, 2)"
+_SQUARED_ERROR = "avg(pow(prediction - label, 2))"
 
 RMSE = AggregateMetric("rmse", False, lambda: F.expr(f"sqrt({_SQUARED_ERROR})"))
-MAE = AggregateMetric("mae", False, lambda: F.expr(weighted_mean("abs(prediction - label)")))
-R2 = AggregateMetric("r2", True, lambda: F.expr(f"1 - try_divide({_SQUARED_ERROR}, {_LABEL_VARIANCE})"))
+MAE = AggregateMetric("mae", False, lambda: F.expr("avg(abs(prediction - label))"))
+R2 = AggregateMetric("r2", True, lambda: F.expr(f"1 - try_divide({_SQUARED_ERROR}, var_pop(label))"))
 LOG_LOSS = AggregateMetric("log_loss", False, _log_loss)
-ACCURACY = AggregateMetric("accuracy", True, lambda: F.expr(weighted_mean("int(prediction = label)")))
+ACCURACY = AggregateMetric("accuracy", True, lambda: F.expr("avg(int(prediction = label))"))
 AUC = CurveArea("auc", True, "areaUnderROC")
 AUCPR = CurveArea("aucpr", True, "areaUnderPR")

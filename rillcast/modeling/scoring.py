@@ -5,10 +5,9 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillcast.functions.columns import quoted
-from rillcast.functions.numbers import number_sql
 from rillcast.modeling.frame import TrainingFrame
 from rillcast.modeling.metrics import MAE, RMSE
+from rillcast.modeling.preparation import reading_sql
 from rillcast.modeling.store import ModelStore, TrainedModel
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger
 from rillcast.streaming.sinks import append_events
@@ -39,9 +38,11 @@ def as_pipeline(model: TrainedModel) -> PipelineModel:
 
     The pipeline adds ``prediction`` and, for a classifier, ``predicted_class``.
     """
-    means, classes = model.card.preparation.means, model.card.classes
-    inputs = {f"{name}_filled": f"coalesce({number_sql(name)}, {mean!r}D)" for name, mean in means.items()}
-    filling = ", ".join(f"{value} AS {quoted(name)}" for name, value in inputs.items())
+    preparation, classes = model.card.preparation, model.card.classes
+    values = {name: reading_sql(name, kind) for name, kind in preparation.kinds.items()}
+    values |= {name: f"coalesce({values[name]}, {mean!r}D)" for name, mean in preparation.means.items()}
+    inputs = {f"input_{place}": entry.sql(values[entry.feature]) for place, entry in enumerate(preparation.inputs)}
+    filling = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {filling} FROM __THIS__"),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),

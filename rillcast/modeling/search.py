@@ -3,7 +3,7 @@
 import math
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
@@ -38,6 +38,14 @@ class Search:
             self.fitted[card.model_id] = self.journal.load(card.model_id).fitted
         return TrainedModel(card, self.fitted[card.model_id])
 
+    def including(self, family: str, settings: dict, model: Model) -> "Search":
+        """Rank one more model, which must not have seen this search's validation rows."""
+        candidate = Candidate(1 + max(card.candidate.number for card in self.cards), family, settings)
+        score = self.metric.measure(model.transform(self.frame.part(VALIDATION)))
+        cards = [*self.cards, replace(self.cards[0], candidate=candidate, validation_score=score)]
+        cards.sort(key=lambda card: _standing(card, self.metric))
+        return replace(self, cards=cards, fitted=self.fitted | {candidate.model_id: model})
+
 
 def search_models(
     frame: TrainingFrame,
@@ -49,10 +57,10 @@ def search_models(
 ) -> Search:
     """Fit candidates and rank them on the same withheld training rows. The holdout plays no part.
 
-    The label decides between regression and classification, and the default ``metric``. Candidates start in
-    waves of one per family. The first wave always finishes; another starts only if the time that the last one
-    took still fits into ``max_runtime_secs``. Each finished model goes to ``journal``, and a later search of
-    the same training rows takes it from there instead of fitting it again.
+    The label decides between regression and classification, and the default ``metric``. The first
+    ``max_models`` candidates run a few at a time, the families taking turns. One of each family always finishes;
+    each other starts when a slot is free, unless ``max_runtime_secs`` have passed. Each finished model goes to
+    ``journal``, and a later search of the same training rows takes it from there instead of fitting it again.
     """
     if frame.n_train == 0:
         raise ValueError("there are no labelled training rows")
@@ -65,8 +73,11 @@ def search_models(
     waiting = [candidate for candidate in wanted if candidate not in [card.candidate for card in cards]]
     run = 1 + max((card.run for card in cards), default=0)
     fit_rows, validation_rows = frame.part(FIT), frame.part(VALIDATION)
+    first_of_family = {candidate.family: candidate for candidate in reversed(wanted)}
 
-    def train(candidate: Candidate) -> TrainedModel:
+    def train(candidate: Candidate) -> TrainedModel | None:
+        if candidate is not first_of_family[candidate.family] and time.monotonic() >= deadline:
+            return None
         weights = problem.fit(candidate, fit_rows, frame.seed)
         score = criterion.measure(weights.transform(validation_rows))
         card = ModelCard(candidate, frame.preparation, frame.classes, criterion.name, score, frame.fingerprint, run)
@@ -75,14 +86,9 @@ def search_models(
             journal.save(model)
         return model
 
-    fitted, wave_size, wave_seconds = {}, len(problem.families), 0.0
-    while waiting and (len(cards) < wave_size or time.monotonic() + wave_seconds < deadline):
-        wave, waiting = waiting[:wave_size], waiting[wave_size:]
-        started = time.monotonic()
-        for model in map_concurrently(frame.spark, train, wave):
-            cards.append(model.card)
-            fitted[model.card.model_id] = model.fitted
-        wave_seconds = time.monotonic() - started
+    models = [model for model in map_concurrently(frame.spark, train, waiting) if model]
+    cards += [model.card for model in models]
+    fitted = {model.card.model_id: model.fitted for model in models}
     return Search(frame, criterion, sorted(cards, key=lambda card: _standing(card, criterion)), fitted, journal)
 
 
@@ -127,7 +133,7 @@ def baseline_rmse(frame: TrainingFrame) -> float | None:
     return RMSE.measure(frame.part(HOLDOUT).withColumn("prediction", F.lit(frame.label_mean)))
 
 
-def save_leader(search: Search, path: str) -> str:
-    """Save the best model and its training means under ``path``, and return its model id."""
-    ModelStore(search.frame.spark, path).save(search.leader)
+def save_leader(search: Search, path: str, details: DataFrame | None = None) -> str:
+    """Save the best model, its preparation and any ``details`` of it under ``path``, and return its model id."""
+    ModelStore(search.frame.spark, path).save(search.leader, details)
     return search.leader.card.model_id

@@ -2,26 +2,37 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from rillcast.modeling.explain import describe_leader
-from rillcast.modeling.frame import cached_training_frame
+from rillcast.modeling.frame import TrainingFrame, cached_training_frame
 from rillcast.modeling.parallel import map_concurrently
+from rillcast.modeling.scoring import score
 from rillcast.modeling.search import baseline_rmse, leaderboard, save_leader, search_models
-from rillcast.operators.splitting import with_content_key
-from rillcast.session import materialize
+from rillcast.modeling.store import TrainedModel
+from rillcast.operators.splitting import HOLDOUT, split_train_holdout, with_content_key
 
 
 @dataclass(frozen=True)
 class Selection:
-    """What a search found, and the id under which its leader was saved."""
+    """What a search found. ``rows`` are all rows as they came, labelled or not, with their key and ``split``."""
 
     leaderboard: DataFrame
     leader: DataFrame
-    model_id: str
+    model: TrainedModel
+    frame: TrainingFrame
+    rows: DataFrame
+
+    @property
+    def model_id(self) -> str:
+        return self.model.card.model_id
+
+    def holdout_predictions(self) -> DataFrame:
+        """Score all rows that were set aside."""
+        return score(self.model, self.rows.where(F.col("split") == HOLDOUT))
 
 
 def select_model(
@@ -31,20 +42,26 @@ def select_model(
     models: str,
     key: str | None = None,
     categorical: bool = False,
+    numbers: Sequence[str] = (),
+    keep: Sequence[str] = (),
     **search_options,
 ) -> Selection:
-    """Set 20% of the rows aside, search the rest for a model of ``label``, and save the best under ``models``.
+    """Set 20% of the rows aside, search the rest for a model of ``label``, and save the best and its details.
 
-    Rows without a ``key`` are split by their content. ``search_options`` are those of :func:`search_models`.
+    A feature's type tells its kind: numeric, boolean, or else a category. ``numbers`` names the text columns that hold
+    numbers. Rows without a ``key`` are split by their content, which is the label, the features and the columns in
+    ``keep``. ``search_options`` are those of :func:`search_models`.
     """
     if key is None:
         key = "content_key"
-        rows = materialize(with_content_key(rows.select(label, *features), key), "keyed-rows")
-    with cached_training_frame(rows, label, features, key, categorical=categorical) as frame:
+        rows = with_content_key(rows.select(*keep, label, *features), key)
+    typed = [column.name for column in rows.schema if isinstance(column.dataType, NumericType | BooleanType)]
+    categories = [name for name in features if name not in (*typed, *numbers)]
+    with cached_training_frame(rows, label, features, key, categorical=categorical, categories=categories) as frame:
         search = search_models(frame, **search_options)
-        steps = [leaderboard, describe_leader, partial(save_leader, path=models)]
-        board, leader, model_id = map_concurrently(frame.spark, lambda step: step(search), steps)
+        board, leader = map_concurrently(frame.spark, lambda report: report(search), [leaderboard, describe_leader])
         if frame.classes is None:
             board = board.withColumn("baseline_rmse", F.lit(baseline_rmse(frame)).cast("double"))
-    sizes = [f"{frame.n_labelled}L AS n_labelled", f"{frame.n_train}L AS n_train"]
-    return Selection(board.selectExpr("*", *sizes), leader, model_id)
+    save_leader(search, models, leader)
+    board = board.selectExpr("*", f"{frame.n_labelled}L AS n_labelled", f"{frame.n_train}L AS n_train")
+    return Selection(board, leader, search.leader, frame, split_train_holdout(rows, key=key))

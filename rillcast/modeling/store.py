@@ -2,11 +2,11 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Model
-from pyspark.sql import SparkSession
+from pyspark.ml import Model, PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from rillcast.modeling.candidates import Candidate, problem_for
-from rillcast.modeling.frame import Preparation
+from rillcast.modeling.preparation import Preparation
 from rillcast.storage.commits import Commit, CommitFolder
 
 
@@ -42,9 +42,11 @@ class ModelStore:
         self._spark = spark
         self._path = path
 
-    def save(self, model: TrainedModel) -> None:
+    def save(self, model: TrainedModel, details: DataFrame | None = None) -> None:
         def write(folder: str) -> dict:
             model.fitted.write().session(self._spark).save(f"{folder}/model")
+            if details is not None:
+                details.write.parquet(f"{folder}/details")
             return asdict(model.card)
 
         self._versions(model.card.model_id).add(write)
@@ -55,12 +57,20 @@ class ModelStore:
         return self._card(version) if version else None
 
     def load(self, model_id: str) -> TrainedModel:
+        version = self._current(model_id)
+        card = self._card(version)
+        _, model_class = problem_for(card.classes).families.get(card.candidate.family, (None, PipelineModel))
+        return TrainedModel(card, model_class.read().session(self._spark).load(f"{version.path}/model"))
+
+    def details(self, model_id: str) -> DataFrame:
+        """Read the description that was saved with a model."""
+        return self._spark.read.parquet(f"{self._current(model_id).path}/details")
+
+    def _current(self, model_id: str) -> Commit:
         version = self._versions(model_id).latest()
         if version is None:
             raise FileNotFoundError(f"{self._path} holds no model {model_id}")
-        card = self._card(version)
-        _, model_class = problem_for(card.classes).families[card.candidate.family]
-        return TrainedModel(card, model_class.read().session(self._spark).load(f"{version.path}/model"))
+        return version
 
     def _versions(self, model_id: str) -> CommitFolder:
         return CommitFolder(self._spark, f"{self._path}/{model_id}")

@@ -1,11 +1,11 @@
 """The labels of the weather data, and the model search job for a folder of weather files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillcast.functions.numbers import parse_number
 from rillcast.modeling.selection import Selection, select_model
-from rillcast.sources.files import WEATHER_MEASURES, WEATHER_SCHEMA, read_csv
+from rillcast.sources.files import SOURCE_FILE, WEATHER_MEASURES, WEATHER_SCHEMA, read_csv
 
 SNOWFALL = "snow_in"
 SNOW_DAY = "snow_day"
@@ -21,6 +21,8 @@ def features_for(label: str) -> tuple[str, ...]:
 
 
 SNOW_FEATURES = features_for(SNOWFALL)
+# Precipitation defines the kind of day, so it must not be used to predict it.
+DAY_KIND_FEATURES = tuple(name for name in SNOW_FEATURES if name != "prcp_in")
 
 
 def with_day_kinds(days: DataFrame) -> DataFrame:
@@ -36,8 +38,20 @@ def search_weather_files(
     models: str,
     label: str = SNOWFALL,
     max_runtime_secs: float = SEARCH_SECONDS,
+    predictions: str | None = None,
+    origin: Column | None = None,
     **options,
 ) -> Selection:
-    """Select and save a model of one measure of the weather CSV files in ``folder``; see :func:`select_model`."""
-    rows = read_csv(spark, folder, WEATHER_SCHEMA)
-    return select_model(rows, label, features_for(label), models, max_runtime_secs=max_runtime_secs, **options)
+    """Select and save a model of one measure of the weather CSV files in ``folder``; see :func:`select_model`.
+
+    The rows set aside go, with their predictions, to a new Parquet table at ``predictions``. ``origin`` is a named
+    column, derived from ``source_file``, by which each row then tells where it came from.
+    """
+    rows = read_csv(spark, folder, WEATHER_SCHEMA).select("*", *([] if origin is None else [origin])).drop(SOURCE_FILE)
+    features, others = features_for(label), [name for name in rows.columns if name not in WEATHER_MEASURES]
+    selection = select_model(
+        rows, label, features, models, numbers=features, keep=others, max_runtime_secs=max_runtime_secs, **options
+    )
+    if predictions:
+        selection.holdout_predictions().write.parquet(predictions)
+    return selection

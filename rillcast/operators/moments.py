@@ -100,42 +100,40 @@ def pooled_with_means(parts: Sequence[Moments], means: np.ndarray | None = None)
     return pooled(part.filled(means) for part in parts)
 
 
-def moments_by(df: DataFrame, columns: Sequence[str], group: Column, weight: str | None = None) -> Groups:
+def moments_by(df: DataFrame, columns: Sequence[str], group: Column) -> Groups:
     """Summarise numeric ``columns`` for each value of ``group``, one part per pattern of missing columns.
 
     The summaries are fetched, so ``group`` must have few values by construction, as a fold or a year has.
-    ``weight`` names a column that tells how many rows each row stands for.
     """
     if len(columns) > _MAX_COLUMNS:
         raise ValueError(f"at most {_MAX_COLUMNS} columns can be summarised together")
-    groups = _summarize(df, columns, group, weight, np.zeros(len(columns)))
+    groups = _summarize(df, columns, group, np.zeros(len(columns)))
     if parts := [part for own in groups.values() for part in own]:
         whole = pooled_with_means(parts)
         if (whole.varies & (np.diag(whole.covariance) < _LEAST_RELATIVE_VARIANCE * whole.mean**2)).any():
-            return _summarize(df, columns, group, weight, whole.mean)
+            return _summarize(df, columns, group, whole.mean)
     return groups
 
 
-def moments_of(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> list[Moments]:
+def moments_of(df: DataFrame, columns: Sequence[str]) -> list[Moments]:
     """Summarise a whole table, one part per pattern of missing columns."""
-    return moments_by(df, columns, F.lit(0), weight).get(0, [])
+    return moments_by(df, columns, F.lit(0)).get(0, [])
 
 
-def _summarize(df: DataFrame, columns: Sequence[str], group: Column, weight: str | None, origin: np.ndarray) -> Groups:
+def _summarize(df: DataFrame, columns: Sequence[str], group: Column, origin: np.ndarray) -> Groups:
     """Sum the values and their products, measured from ``origin``. That is several times quicker than ``covar_pop``."""
     size, names = len(columns), [quoted(name) for name in columns]
     values = [f"({name} - {shift!r}D)" if shift else name for name, shift in zip(names, origin.tolist())]
-    times = quoted(weight) if weight else "1"
     upper = np.triu_indices(size)
     arrays = [
         [f"min({name})" for name in names],
         [f"max({name})" for name in names],
-        [f"sum({times} * {value})" for value in values],
-        [f"sum({times} * {values[i]} * {values[j]})" for i, j in zip(*upper)],
+        [f"sum({value})" for value in values],
+        [f"sum({values[i]} * {values[j]})" for i, j in zip(*upper)],
     ]
     pattern = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(names)))
     summaries = df.groupBy(pattern.alias("pattern"), group.alias("group")).agg(
-        F.expr(f"sum({times})"), *(F.expr(f"array({', '.join(array)})") for array in arrays)
+        F.count("*"), *(F.expr(f"array({', '.join(array)})") for array in arrays)
     )
 
     groups = defaultdict(list)

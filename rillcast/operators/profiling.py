@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_number, parse_numbers
-from rillcast.operators.moments import moments_of, pooled
 from rillcast.operators.ordered import over_earlier_positions, with_positions
 from rillcast.operators.planning import computed_once
 from rillcast.operators.quantiles import approximate_quantiles
@@ -47,20 +46,18 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[i
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Correlate every pair of columns over the rows where both are numbers; null if either is constant."""
-    names = sorted(columns)
-    parts = moments_of(df.select(computed_once(*parse_numbers(names))), names)
-
-    def correlate(a: int, b: int) -> tuple:
-        shared = [part for part in parts if part.present[a] and part.present[b]]
-        if not shared:
-            return 0, None
-        both = pooled(shared)
-        if not (both.varies[a] and both.varies[b]):
-            return both.count, None
-        spread = np.sqrt(both.scatter[a, a]) * np.sqrt(both.scatter[b, b])
-        return both.count, float(np.clip(both.scatter[a, b] / spread, -1, 1))
-
-    rows = [(names[a], names[b], *correlate(a, b)) for a, b in combinations(range(len(names)), 2)]
+    pairs = list(combinations(sorted(columns), 2))
+    cells = (f"({number} AS pair, {quoted(a)} AS x, {quoted(b)} AS y)" for number, (a, b) in enumerate(pairs))
+    coefficient = "greatest(-1D, least(1D, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y))))"
+    measured = (
+        df.select(computed_once(*parse_numbers(columns)))
+        .selectExpr(f"inline(array({', '.join(cells)}))")
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("pair")
+        .agg(F.count("*"), F.expr(f"CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN {coefficient} END"))
+    )
+    found = {number: figures for number, *figures in measured.collect()}
+    rows = [(*pair, *found.get(number, (0, None))) for number, pair in enumerate(pairs)]
     return report_frame(df.sparkSession, rows, "column_a string, column_b string, n_rows bigint, correlation double")
 
 

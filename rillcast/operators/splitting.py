@@ -24,10 +24,14 @@ _COPIES_PER_TASK = 100_000
 
 
 def split_side(key: ColumnOrName, weights: Sequence[float] = WEIGHTS, seed: int = SEED) -> Column:
-    """Tell on which side a key falls. ``weights`` are those of training and holdout, in any unit."""
+    """Tell on which side a key falls. ``weights`` are those of training and holdout, in any unit.
+
+    A null key fails the job, since all such rows would fall on one side.
+    """
     if len(weights) != 2 or min(weights) < 0 or sum(weights) == 0:
         raise ValueError(f"expected a training and a holdout weight, got {weights}")
-    return F.when(seeded_draw(key, seed) < weights[0] / sum(weights) * DRAW_RANGE, TRAIN).otherwise(HOLDOUT)
+    draw = F.coalesce(seeded_draw(key, seed), F.raise_error("rows with a null key cannot be split"))
+    return F.when(draw < weights[0] / sum(weights) * DRAW_RANGE, TRAIN).otherwise(HOLDOUT)
 
 
 def split_train_holdout(

@@ -1,5 +1,6 @@
 """Model searches on the weather history, and what is done with their leaders."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,17 @@ from rillcast.modeling import ensembles, explain
 from rillcast.modeling.boosting import boost_with_early_stop
 from rillcast.modeling.candidates import CANDIDATES, FOREST
 from rillcast.modeling.frame import TrainingFrame, cached_training_frame
-from rillcast.modeling.metrics import AUC
+from rillcast.modeling.metrics import AUC, RMSE
+from rillcast.modeling.parallel import map_concurrently
+from rillcast.modeling.preparation import NUMBER
 from rillcast.modeling.scoring import holdout_errors, score, score_stream
-from rillcast.modeling.search import Search, leaderboard, leaderboard_schema, save_leader, search_models
-from rillcast.modeling.store import ModelStore
+from rillcast.modeling.search import Search, baseline_rmse, leaderboard, leaderboard_schema, save_leader, search_models
+from rillcast.modeling.selection import select_model
+from rillcast.modeling.store import ModelCard, ModelStore
 from rillcast.modeling.structure import model_structure
 from rillcast.modeling.weather import (
     DAY_KIND,
+    DAY_KIND_FEATURES,
     SEARCH_SECONDS,
     SNOW_DAY,
     SNOW_FEATURES,
@@ -24,23 +29,28 @@ from rillcast.modeling.weather import (
     search_weather_files,
     with_day_kinds,
 )
-from rillcast.operators.splitting import HOLDOUT, split_side
+from rillcast.operators.splitting import HOLDOUT, TRAIN, split_side
 from rillcast.session import materialize, report_frame, workspace
 from rillcast.sources.captures import load_table
+from rillcast.sources.files import WEATHER_COLUMNS
 from rillcast.streaming.jobs import Job, Trigger
 from rillcast.streaming.replay import FileReplay, replay_in_order
 
 
+# Searches without a time budget try this many models, which is two settings of each family.
+MAX_MODELS = 6
+
+
 def _history(
-    spark: SparkSession, data_dir: str, label: str = SNOWFALL, **options
+    spark: SparkSession, data_dir: str, label: str = SNOWFALL, features: Sequence[str] = SNOW_FEATURES, **options
 ) -> AbstractContextManager[TrainingFrame]:
     days = with_day_kinds(load_table(spark, data_dir, "weather_days"))
-    return cached_training_frame(days, label, SNOW_FEATURES, **options)
+    return cached_training_frame(days, label, features, **options)
 
 
-def _one_per_family(frame: TrainingFrame) -> Search:
-    """Search without time for a second wave, which gives the same leader on a fast cluster and a slow one."""
-    return search_models(frame, max_runtime_secs=0)
+def _search(frame: TrainingFrame, max_models: int = MAX_MODELS) -> Search:
+    """Search a fixed number of models, which gives the same leader on a fast cluster and a slow one."""
+    return search_models(frame, max_models=max_models)
 
 
 def weather_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +60,63 @@ def weather_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
         return search_weather_files(spark, landing.path, workspace(spark, "models")).leaderboard
 
 
+def weather_csv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the weather files for a model of snowfall, and list all their rows, with predictions for those set aside."""
+    work = workspace(spark, "csv-predictions")
+    with FileReplay(load_table(spark, data_dir, "weather_files"), header=True) as landing:
+        landing.deliver(0)
+        outputs = {"predictions": f"{work}/holdout", "origin": FileReplay.file_id()}
+        selection = search_weather_files(spark, landing.path, f"{work}/models", **outputs)
+        training = materialize(selection.rows.where(F.col("split") == TRAIN), "training-rows")
+    rows = training.unionByName(spark.read.parquet(f"{work}/holdout"), allowMissingColumns=True)
+    return rows.select("file_id", *WEATHER_COLUMNS, parse_number(SNOWFALL).alias("label"), "split", "prediction")
+
+
+def mixed_feature_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model snowfall from a number, a boolean and two categories, and show what the best model learns from each."""
+    precipitation = parse_number("prcp_in")
+    wet = F.when(precipitation > 0.25, "heavy").when(precipitation > 0, "light")
+    features = {
+        "temp_range": parse_number("tmax_f") - parse_number("tmin_f"),
+        "freezing": parse_number("tmean_f") <= 32,
+        "wetness": wet.when(precipitation <= 0, "dry"),
+        "station": F.col("station_id").cast("string"),
+    }
+    days = load_table(spark, data_dir, "weather_days").withColumns(features)
+    found = select_model(days, SNOWFALL, list(features), workspace(spark, "models"), "row_id", max_models=MAX_MODELS)
+
+    kinds = found.frame.preparation.kinds
+    training = found.rows.where((F.col("split") == TRAIN) & parse_number(SNOWFALL).isNotNull())
+    levels = training.select(*(F.count_distinct(name).alias(name) for name in kinds if kinds[name] != NUMBER)).first()
+    rows = [(name, kind, levels.asDict().get(name)) for name, kind in kinds.items()]
+    described = found.leader.join(report_frame(spark, rows, "feature string, kind string, n_levels bigint"), "feature")
+    return described.selectExpr(
+        "feature", "kind", "n_imputed AS n_missing", "n_levels", "shuffled_rmse", "model_id", "family", "holdout_rmse"
+    )
+
+
+def snow_full_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all models of snowfall, a stack and an early-stopped booster included, and save and reload each."""
+    store = ModelStore(spark, workspace(spark, "models"))
+    days = load_table(spark, data_dir, "weather_days").withColumn("label", parse_number(SNOWFALL))
+    holdout = days.where((split_side("row_id") == HOLDOUT) & F.col("label").isNotNull())
+    with _history(spark, data_dir) as frame:
+        search = ensembles.with_ensembles(_search(frame))
+        board, baseline = leaderboard(search), baseline_rmse(frame)
+
+    def reloaded(card: ModelCard) -> tuple:
+        store.save(search.model(card))
+        return card.model_id, RMSE.measure(score(store.load(card.model_id), holdout)), baseline, frame.n_train
+
+    schema = "model_id string, reloaded_rmse double, baseline_rmse double, n_train bigint"
+    checks = report_frame(spark, map_concurrently(spark, reloaded, search.cards), schema)
+    return board.join(checks, "model_id").select(*board.columns, *checks.columns[1:]).orderBy("rank")
+
+
 def snow_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank a linear, a forest and a boosted model of snowfall on the weather history."""
+    """Rank linear, forest and boosted models of snowfall on the weather history."""
     with _history(spark, data_dir) as frame:
-        return leaderboard(_one_per_family(frame))
+        return leaderboard(_search(frame))
 
 
 def snow_day_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +131,8 @@ def snow_day_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_kind_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank classifiers of a label with three classes: whether a day was dry, had rain or had snow."""
-    with _history(spark, data_dir, DAY_KIND, categorical=True) as frame:
-        return leaderboard(_one_per_family(frame))
+    with _history(spark, data_dir, DAY_KIND, DAY_KIND_FEATURES, categorical=True) as frame:
+        return leaderboard(_search(frame))
 
 
 def model_search_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,26 +153,26 @@ def model_search_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_leader_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the best model of snowfall, and how much each feature matters to it."""
     with _history(spark, data_dir) as frame:
-        return explain.describe_leader(_one_per_family(frame))
+        return explain.describe_leader(_search(frame))
 
 
 def snow_day_leader_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the best classifier of snow days, and how much each feature matters to it."""
     with _history(spark, data_dir, SNOW_DAY) as frame:
-        return explain.describe_leader(_one_per_family(frame))
+        return explain.describe_leader(_search(frame))
 
 
 def snow_leader_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the best model of snowfall node by node, with the training rows that reach each."""
     with _history(spark, data_dir) as frame:
-        return model_structure(_one_per_family(frame).leader, frame)
+        return model_structure(_search(frame).leader, frame)
 
 
 def snow_leader_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the best model of snowfall, and read from the saved copy which inputs it takes and how it fills them."""
     path = workspace(spark, "models")
     with _history(spark, data_dir) as frame:
-        card = ModelStore(spark, path).card(save_leader(_one_per_family(frame), path))
+        card = ModelStore(spark, path).card(save_leader(_search(frame), path))
     rows = [(card.model_id, card.validation_score, *feature) for feature in card.preparation.means.items()]
     return report_frame(spark, rows, "model_id string, validation_rmse double, feature string, fill_value double")
 
@@ -118,7 +181,7 @@ def snow_leader_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the best model of snowfall, load it again, and score the incoming rows with both."""
     path = workspace(spark, "models")
     with _history(spark, data_dir) as frame:
-        search = _one_per_family(frame)
+        search = _search(frame)
     model_id = save_leader(search, path)
     incoming = load_table(spark, data_dir, "weather_incoming").select("row_id", *SNOW_FEATURES).distinct()
     scored = score(ModelStore(spark, path).load(model_id), score(search.leader, incoming), "reloaded_prediction")
@@ -128,7 +191,7 @@ def snow_leader_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict snowfall for all rows that were set aside, labelled or not, and store the predictions."""
     with _history(spark, data_dir) as frame:
-        leader = _one_per_family(frame).leader
+        leader = _search(frame).leader
     holdout = load_table(spark, data_dir, "weather_days").where(split_side("row_id") == HOLDOUT)
     predictions = score(leader, holdout).select("row_id", parse_number(SNOWFALL).alias(SNOWFALL), "prediction")
     return materialize(predictions, "holdout-predictions")
@@ -137,13 +200,13 @@ def snow_holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the best model's holdout errors, overall and per station, against predicting the mean."""
     with _history(spark, data_dir, keep=["station_id"]) as frame:
-        return holdout_errors(_one_per_family(frame).leader, frame, "station_id")
+        return holdout_errors(_search(frame).leader, frame, "station_id")
 
 
 def snow_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell with the best classifier whether each incoming day has snow."""
     with _history(spark, data_dir, SNOW_DAY) as frame:
-        leader = _one_per_family(frame).leader
+        leader = _search(frame).leader
     scored = score(leader, load_table(spark, data_dir, "weather_incoming").distinct())
     return scored.selectExpr("row_id", "station_id", "n_imputed", f"boolean(prediction) AS {SNOW_DAY}")
 
@@ -178,6 +241,6 @@ def snow_boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def snow_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend a linear, a forest and a boosted model of snowfall, and predict the holdout with all four."""
     with _history(spark, data_dir) as frame:
-        blended = ensembles.stack_models(_one_per_family(frame)).transform(frame.holdout_rows())
+        blended = ensembles.stack_models(_search(frame)).transform(frame.holdout_rows())
     predictions = ["linear_prediction", "forest_prediction", "boosted_prediction", "prediction"]
     return blended.select("row_id", F.col("label").alias(SNOWFALL), *predictions)

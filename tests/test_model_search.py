@@ -1,5 +1,8 @@
 """The model search and what is done with its models, on small made-up tables."""
 
+from itertools import chain, repeat
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -12,6 +15,7 @@ from rillcast.modeling.explain import describe_leader, feature_importance, shuff
 from rillcast.modeling.frame import cached_training_frame
 from rillcast.modeling.scoring import as_pipeline, score
 from rillcast.modeling.search import leaderboard, save_leader, search_models
+from rillcast.modeling.selection import select_model
 from rillcast.modeling.store import ModelStore
 from rillcast.modeling.structure import model_structure
 from rillcast.operators.splitting import split_side
@@ -63,6 +67,35 @@ def test_without_time_one_of_each_family_finishes_unmoved_by_holdout_or_layout(t
     ]
 
 
+def test_candidates_start_until_the_very_end_of_the_budget(search):
+    with patch("rillcast.modeling.search.time") as clock:
+        clock.monotonic.side_effect = chain([0.0], repeat(4.99))
+        assert len(search_models(search.frame, max_runtime_secs=5, candidates=SMALL[::3]).cards) == 2
+
+
+def test_a_boolean_and_a_text_feature_are_learned_saved_and_exported(spark, tmp_path):
+    rows = spark.range(900).selectExpr(
+        "id % 2 = 0 AS open", """element_at(array("it's", '7', NULL), int(id % 3) + 1) AS door"""
+    )
+    rows = rows.withColumn("y", F.expr("""3 * int(open) + 5 * int(door <=> "it's")"""))
+    exact = [Candidate(1, LINEAR, {"regParam": 1e-9})]
+    selection = select_model(rows, "y", ["door", "open"], str(tmp_path), candidates=exact)
+    assert 100 < selection.holdout_predictions().where("abs(prediction - y) < 1e-4").count() == 900 - selection.frame.n_train
+
+    store = ModelStore(spark, str(tmp_path))
+    assert_rows(store.details("m01_linear"), rows_of(selection.leader))
+    new = frame(spark, [(True, "it's"), (True, "unseen"), (False, None)], "open boolean, door string")
+    for scored in (score(store.load("m01_linear"), new), as_pipeline(selection.model).transform(new)):
+        assert [row.prediction for row in scored.collect()] == pytest.approx([8, 3, 0], abs=1e-4)
+
+
+def test_a_class_that_only_the_holdout_has_counts_as_errors(table):
+    kind = F.when(split_side("row_id") == "holdout", "new").otherwise(F.expr("string(row_id % 30 < 10)"))
+    with cached_training_frame(table.withColumn("kind", kind), "kind", FEATURES, categorical=True) as prepared:
+        board = leaderboard(search_models(prepared, "accuracy", candidates=SMALL[:1]))
+    assert prepared.n_labelled == 1500 and board.first().holdout_accuracy == 0
+
+
 def test_recomputed_examples_give_the_same_models(search):
     search.frame.examples.unpersist(blocking=True).persist()
     again = search_models(search.frame, candidates=SMALL)

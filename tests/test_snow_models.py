@@ -8,7 +8,7 @@ import pytest
 from rillcast.modeling.boosting import stopping_point
 from rillcast.modeling.weather import SNOW_FEATURES
 from rillcast.plans import models, sql, weather
-from tests.compare import Database
+from tests.compare import Database, assert_rows
 
 FAMILIES = {"linear", "forest", "boosted"}
 
@@ -151,8 +151,38 @@ def test_the_saved_and_the_dumped_leader_is_the_one_that_tops_the_leaderboard(ru
     assert set(nodes[nodes.kind == "leaf"].groupby("tree").n_rows.sum()) == {len(train)}
 
 
-def test_three_kinds_of_day_are_told_apart(run):
-    assert run(models.day_kind_model_search).holdout_log_loss[0] < 0.2
+def test_temperatures_alone_tell_three_kinds_of_day_better_than_their_shares(run, holdout):
+    known = holdout[(holdout.snow_in > 0) | holdout.prcp_in.notna()]
+    kinds = np.where(known.snow_in > 0, 0, np.where(known.prcp_in > 0, 1, 2))
+    shares = np.bincount(kinds) / len(kinds)
+    assert 0.3 < run(models.day_kind_model_search).holdout_log_loss[0] < -0.9 * shares @ np.log(shares)
+
+
+def test_every_model_is_ranked_saved_and_reloaded(run, train, baseline):
+    board = run(models.snow_full_leaderboard)
+    assert board.family.value_counts().to_dict() == dict.fromkeys(FAMILIES, 2) | {"stacked": 1, "early_stopped": 1}
+    assert list(board["rank"]) == list(range(1, 9)) and board.validation_rmse.is_monotonic_increasing
+    assert np.allclose(board.holdout_rmse, board.reloaded_rmse, rtol=0, atol=1e-9)
+    assert np.allclose(board.baseline_rmse, baseline) and set(board.n_train) == {len(train)}
+    assert board.holdout_rmse[(board["rank"] == 1) | ~board.family.isin(FAMILIES)].max() <= 0.75 * baseline
+
+
+def test_booleans_and_categories_help_to_predict_snowfall(run, train, baseline):
+    found = run(models.mixed_feature_search).set_index("feature")
+    assert found.kind.to_dict() == dict(temp_range="number", freezing="boolean", wetness="category", station="category")
+    assert found.n_levels.dropna().to_dict() == {"freezing": 2, "wetness": 3, "station": train.station_id.nunique()}
+    assert (found.n_missing["wetness"], found.n_missing["station"]) == (train.prcp_in.isna().sum(), 0)
+    assert found.holdout_rmse.max() < min(0.75 * baseline, *found.shuffled_rmse[["freezing", "wetness"]])
+
+
+def test_the_csv_rows_set_aside_get_predictions(run, history):
+    rows = run(models.weather_csv_predictions)
+    ingested = rows.drop(columns=["label", "split", "prediction"]).astype(object)
+    assert_rows(ingested.where(ingested.notna(), None).to_numpy().tolist(), history.rows(weather.WEATHER_CSV_INGEST_SQL))
+    assert (rows.prediction.isna() == (rows.split == "train")).all()
+    assert (rows.split == "train").mean() == pytest.approx(0.8, abs=4 * (0.16 / len(rows)) ** 0.5)
+    scored = rows.dropna(subset=["label", "prediction"])
+    assert rms(scored.prediction - scored.label) <= 0.75 * rms(rows.label[rows.split == "train"].mean() - scored.label)
 
 
 def test_snow_days_hinge_on_precipitation(run):

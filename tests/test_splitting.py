@@ -26,6 +26,11 @@ def test_senseless_weights_are_refused(spark, weights):
         split_train_holdout(spark.range(1), weights, key="id")
 
 
+def test_a_null_key_is_refused(spark):
+    with pytest.raises(Exception, match="null key"):
+        split_train_holdout(spark.range(3).selectExpr("nullif(id, 1) AS row_id")).collect()
+
+
 def test_copies_get_keys_of_their_own_whatever_the_partitioning(spark):
     rows = spark.range(250_000).selectExpr("if(id < 2, 'x', NULL) AS a", "if(id IN (2, 3), 'x', NULL) AS b")
     summary = [F.count("*"), F.count_distinct("row_id"), F.count("a"), F.count("b"), F.bit_xor("row_id")]
@@ -50,16 +55,16 @@ def test_gaps_are_filled_from_labelled_training_rows_only(spark):
     assert rows_of(prepared.rows.select("a", "b")) == [(10, 0), (20, 0), (15, 0), (999, 999), (15, 0)]
 
 
-def test_identical_rows_are_fitted_once_but_count_in_full(spark):
+def test_identical_rows_stay_apart_so_that_forests_sample_them_one_by_one(spark):
     rows = spark.range(3000).selectExpr("id AS row_id", "string(id % 2) AS y")
     rows = rows.withColumn("x", F.expr("if(row_id % 3 = 0, 'M', string(row_id % 7))"))
     plain = prepare_training_frame(rows, "y", ["x"])
     with cached_training_frame(rows, "y", ["x"]) as counted:
-        assert counted.examples.count() == 3 * 2 * 8
+        assert counted.examples.count() == 3000
         assert (counted.sizes, counted.n_imputed, counted.label_sum) == (plain.sizes, plain.n_imputed, plain.label_sum)
         assert counted.preparation.means == pytest.approx(plain.preparation.means)
 
 
 def test_a_feature_may_not_share_a_name_with_the_frames_own_columns(spark):
-    with pytest.raises(ValueError, match="weight"):
-        prepare_training_frame(spark.range(3).selectExpr("id AS row_id", "id AS y", "id AS weight"), "y", ["weight"])
+    with pytest.raises(ValueError, match="role"):
+        prepare_training_frame(spark.range(3).selectExpr("id AS row_id", "id AS y", "id AS role"), "y", ["role"])
