@@ -1,18 +1,21 @@
 """Counts per window of event time, and how late events arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rillcast.functions.times import HOUR, MINUTE
+from rillcast.functions.times import HOUR, MINUTE, instant_of
 from rillcast.operators.counting import rate_spikes, slide, window_counts
+from rillcast.operators.gauges import time_weighted_series
 from rillcast.operators.parsing import ARRIVAL_ORDER, parse_events, timed_events
 from rillcast.operators.timelines import lateness_by_type
 from rillcast.plans import sql
 from rillcast.plans.live import follow_capture
-from rillcast.session import workspace
+from rillcast.session import materialize, workspace
 from rillcast.sources.captures import load_table
 from rillcast.streaming.jobs import Job, Trigger
 from rillcast.streaming.live.counts import WindowCounts, append_closed_windows
 from rillcast.streaming.replay import replay_in_order
+from rillcast.streaming.rollups import append_enriched_days
 
 
 def hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +54,67 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(records: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
         return append_closed_windows(records, path, checkpoint, trigger)
 
-    replay_in_order(load_table(spark, data_dir, "sensor_topic"), start)
+    replay_in_order(load_table(spark, data_dir, "sensor_topic"), start, columns=["msg_value"], bytes_per_task=None)
     return spark.read.schema("window_start timestamp, window_end timestamp, type string, total bigint").parquet(path)
 
 
+def enriched_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events table, give each event its customer's nation, and store each day's totals when it closes."""
+    path = workspace(spark, "closed-days")
+    customers, nations = load_table(spark, data_dir, "customer"), load_table(spark, data_dir, "nation")
+    homes = customers.join(nations, F.expr("c_nationkey = n_nationkey")).groupBy(F.col("c_custkey").alias("user_id"))
+    rollup = {
+        "lookup": materialize(homes.agg(F.min("n_name").alias("nation")), "nations"),
+        "on": "user_id",
+        "time": "ts",
+        "keys": ["nation", "event_type"],
+        "aggregates": [F.expr("count(*) AS total"), F.expr("avg(if(abs(value) < double('inf'), value, NULL)) AS mean_value")],
+    }
+
+    def start(events: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
+        return append_enriched_days(events, path, checkpoint, trigger, **rollup)
+
+    events = load_table(spark, data_dir, "events").where("ts IS NOT NULL")
+    arriving, columns = events.withColumn("arrived", instant_of(events, "ts")), ["ts", "user_id", "event_type", "value"]
+    replay_in_order(arriving, start, time="arrived", columns=columns, bytes_per_task=None)
+    return spark.read.schema("day date, nation string, event_type string, total bigint, mean_value double").parquet(path)
+
+
+ENRICHED_EVENT_ROLLUP_SQL = """
+    SELECT ts::date AS day, nation, event_type, count(*) AS total, avg(value) FILTER (isfinite(value)) AS mean_value
+    FROM events LEFT JOIN (
+        SELECT c_custkey AS user_id, min(n_name) AS nation FROM customer JOIN nation ON c_nationkey = n_nationkey GROUP BY 1
+    ) USING (user_id)
+    WHERE ts::date + INTERVAL 1 DAY <= (SELECT max(ts) FROM events) - INTERVAL 10 MINUTE
+    GROUP BY ALL
+"""
+
+
+def gauge_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the gauges' readings into hourly series, weighting each reading by how long it held."""
+    events = timed_events(load_table(spark, data_dir, "sensor_topic"), "id", "type", "message")
+    return time_weighted_series(events, HOUR).withColumnRenamed("window_start", "hour_start")
+
+
+GAUGE_TIME_SERIES_SQL = rf"""
+    WITH readings AS (
+        SELECT id, type, split_part(message, ' ', 2) AS unit, date_time, max(split_part(message, ' ', 1)::double) AS value
+        FROM {sql.TIMED_EVENTS} WHERE regexp_full_match(message, '-?[0-9]{{1,9}}(\.[0-9]+)? [^\x00-\x20]+') GROUP BY ALL
+    ), holds AS (
+        SELECT *, least(lead(date_time) OVER (PARTITION BY id, type, unit ORDER BY date_time),
+                        date_time + INTERVAL 1 HOUR) AS ends
+        FROM readings
+    ), pieces AS (
+        SELECT *, epoch_us(least(ends, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(date_time, hour_start)) AS held
+        FROM (SELECT *, unnest(range(date_trunc('hour', date_time), ends, INTERVAL 1 HOUR)) AS hour_start FROM holds)
+    )
+    SELECT id, type, unit, hour_start, count(*) FILTER (date_time >= hour_start) AS readings,
+           sum(held) / 1e6 AS covered_seconds, sum(value * held) / sum(held) AS mean_value,
+           min(value) AS min_value, max(value) AS max_value
+    FROM pieces GROUP BY ALL
+"""
+
+
 def type_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which a type's count is over four times its mean of the 24 hours before."""
     return rate_spikes(window_counts(timed_events(load_table(spark, data_dir, "sensor_topic"), "type"), HOUR))
