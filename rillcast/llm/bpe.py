@@ -50,7 +50,8 @@ class Tokenizer:
         self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
 
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
-        spelled = {id_: bytes(map(byte_of.get, token)) for token, id_ in ids.items() if token.encode() not in self._added}
+        plain = {token: id_ for token, id_ in ids.items() if token.encode() not in self._added}
+        spelled = {id_: bytes(map(byte_of.get, token)) for token, id_ in plain.items()}
         spelled |= {id_: content for content, id_ in self._added.items()}
         # The empty entry at the end stands for every unknown id.
         self._spellings = pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 2)], pa.binary())

@@ -32,7 +32,7 @@ _AFTER_ALL = "\x7f"
 
 
 def url_key(url: str | None) -> str:
-    """Turn ``https://www.Example.org/a?y=2&x=1#top`` into ``org,example)/a?x=1&y=2``; other text is only lower-cased."""
+    """Turn ``https://www.Example.org/a?y=2&x=1#top`` into ``org,example)/a?x=1&y=2``; lower-case any other text."""
     spelled = target_uri(url).lower()
     if not (parts := _URL.match(spelled)):
         return spelled

@@ -85,7 +85,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def distinct_items(rows: DataFrame, id_column: str, *payload: str) -> DataFrame:
     """Fold rows of equal ``fingerprint`` into items with a unique ``node``, their ``copies`` and their ``first_id``."""
     folded = rows.groupBy("fingerprint").agg(
-        F.count("*").alias("copies"), F.min(id_column).alias("first_id"), *(F.first(name).alias(name) for name in payload)
+        F.count("*").alias("copies"),
+        F.min(id_column).alias("first_id"),
+        *(F.first(name).alias(name) for name in payload),
     )
     return stored(folded.withColumn("node", F.monotonically_increasing_id()), "items")
 

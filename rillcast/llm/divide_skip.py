@@ -41,7 +41,7 @@ class InvertedIndex:
         self._postings = np.append(postings, np.iinfo(np.int64).max)
 
     def search(self, tokens: np.ndarray, required: int, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the documents in ``range(first, stop)`` that hold ``required`` of the tokens, and how many each holds."""
+        """Return the documents in ``range(first, stop)`` that hold ``required`` of the tokens, and their overlaps."""
         slots = np.minimum(np.searchsorted(self._tokens, tokens), len(self._tokens) - 1)
         lists, weights = np.unique(self._list_of_token[slots[self._tokens[slots] == tokens]], return_counts=True)
         bases = lists * self._size

@@ -95,7 +95,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     group = F.struct("label", F.size("embedding").alias("dimensions"))
     fingerprint = F.concat_ws(":", *(F.xxhash64(F.lit(half), group, "embedding") for half in range(2)))
     rows = embeddings.select(
-        F.col("vec_id").cast("long"), "embedding", group.alias("group"), F.when(usable, fingerprint).alias("fingerprint")
+        F.col("vec_id").cast("long"),
+        "embedding",
+        group.alias("group"),
+        F.when(usable, fingerprint).alias("fingerprint"),
     )
     linkable = rows.where("fingerprint IS NOT NULL")
     items = distinct_items(linkable, "vec_id", "group", "embedding")
@@ -129,7 +132,10 @@ def _encode(items: DataFrame, search: Search) -> DataFrame:
     groups = stored(items.groupBy("group").agg(F.count("*").alias("count"), F.min("node").alias("group_id")), "groups")
     sized = items.join(broadcast_if_small(groups), "group").select("node", "copies", "group_id", "embedding", "count")
     vector_type = sized.schema["embedding"].dataType.simpleString()
-    schema = f"node long, copies long, group_id long, embedding {vector_type}, code binary, factor double, cells array<long>"
+    schema = (
+        f"node long, copies long, group_id long, embedding {vector_type}, "
+        "code binary, factor double, cells array<long>"
+    )
     return map_batches(sized, encode, schema, "embedding", _BATCH_COORDINATES)
 
 
@@ -173,6 +179,7 @@ def _compare_tiles(vectors: pa.Table, search: Search) -> pa.Table:
         for cells in earlier_cells.T:
             unseen = cells[left] != cells[right]
             left, right = left[unseen], right[unseen]
-        for pairs in np.array_split(np.stack([left, right]), 1 + len(left) * units.shape[1] // _BATCH_COORDINATES, axis=1):
+        n_blocks = 1 + len(left) * units.shape[1] // _BATCH_COORDINATES
+        for pairs in np.array_split(np.stack([left, right]), n_blocks, axis=1):
             forest.link(*pairs[:, np.einsum("ij,ij->i", *units[pairs]) >= search.threshold])
     return forest.table()

@@ -114,7 +114,7 @@ def _as_lists(sets: list[np.ndarray]) -> pa.ListArray:
 
 
 def _screened_sets(texts: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Return (doc_id, n_shingles, fingerprint, shingles), where a row that cannot link has no fingerprint or shingles."""
+    """Return (doc_id, n_shingles, fingerprint, shingles); a row that cannot link lacks the last two."""
 
     def smallest_hashes(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], similarity.shingle_size)

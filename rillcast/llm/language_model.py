@@ -37,7 +37,7 @@ def score_documents(
 
     A text's tokens are its words, with A-Z lower-cased, and one end. The result has doc_id, held_out, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score and score. ``score`` is the log10 probability of the
-    tokens over all segmentations; with ``em_steps`` of 0 it uses the vocabulary's weights as they are. ``base_score`` is
+    tokens over all segmentations; with no ``em_steps`` it uses the vocabulary's own weights. ``base_score`` is
     a yardstick: the log10 probability under the add-one unigram model of whole words.
 
     A null text is empty and has only its end. Repeated rows each count and each get a result, whatever their doc_id.
@@ -45,10 +45,13 @@ def score_documents(
     are broadcast, and the others joined, so that no hot word is shuffled; that bound never changes the result.
     """
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty().alias("text")
+        F.col("doc_id").cast("long"),
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        text_or_empty().alias("text"),
     )
     counts = stored(_word_counts(texts), "words")
-    totals = "nvl(sum(trained), 0)", "count_if(trained > 0)", f"nvl(sum(trained) FILTER (WHERE word = '{_END_WORD}'), 0)"
+    ends = f"nvl(sum(trained) FILTER (WHERE word = '{_END_WORD}'), 0)"
+    totals = "nvl(sum(trained), 0)", "count_if(trained > 0)", ends
     train_tokens, distinct_tokens, train_docs = counts.selectExpr(*totals).first()
 
     probabilities = pieces.prior
@@ -132,7 +135,10 @@ def _sum_over_tokens(texts: DataFrame, lexicon: DataFrame, frequent_words: int)
         kept = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": words.counts + 1}
         return kept | {name: total(name) for name in _SUMS} | {"rare": rare_words}
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<string>"
+    schema = (
+        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+        "rare array<string>"
+    )
     partial = map_batches(texts, sum_frequent, schema, "text").withColumn("row", F.monotonically_increasing_id())
     partial = stored(partial, "sums")
     rest = (

@@ -30,7 +30,7 @@ class Pieces:
 
     @classmethod
     def from_weights(cls, weights: dict[bytes, float]) -> "Pieces":
-        """Build a vocabulary in which a space starts a word. The end and every single byte get at least the least weight."""
+        """Build a vocabulary in which a space starts a word. The end and any missing byte get the least weight."""
         floor = min(weights.values())
         weights = {b"": floor} | {bytes([byte]): floor for byte in range(256)} | weights
         prefixes = {piece[:length] for piece in weights for length in range(len(piece) + 1)}
@@ -95,7 +95,7 @@ class Lattice:
             self._forward[vertices] = largest + np.log(np.exp(terms - largest).sum(axis=0))
 
     def _steps(self, depths: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield for each depth its vertices, and for the arcs into them their origins, nodes and log-weights of paths."""
+        """Yield each depth's vertices, and the origins, nodes and path log-weights of the arcs into them."""
         by_length = np.argsort(self._lengths)
         firsts, lengths = self._firsts[by_length], self._lengths[by_length]
         for depth in depths:

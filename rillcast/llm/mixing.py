@@ -84,7 +84,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
 
     The other columns are n_tokens, the source's weight, epoch (the pass, from 0), block and position. Sorting by
     position, which lies in [0, 1], gives the blocks in their permuted order with the sources evenly interleaved.
-    ``tokens`` defaults to the number of words. A source never exceeds its quota, and misses it by less than one document.
+    ``tokens`` defaults to the number of words. A source stays within its quota, by less than one document.
 
     The null source is a source like any other. A null text has no tokens, and a source without tokens is left out.
     Rows that repeat doc_id and text are taken or left together. No rows give no rows.

@@ -90,5 +90,9 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
     A null text scores as the empty one. Each row stands alone, and the other columns stay.
     """
-    score = batch_function(docs.sparkSession, lambda texts: pa.array(model.probabilities(_feature_rows(texts))), "double")
+
+    def probabilities(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(_feature_rows(texts)))
+
+    score = batch_function(docs.sparkSession, probabilities, "double")
     return docs.withColumn("score", score(text_or_empty()))

@@ -167,7 +167,8 @@ def _profiles(texts: DataFrame, bins: Sequence[str]) -> DataFrame:
 
     classes = [count_marked(characters) for characters in _MARKED_CLASSES]
     word_chars = F.col("word_chars")
-    char_counts = [word_chars - F.length(marked), F.length(text) - word_chars, *classes, F.length(marked) - sum(classes)]
+    letters, spaces = word_chars - F.length(marked), F.length(text) - word_chars
+    char_counts = [letters, spaces, *classes, F.length(marked) - sum(classes)]
     counts = {
         "n_words": F.size(words),
         "word_chars": word_chars,
@@ -195,7 +196,7 @@ def _window_at(words: Column, position: Column) -> list[Column]:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Sort the windows by hash, each as one integer whose low bits are its position; that is far quicker than structs."""
+    """Sort the windows by hash, each as one integer whose low bits are its position, which beats sorting structs."""
 
     def keys(hash_bits: Column) -> Column:
         positions = indexes(F.size(words) - (_WINDOW - 1))
@@ -239,7 +240,8 @@ def _word_counts(words: Column, bins: Sequence[str]) -> Column:
 
     def histogram(spelled: Column) -> Column:
         size = F.octet_length(spelled)
-        counts = F.transform(F.lit(letters), lambda c: (size - F.octet_length(F.replace(spelled, c))) / F.octet_length(c))
+        lengths = F.transform(F.lit(letters), lambda letter: F.octet_length(F.replace(spelled, letter)))
+        counts = F.zip_with(lengths, F.lit(letters), lambda length, letter: (size - length) / F.octet_length(letter))
         return F.concat(counts.cast("array<int>"), F.array(F.size(words) - F.length(spelled)))
 
     return let(F.concat_ws("", F.transform(common, lambda word: spelling[word])), histogram)

@@ -114,7 +114,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     records = stored(records, "records")
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
-    originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest")
+    originals = responses.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest"
+    )
     resolved = revisits.drop("payload_bytes", "payload_digest").join(originals.distinct(), "refers_to_record", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.withColumn("refers_to", F.lit(None).cast("long")).select(columns).union(resolved.select(columns))

@@ -61,7 +61,9 @@ class SubsequenceKernel:
         matches = (symbols[:, :, None] == symbols[:, None, :]).astype(np.float32)
         return np.sqrt(np.einsum("sij,sij,sij->s", matches, gaps.T @ matches @ gaps, gaps @ matches @ gaps.T))
 
-    def _features(self, strings: pa.Array, column_of: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _features(
+        self, strings: pa.Array, column_of: np.ndarray, width: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield strings' numbers and their unit feature vectors, cut down to the columns below ``width``."""
         for block, subsequences, weights, norms in self._blocks(strings):
             for part in np.array_split(np.arange(len(block)), -(-len(block) * width // (8 * _BLOCK_CELLS))):
@@ -83,7 +85,7 @@ class SubsequenceKernel:
         return result
 
     def fold(self, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """Sum weighted landmarks into a table of subsequences, so that :meth:`evaluate` costs the same for any number."""
+        """Sum weighted landmarks into a table of subsequences, so that their number costs :meth:`evaluate` nothing."""
         table = np.zeros(self._base**3)
         for block, subsequences, weights, norms in self._blocks(landmarks):
             np.add.at(table, subsequences, weights[:, None] * coefficients[block] / norms)
@@ -101,7 +103,7 @@ class KernelMachine:
     """A support vector machine with squared hinge loss, fitted in the Nyström features of some landmark strings."""
 
     def __init__(self, kernel: SubsequenceKernel, landmarks: pa.Array, strings: pa.Array, costs: np.ndarray):
-        """Fit to ``strings``. The sign of a cost is the string's class, and its size the weight of the string's loss."""
+        """Fit to ``strings``. The sign of a cost is a string's class, and its size the weight of its loss."""
         similarities = kernel.matrix(pa.concat_arrays([landmarks, strings]), landmarks)
         values, vectors = np.linalg.eigh(similarities[: len(landmarks)].astype(np.float64))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])

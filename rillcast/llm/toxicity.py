@@ -38,8 +38,8 @@ _SUSPECTS_PER_TEXT, _WORDS_PER_EXAMPLE = 24, 60
 class Training:
     """The bounds and settings of :func:`fit_toxicity_model`.
 
-    It learns from at most ``rows_per_class`` texts of each label. The ``clean_words`` most widespread words of the clean
-    ones are its pool of negative examples, from which each pass adds the ``negatives_per_pass`` hardest.
+    It learns from at most ``rows_per_class`` texts of each label. The ``clean_words`` most widespread words of the
+    clean ones are its pool of negative examples, from which each pass adds the ``negatives_per_pass`` hardest.
     """
 
     rows_per_class: int = 4000

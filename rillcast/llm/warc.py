@@ -11,7 +11,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -28,7 +28,8 @@ def test_the_kernel_weighs_every_shared_subsequence_by_its_gaps():
         return {key: value / np.linalg.norm(list(found.values())) for key, value in found.items()}
 
     words = ["idiot", "idxiot", "a", "aaaa", "été", "mississippi"]
-    expected = np.array([[sum(v * features(b).get(k, 0) for k, v in features(a).items()) for b in words[:4]] for a in words])
+    vectors = list(map(features, words))
+    expected = np.array([[sum(a[key] * b.get(key, 0) for key in a) for b in vectors[:4]] for a in vectors])
     kernel, strings, coefficients = SubsequenceKernel(words, 0.6), pa.array(words), np.array([1.0, -2.0, 3.0, 0.5])
     assert kernel.matrix(strings, strings[:4]) == pytest.approx(expected, abs=1e-5)
     folded = kernel.evaluate(kernel.fold(strings[:4], coefficients), strings)

@@ -46,7 +46,8 @@ def test_links_and_components_are_those_of_all_cosines_with_a_crowded_cell(spark
         for i in range(len(rows))
     }
     ids = [row[0] for row in rows]
-    expected = [(n, len(links[i]), root, n == root) for i, (n, root) in enumerate(zip(ids, smallest_reachable(ids, links)))]
+    roots = smallest_reachable(ids, links)
+    expected = [(vec_id, len(own), root, vec_id == root) for vec_id, own, root in zip(ids, links.values(), roots)]
     search = Search(recall=1 - 1e-6, cell_size=64, tile_size=40)
     assert_rows(near_duplicate_vectors(with_clashing_columns(frame(spark, rows, EMBEDDINGS)), search), expected)
 

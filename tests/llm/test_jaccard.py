@@ -16,6 +16,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clashing_columns, words_in
 
 TOKEN_SETS = st.sets(st.integers(-12, 12), min_size=1)
+SHARDS = st.lists(TOKEN_SETS, min_size=1, max_size=30)
 
 
 def all_pairs(ids: list, texts: list) -> list[tuple]:
@@ -29,7 +30,7 @@ def all_pairs(ids: list, texts: list) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(TOKEN_SETS, min_size=1, max_size=30), TOKEN_SETS, st.integers(1, 6), st.integers(0, 3), st.integers(1, 5))
+@given(SHARDS, TOKEN_SETS, st.integers(1, 6), st.integers(0, 3), st.integers(1, 5))
 def test_divide_skip_finds_exactly_the_documents_that_reach_the_overlap(sets, query, required, first, stride):
     index = divide_skip.InvertedIndex(np.concatenate(list(map(sorted, sets))), offsets_of(list(map(len, sets))))
     first, stop = min(first, len(sets) - 1), len(sets) - len(sets) // 5

@@ -52,7 +52,8 @@ def test_scores_are_sums_over_all_tokens(spark, frequent_words):
 
     def expected(own: list) -> tuple:
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own)
-        return len(own), sum(token in counts for token in own), counts.total(), base, sum(map(logs.get, own)) / math.log(10)
+        score = sum(map(logs.get, own)) / math.log(10)
+        return len(own), sum(token in counts for token in own), counts.total(), base, score
 
     docs = with_clashing_columns(documents(spark, texts, ids))
     scored = score_documents(docs, pieces, F.col("doc_id") % 3 == 0, em_steps=0, frequent_words=frequent_words)
