@@ -15,7 +15,6 @@ from rillcast.modeling.preparation import BOOLEAN, CATEGORY, NUMBER, Preparation
 from rillcast.operators.planning import computed_once
 from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_train_holdout
 from rillcast.session import cached, materialize, task_count
-from rillcast.storage.filesystem import FileSystem
 
 # What a row is used for. Training rows are either fitted or withheld to compare candidates.
 FIT = "fit"

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillcast.modeling.frame import TrainingFrame
-from rillcast.modeling.metrics import weighted_mean
 from rillcast.operators.splitting import HOLDOUT, TRAIN
 from rillcast.session import report_frame
 
@@ -15,7 +14,7 @@ _REPORT = (
 )
 
 # The log loss written in terms of the log odds, where it neither overflows nor needs clipping.
-_LOG_LOSS = weighted_mean("greatest(_log_odds, 0) + log1p(exp(-abs(_log_odds))) - label * _log_odds")
+_LOG_LOSS = "avg(greatest(_log_odds, 0) + log1p(exp(-abs(_log_odds))) - label * _log_odds)"
 
 
 def logistic_fit(frame: TrainingFrame, l2: float = 0.01) -> DataFrame:

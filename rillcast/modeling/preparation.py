@@ -79,7 +79,7 @@ class Preparation:
 
     def assemble(self, filled: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
-        entries = {f"_input_{place}": F.expr(entry.sql(quoted(entry.feature))) for place, entry in enumerate(self.inputs)}
+        entries = {f"_input_{n}": F.expr(entry.sql(quoted(entry.feature))) for n, entry in enumerate(self.inputs)}
         assembler = VectorAssembler(inputCols=list(entries), outputCol="features")
         return assembler.transform(filled.withColumns(entries)).drop(*entries)
 

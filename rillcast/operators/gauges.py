@@ -20,7 +20,8 @@ def time_weighted_series(events: DataFrame, width: timedelta = HOUR) -> DataFram
     span = f"{micros(width)}L"
     readings = (
         events.where(F.col("message").rlike(_READING))
-        .groupBy("id", "type", F.expr("substring_index(message, ' ', -1) AS unit"), F.expr("unix_micros(date_time) AS at"))
+        .withColumns({"unit": F.substring_index("message", " ", -1), "at": F.unix_micros("date_time")})
+        .groupBy(*_SERIES, "at")
         .agg(F.expr("max(double(substring_index(message, ' ', 1))) AS value"))
     )
     held = (

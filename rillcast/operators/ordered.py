@@ -69,7 +69,7 @@ def number_rows(
 ) -> DataFrame:
     """Number each key's rows without gaps, in ``order``; with no order, as they lie and unshuffled.
 
-    A key starts from its ``next`` in ``earlier``, or from 0. The result is read from two tables in ``folder``: ``rows``,
+    A key starts from its ``next`` in ``earlier``, or from 0. The result reads two tables in ``folder``: ``rows``,
     and the far smaller ``runs``, from which :func:`next_numbers` tells where to go on.
     """
     rows = df

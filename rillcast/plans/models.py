@@ -61,7 +61,7 @@ def weather_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_csv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the weather files for a model of snowfall, and list all their rows, with predictions for those set aside."""
+    """Search the weather files for a model of snowfall, and list their rows with predictions for those set aside."""
     work = workspace(spark, "csv-predictions")
     with FileReplay(load_table(spark, data_dir, "weather_files"), header=True) as landing:
         landing.deliver(0)

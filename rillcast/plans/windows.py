@@ -68,7 +68,10 @@ def enriched_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "on": "user_id",
         "time": "ts",
         "keys": ["nation", "event_type"],
-        "aggregates": [F.expr("count(*) AS total"), F.expr("avg(if(abs(value) < double('inf'), value, NULL)) AS mean_value")],
+        "aggregates": [
+            F.expr("count(*) AS total"),
+            F.expr("avg(if(abs(value) < double('inf'), value, NULL)) AS mean_value"),
+        ],
     }
 
     def start(events: DataFrame, checkpoint: str, trigger: Trigger) -> Job:
@@ -77,13 +80,15 @@ def enriched_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_table(spark, data_dir, "events").where("ts IS NOT NULL")
     arriving, columns = events.withColumn("arrived", instant_of(events, "ts")), ["ts", "user_id", "event_type", "value"]
     replay_in_order(arriving, start, time="arrived", columns=columns, bytes_per_task=None)
-    return spark.read.schema("day date, nation string, event_type string, total bigint, mean_value double").parquet(path)
+    schema = "day date, nation string, event_type string, total bigint, mean_value double"
+    return spark.read.schema(schema).parquet(path)
 
 
 ENRICHED_EVENT_ROLLUP_SQL = """
     SELECT ts::date AS day, nation, event_type, count(*) AS total, avg(value) FILTER (isfinite(value)) AS mean_value
     FROM events LEFT JOIN (
-        SELECT c_custkey AS user_id, min(n_name) AS nation FROM customer JOIN nation ON c_nationkey = n_nationkey GROUP BY 1
+        SELECT c_custkey AS user_id, min(n_name) AS nation
+        FROM customer JOIN nation ON c_nationkey = n_nationkey GROUP BY 1
     ) USING (user_id)
     WHERE ts::date + INTERVAL 1 DAY <= (SELECT max(ts) FROM events) - INTERVAL 10 MINUTE
     GROUP BY ALL
@@ -98,14 +103,16 @@ def gauge_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GAUGE_TIME_SERIES_SQL = rf"""
     WITH readings AS (
-        SELECT id, type, split_part(message, ' ', 2) AS unit, date_time, max(split_part(message, ' ', 1)::double) AS value
+        SELECT id, type, split_part(message, ' ', 2) AS unit, date_time,
+               max(split_part(message, ' ', 1)::double) AS value
         FROM {sql.TIMED_EVENTS} WHERE regexp_full_match(message, '-?[0-9]{{1,9}}(\.[0-9]+)? [^\x00-\x20]+') GROUP BY ALL
     ), holds AS (
         SELECT *, least(lead(date_time) OVER (PARTITION BY id, type, unit ORDER BY date_time),
                         date_time + INTERVAL 1 HOUR) AS ends
         FROM readings
     ), pieces AS (
-        SELECT *, epoch_us(least(ends, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(date_time, hour_start)) AS held
+        SELECT *,
+               epoch_us(least(ends, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(date_time, hour_start)) AS held
         FROM (SELECT *, unnest(range(date_trunc('hour', date_time), ends, INTERVAL 1 HOUR)) AS hour_start FROM holds)
     )
     SELECT id, type, unit, hour_start, count(*) FILTER (date_time >= hour_start) AS readings,

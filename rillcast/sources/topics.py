@@ -137,7 +137,12 @@ class FolderTopic(Topic):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, name: str | None = None, options: Mapping | None = None, partitions: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str | None = None,
+        options: Mapping | None = None,
+        partitions: int = 8,
     ):
         super().__init__(spark, name)
         self.commits = CommitFolder(spark, path)
@@ -242,7 +247,8 @@ def from_offsets(offsets: Mapping[int | str, int]) -> Column:
     for first in range(0, len(positions), group_size):
         group = positions[first : first + group_size]
         bounds |= partition.isin([number for _, number in group]) & (offset >= group[0][0])
-    position = F.try_element_at(F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>"), partition.cast("string"))
+    by_partition = F.from_json(F.lit(json.dumps(offsets)), "map<string, bigint>")
+    position = F.try_element_at(by_partition, partition.cast("string"))
     return bounds & (offset >= F.coalesce(position, offset))
 
 

@@ -80,7 +80,8 @@ def test_a_boolean_and_a_text_feature_are_learned_saved_and_exported(spark, tmp_
     rows = rows.withColumn("y", F.expr("""3 * int(open) + 5 * int(door <=> "it's")"""))
     exact = [Candidate(1, LINEAR, {"regParam": 1e-9})]
     selection = select_model(rows, "y", ["door", "open"], str(tmp_path), candidates=exact)
-    assert 100 < selection.holdout_predictions().where("abs(prediction - y) < 1e-4").count() == 900 - selection.frame.n_train
+    right = selection.holdout_predictions().where("abs(prediction - y) < 1e-4")
+    assert 100 < right.count() == 900 - selection.frame.n_train
 
     store = ModelStore(spark, str(tmp_path))
     assert_rows(store.details("m01_linear"), rows_of(selection.leader))

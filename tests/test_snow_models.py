@@ -178,7 +178,8 @@ def test_booleans_and_categories_help_to_predict_snowfall(run, train, baseline):
 def test_the_csv_rows_set_aside_get_predictions(run, history):
     rows = run(models.weather_csv_predictions)
     ingested = rows.drop(columns=["label", "split", "prediction"]).astype(object)
-    assert_rows(ingested.where(ingested.notna(), None).to_numpy().tolist(), history.rows(weather.WEATHER_CSV_INGEST_SQL))
+    expected = history.rows(weather.WEATHER_CSV_INGEST_SQL)
+    assert_rows(ingested.where(ingested.notna(), None).to_numpy().tolist(), expected)
     assert (rows.prediction.isna() == (rows.split == "train")).all()
     assert (rows.split == "train").mean() == pytest.approx(0.8, abs=4 * (0.16 / len(rows)) ** 0.5)
     scored = rows.dropna(subset=["label", "prediction"])

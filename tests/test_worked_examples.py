@@ -33,7 +33,7 @@ def totals(spark, messages):
 
 def test_a_spike_needs_ten_events_and_strictly_more_than_a_sixth_of_the_day_before(spark, run):
     hours = {"Level": {0: 60, 24: 10}, "Above": {0: 59, 24: 10}, "Forgotten": {0: 60, 25: 10}, "Few": {0: 9}}
-    lines = [f"1,{at(hours=h)},{kind}" for kind, sizes in hours.items() for h, size in sizes.items() for _ in range(size)]
+    lines = [f"1,{at(hours=h)},{kind}" for kind, sizes in hours.items() for h in sizes for _ in range(sizes[h])]
     openings = [("Level", at(), 60, 0), ("Above", at(), 59, 0), ("Forgotten", at(), 60, 0)]
     later = [("Above", at(hours=24), 10, 59), ("Forgotten", at(hours=25), 10, 0)]
     assert_rows(run(windows.type_rate_spikes, sensor_topic=records(spark, lines)), openings + later)
@@ -54,7 +54,8 @@ def test_a_total_that_starts_over_across_midnight_counts_whole(spark, run):
 
 def test_each_site_adds_its_latest_total_and_not_its_largest(spark, run):
     sent = [("a", at(), "Door:90"), ("a", at(), "Door:4"), ("b", at(hours=2), "Door:1"), ("b", at(hours=1), "Door:70")]
-    latest = run(tables.latest_published_totals, totals_topics=totals(spark, [*sent, ("b", at(), ":3"), ("b", at(), "7")]))
+    sent += [("b", at(), ":3"), ("b", at(), "7")]
+    latest = run(tables.latest_published_totals, totals_topics=totals(spark, sent))
     assert_rows(latest, [("Door", 2, 5, at(hours=2)), ("", 1, 3, at())])
 
 
@@ -103,7 +104,8 @@ def test_tied_decile_edges_are_counted_one_by_one(spark):
 
 
 def test_the_greatest_offset_deletes_or_revives_a_key_whenever_it_arrives(spark, run):
-    sent = [(b"back", b"1"), (b"back", None), (b"back", b""), (b"gone", b"1"), (b"gone", None), (None, b"1"), (b"", b"2")]
+    sent = [(b"back", b"1"), (b"back", None), (b"back", b""), (b"gone", b"1"), (b"gone", None)]
+    sent += [(None, b"1"), (b"", b"2")]
     rows = [(key, value, "t", 0, offset, at(hours=-offset)) for offset, (key, value) in enumerate(sent)]
     latest = run(tables.topic_latest_values, message_topics=frame(spark, rows, RECORDS))
     assert_rows(latest, [("t", 0, "back", "", 2), ("t", 0, "", "2", 6)])
