@@ -16,7 +16,7 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
-from rillcast.llm.members import MemberWriter, open_members
+from rillcast.llm.members import MemberWriter, folder_uri, open_members
 from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.warc import target_uri
 from rillcast.llm.workers import map_rows
@@ -48,6 +48,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
 
     The sort is by key and then by place, so the captures of one very frequent URL spread over several shards.
     """
+    uri = folder_uri(captures.sparkSession, folder)
 
     def with_keys(rows: Iterator[dict]) -> Iterator[dict]:
         return (row | {"key": url_key(row["url"])} for row in rows)
@@ -55,7 +56,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     def write_shard(rows: Iterator[dict]) -> Iterator[dict]:
         for first in rows:
             lines, directory = chain([first], rows), []
-            with MemberWriter(folder, ".cdx.gz") as shard:
+            with MemberWriter(uri, ".cdx.gz") as shard:
                 while block := list(islice(lines, block_lines)):
                     content = "".join("{key} {url} {file} {offset} {length}\n".format(**line) for line in block)
                     directory.append((block[0]["key"], block[-1]["key"], *shard.add(content.encode())))
@@ -76,7 +77,7 @@ def look_up(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
     one key are looked up once, a null URL finds the pages that had none, and an unknown one finds nothing.
     """
     shards = FileSystem(urls.sparkSession, folder).read_json(f"{folder}/{_SHARD_LIST}")["shards"]
-    suffix = _AFTER_ALL if prefix else ""
+    uri, suffix = folder_uri(urls.sparkSession, folder), _AFTER_ALL if prefix else ""
 
     def route(rows: Iterator[dict]) -> Iterator[dict]:
         for key in (url_key(row["url"]) for row in rows):
@@ -84,7 +85,7 @@ def look_up(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
 
     def search(rows: Iterator[dict]) -> Iterator[dict]:
         for shard, asked in groupby(rows, itemgetter("shard")):
-            yield from _search_shard(folder, *shards[shard][2:], (row["key"] for row in asked), suffix)
+            yield from _search_shard(uri, *shards[shard][2:], (row["key"] for row in asked), suffix)
 
     routed = stored(map_rows(urls.select("url"), route, "shard int, key string").distinct(), "lookups")
     return map_rows(routed.orderBy("shard", "key"), search, f"key string, {_PLACE_SCHEMA}")
@@ -95,8 +96,8 @@ def _overlapping(entries: Sequence[Sequence], low: str, high: str) -> range:
     return range(bisect_left(entries, low, key=itemgetter(1)), bisect_right(entries, high, key=itemgetter(0)))
 
 
-def _search_shard(folder: str, name: str, offset: int, length: int, keys: Iterator[str], suffix: str) -> Iterator[dict]:
-    with open_members(folder, name) as member_at:
+def _search_shard(uri: str, name: str, offset: int, length: int, keys: Iterator[str], suffix: str) -> Iterator[dict]:
+    with open_members(uri, name) as member_at:
         directory = json.loads(member_at(offset, length))
 
         @lru_cache(maxsize=2)

@@ -11,12 +11,11 @@ Pairs exist only inside those tasks. Shingles are compared by 64-bit hash and wh
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rillcast.llm.components import FOREST_SCHEMA, Forest, distinct_items, item_classes
@@ -215,15 +214,18 @@ def _search(
     load = stored(queries.groupBy("shard").agg(replicas), "load")
     content = sets.select("node", "copies", "n_shingles", "shingles")
 
-    def tasks(members: DataFrame, replica: Column):
+    def search(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        return _search_shard(similarity, shard, asked)
+
+    def tasks(members: DataFrame, replica: Column) -> GroupedData:
         dealt = members.select("node", "shard").join(load, "shard").select("node", "shard", replica.alias("replica"))
         joined = dealt.join(content, "node")
+        # Renaming gives each side of the cogroup columns of its own.
         return joined.toDF(*joined.columns).groupBy("shard", "replica")
 
     indexed = tasks(placed.where(F.size("index_prefix") > 0), F.explode(F.expr("sequence(0L, replicas - 1)")))
     asking = tasks(queries, F.pmod(F.xxhash64("node"), "replicas"))
-    search = partial(_search_shard, similarity)
-    return indexed.cogroup(asking).applyInArrow(lambda shard, asked: search(shard, asked), FOREST_SCHEMA)
+    return indexed.cogroup(asking).applyInArrow(search, FOREST_SCHEMA)
 
 
 def _search_shard(similarity: _Similarity, shard: pa.Table, queries: pa.Table) -> pa.Table:

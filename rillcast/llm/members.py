@@ -1,28 +1,31 @@
 """Files of concatenated gzip members, which tasks write in a shared folder and read by range."""
 
 import hashlib
-import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from rillcast.storage.filesystem import FileSystem
 
 _GZIP = 16 + zlib.MAX_WBITS
-# The quickest level; higher ones take three times as long to save a tenth of the space.
+# The quickest level; higher ones take much longer and save little.
 _LEVEL = 1
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """Spell a folder out as Spark understands it, so that no task takes a path without a scheme for a local one."""
+    return FileSystem(spark, folder).uri(folder)
 
 
 class MemberWriter:
     """Writes one file in a ``with`` block. It appears whole, under a ``name`` that is a hash of its content."""
 
-    def __init__(self, folder: str, suffix: str):
-        self._files, self._folder = _locate(folder)
+    def __init__(self, uri: str, suffix: str):
+        self._files, self._folder = fs.FileSystem.from_uri(uri)
         self._suffix = suffix
         self._draft = f"{self._folder}/.{uuid.uuid4().hex}"
         self._content_hash = hashlib.sha1(usedforsecurity=False)
@@ -52,8 +55,8 @@ class MemberWriter:
 
 
 @contextmanager
-def open_members(folder: str, name: str) -> Iterator[Callable[[int, int], bytes]]:
+def open_members(uri: str, name: str) -> Iterator[Callable[[int, int], bytes]]:
     """Open a file as a function from a member's offset and length to its content. A damaged member raises."""
-    files, path = _locate(folder)
+    files, path = fs.FileSystem.from_uri(uri)
     with files.open_input_file(f"{path}/{name}") as stream:
         yield lambda offset, length: zlib.decompress(stream.read_at(length, offset), _GZIP)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillcast.llm.expressions import text_or_empty
-from rillcast.llm.members import MemberWriter, open_members
+from rillcast.llm.members import MemberWriter, folder_uri, open_members
 from rillcast.llm.steps import stored
 from rillcast.llm.workers import map_rows
 from rillcast.operators.planning import broadcast_if_small
@@ -76,11 +76,12 @@ def write_archives(
     )
     records = payloads.join(broadcast_if_small(stored(originals, "originals")), "digest", "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    uri = folder_uri(pages.sparkSession, folder)
 
     def write(rows: Iterator[dict]) -> Iterator[dict]:
         for first in rows:
             captures = []
-            with MemberWriter(folder, ".warc.gz") as archive:
+            with MemberWriter(uri, ".warc.gz") as archive:
                 for row in chain([first], rows):
                     offset, length = archive.add(_format_record(**row, date=date))
                     captures.append((target_uri(row["page"]["url"]), offset, length))
@@ -93,10 +94,11 @@ def write_archives(
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Fetch the record at each (file, offset, length), in ``RECORD_SCHEMA``. A revisit's payload is null."""
+    uri = folder_uri(captures.sparkSession, folder)
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         for name, places in groupby(rows, itemgetter("file")):
-            with open_members(folder, name) as member_at:
+            with open_members(uri, name) as member_at:
                 for place in places:
                     yield _parse_record(member_at(place["offset"], place["length"]))
 
