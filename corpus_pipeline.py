@@ -2,8 +2,12 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it kept. Documents have
 doc_id, text, lang, source and n_chars; further columns are carried along, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from rillcast.llm.mixing import mix_sources
 from rillcast.llm.pii import mask_personal_data
 from rillcast.llm.quality_rules import keep_sound_documents
 from rillcast.llm.steps import frees_intermediates, stored
+from rillcast.session import build_session
 from rillcast.sources.captures import load_table
 
 
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
