@@ -91,7 +91,12 @@ def _odd_rows() -> dict[str, list[tuple]]:
             (-1, None, None, None, None, None),
             (-1, None, 3, "a,b", 1.0, "x,y"),
             (-2, None, 3, "null", 1.0, None),
+            (-3, datetime(2024, 1, 2), -1, None, float("nan"), None),
+            (-3, datetime(2024, 1, 2), -2, "view", float("inf"), None),
+            (-4, datetime(2023, 12, 31, 23, 59, 59), 10**9, "view", 2.0, None),
         ],
+        "customer": [(-1, None, None, None, None), (-2, None, -1, None, None)],
+        "nation": [(-1, "", None)],
     }
 
 
