@@ -16,6 +16,7 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
+from rillcast.llm.expressions import text_or_empty
 from rillcast.llm.members import MemberWriter, folder_uri, open_members
 from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.warc import target_uri
@@ -84,10 +85,11 @@ def look_up(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
             yield from ({"shard": shard, "key": key} for shard in _overlapping(shards, key, key + suffix))
 
     def search(rows: Iterator[dict]) -> Iterator[dict]:
-        for shard, asked in groupby(rows, itemgetter("shard")):
-            yield from _search_shard(uri, *shards[shard][2:], (row["key"] for row in asked), suffix)
+        for shard, wanted in groupby(rows, itemgetter("shard")):
+            yield from _search_shard(uri, *shards[shard][2:], (row["key"] for row in wanted), suffix)
 
-    routed = stored(map_rows(urls.select("url"), route, "shard int, key string").distinct(), "lookups")
+    asked = urls.select(text_or_empty("url").alias("url"))
+    routed = stored(map_rows(asked, route, "shard int, key string").distinct(), "lookups")
     return map_rows(routed.orderBy("shard", "key"), search, f"key string, {_PLACE_SCHEMA}")
 
 

@@ -3,14 +3,18 @@
 Leaf i of a word's tree holds ``rank * width + i`` for the pair that starts at symbol i, and each inner node the
 minimum of its children. The root therefore names the leftmost pair of the lowest rank. A merge changes three leaves,
 each at the cost of one path to the root, so a word of n bytes takes O(n log n). Words of like length are merged side
-by side, one tree per row of an array.
+by side, one tree per row of an array; the few words of an unusual length are merged one by one.
 """
 
+from functools import cached_property
+
 import numpy as np
 
 from rillcast.llm.ragged import offsets_of, ranges
 
 _GONE = -1
+# With fewer trees than this, the fixed cost of array operations outweighs their speed.
+_FEWEST_SIDE_BY_SIDE = 24
 
 
 class MergeTable:
@@ -30,6 +34,14 @@ class MergeTable:
         slots = self._keys.searchsorted(keys)
         return np.where(self._keys[slots] == keys, self._ranks[slots], self.no_rank)
 
+    def rank(self, left: int, right: int) -> int:
+        """Return the rank of one pair."""
+        return self._rank_by_key.get(left << 32 | right, self.no_rank)
+
+    @cached_property
+    def _rank_by_key(self) -> dict[int, int]:
+        return dict(zip(self._keys.tolist(), self._ranks.tolist()))
+
 
 def merge_words(symbols: np.ndarray, offsets: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
     """Merge each word's symbols until no mergeable pair remains, and return the ids and their offsets."""
@@ -43,7 +55,10 @@ def merge_words(symbols: np.ndarray, offsets: np.ndarray, table: MergeTable) ->
         cells = ranges(np.arange(len(words)) << depth, lengths[words])
         grid = np.full(len(words) << depth, _GONE, np.int32)
         grid[cells] = merged[source]
-        _merge_grid(grid, depth, table)
+        if len(words) >= _FEWEST_SIDE_BY_SIDE:
+            _merge_grid(grid, depth, table)
+        else:
+            grid = np.concatenate([_merge_alone(row, depth, table) for row in grid.reshape(len(words), -1).tolist()])
         merged[source] = grid[cells]
     remains = merged != _GONE
     return merged[remains], offsets_of(remains)[offsets]
@@ -100,3 +115,31 @@ def _merge_grid(grid: np.ndarray, depth: int, table: MergeTable) -> None:
         trees.update(cells, table.ranks(merged, grid[after]))
         inside = grid[before] != _GONE
         trees.update(before[inside], table.ranks(grid[before[inside]], merged[inside]))
+
+
+def _merge_alone(cells: list[int], depth: int, table: MergeTable) -> list[int]:
+    """Do for one word what :func:`_merge_grid` does for many."""
+    width = len(cells)
+    following, preceding = list(range(1, width + 1)), list(range(-1, width - 1))
+    ranks = map(table.rank, cells, [*cells[1:], _GONE])
+    tree = [0] * width + [rank << depth | cell for cell, rank in enumerate(ranks)]
+    for node in range(width - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+    def update(cell: int, rank: int) -> None:
+        node, value = width + cell, rank << depth | cell
+        while node and tree[node] != value:
+            tree[node] = value
+            node, value = node >> 1, min(value, tree[node ^ 1])
+
+    while (rank := tree[1] >> depth) != table.no_rank:
+        cell = tree[1] & (width - 1)
+        before, gone = preceding[cell], following[cell]
+        after = following[gone]
+        cells[cell], cells[gone] = int(table.results[rank]), _GONE
+        following[cell], preceding[after] = after, cell
+        update(gone, table.no_rank)
+        update(cell, table.rank(cells[cell], cells[after]))
+        if before >= 0:
+            update(before, table.rank(cells[before], cells[cell]))
+    return cells

@@ -1,6 +1,7 @@
 """Byte-pair encoding, against the tokenizers library."""
 
 import hashlib
+import random
 import struct
 
 import pyarrow as pa
@@ -61,6 +62,14 @@ def test_broken_ids_are_decoded_as_far_as_they_can_be(spark, tokenizer, library)
     assert_rows(decode_tokens(rows, tokenizer).select("decoded"), [("",), ("",), ("ab",), ("\ufffd",)])
 
 
+@pytest.mark.parametrize("copies", [1, 60], ids=["one by one", "side by side"])
+def test_ties_go_to_the_leftmost_pair_in_words_of_any_length(library, copies):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("aaaeln", k=length)) for length in (3, 7, 8, 31, 300) for _ in range(copies)]
+    text = " ".join([*words, "a" * 50_001])
+    assert Tokenizer().encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Tokenizer("word_bpe_49k.json")
