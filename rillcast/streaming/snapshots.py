@@ -71,10 +71,13 @@ def last_snapshot(topic: Topic, schema: str = TYPE_COUNTS) -> DataFrame:
     """Return the rows of the newest snapshot that has arrived whole, with each message's ``key`` and ``value``."""
     messages = _messages(topic)
     snapshots = messages.groupBy("writer", "snapshot").agg(
-        F.expr("count(DISTINCT row) >= nvl(max(bigint(size)), 0) AS whole"), F.expr("max(msg_time) AS sent_at")
+        F.expr("count(DISTINCT row) >= nvl(max(bigint(size)), 0) AS whole"),
+        F.expr("unix_micros(min(msg_time)) AS first_sent"),
+        F.expr("unix_micros(max(msg_time)) AS last_sent"),
     )
-    whole = snapshots.where("whole").orderBy(F.desc("sent_at"), F.desc("snapshot"))
-    newest = whole.select("writer", "snapshot").first()
-    writer, snapshot = newest or (None, None)
-    own = messages.where((F.col("writer") == writer) & (F.col("snapshot") == snapshot))
+    whole = snapshots.where("whole").orderBy(F.desc("last_sent"), F.desc("snapshot"))
+    writer, snapshot, first_sent = whole.select("writer", "snapshot", "first_sent").first() or (None, None, 0)
+    # The bound on time lets Parquet skip the earlier history.
+    recent = messages.where(F.col("msg_time") >= F.timestamp_micros(F.lit(first_sent)))
+    own = recent.where((F.col("writer") == writer) & (F.col("snapshot") == snapshot))
     return _rows(own, schema).drop("writer", "snapshot")
