@@ -8,6 +8,7 @@ negative ones. A logistic curve then turns a text's highest margins into a proba
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's ``margins`` of words, and the logistic coefficients of :func:`_pooled_margins`."""
+    """The machine's ``margins`` of words, and the logistic coefficients of :func:`_pooled_margins`. It pickles."""
 
     margins: Memo | None
     coefficients: np.ndarray
@@ -100,6 +101,10 @@ def _spelled_out(is_letter: np.ndarray, offsets: np.ndarray) -> list[tuple[int,
     return [(at, min(at + _WINDOW, stop)) for start, stop in runs for at in range(start, stop, _WINDOW // 2)]
 
 
+def _margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
+    return pa.array(machine.margins(words))
+
+
 def _pooled_margins(margins_of: Memo, texts: pa.Array) -> np.ndarray:
     """Return for each text a constant, its highest word margins, and the root of its share of positive margins."""
     words = plain_words(texts)
@@ -127,7 +132,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         toxic, total = sample.selectExpr("nvl(sum(weight * label), 0)", "nvl(sum(weight), 0)").first()
         return ToxicityModel(None, np.log([(toxic + 0.5) / (total - toxic + 1)]))
     machine = _fit_machine(suspects, clean_words, training)
-    margins = Memo(lambda words: pa.array(machine.margins(words)))
+    margins = Memo(partial(_margins, machine))
 
     def pool(texts: pa.Array) -> pa.Array:
         rows = _pooled_margins(margins, texts)

@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers, by held-out accuracy. The insults and the junk are made up for these tests."""
 
+import pickle
 import random
 from collections import Counter
 from itertools import combinations
@@ -50,6 +51,7 @@ def test_a_machine_trained_on_sentences_sees_through_gaps_and_inserted_character
     training = [sentence(n, *draw.sample(INSULTS, n % 2)) for n in range(400)]
     labels = frame(spark, [(n, n % 2) for n in range(400)], "doc_id bigint, label int")
     model = fit_toxicity_model(documents(spark, training), labels, Training(landmarks=128, passes=2))
+    model = pickle.loads(pickle.dumps(model))
 
     disguised = ["IDIOT!", "s.t.u.p.i.d", "i d i o t", "stuupid", "worthlxess", "pa7thetic"]
     toxic = [sentence(500 + n, insult) for n, insult in enumerate(disguised)]
