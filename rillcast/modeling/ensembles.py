@@ -15,7 +15,7 @@ from rillcast.modeling.frame import FIT, VALIDATION, TrainingFrame
 from rillcast.modeling.metrics import RMSE
 from rillcast.modeling.parallel import map_concurrently
 from rillcast.modeling.search import Search, baseline_rmse, search_models
-from rillcast.operators.moments import Moments, moments_of, pooled
+from rillcast.operators.moments import Moments, moments_of
 from rillcast.operators.splitting import HOLDOUT, TRAIN
 from rillcast.session import report_frame
 
@@ -47,8 +47,8 @@ def stack_models(search: Search) -> PipelineModel:
     best = {card.candidate.family: card for card in reversed(search.cards)}
     members = {f"{family}_prediction": search.model(card).fitted for family, card in best.items()}
     average = weighted_sum(members, [1 / len(members)] * len(members))
-    if parts := moments_of(average.transform(search.frame.part(VALIDATION)), [*members, "label"]):
-        intercept, weights = non_negative_blend(pooled(parts))
+    if withheld := moments_of(average.transform(search.frame.part(VALIDATION)), [*members, "label"]):
+        intercept, weights = non_negative_blend(withheld)
         return weighted_sum(members, weights, intercept)
     return average
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillcast.functions.columns import quoted
 from rillcast.functions.numbers import parse_numbers
 from rillcast.modeling.frame import labelled_numbers
-from rillcast.operators.moments import Moments, moments_by, moments_of, observed_means, pooled, pooled_with_means
+from rillcast.operators.moments import Moments, Observed, moments_by, moments_of, observed_means, pooled_with_means
 from rillcast.operators.planning import computed_once
 from rillcast.operators.splitting import TRAIN
 from rillcast.session import report_frame
@@ -86,13 +86,9 @@ def ridge_cross_validation(
     """
     fold = F.when(F.col("split") == TRAIN, F.pmod(key, folds))
     parts = moments_by(labelled_numbers(df, label, features, key), [*features, "label"], fold)
-    holdout = parts.pop(None, [])
-    numbers = sorted(parts)
-    training = [part for number in numbers for part in parts[number]]
-    rotations = [
-        ([part for number in numbers if number != left_out for part in parts[number]], parts[left_out])
-        for left_out in numbers
-    ]
+    holdout = [parts.pop(None)] if None in parts else []
+    training = [parts[number] for number in sorted(parts)]
+    rotations = [([part for part in training if part is not left_out], [left_out]) for left_out in training]
     scores = [
         (candidate, float(penalty), _ridge_rmse(rotations, penalty), _ridge_rmse([(training, holdout)], penalty))
         for candidate, penalty in enumerate(penalties, 1)
@@ -103,7 +99,7 @@ def ridge_cross_validation(
     return report_frame(df.sparkSession, ranked, schema)
 
 
-def _ridge_rmse(trials: Sequence[tuple[list[Moments], list[Moments]]], penalty: float) -> float | None:
+def _ridge_rmse(trials: Sequence[tuple[list[Observed], list[Observed]]], penalty: float) -> float | None:
     """Fit the first rows of each trial and pool the errors on the second; None if no trial has both."""
     squares = count = 0
     for fitted, tested in trials:
@@ -121,8 +117,7 @@ def elastic_net_path(
     """Fit the training rows once per penalty, and report the standardised coefficients and the objective."""
     numbers = labelled_numbers(df, label, features).where(F.col("split") == TRAIN)
     rows = []
-    if parts := moments_of(numbers, [*features, "label"]):
-        train = pooled_with_means(parts)
+    if train := moments_of(numbers, [*features, "label"]):
         for step, penalty in enumerate(penalties, 1):
             l1, l2 = penalty * l1_share, penalty * (1 - l1_share)
             model = fit_linear(train, l2, l1)
@@ -139,11 +134,11 @@ def yearly_backtest(
     """Test on each year of ``day`` a ridge model fitted to the years just before it. Only complete rows count."""
     columns = [*features, label]
     numbers = complete_numbers(df, columns, F.year(day).alias("_year"))
-    years = {year: pooled(parts) for year, parts in sorted(moments_by(numbers, columns, F.col("_year")).items())}
+    years = moments_by(numbers, columns, F.col("_year"))
     rows = []
-    for year, test in years.items():
+    for year in sorted(years):
         if history := [years[earlier] for earlier in range(year - history_years, year) if earlier in years]:
-            train = pooled(history)
+            train, test = pooled_with_means(history), pooled_with_means([years[year]])
             baseline = float(np.sqrt(test.covariance[-1, -1] + (test.mean[-1] - train.mean[-1]) ** 2))
             rows.append((year, train.count, test.count, fit_linear(train, penalty).rmse(test), baseline))
     schema = "test_year int, n_train bigint, n_test bigint, rmse double, baseline_rmse double"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillcast.modeling.linear import LinearModel, complete_numbers, fit_linear
-from rillcast.operators.moments import Moments, moments_by, pooled
+from rillcast.operators.moments import Moments, moments_by, pooled_with_means
 from rillcast.session import report_frame
 from rillcast.storage.commits import CommitFolder, Delivery
 from rillcast.streaming.jobs import AVAILABLE_NOW, Job, Trigger
@@ -53,7 +53,7 @@ class StreamingRidge:
         periods = moments_by(numbers, self._columns, F.col("_period"))
         if not periods:
             return True
-        batch = pooled(part for period in sorted(periods) for part in periods[period])
+        batch = pooled_with_means([periods[period] for period in sorted(periods)])
         before = self._seen()
         seen = before + batch if before else batch
         prior_rmse = fit_linear(before, self._penalty).rmse(batch) if before else None

@@ -6,8 +6,9 @@ of their union. So any number of folds, years or penalties costs the same single
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,20 +16,10 @@ from pyspark.sql import functions as F
 
 from rillcast.functions.columns import quoted
 
-# Rows are summarised per pattern of missing columns, of which there can be two to the power of this.
-_MAX_COLUMNS = 12
-
-# Sums of products lose digits when a column lies far from zero for its spread. If its variance is below this
-# share of its squared mean, the table is summarised again, centred.
-_LEAST_RELATIVE_VARIANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class Moments:
-    """Statistics of ``count`` rows. ``scatter`` sums the products of their deviations from ``mean``.
-
-    A column that is missing in these rows has NaN for its mean and bounds.
-    """
+    """Statistics of ``count`` rows. ``scatter`` sums the products of their deviations from ``mean``."""
 
     count: int
     mean: np.ndarray
@@ -36,10 +27,6 @@ class Moments:
     low: np.ndarray
     high: np.ndarray
 
-    @property
-    def present(self) -> np.ndarray:
-        return ~np.isnan(self.mean)
-
     @property
     def varies(self) -> np.ndarray:
         """Tell which columns are not constant. Unlike a computed variance, this is exact."""
@@ -64,11 +51,6 @@ class Moments:
             np.maximum(self.high, other.high),
         )
 
-    def filled(self, values: np.ndarray) -> "Moments":
-        """Return the statistics that these rows would have if missing columns held ``values``."""
-        mean, low, high = (np.where(self.present, own, values) for own in (self.mean, self.low, self.high))
-        return replace(self, mean=mean, low=low, high=high)
-
     def to_json(self) -> dict:
         return {field.name: np.asarray(getattr(self, field.name)).tolist() for field in fields(self)}
 
@@ -77,7 +59,31 @@ class Moments:
         return cls(**{name: value if name == "count" else np.array(value) for name, value in saved.items()})
 
 
-Groups = dict[object, list[Moments]]
+@dataclass(frozen=True)
+class Observed:
+    """Statistics of ``count`` rows that have gaps, from which follow their moments under any way of filling those.
+
+    Entry [i, j] of each matrix is of the rows that have both columns: their number, the mean of column i, and the
+    covariance. The bounds are NaN for a column that no row has.
+    """
+
+    count: int
+    pair_counts: np.ndarray
+    pair_means: np.ndarray
+    pair_covariances: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def filled(self, values: np.ndarray) -> Moments:
+        """Return the statistics that these rows would have if their gaps held ``values``."""
+        # Measured from the fill values, a gap is zero and adds nothing to any sum.
+        offsets = self.pair_means - values[:, None]
+        sums = np.diag(self.pair_counts * offsets)
+        scatter = self.pair_counts * (self.pair_covariances + offsets * offsets.T) - np.outer(sums, sums) / self.count
+        used = np.where(np.diag(self.pair_counts) < self.count, values, np.nan)
+        low, high = np.fmin(self.low, used), np.fmax(self.high, used)
+        mean = np.where(low < high, values + sums / self.count, low)
+        return Moments(self.count, mean, scatter * np.outer(low < high, low < high), low, high)
 
 
 def pooled(parts: Iterable[Moments]) -> Moments:
@@ -85,63 +91,50 @@ def pooled(parts: Iterable[Moments]) -> Moments:
     return reduce(Moments.__add__, parts)
 
 
-def observed_means(parts: Sequence[Moments]) -> np.ndarray:
+def observed_means(parts: Sequence[Observed]) -> np.ndarray:
     """Return each column's mean over the rows that have it, or 0 if none do."""
-    sums = sum(part.count * np.nan_to_num(part.mean) for part in parts)
-    counts = sum(part.count * part.present for part in parts)
+    sums = sum(np.diag(part.pair_counts * part.pair_means) for part in parts)
+    counts = sum(np.diag(part.pair_counts) for part in parts)
     # Held within the bounds, the mean of a constant column is exactly its value, and filling keeps it constant.
     low, high = np.fmin.reduce([part.low for part in parts]), np.fmax.reduce([part.high for part in parts])
     return np.where(counts > 0, np.clip(sums / np.maximum(counts, 1), low, high), 0)
 
 
-def pooled_with_means(parts: Sequence[Moments], means: np.ndarray | None = None) -> Moments:
-    """Add up parts after filling their missing columns with ``means``, by default their own observed ones."""
+def pooled_with_means(parts: Sequence[Observed], means: np.ndarray | None = None) -> Moments:
+    """Add up parts after filling their gaps with ``means``, by default their own observed ones."""
     means = observed_means(parts) if means is None else means
     return pooled(part.filled(means) for part in parts)
 
 
-def moments_by(df: DataFrame, columns: Sequence[str], group: Column) -> Groups:
-    """Summarise numeric ``columns`` for each value of ``group``, one part per pattern of missing columns.
+def moments_by(df: DataFrame, columns: Sequence[str], group: Column) -> dict[object, Observed]:
+    """Summarise numeric ``columns`` for each value of ``group``, by one aggregate per pair of columns.
 
     The summaries are fetched, so ``group`` must have few values by construction, as a fold or a year has.
     """
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"at most {_MAX_COLUMNS} columns can be summarised together")
-    groups = _summarize(df, columns, group, np.zeros(len(columns)))
-    if parts := [part for own in groups.values() for part in own]:
-        whole = pooled_with_means(parts)
-        if (whole.varies & (np.diag(whole.covariance) < _LEAST_RELATIVE_VARIANCE * whole.mean**2)).any():
-            return _summarize(df, columns, group, whole.mean)
-    return groups
-
-
-def moments_of(df: DataFrame, columns: Sequence[str]) -> list[Moments]:
-    """Summarise a whole table, one part per pattern of missing columns."""
-    return moments_by(df, columns, F.lit(0)).get(0, [])
-
-
-def _summarize(df: DataFrame, columns: Sequence[str], group: Column, origin: np.ndarray) -> Groups:
-    """Sum the values and their products, measured from ``origin``. That is several times quicker than ``covar_pop``."""
-    size, names = len(columns), [quoted(name) for name in columns]
-    values = [f"({name} - {shift!r}D)" if shift else name for name, shift in zip(names, origin.tolist())]
-    upper = np.triu_indices(size)
-    arrays = [
-        [f"min({name})" for name in names],
-        [f"max({name})" for name in names],
-        [f"sum({value})" for value in values],
-        [f"sum({values[i]} * {values[j]})" for i, j in zip(*upper)],
-    ]
-    pattern = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(names)))
-    summaries = df.groupBy(pattern.alias("pattern"), group.alias("group")).agg(
-        F.count("*"), *(F.expr(f"array({', '.join(array)})") for array in arrays)
+    size, values = len(columns), [f"double({quoted(name)})" for name in columns]
+    pairs = [(i, j, values[i], values[j]) for i, j in combinations_with_replacement(range(size), 2)]
+    # A last pair of constants counts all rows.
+    cells = ("({} AS i, {} AS j, {} AS x, {} AS y)".format(*pair) for pair in [*pairs, (size, size, "0D", "0D")])
+    summaries = (
+        df.select(group.alias("group"), F.expr(f"inline(array({', '.join(cells)}))"))
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("group", "i", "j")
+        .agg(F.count("*"), F.avg("x"), F.avg("y"), F.covar_pop("x", "y"), F.min("x"), F.max("x"))
     )
 
-    groups = defaultdict(list)
-    for _, value, count, *found in sorted(summaries.collect(), key=lambda row: row.pattern):
-        low, high, sums, packed = (np.array(array, dtype=float) for array in found)
-        products = np.empty((size, size))
-        products[upper] = products.T[upper] = packed
-        varies = low < high
-        scatter = np.where(np.outer(varies, varies), products - np.outer(sums, sums) / count, 0)
-        groups[value].append(Moments(count, np.where(varies, origin + sums / count, low), scatter, low, high))
-    return dict(groups)
+    tables = defaultdict(lambda: np.zeros((size + 1, size + 1, 5)))
+    for value, i, j, count, mean_i, mean_j, *rest in summaries.collect():
+        tables[value][i, j], tables[value][j, i] = (count, mean_i, *rest), (count, mean_j, *rest)
+
+    def observed(table: np.ndarray) -> Observed:
+        counts, means, covariances, *bounds = np.moveaxis(table[:-1, :-1], 2, 0)
+        low, high = (np.where(np.diag(counts) > 0, np.diag(bound), np.nan) for bound in bounds)
+        return Observed(int(table[-1, -1, 0]), counts, means, covariances, low, high)
+
+    return {value: observed(table) for value, table in tables.items()}
+
+
+def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments | None:
+    """Summarise a whole table with its gaps filled by the columns' means; None if it has no rows."""
+    parts = list(moments_by(df, columns, F.lit(0)).values())
+    return pooled_with_means(parts) if parts else None

@@ -8,7 +8,7 @@ from rillcast.modeling.frame import prepare_training_frame
 from rillcast.modeling.linear import fit_linear, line_per_group
 from rillcast.modeling.logistic import logistic_fit
 from rillcast.modeling.weather import SNOW_FEATURES
-from rillcast.operators.moments import moments_of, pooled_with_means
+from rillcast.operators.moments import moments_of
 from rillcast.operators.profiling import feature_drift, pairwise_correlations
 from rillcast.plans import linear, sql
 from tests.builders import frame
@@ -44,7 +44,7 @@ def rms(errors) -> float:
 
 def moments(spark, rows, schema):
     df = frame(spark, rows, schema).repartition(3)
-    return pooled_with_means(moments_of(df, df.columns))
+    return moments_of(df, df.columns)
 
 
 def test_ridge_cross_validation(spark, data_dir, days):
@@ -122,6 +122,16 @@ def test_constant_features_drop_out_and_large_offsets_cost_no_precision(spark):
     assert model.rmse(rows) < 1e-2
 
 
+def test_moments_of_many_columns_are_those_of_the_rows_with_their_gaps_filled(spark):
+    random = np.random.default_rng(0)
+    values = np.where(random.random((80, 20)) < 0.2, np.nan, random.normal(1e6, size=(80, 20)))
+    schema = ", ".join(f"c{n} double" for n in range(20))
+    found = moments(spark, np.where(np.isnan(values), None, values).tolist(), schema)
+    filled = np.where(np.isnan(values), np.nanmean(values, axis=0), values)
+    assert found.count == 80 and found.mean == pytest.approx(filled.mean(axis=0), abs=1e-8)
+    assert found.covariance == pytest.approx(np.cov(filled.T, bias=True), abs=1e-8)
+
+
 def test_a_blend_never_takes_a_negative_weight(spark):
     a, b = np.random.default_rng(1).normal(size=(2, 400))
     rows = moments(spark, zip(a, b, a, 5 + 2 * a - b), "a double, b double, twin double, y double")
