@@ -62,17 +62,17 @@ class Pieces:
 class Lattice:
     """All ways to cut each of a batch of words, with a space before it, into pieces.
 
-    Each word has a vertex before every byte and one after the last. The recursions advance through all words at once.
+    Each word has a vertex before every byte and one after the last. All paths pass through the vertices that no piece
+    spans, so the stretches between these joints are independent, and the recursions advance through all of them at
+    once. That keeps scripts without spaces quick, in which a whole text is one word.
     """
 
     def __init__(self, words: pa.Array, pieces: Pieces, probabilities: np.ndarray):
         spelling, offsets = string_bytes(words)
-        self._lengths = np.diff(offsets) + 1
-        self._firsts = offsets[:-1] + 2 * np.arange(len(words))
-        self._lasts = self._firsts + self._lengths
-        byte_after = np.full(len(spelling) + 2 * len(words), -1, np.int16)
-        byte_after[self._firsts] = ord(" ")
-        byte_after[ranges(self._firsts + 1, self._lengths - 1)] = spelling
+        self._offsets = offsets + 2 * np.arange(len(offsets))
+        byte_after = np.full(self._offsets[-1], -1, np.int16)
+        byte_after[self._offsets[:-1]] = ord(" ")
+        byte_after[ranges(self._offsets[:-1] + 1, np.diff(offsets))] = spelling
 
         # arcs[k][v] is the node that spells the k + 1 bytes before vertex v.
         arcs = []
@@ -89,6 +89,17 @@ class Lattice:
         padded = np.append(probabilities, 0.0)
         self._log_weights = np.log(padded, out=np.full(len(padded), _IMPOSSIBLE), where=padded > 0)
 
+        longest = np.zeros(len(byte_after), np.int64)
+        for length, nodes in enumerate(self._arcs, 1):
+            longest[padded[nodes] > 0] = length
+        vertices = np.arange(len(byte_after))
+        earliest_origin = np.minimum.accumulate((vertices - longest)[::-1])[::-1]
+        self._is_joint = np.append(earliest_origin[1:] >= vertices[:-1], True)
+        joints = np.flatnonzero(self._is_joint)
+        inside = byte_after[joints[:-1]] >= 0
+        self._firsts, self._lengths = joints[:-1][inside], np.diff(joints)[inside]
+
+        # The log-weight of all paths to each vertex from the joint before it.
         self._forward = np.zeros(len(byte_after))
         for vertices, _, _, terms in self._steps(range(1, self._lengths.max() + 1)):
             largest = terms.max(axis=0)
@@ -102,19 +113,21 @@ class Lattice:
             vertices = firsts[np.searchsorted(lengths, depth) :] + depth
             nodes = self._arcs[:depth, vertices]
             origins = vertices - np.arange(1, len(nodes) + 1)[:, None]
-            yield vertices, origins, nodes, self._forward[origins] + self._log_weights[nodes]
+            terms = self._log_weights[nodes]
+            terms[: depth - 1] += self._forward[origins[: depth - 1]]
+            yield vertices, origins, nodes, terms
 
     def log_probabilities(self) -> np.ndarray:
         """Return the natural logarithm of each word's marginal probability."""
-        return self._forward[self._lasts]
+        return np.add.reduceat(self._forward * self._is_joint, self._offsets[:-1])
 
     def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         """Return how often each piece is expected to be used, if each word occurs ``counts`` times."""
-        flow, shares = np.zeros(len(self._forward)), np.zeros(self._arcs.shape)
-        flow[self._lasts] = counts
+        flow = np.where(self._is_joint, np.repeat(counts, np.diff(self._offsets)), 0.0)
+        shares = np.zeros(self._arcs.shape)
         for vertices, origins, _, terms in self._steps(range(self._lengths.max(), 0, -1)):
             share = flow[vertices] * np.exp(terms - self._forward[vertices])
-            flow[origins] += share
+            flow[origins] += share * ~self._is_joint[origins]
             shares[: len(share), vertices] = share
         used = shares > 0
         return np.bincount(self._arcs[used], shares[used], len(self._log_weights) - 1)

@@ -77,15 +77,15 @@ def plain_words(texts: pa.Array) -> Words:
     extra: list[str] = []
     firsts, counts = np.arange(len(plain)), (lengths > 0).astype(np.int64)
     for code in np.flatnonzero(lengths > _WINDOW).tolist():
-        word = plain[code].as_py()
-        windows = [word[start : start + _WINDOW] for start in range(0, len(word) - _WINDOW // 2, _WINDOW // 2)]
+        windows = _windows(plain[code].as_py())
         firsts[code], counts[code] = len(plain) + len(extra), len(windows)
         extra += windows
     firsts, counts = firsts[words.codes], counts[words.codes]
 
     for start, stop in _spelled_out(lengths[words.codes] == 1, words.offsets):
-        firsts[start] = len(plain) + len(extra)
-        extra.append("".join(plain.take(words.codes[start:stop]).to_pylist()))
+        windows = _windows("".join(plain.take(words.codes[start:stop]).to_numpy(zero_copy_only=False)))
+        firsts[start : start + len(windows)] = len(plain) + len(extra) + np.arange(len(windows))
+        extra += windows
 
     chosen = ranges(firsts, counts)
     used = np.bincount(chosen, minlength=len(plain) + len(extra)) > 0
@@ -94,11 +94,14 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(spellings.dictionary, codes, offsets_of(counts)[words.offsets])
 
 
+def _windows(word: str) -> list[str]:
+    return [word[start : start + _WINDOW] for start in range(0, max(len(word) - _WINDOW // 2, 1), _WINDOW // 2)]
+
+
 def _spelled_out(is_letter: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
-    """Find the runs of one-letter words within a text, and cut long ones into overlapping windows."""
+    """Find the runs of one-letter words within a text."""
     pattern, flags = re.compile(b"\x01" * _SPELLED_OUT_LETTERS + b"\x01*"), is_letter.tobytes()
-    runs = (run.span() for text in zip(offsets[:-1], offsets[1:]) for run in pattern.finditer(flags, *text))
-    return [(at, min(at + _WINDOW, stop)) for start, stop in runs for at in range(start, stop, _WINDOW // 2)]
+    return [run.span() for text in zip(offsets[:-1], offsets[1:]) for run in pattern.finditer(flags, *text)]
 
 
 def _margins(machine: KernelMachine, words: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ def segmentations(word: bytes):
 
 
 def test_forward_and_backward_sums_cover_all_segmentations():
-    pieces, words = Pieces.from_weights(WEIGHTS), ["ababab", "a", "béba", "😀", "abab"]
+    pieces, words = Pieces.from_weights(WEIGHTS), ["ababab", "a", "bébabxab", "😀", "abab"]
     lattice, uses = Lattice(pa.array(words), pieces, pieces.prior), Counter()
     for count, (word, found) in enumerate(zip(words, lattice.log_probabilities()), 1):
         ways = list(segmentations(f" {word}".encode()))
