@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillcast.functions.columns import quoted
@@ -131,15 +131,23 @@ def _turn(epoch: Column, seed: int) -> Column:
 
 def _stopping_points(ledger: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Return for each source with a partial pass the ``stop``: the first (turn, draw) that exceeds the remainder."""
-    placed = _with_blocks(ledger, plan.where("remainder > 0")).withColumn("turn", _turn(F.col("whole_passes"), seed))
-
-    def first_over_budget(rows: DataFrame, key: str, *carried: str) -> DataFrame:
-        totals = rows.groupBy("source", "remainder", key, *carried).agg(F.sum("n_tokens").alias("size"))
-        key_range = F.shiftright(key, 64 - _RANGE_BITS)
-        summed = over_preceding(totals, ["source"], [key], key_range, {"before": (F.sum, F.col("size"))})
-        left = summed.withColumn("remainder", F.expr("remainder - nvl(before, 0)"))
-        return left.where("remainder >= 0 AND remainder < size").select("source", "remainder", key, *carried)
-
-    last_blocks = broadcast_if_small(stored(first_over_budget(placed, "turn"), "blocks"))
-    in_last_block = placed.drop("remainder").join(last_blocks, ["source", "turn"])
-    return first_over_budget(in_last_block, "draw", "turn").select("source", F.struct("turn", "draw").alias("stop"))
+    placed = _with_blocks(ledger.where("n_tokens > 0"), plan.where("remainder > 0"))
+    placed = placed.withColumn("turn", _turn(F.col("whole_passes"), seed))
+    size, overruns = F.sum("n_tokens").alias("size"), "remainder >= 0 AND remainder < size"
+
+    blocks, turn_range = placed.groupBy("source", "remainder", "turn").agg(size), F.shiftright("turn", 64 - _RANGE_BITS)
+    summed = over_preceding(blocks, ["source"], ["turn"], turn_range, {"before": (F.sum, F.col("size"))})
+    last_blocks = summed.withColumn("remainder", F.expr("remainder - nvl(before, 0)")).where(overruns)
+    last_blocks = broadcast_if_small(stored(last_blocks.select("source", "turn", "remainder"), "blocks"))
+
+    # One block is left of each source, and it has no more documents than tokens.
+    in_block = Window.partitionBy("source").orderBy("draw")
+    return (
+        placed.drop("remainder")
+        .join(last_blocks, ["source", "turn"])
+        .groupBy("source", "remainder", "turn", "draw")
+        .agg(size)
+        .withColumn("remainder", F.col("remainder") + F.col("size") - F.sum("size").over(in_block))
+        .where(overruns)
+        .select("source", F.struct("turn", "draw").alias("stop"))
+    )
