@@ -112,5 +112,5 @@ def decode_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    decode = batch_function(docs.sparkSession, lambda ids: shared.value.decode(ids), "string")
+    decode = batch_function(docs.sparkSession, lambda ids: shared.value.decode(ids), "string", cheap=True)
     return docs.withColumn("decoded", decode("token_ids"))

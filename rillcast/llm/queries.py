@@ -73,7 +73,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_tokens(encode_texts(_documents(spark, data_dir), tokenizer), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_function(spark, _sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        batch_function(spark, _sha256_of_ids, "string", cheap=True)("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -71,16 +71,24 @@ def map_batches(
 
 
 def batch_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, max_size: int = BATCH_BYTES
+    spark: SparkSession,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    max_size: int = BATCH_BYTES,
+    cheap: bool = False,
 ) -> Callable[[Column | str], Column]:
-    """Turn a function of an array of strings or lists into a column function."""
+    """Turn a function of an array of strings or lists into a column function.
+
+    The optimizer may copy a ``cheap`` function into each expression that uses its result, and lets several share a
+    Python worker. Any other runs once per row, in a worker of its own.
+    """
     prepare_workers(spark)
 
     def run(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(values[rows]) for rows in bounded_slices(values, max_size)])
 
-    # The optimizer would otherwise copy the call into each expression and filter that uses its result.
-    return F.arrow_udf(run, result_type).asNondeterministic()
+    function = F.arrow_udf(run, result_type)
+    return function if cheap else function.asNondeterministic()
 
 
 def map_rows(df: DataFrame, compute: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_the_report_has_the_digests_of_whole_texts_and_encodes_once(spark, tmp_p
     assert_rows(report, [(n, *digests(text or "")) for n, text in enumerate(texts)])
     report.explain()
     plan = capsys.readouterr().out
-    assert plan.count("makeValid") == 1 and "Exchange" not in plan
+    assert plan.count("makeValid") == 1 and plan.count("ArrowEvalPython") == 2 and "Exchange" not in plan
 
 
 def test_broken_ids_are_decoded_as_far_as_they_can_be(spark, tokenizer, library):
