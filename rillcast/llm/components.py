@@ -2,6 +2,8 @@
 
 No task emits its links. It reports a ``Forest``: for each item, a root that it is connected to and its number of
 links. The forests of all tasks are then merged into connected components on the cluster.
+
+A ``core`` is a set of items that are known to be connected, so that a search may skip the pairs within it.
 """
 
 import math
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 
 from rillcast.llm.steps import stored
 from rillcast.llm.workers import prepare_workers
+from rillcast.operators.planning import broadcast_if_small
 
 FOREST_SCHEMA = "node long, parent long, n_links long"
 EDGES_PER_TASK = 1_000_000
+NO_CORE = -1
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -92,6 +96,18 @@ def distinct_items(rows: DataFrame, id_column: str, *payload: str) -> DataFrame:
     return stored(folded.withColumn("node", F.monotonically_increasing_id()), "items")
 
 
+def core_forest(members: DataFrame) -> DataFrame:
+    """Link the items (node, copies, crowd) of each crowd with each other, as a forest whose parents name the cores."""
+    members = stored(members.select("node", "copies", "crowd"), "cores")
+    totals = stored(members.groupBy("crowd").agg(F.min("node").alias("parent"), F.sum("copies").alias("size")), "sizes")
+    return members.join(broadcast_if_small(totals), "crowd").selectExpr("node", "parent", "size - copies AS n_links")
+
+
+def with_cores(items: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add each item's ``core`` from a :func:`core_forest`, or ``NO_CORE``."""
+    return items.join(cores.select("node", F.col("parent").alias("core")), "node", "left").fillna(NO_CORE, "core")
+
+
 def item_classes(items: DataFrame, forests: DataFrame) -> DataFrame:
     """Return (fingerprint, component_id, n_links) for :func:`distinct_items`, whose copies link with each other."""
     forests = stored(forests, "forests")

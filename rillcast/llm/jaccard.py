@@ -3,9 +3,11 @@
 1. A screen sets aside the documents that have too many shingles of their own to link with anything.
 2. Equal sets are folded into one.
 3. Each set's rarest shingles form its prefix. Two sets can link only if their prefixes meet.
-4. The sets are dealt into shards of bounded size, similar ones together, and each set is sent as a query to the
-   shards that its prefix meets.
-5. A task indexes one shard and answers a bounded share of its queries with DivideSkip.
+4. In a crowd of near copies too large for a shard, those close to its centre form a core. Their distance from the
+   centre proves their links, so the pairs within a core are never searched.
+5. The sets are dealt into shards of bounded size, similar ones together, and each set is sent as a query to the
+   shards that its prefix meets, except those of its own core.
+6. A task indexes one shard and answers a bounded share of its queries with DivideSkip.
 
 Pairs exist only inside those tasks. Shingles are compared by 64-bit hash and whole sets by 128-bit hash.
 """
@@ -18,15 +20,28 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from rillcast.llm.components import FOREST_SCHEMA, Forest, distinct_items, item_classes
+from rillcast.llm.components import (
+    FOREST_SCHEMA,
+    NO_CORE,
+    Forest,
+    core_forest,
+    distinct_items,
+    item_classes,
+    with_cores,
+)
 from rillcast.llm.divide_skip import InvertedIndex
 from rillcast.llm.expressions import text_or_empty
 from rillcast.llm.ragged import list_array, list_values, offsets_of
 from rillcast.llm.shingles import shingle_sets
 from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.workers import map_batches
+from rillcast.operators.planning import broadcast_if_small
 
 SHARD_SHINGLES = 200_000
+# Each core numbers its shards for itself, as do the sets outside all cores.
+_SHARD = ["core", "shard"]
+# The most shards that one row of the routing directory lists.
+_PAGE_SHARDS = 4096
 
 
 def _ceil_div(numerator: int | Column, denominator: int) -> int | Column:
@@ -58,10 +73,24 @@ class _Similarity:
         """Two linked sets share, among their screened hashes, at least a fifth of the smaller set."""
         return n > 0 and self.screened(n) - n_private >= _ceil_div(self.overlap(n), 5)
 
+    def strain(self, shingles: Column, centre: Column) -> Column:
+        """Weigh the shingles of ``centre`` that a set lacks, and those that it adds."""
+        n_shared = F.size(F.array_intersect(shingles, centre)).cast("long")
+        n_own, n_centre = F.size(shingles).cast("long"), F.size(centre).cast("long")
+        return 100 * n_centre + self.percent * n_own - (100 + self.percent) * n_shared
+
+    def slack(self, centre: Column) -> Column:
+        """Two sets link if their strains add up to no more than this. The centre's own strain is 0."""
+        return (100 - self.percent) * F.size(centre).cast("long")
+
 
 @frees_intermediates
 def jaccard_classes(
-    docs: DataFrame, shingle_size: int = 5, percent: int = 80, shard_shingles: int = SHARD_SHINGLES
+    docs: DataFrame,
+    shingle_size: int = 5,
+    percent: int = 80,
+    shard_shingles: int = SHARD_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Return (doc_id, n_shingles, component_id, n_links) for each row of ``docs`` (doc_id, text).
 
@@ -71,7 +100,8 @@ def jaccard_classes(
 
     A null text or one without words has no shingles and no links. Repeated rows are copies that link with each other.
     A null doc_id links like any other but names no component. Other columns are ignored, and no rows give no rows.
-    ``shard_shingles`` sizes the tasks and never changes the result.
+    ``shard_shingles`` sizes the tasks and never changes the result. Without ``count_links`` there is no n_links, and
+    the same classes are found with less work on large groups of near copies.
     """
     if shingle_size < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_size must be positive, and percent between 1 and 100")
@@ -81,12 +111,14 @@ def jaccard_classes(
     linkable = rows.where("fingerprint IS NOT NULL")
     sets = distinct_items(linkable, "doc_id", "n_shingles", "shingles")
 
-    placed = stored(_with_shards(stored(_prefixes(sets, similarity), "prefixes"), shard_shingles), "shards")
+    prefixes = stored(_prefixes(sets, similarity), "prefixes")
+    cores = core_forest(_core_members(sets, prefixes, similarity, shard_shingles, count_links))
+    placed = stored(_with_shards(with_cores(prefixes, cores), shard_shingles), "shards")
     queries = stored(_queries(placed, similarity), "queries")
-    classes = item_classes(sets, _search(sets, placed, queries, similarity, shard_shingles))
+    classes = item_classes(sets, _search(sets, placed, queries, similarity, shard_shingles).union(cores))
 
     alone = rows.where("fingerprint IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    columns = ["doc_id", "n_shingles", "component_id", "n_links"]
+    columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else [])]
     return linkable.join(classes, "fingerprint").select(columns).union(alone.select(columns))
 
 
@@ -96,7 +128,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int =
 
     Of rows that repeat both doc_id and text, one stays. Rows with a null doc_id are dropped only as such repeats.
     """
-    classes = jaccard_classes(docs, shingle_size, percent)
+    classes = jaccard_classes(docs, shingle_size, percent, count_links=False)
     leads = F.expr("bool_or(doc_id IS NULL OR doc_id = component_id) AS leads")
     by_id = classes.groupBy(F.col("doc_id").alias("id")).agg(leads, F.count("*").alias("n_rows"))
     exceptions = stored(by_id.where("NOT leads OR n_rows > 1"), "duplicates").alias("exception")
@@ -175,34 +207,75 @@ def _prefixes(sets: DataFrame, similarity: _Similarity) -> DataFrame:
     )
 
 
+def _core_members(
+    sets: DataFrame, prefixes: DataFrame, similarity: _Similarity, shard_shingles: int, all_linked: bool
+) -> DataFrame:
+    """Return (node, copies, crowd) for the sets near the centre of a crowd, which is an anchor that overfills a shard.
+
+    A crowd's consensus is the shingles that most of its sets hold, so it is at most twice their mean size. Sets within
+    half the slack of it are ``all_linked`` with each other. If they need only be connected, the centre is the set
+    nearest to the consensus, and all that link with it belong.
+    """
+    crowds = prefixes.groupBy("anchor").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("load"))
+    crowds = broadcast_if_small(stored(crowds.where(F.col("load") > shard_shingles), "crowds"))
+
+    def with_shingles(chosen: DataFrame) -> DataFrame:
+        return sets.join(broadcast_if_small(stored(chosen, "chosen")), "node")
+
+    majority = (
+        with_shingles(prefixes.join(crowds, "anchor").select("node", "n_sets", F.col("anchor").alias("crowd")))
+        .select("crowd", "n_sets", F.explode("shingles").alias("shingle"))
+        .groupBy("crowd", "n_sets", "shingle")
+        .count()
+        .where("2 * count > n_sets")
+    )
+    majority = stored(majority, "consensus")
+    # A near copy that lacks the crowd's anchor has another shingle of the consensus for its own.
+    homes = majority.groupBy(F.col("shingle").alias("anchor")).agg(F.expr("max_by(crowd, (n_sets, crowd)) AS crowd"))
+    homes = broadcast_if_small(stored(homes, "homes"))
+    members = with_shingles(prefixes.join(homes, "anchor").select("node", "crowd"))
+
+    def around(centres: DataFrame) -> DataFrame:
+        return members.join(broadcast_if_small(stored(centres, "centres")), "crowd")
+
+    strain, slack = similarity.strain(F.col("shingles"), F.col("centre")), similarity.slack(F.col("centre"))
+    measured = around(majority.groupBy("crowd").agg(F.collect_list("shingle").alias("centre")))
+    if all_linked:
+        return measured.where(2 * strain <= slack)
+    nearest = with_shingles(measured.groupBy("crowd").agg(F.min_by("node", strain).alias("node")))
+    return around(nearest.select("crowd", F.col("shingles").alias("centre"))).where(strain <= slack)
+
+
 def _with_shards(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
-    """Deal sets into shards by their anchor, salting an anchor whose sets would overfill a shard."""
+    """Deal sets into shards by their core or else their anchor, salting one whose sets would overfill a shard."""
+    prefixes = prefixes.withColumn("anchor", F.when(F.col("core") == NO_CORE, F.col("anchor")).otherwise(0))
     needed = F.ceil(F.sum("n_shingles") / shard_shingles)
     n_shards = prefixes.select(needed).first()[0] or 1
-    crowded = stored(prefixes.groupBy("anchor").agg(needed.alias("salts")).where("salts > 1"), "anchors")
+    crowded = stored(prefixes.groupBy("core", "anchor").agg(needed.alias("salts")).where("salts > 1"), "anchors")
     salt = F.pmod(F.xxhash64("node"), F.coalesce("salts", F.lit(1)))
     shard = F.pmod(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)) + salt, F.lit(n_shards))
-    return prefixes.join(crowded, "anchor", "left").withColumn("shard", shard).drop("anchor", "salts")
+    return prefixes.join(crowded, ["core", "anchor"], "left").withColumn("shard", shard).drop("anchor", "salts")
 
 
 def _queries(placed: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Return (node, n_shingles, shard) for each shard in which a set may have a partner that is no larger."""
+    """Return (node, n_shingles, core, shard) for each shard beyond a set's core that may hold a partner no larger."""
     directory = (
-        placed.select("shard", "n_shingles", F.explode("index_prefix").alias("shingle"))
-        .groupBy("shingle", "shard")
+        placed.select(*_SHARD, "n_shingles", F.explode("index_prefix").alias("shingle"))
+        .groupBy("shingle", *_SHARD)
         .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
-        .groupBy("shingle")
+        .groupBy("shingle", "core", F.expr(f"shard div {_PAGE_SHARDS} AS page"))
         .agg(F.collect_list(F.struct("shard", "smallest", "largest")).alias("holders"))
     )
     size = F.col("n_shingles")
     fitting = F.filter("holders", lambda held: (held.smallest <= size) & (held.largest >= similarity.overlap(size)))
     return (
-        placed.select("node", "n_shingles", F.explode("query_prefix").alias("shingle"))
+        placed.select("node", "n_shingles", F.col("core").alias("own"), F.explode("query_prefix").alias("shingle"))
         .join(stored(directory, "directory"), "shingle")
-        .select("node", "n_shingles", F.sort_array(fitting.shard).alias("shards"))
-        .groupBy("node", "n_shingles")
+        .where((F.col("own") == NO_CORE) | (F.col("own") != F.col("core")))
+        .select("node", "n_shingles", "core", "page", F.sort_array(fitting.shard).alias("shards"))
+        .groupBy("node", "n_shingles", "core", "page")
         .agg(F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards"))
-        .select("node", "n_shingles", F.explode("shards").alias("shard"))
+        .select("node", "n_shingles", "core", F.explode("shards").alias("shard"))
     )
 
 
@@ -211,14 +284,14 @@ def _search(
 ) -> DataFrame:
     """Run the queries. A shard with many of them is replicated, and each replica takes a share."""
     replicas = F.ceil(F.sum("n_shingles") / (2 * shard_shingles)).alias("replicas")
-    load = stored(queries.groupBy("shard").agg(replicas), "load")
+    load = stored(queries.groupBy(*_SHARD).agg(replicas), "load")
     content = sets.select("node", "copies", "n_shingles", "shingles")
 
     def search(shard: pa.Table, asked: pa.Table) -> pa.Table:
         return _search_shard(similarity, shard, asked)
 
     def tasks(members: DataFrame, replica: Column) -> GroupedData:
-        dealt = members.select("node", "shard").join(load, "shard").select("node", "shard", replica.alias("replica"))
+        dealt = members.select("node", *_SHARD).join(load, _SHARD).select("node", *_SHARD, replica.alias("replica"))
         joined = dealt.join(content, "node")
         # Renaming gives each side of the cogroup columns of its own.
         return joined.toDF(*joined.columns).groupBy("shard", "replica")

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rillcast.llm import divide_skip
+from rillcast.llm import divide_skip, jaccard
 from rillcast.llm.components import connected_components
 from rillcast.llm.jaccard import drop_near_duplicates, jaccard_classes
 from rillcast.llm.ragged import offsets_of
@@ -59,6 +59,36 @@ def test_classes_and_links_are_exact_across_many_small_shards(spark):
     assert_rows(classes, all_pairs(ids, texts))
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_keep_their_links_with_each_other_and_with_outsiders(spark, monkeypatch, count_links):
+    monkeypatch.setattr(jaccard, "_PAGE_SHARDS", 2)
+    base = prose(0, 200)
+    sibling = f"{' '.join(base.split()[20:])} {prose(1, 20)}"
+    texts = [
+        *(edited(base, seed, seed % 8) for seed in range(120)),
+        *(edited(sibling, seed, seed % 3) for seed in range(40)),
+        *(edited(prose(2, 200), seed // 2, 1) for seed in range(40)),
+    ]
+    expected = [row if count_links else row[:3] for row in all_pairs(list(range(len(texts))), texts)]
+    assert_rows(jaccard_classes(documents(spark, texts), shard_shingles=1500, count_links=count_links), expected)
+
+
+@pytest.mark.parametrize(("edits", "count_links"), [(2, True), (4, False)])
+def test_the_pairs_of_a_close_crowd_are_not_searched(spark, monkeypatch, edits, count_links):
+    search, asked = jaccard._search, []
+
+    def counting_search(sets, placed, queries, *settings):
+        asked.append(queries.count())
+        return search(sets, placed, queries, *settings)
+
+    monkeypatch.setattr(jaccard, "_search", counting_search)
+    base = prose(0, 200)
+    docs = documents(spark, [base, *(edited(base, seed, edits) for seed in range(400))])
+    classes = jaccard_classes(docs, shard_shingles=1500, count_links=count_links)
+    assert_rows(classes.drop("doc_id", "n_shingles").distinct(), [(0, 400) if count_links else (0,)])
+    assert asked == [0]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     first, second = prose(0, 200), prose(1)
     rows = [(5, first), (3, edited(first, 0, 1)), (7, second), (7, second), (8, None), (9, None), (None, prose(2))]
