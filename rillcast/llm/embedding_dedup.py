@@ -5,7 +5,8 @@ The cosine of the code with another vector, divided by the factor, is an unbiase
 vectors, with a known error bound. Only the pairs that the bound cannot rule out are computed exactly.
 
 To stay below quadratic time, a large group is dealt into cells several times over, by bands of further sign bits, and
-only the vectors of one cell are compared. A crowded cell is cut into tiles, all of which are compared.
+only the vectors of one cell are compared. A crowded cell is cut into tiles. Its vectors within half the threshold
+angle of its centre form a core: they all link, by the triangle inequality, so only their other pairs are compared.
 """
 
 import math
@@ -14,10 +15,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillcast.llm.components import FOREST_SCHEMA, Forest, distinct_items, item_classes
+from rillcast.llm.components import (
+    FOREST_SCHEMA,
+    NO_CORE,
+    Forest,
+    core_forest,
+    distinct_items,
+    item_classes,
+    with_cores,
+)
+from rillcast.llm.expressions import indexes, let
 from rillcast.llm.ragged import list_array, list_values, offsets_of, ranges, string_bytes
 from rillcast.llm.steps import frees_intermediates, stored
 from rillcast.llm.workers import map_batches
@@ -25,6 +35,9 @@ from rillcast.operators.planning import broadcast_if_small
 
 _BATCH_COORDINATES = 2**19
 _QUERY_ROWS = 256
+_CELL = ["group_id", "band", "cell"]
+# A core's rim is drawn this far inside, in cosine, so that rounding cannot admit a pair below the threshold.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -102,7 +115,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     )
     linkable = rows.where("fingerprint IS NOT NULL")
     items = distinct_items(linkable, "vec_id", "group", "embedding")
-    classes = item_classes(items, _compare_cells(stored(_encode(items, search), "codes"), search))
+    coded = stored(_encode(items, search), "codes")
+    cores = core_forest(_core_members(coded, search))
+    classes = item_classes(items, _compare_cells(with_cores(coded, cores), search).union(cores))
 
     alone = rows.where("fingerprint IS NULL").withColumns({"n_links": F.lit(0), "component_id": F.col("vec_id")})
     columns = ["vec_id", "n_links", "component_id", F.expr("nvl(vec_id = component_id, false) AS kept")]
@@ -139,18 +154,67 @@ def _encode(items: DataFrame, search: Search) -> DataFrame:
     return map_batches(sized, encode, schema, "embedding", _BATCH_COORDINATES)
 
 
+def _in_cells(coded: DataFrame) -> DataFrame:
+    return coded.select("*", F.posexplode("cells").alias("band", "cell"))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _direction(vector: Column) -> Column:
+    """Scale a vector to length 1 without overflow. The coordinates of a zero vector become null."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda divisor: F.transform(values, lambda x: F.try_divide(x, divisor)))
+
+    vector = vector.cast("array<double>")
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return let(scaled, lambda scaled: divided(scaled, F.sqrt(_dot(scaled, scaled))))
+
+
+def _core_members(coded: DataFrame, search: Search) -> DataFrame:
+    """Return (node, copies, crowd) for the vectors near the mean direction of their fullest cell, if it is crowded."""
+    crowded = _in_cells(coded).groupBy(*_CELL).count().where(F.col("count") > search.tile_size)
+    homes = _in_cells(coded).join(broadcast_if_small(stored(crowded, "crowds")), _CELL)
+    homes = stored(homes.groupBy("node").agg(F.max(F.struct("count", *_CELL)).alias("crowd")), "homes")
+    members, direction = coded.join(broadcast_if_small(homes), "node"), _direction(F.col("embedding"))
+    centres = (
+        members.select("crowd", F.posexplode(direction))
+        .groupBy("crowd", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("crowd")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("totals"))
+        .select("crowd", _direction(F.col("totals")).alias("centre"))
+    )
+    inside = _dot(direction, F.col("centre")) >= math.cos(math.acos(search.threshold) / 2) + _CORE_MARGIN
+    return members.join(broadcast_if_small(stored(centres, "centres")), "crowd").where(inside)
+
+
 def _compare_cells(coded: DataFrame, search: Search) -> DataFrame:
-    """Cut each cell into tiles, and let a task compare each tile with itself and with each other one."""
-    cell = ["group_id", "band", "cell"]
-    members = coded.select("*", F.posexplode("cells").alias("band", "cell"))
-    crowded = members.groupBy(*cell).agg(F.ceil(F.count("*") / search.tile_size).alias("tiles")).where("tiles > 1")
-    tiles = F.coalesce("tiles", F.lit(1))
+    """Cut each cell into tiles, and let a task compare each tile with itself and with each other one.
+
+    The largest core of a crowded cell gets tiles of its own, which are compared only with the remaining, loose tiles.
+    """
+    members, in_core = _in_cells(coded), F.when(F.col("core") != NO_CORE, F.col("count"))
+    crowded = (
+        members.groupBy(*_CELL, "core")
+        .count()
+        .groupBy(*_CELL)
+        .agg(F.sum("count").alias("size"), F.max(in_core).alias("n_main"), F.max_by("core", in_core).alias("main"))
+        .where(F.col("size") > search.tile_size)
+    )
+    core_tiles = F.ceil(F.expr("nvl(n_main, 0)") / search.tile_size)
+    loose_tiles = F.ceil(F.expr("nvl(size, 1) - nvl(n_main, 0)") / search.tile_size)
+    in_main, draw = F.col("core") == F.col("main"), F.xxhash64("node")
+    tile = F.when(in_main, loose_tiles + F.pmod(draw, core_tiles)).otherwise(F.pmod(draw, loose_tiles))
     return (
-        members.join(broadcast_if_small(stored(crowded, "cells")), cell, "left")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+        members.join(broadcast_if_small(stored(crowded, "cells")), _CELL, "left")
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(indexes(loose_tiles + F.when(in_main, 0).otherwise(core_tiles))))
+        .drop("size", "n_main", "main")
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .groupBy(*cell, "low", "high")
+        .groupBy(*_CELL, "low", "high")
         .applyInArrow(lambda vectors: _compare_tiles(vectors, search), FOREST_SCHEMA)
     )
 
@@ -158,7 +222,7 @@ def _compare_cells(coded: DataFrame, search: Search) -> DataFrame:
 def _compare_tiles(vectors: pa.Table, search: Search) -> pa.Table:
     """Link the vectors of one tile with those of another, or of the same. A pair counts in the first band it shares."""
     vectors = vectors.combine_chunks().to_batches()[0]
-    nodes, tiles, factors = (vectors[name].to_numpy() for name in ("node", "tile", "factor"))
+    nodes, cores, tiles, factors = (vectors[name].to_numpy() for name in ("node", "core", "tile", "factor"))
     band, low, high = (vectors[name][0].as_py() for name in ("band", "low", "high"))
     units = _unit(list_values(vectors["embedding"])[0].reshape(len(nodes), -1))
     codes = string_bytes(vectors["code"])[0].reshape(len(nodes), -1)
@@ -172,6 +236,7 @@ def _compare_tiles(vectors: pa.Table, search: Search) -> pa.Table:
     for start in range(0, len(asking), _QUERY_ROWS):
         queries = asking[start : start + _QUERY_ROWS]
         undecided = estimate_cosines(codes[coded], factors[coded], units[queries], search.seed) >= lowest_estimate
+        undecided &= (cores[queries, None] != cores[coded]) | (cores[coded] == NO_CORE)
         if low == high:
             undecided &= nodes[queries, None] < nodes[coded]
         row, column = np.nonzero(undecided)

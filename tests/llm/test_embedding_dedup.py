@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from rillcast.llm import embedding_dedup
 from rillcast.llm.embedding_dedup import Search, binary_codes, estimate_cosines, near_duplicate_vectors
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -52,6 +53,30 @@ def test_links_and_components_are_those_of_all_cosines_with_a_crowded_cell(spark
     assert_rows(near_duplicate_vectors(with_clashing_columns(frame(spark, rows, EMBEDDINGS)), search), expected)
 
 
+def test_close_crowds_keep_all_links_while_only_pairs_across_them_are_compared(spark, monkeypatch):
+    compare, compared = embedding_dedup._compare_cells, []
+
+    def counting_compare(coded, search):
+        forests = compare(coded, search)
+        compared.append(forests.groupBy().sum("n_links").first()[0])
+        return forests
+
+    monkeypatch.setattr(embedding_dedup, "_compare_cells", counting_compare)
+    random = np.random.default_rng(3)
+    first, far = unit(random.normal(size=(2, 1, 24)))
+    neighbour = partners_at(0.975, first, random)
+    crowds = [(first, 0.998, 300), (neighbour, 0.998, 100), (first, 0.98, 20), (far, 0.997, 300)]
+    units = np.vstack([partners_at(cosine, centre.repeat(size, axis=0), random) for centre, cosine, size in crowds])
+    linked = (units @ units.T >= 0.98) & ~np.eye(len(units), dtype=bool)
+    roots = smallest_reachable(range(len(units)), {n: set(np.flatnonzero(r).tolist()) for n, r in enumerate(linked)})
+
+    rows = [(n, (vector * 10.0 ** (n % 5 * 100 - 200)).tolist(), 0) for n, vector in enumerate(units)]
+    search = Search(recall=1 - 1e-9, cell_size=16, tile_size=64)
+    found = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS.replace("float", "double")), search)
+    assert_rows(found, [(n, int(linked[n].sum()), root, n == root) for n, root in enumerate(roots)])
+    assert 0 < compared[0] < linked.sum() / 5
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(2)
     bases = unit(random.normal(size=(4000, 64)))
