@@ -13,7 +13,6 @@ from rillcast.functions.times import DAY, HOUR, MINUTE, micros, micros_between,
 from rillcast.operators.ordered import over_earlier_positions, over_preceding, with_positions
 from rillcast.operators.parsing import RECORD_ID
 from rillcast.operators.quantiles import approximate_quantiles
-from rillcast.session import materialize
 
 LATENESS_LIMITS = {"over_10_minutes": 10 * MINUTE, "over_1_hour": HOUR, "over_1_day": DAY}
 DELAY_PERCENTS = (50, 95, 99)
@@ -38,7 +37,7 @@ def merge_cells(cells: DataFrame, *keys: str) -> DataFrame:
 
 def sessions(cells: DataFrame, gap: timedelta) -> DataFrame:
     """Group cells of width ``gap``, by id and type, into sessions that end at a pause longer than ``gap``."""
-    pieces = materialize(_sessions_within_blocks(cells, gap), "session-pieces")
+    pieces = _sessions_within_blocks(cells, gap)
     return (
         pieces.join(_continuations(pieces, gap), ["id", "start"], "left")
         .groupBy("id", F.coalesce("inherited", "start").alias("session_start"))

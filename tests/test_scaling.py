@@ -1,6 +1,7 @@
 """The shape of the work: what is read, what is shuffled, and how a dominant key is spread."""
 
 import re
+from datetime import timedelta
 from unittest.mock import MagicMock
 
 import pytest
@@ -10,7 +11,7 @@ from rillcast.operators.counting import top_per_group
 from rillcast.operators.ordered import number_rows, over_preceding
 from rillcast.operators.parsing import timed_events
 from rillcast.operators.quantiles import approximate_quantiles
-from rillcast.operators.timelines import lateness_by_type
+from rillcast.operators.timelines import activity_cells, lateness_by_type, sessions
 from rillcast.plans import counts, parsing, reading, tables, timelines, windows
 from rillcast.session import session_defaults, workspace
 from rillcast.sources.captures import captured_topic, load_table
@@ -77,6 +78,15 @@ def test_reports_neither_pair_all_rows_nor_force_a_broadcast(spark, data_dir, as
     assert not re.search("Cartesian|Broadcast|Python", explain(plan(spark, data_dir)))
 
 
+def test_a_session_spans_many_blocks_without_a_scratch_table(spark):
+    gap = timedelta(minutes=10)
+    events = spark.range(1000).selectExpr("'hub' AS id", "'Door' AS type", "timestamp_seconds(id * 600) AS date_time")
+    found = sessions(activity_cells(events, gap, "id", "type"), gap)
+    assert found.inputFiles() == []
+    spans = found.selectExpr("unix_seconds(session_start) AS start", "unix_seconds(session_end) AS end", "events")
+    assert_rows(spans, [(0, 599_400, 1000)])
+
+
 def test_the_lag_report_pairs_only_the_names_of_readers_and_partitions(spark, data_dir, as_if_large, explain):
     plan = explain(reading.reader_lag(spark, data_dir))
     assert not re.search("Broadcast|Python|collect_list", plan)
