@@ -294,7 +294,7 @@ def _search(
         dealt = members.select("node", *_SHARD).join(load, _SHARD).select("node", *_SHARD, replica.alias("replica"))
         joined = dealt.join(content, "node")
         # Renaming gives each side of the cogroup columns of its own.
-        return joined.toDF(*joined.columns).groupBy("shard", "replica")
+        return joined.toDF(*joined.columns).groupBy(*_SHARD, "replica")
 
     indexed = tasks(placed.where(F.size("index_prefix") > 0), F.explode(F.expr("sequence(0L, replicas - 1)")))
     asking = tasks(queries, F.pmod(F.xxhash64("node"), "replicas"))

@@ -73,6 +73,14 @@ def test_crowds_keep_their_links_with_each_other_and_with_outsiders(spark, monke
     assert_rows(jaccard_classes(documents(spark, texts), shard_shingles=1500, count_links=count_links), expected)
 
 
+def test_links_count_once_when_a_core_and_its_outsiders_have_the_same_shard_numbers(spark):
+    base = prose(0, 200)
+    # The core alone needs three shards, as do all texts together, so it has every shard number.
+    texts = [*(edited(base, seed, 1) for seed in range(60)), *(edited(base, seed, 3) for seed in range(60, 68))]
+    classes = jaccard_classes(documents(spark, texts), shard_shingles=5000)
+    assert_rows(classes, all_pairs(list(range(len(texts))), texts))
+
+
 @pytest.mark.parametrize(("edits", "count_links"), [(2, True), (4, False)])
 def test_the_pairs_of_a_close_crowd_are_not_searched(spark, monkeypatch, edits, count_links):
     search, asked = jaccard._search, []
