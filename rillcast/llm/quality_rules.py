@@ -28,6 +28,8 @@ _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\-""")
 _PLAIN = r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _SYMBOLS = r"#*$%&|<>"
 _WINDOW = 3
+# The standard tag for several languages at once.
+_ALL_LANGUAGES = "mul"
 
 
 @dataclass(frozen=True)
@@ -64,26 +66,26 @@ def apply_rules(
     """Return for each row of ``docs`` (text, lang) a struct ``doc`` of the columns in ``keep``, and the findings.
 
     These are n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (too short or repetitive),
-    char_distance, word_distance and kept. Distances lie between 0 and 1 and are taken to the nearest reference, so a
-    wrong or null ``lang`` does no harm. Unless given, the references are fitted to ``docs``.
+    char_distance, word_distance and kept. Distances lie between 0 and 1 and are taken to the nearest reference among
+    the document's own language and those in ``common_words``. Tags such as EN and en-US count as en. Unless given,
+    references are fitted to every language of ``docs`` that is large enough, or else one to all documents together.
 
-    A null text is empty, has no distances and fails. A document whose language has no reference has no distances
-    either, and only the base rules judge it. Repeated rows get the same verdict, and no rows give no rows.
+    Where a language has no reference, characters are compared with the nearest of all, and words only by the total
+    share of common ones. If it has no list either, nothing tells its usual words, and word_distance is null.
+
+    A null text is empty, has no distances and fails. A corpus too small for any reference has no distances either,
+    and only the base rules judge it. Repeated rows get the same verdict, and no rows give no rows.
     """
     bins = sorted({word for words in common_words.values() for word in words})
     doc = F.struct(*map(quoted, docs.columns if keep is None else keep)).alias("doc")
-    profiles = _profiles(docs.select(doc, "lang", text_or_empty().alias("text")), bins)
+    lang = _language(F.col("lang"), [*common_words, *(references or ())]).alias("lang")
+    profiles = _profiles(docs.select(doc, lang, text_or_empty().alias("text")), bins)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     profiles = profiles.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
     profiles = stored(profiles, "profiles")
     if references is None:
-        references = fit_references(profiles.where(F.col("lang").isin(list(common_words))), rules.min_reference_docs)
-
-    judged = (F.col("n_words") > 0) & (F.col("lang").isNull() | F.col("lang").isin(list(references)))
-
-    def nearest(counts: str, shares: list[list[float]]) -> Column:
-        distances = [jensen_shannon_distance(F.col(counts), reference) for reference in shares]
-        return F.when(judged, F.array_min(F.array(*distances).cast("array<double>")))
+        together, min_docs = profiles.withColumn("lang", F.lit(_ALL_LANGUAGES)), rules.min_reference_docs
+        references = fit_references(profiles, min_docs) or fit_references(together, min_docs)
 
     def beyond(distance: str, limit: float) -> Column:
         widened = F.sqrt(limit**2 + F.try_divide(F.lit(rules.noise), "n_words"))
@@ -91,8 +93,7 @@ def apply_rules(
 
     diverges = beyond("char_distance", rules.max_char_distance) | beyond("word_distance", rules.max_word_distance)
     return (
-        profiles.withColumn("char_distance", nearest("char_counts", [r.char_shares for r in references.values()]))
-        .withColumn("word_distance", nearest("word_counts", [r.word_shares for r in references.values()]))
+        profiles.withColumns(_distances(references, list(common_words)))
         .withColumn("kept", ~F.col("base_failed") & ~diverges)
         .drop("lang", "family", "char_counts", "word_counts")
     )
@@ -121,13 +122,11 @@ def fit_references(profiles: DataFrame, min_docs: int) -> dict[str, Reference]:
         F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY letters) AS low"),
         F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY letters) AS high"),
     )
-    typical = F.lit(False)
-    for lang, _, low, high in quartiles.where(F.col("size") >= min_docs).collect():
-        typical |= (F.col("lang") == lang) & F.col("letters").between(low, high)
 
     # Sums of decimals do not depend on the order of the rows.
     means = (
-        families.where(typical)
+        families.join(F.broadcast(quartiles.where(F.col("size") >= min_docs)), "lang")
+        .where("letters BETWEEN low AND high")
         .select("lang", F.size("char").alias("classes"), F.posexplode(F.concat("char", "word")))
         .groupBy("lang", "classes", "pos")
         .agg(F.avg(F.col("col").cast("decimal(18, 12)")).cast("double").alias("share"))
@@ -137,20 +136,57 @@ def fit_references(profiles: DataFrame, min_docs: int) -> dict[str, Reference]:
     return {lang: Reference(shares[:classes], shares[classes:]) for lang, classes, shares in sorted(means.collect())}
 
 
-def jensen_shannon_distance(counts: Column, reference: Sequence[float]) -> Column:
+def jensen_shannon_distance(counts: Column, reference: Sequence[float] | Column) -> Column:
     """The square root of the Jensen-Shannon divergence, in bits, between a non-empty histogram and given shares."""
 
     def term(p: Column, q: Column) -> Column:
         return sum(F.when(x > 0, x * F.log(2 * x / (p + q))).otherwise(0.0) for x in (p, q))
 
-    shares = F.expr(f"array({', '.join(f'{float(share)!r}D' for share in reference)})")
+    shares = reference if isinstance(reference, Column) else _doubles(reference)
     nats = F.aggregate(F.zip_with(_shares(counts), shares, term), F.lit(0.0), lambda total, x: total + x)
     return F.sqrt(F.greatest(nats / (2 * math.log(2)), F.lit(0.0)))
 
 
+def _language(tag: Column, known: list[str]) -> Column:
+    """Reduce a tag that is not ``known`` as it stands to its first part in lower case. A blank tag is null."""
+    primary = F.lower(F.regexp_extract(tag, r"[^\s_-]+", 0))
+    return F.when(tag.isin(known), tag).when(primary != "", primary)
+
+
+def _distances(references: Mapping[str, Reference], listed: list[str]) -> dict[str, Column]:
+    """Give a profile's char_distance and word_distance. The ``listed`` languages are those with common words."""
+    lang, chars, words = F.col("lang"), F.col("char_counts"), F.col("word_counts")
+    rows = (F.struct(F.lit(name), _doubles(r.char_shares), _doubles(r.word_shares)) for name, r in references.items())
+    every = F.array(*rows).cast("array<struct<lang: string, chars: array<double>, words: array<double>>>")
+    # An unlisted language has hardly any common words, so its reference would excuse keyword lists in the others.
+    fitting = F.filter(every, lambda reference: reference.lang.isin(listed) | (reference.lang == lang))
+    has_reference = lang.isin(list(references))
+
+    def nearest(counts: Column, candidates: Column) -> Column:
+        distances = F.transform(candidates, lambda shares: jensen_shannon_distance(counts, shares))
+        return F.when(F.col("n_words") > 0, F.array_min(distances))
+
+    def common_and_other(counts: Column) -> Column:
+        return F.array(_total(F.slice(counts, 1, F.size(counts) - 1)), F.element_at(counts, -1))
+
+    by_word = nearest(words, fitting.words)
+    by_total = nearest(common_and_other(words), F.transform(fitting.words, common_and_other))
+    return {
+        "char_distance": nearest(chars, F.when(has_reference, fitting.chars).otherwise(every.chars)),
+        "word_distance": F.when(has_reference | lang.isNull(), by_word).when(lang.isin(listed), by_total),
+    }
+
+
+def _doubles(values: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
+
+
 def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
-    return let(total, lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
+    return let(_total(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
 
 
 def _profiles(texts: DataFrame, bins: Sequence[str]) -> DataFrame:

@@ -21,6 +21,19 @@ def base_counts(text: str) -> tuple:
     return *counts, len(words) < 50 or 100 * repeated > 50 * len(words)
 
 
+def cyrillic(text: str) -> str:
+    latin, letters = "abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопщрстувшжыз"
+    return text.translate(str.maketrans(latin + latin.upper(), letters + letters.upper()))
+
+
+def long_words(seed: int) -> str:
+    return " ".join(word for word in prose(seed, 900).split() if len(word) > 5)
+
+
+def assert_only_sound_stay(spark, sound: list[tuple], junk: list[tuple]) -> None:
+    assert_rows(keep_sound_documents(frame(spark, sound + junk, "text string, lang string")), sound)
+
+
 def test_base_counts_are_exact(spark):
     draw, parts = random.Random(0), ["a ", "A ", "b ", "é😀", "\n", "\n", "\r", "\x0b", "\u00a0", "#|", "c "]
     texts = ["".join(draw.choices(parts, k=draw.randrange(120))) for _ in range(400)]
@@ -34,16 +47,43 @@ def test_base_counts_are_exact(spark):
 
 def test_junk_goes_and_prose_stays_even_when_copies_of_junk_are_the_majority(spark):
     sound = [(prose(seed, 60 + 10 * seed), "en") for seed in range(30)]
-    sound += [(prose(30), None), (" ".join(f"слово{n}" for n in range(60)), "ru")]
+    sound += [(prose(30), None), (cyrillic(prose(31, 60)), "ru")]
+    # The junk is made up for this test. A quarter of the numbered list is digits, which no tag excuses.
+    numbered = [(" ".join(f"слово{n}" for n in range(60)), lang) for lang in ("ru", "en", None)]
     keywords = " ".join(word for word in prose(40, 900).split() if len(word) > 5)
     junk = [prose(41, 200).upper(), keywords, None, *[prose(42, 200).replace(" ", " ### ")] * 100]
-    rows = [(n, text, lang, None, None) for n, (text, lang) in enumerate(sound + [(text, "en") for text in junk])]
+    tagged = sound + numbered + [(text, "en") for text in junk]
+    rows = [(n, text, lang, None, None) for n, (text, lang) in enumerate(tagged)]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     kept = keep_sound_documents(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("text", "lang"), sound)
 
 
+def test_a_tag_without_a_reference_is_judged_by_the_nearest(spark):
+    german = {"the": "der", "of": "von", "and": "und", "to": "zu", "a": "ein", "is": "ist", "that": "das", "it": "die"}
+    sound = [(prose(seed, 200), "en") for seed in range(12)] + [(prose(12), "en-US"), (cyrillic(prose(13, 200)), "ru")]
+    sound += [(" ".join(german.get(word, word) for word in prose(14, 400).split()), "de")]
+    # The corrupted texts are made up for this test.
+    corrupted = [prose(20, 200).upper(), prose(21, 200).replace(" ", " ### ")]
+    junk = [(text, lang) for text in corrupted for lang in ("it", "EN", "en-US", "de", "")]
+    assert_only_sound_stay(spark, sound, junk + [(long_words(22), lang) for lang in ("EN", "en_GB", "de")])
+
+
+def test_a_language_without_a_word_list_gets_a_reference_that_excuses_no_other(spark):
+    unspaced = [cyrillic(prose(seed, 900)).replace(" ", "").replace(".", "。、。、。、。、 ") for seed in range(20, 32)]
+    sound = [(prose(seed, 200), "en") for seed in range(12)] + [(text, "xx") for text in unspaced]
+    # The language and the corrupted texts are made up for this test.
+    junk = [(cyrillic(prose(40, 200)).upper(), "xx"), (long_words(41), "en"), (long_words(42), None)]
+    assert_only_sound_stay(spark, sound, junk)
+
+
+def test_languages_too_small_for_a_reference_share_one(spark):
+    sound = [(prose(seed, 200), ("en", "it", None)[seed % 3]) for seed in range(18)]
+    # The corrupted texts are made up for this test.
+    assert_only_sound_stay(spark, sound, [(prose(20, 200).upper(), lang) for lang in ("en", "it", None)])
+
+
 def test_the_distance_runs_from_equal_to_disjoint(spark):
     distances = [jensen_shannon_distance(F.lit(counts), [1.0, 0.0]) for counts in ([5, 0], [3, 3], [0, 2])]
     assert spark.range(1).select(*distances).first() == pytest.approx((0, 0.311278**0.5, 1))
