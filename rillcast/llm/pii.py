@@ -156,7 +156,8 @@ def personal_spans(
 
     def find(whole: Column) -> Column:
         proposals = F.array(*(_propose(whole, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
-        spans = F.flatten(F.transform(F.filter(proposals, lambda proposal: F.size(proposal.valid) > 0), _locate))
+        matched = F.filter(proposals, lambda proposal: F.size(proposal.valid) > 0)
+        spans = F.flatten(F.transform(matched, lambda proposal: _locate(whole, proposal)))
         confident = F.filter(spans, lambda span: span.score >= min_score)
         fields = ("kind", "start", "end", "score")
         return F.transform(F.sort_array(confident), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
@@ -169,19 +170,14 @@ def masked(text: ColumnOrName, spans: Column) -> Column:
     """Replace each of the :func:`personal_spans` by its kind, as in ``<EMAIL>``; overlapping ones go as one."""
     text = as_column(text)
 
-    # Cutting a UTF-8 string takes time in proportion to the position, whereas UTF-32 is cut at once.
     def rebuild(found: Column, reach: Column, wide: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:
-            before = F.substr(wide, 4 * reach[i] + 1, 4 * (span.start - reach[i]))
-            return F.when(span.start >= reach[i], F.concat(narrow(before), F.lit("<"), F.upper(span.kind), F.lit(">")))
+            before = _between(wide, reach[i], span.start)
+            return F.when(span.start >= reach[i], F.concat(before, F.lit("<"), F.upper(span.kind), F.lit(">")))
 
-        rest = narrow(F.substr(wide, 4 * F.element_at(reach, -1) + 1))
+        rest = _narrow(F.substr(wide, 4 * F.element_at(reach, -1) + 1))
         return F.concat_ws("", F.transform(found, piece), rest)
 
-    def narrow(wide: Column) -> Column:
-        # The added space keeps a leading U+FEFF from being taken for a byte order mark.
-        return F.substr(F.decode(F.concat(F.encode(F.lit(" "), "UTF-32"), wide), "UTF-32"), F.lit(2))
-
     def mask(found: Column) -> Column:
         reaches, encoded = running(found.end, F.greatest), F.encode(text_or_empty(text), "UTF-32")
         rebuilt = let(reaches, lambda reach: let(encoded, lambda wide: rebuild(found, reach, wide)))
@@ -204,6 +200,16 @@ def mask_personal_data(
     return docs.withColumn("text", masked("text", personal_spans("text", recognizers, min_score)))
 
 
+def _narrow(wide: Column) -> Column:
+    # The added space keeps a leading U+FEFF from being taken for a byte order mark.
+    return F.substr(F.decode(F.concat(F.encode(F.lit(" "), "UTF-32"), wide), "UTF-32"), F.lit(2))
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """Cut a string out of UTF-32 bytes. Cutting UTF-8 would take time in proportion to the position."""
+    return _narrow(F.substr(wide, 4 * start + 1, 4 * (end - start)))
+
+
 def _any_word(words: Sequence[str]) -> Column:
     choices = "|".join(rf"\Q{word}\E" for word in words) or "(?!)"
     return F.lit(rf"(?iU)\b(?:{choices})\b")
@@ -226,24 +232,27 @@ def _propose(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return F.when(text.rlike(f"[{recognizer.needs}]"), let(F.split(cut, _CUT), proposal))
 
 
-def _locate(proposal: Column) -> Column:
+def _locate(text: Column, proposal: Column) -> Column:
     """Give each valid match its position and score, as a struct that sorts by start and rank."""
-    parts, reach = proposal.parts, F.lit(_CONTEXT_CHARS)
 
     def score(nearby: Column) -> Column:
         support = F.rlike(nearby, proposal.context).cast("int") * _SUPPORT
         doubt = F.rlike(nearby, _any_word(_CONTRARY_WORDS)).cast("int") * _DOUBT
         return F.round(F.least(proposal.score + support - doubt, F.lit(1.0)), 2)
 
-    def span(starts: Column, i: Column) -> Column:
-        nearby = F.concat_ws(" ", F.right(parts[i - 1], reach), F.left(parts[i + 1], reach))
+    def span(wide: Column, start: Column, end: Column) -> Column:
+        before = _between(wide, F.greatest(start - _CONTEXT_CHARS, F.lit(0)), start)
+        nearby = F.concat_ws(" ", before, _between(wide, end, end + _CONTEXT_CHARS))
         return F.struct(
-            starts[i].alias("start"),
+            start.alias("start"),
             proposal.rank.alias("rank"),
-            starts[i + 1].alias("end"),
+            end.alias("end"),
             proposal.kind.alias("kind"),
             let(nearby, score).alias("score"),
         )
 
-    starts = running(F.transform(parts, lambda part: F.length(part)), lambda a, b: a + b)
-    return let(starts, lambda bound: F.transform(proposal.valid, lambda i: span(bound, i)))
+    def spans(wide: Column) -> Column:
+        starts = running(F.transform(proposal.parts, lambda part: F.length(part)), lambda a, b: a + b)
+        return let(starts, lambda bound: F.transform(proposal.valid, lambda i: span(wide, bound[i], bound[i + 1])))
+
+    return let(F.encode(text, "UTF-32"), spans)

@@ -67,6 +67,20 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert {row.text: [(span.kind, span.score) for span in row.spans] for row in found} == cases
 
 
+def test_context_reaches_forty_characters_across_neighbouring_matches(spark):
+    # The numbers are made up for this test.
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: <SSN>, <SSN>",
+        "phone 212-555-0100 or 212-555-0101": "phone <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "212-555-0100 or 212-555-0101 by phone": "<LOCAL_PHONE> or <LOCAL_PHONE> by phone",
+        f"é SSN 123-45-6789{'😀' * 25}234-56-7890": f"é SSN <SSN>{'😀' * 25}<SSN>",
+        f"é SSN 123-45-6789{'😀' * 26}234-56-7890": f"é SSN <SSN>{'😀' * 26}234-56-7890",
+        f"123-45-6789{'😀' * 25}234-56-7890 SSN é": f"<SSN>{'😀' * 25}<SSN> SSN é",
+        f"123-45-6789{'😀' * 26}234-56-7890 SSN é": f"123-45-6789{'😀' * 26}<SSN> SSN é",
+    }
+    assert_rows(mask_personal_data(documents(spark, cases)).select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_masking_replaces_spans_and_nothing_else(spark):
     cases = {text: text for text in ODD_TEXTS} | {
         "\ufeff😀 jo@example.com\ufeff and 4111-1111-1111-1111": "\ufeff😀 <EMAIL>\ufeff and <CARD>",
