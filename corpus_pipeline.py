@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillcast.llm.bpe import Tokenizer, encode_texts
+from rillcast.llm.bpe import Tokenizer, decode_tokens, encode_texts
 from rillcast.llm.jaccard import drop_near_duplicates
 from rillcast.llm.mixing import mix_sources
 from rillcast.llm.pii import mask_personal_data
@@ -42,8 +42,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token_ids and their number, n_tokens."""
-    return encode_texts(docs, Tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its token_ids, their number n_tokens, and decoded_sha256, the digest of their decoding."""
+    tokenizer, digest = Tokenizer(), "decoded_sha256"
+    encoded = encode_texts(docs, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    return decode_tokens(encoded, tokenizer, digest).withColumn(digest, F.sha2(digest, 256))
 
 
 STAGES = [

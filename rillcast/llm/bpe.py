@@ -106,11 +106,11 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return docs.withColumn("token_ids", encode(text_or_empty()))
 
 
-def decode_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add or replace ``decoded``, the text of ``token_ids``.
+def decode_tokens(docs: DataFrame, tokenizer: Tokenizer, output: str = "decoded") -> DataFrame:
+    """Add or replace the column ``output``, the text of ``token_ids``.
 
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     decode = batch_function(docs.sparkSession, lambda ids: shared.value.decode(ids), "string", cheap=True)
-    return docs.withColumn("decoded", decode("token_ids"))
+    return docs.withColumn(output, decode("token_ids"))

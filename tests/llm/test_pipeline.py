@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end, and every query on empty tables. The personal data is made up."""
 
+import hashlib
 import os
 from collections import Counter
 
@@ -10,7 +11,8 @@ import corpus_pipeline
 from rillcast.llm import queries
 from rillcast.llm.bpe import Tokenizer
 from tests.builders import frame
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose, with_clashing_columns
+from tests.compare import assert_rows
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
@@ -25,7 +27,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     before = set(os.listdir(shared))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert len([name for name in set(os.listdir(shared)) - before if ".zip" not in name]) == 1
-    assert set(result.columns) == {*docs.columns, "token_ids", "n_tokens"} - {"text"}
+    assert set(result.columns) == {*docs.columns, "token_ids", "n_tokens", "decoded_sha256"} - {"text"}
     uses = result.collect()
     repeats = Counter(use.doc_id for use in uses if use.source is None)
     # Two weights with 0.99 bits of entropy are 0.559 and 0.441, and 0.559 of the 13,303 words left is 74 documents.
@@ -35,6 +37,13 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert text == letter.replace("jo@example.com", "<EMAIL>") and masked.n_chars == len(text)
 
 
+def test_the_last_stage_decodes_its_tokens_to_the_text(spark):
+    texts = [prose(0, 3000), "a<|endoftext|>b", *ODD_TEXTS]
+    docs = documents(spark, texts).withColumnRenamed("source", "decoded")
+    expected = [(n, hashlib.sha256((text or "").encode()).hexdigest(), "web") for n, text in enumerate(texts)]
+    assert_rows(corpus_pipeline.encode(spark, docs, "").select("doc_id", "decoded_sha256", "decoded"), expected)
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, tables_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
