@@ -6,8 +6,9 @@ import pytest
 
 from rillcast.modeling import forests, memory
 from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, REGRESSION, Candidate, Problem
-from rillcast.modeling.frame import cached_training_frame
-from rillcast.modeling.search import search_models
+from rillcast.modeling.frame import FIT, VALIDATION, cached_training_frame
+from rillcast.modeling.metrics import RMSE, AggregateMetric
+from rillcast.modeling.search import leaderboard, search_models
 from rillcast.modeling.weather import SNOW_FEATURES
 from rillcast.plans import models
 
@@ -36,6 +37,13 @@ def prepared(table):
         yield frame
 
 
+@pytest.fixture
+def many_tasks(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    with patch("rillcast.modeling.frame._fitting_tasks", return_value=tasks):
+        yield tasks
+
+
 def test_a_deep_forest_remembers_its_nodes_only_where_memory_allows_and_grows_alike(prepared):
     roomy = search_models(prepared, candidates=[forest(1, 8)]).leader.fitted
     with patch.object(memory, "storage_bytes", return_value=1000):
@@ -102,3 +110,20 @@ def test_with_little_memory_examples_stay_on_disk_and_tree_fits_take_turns_to_th
         assert prepared.examples.storageLevel.useMemory and not frame.examples.storageLevel.useMemory
     assert events == ["start", "end"] * 2
     assert cramped.cards == search_models(prepared, candidates=candidates).cards
+
+
+def test_linear_fits_and_scoring_take_a_task_per_core_while_trees_keep_their_layout(spark, table, many_tasks):
+    candidates, cores = [Candidate(1, LINEAR, {}), forest(2, 2)], spark.sparkContext.defaultParallelism
+    with cached_training_frame(table, "amount", FEATURES) as frame:
+        with (
+            patch.object(Problem, "fit", autospec=True, side_effect=Problem.fit) as fit,
+            patch.object(AggregateMetric, "measure", autospec=True, side_effect=AggregateMetric.measure) as measure,
+        ):
+            search = search_models(frame, candidates=candidates)
+            leaderboard(search)
+        widths = {call.args[1].family: call.args[2].rdd.getNumPartitions() for call in fit.call_args_list}
+        assert widths == {LINEAR: cores, FOREST: many_tasks}
+        assert [call.args[1].rdd.getNumPartitions() for call in measure.call_args_list] == [cores] * 4
+        for card in search.cards:
+            plain = REGRESSION.fit(card.candidate, frame.part(FIT), frame.seed).transform(frame.part(VALIDATION))
+            assert card.validation_score == pytest.approx(RMSE.measure(plain), rel=1e-12)
