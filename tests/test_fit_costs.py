@@ -3,8 +3,10 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 
 from rillcast.modeling import forests, memory
+from rillcast.modeling.boosting import boost_with_early_stop
 from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, REGRESSION, Candidate, Problem
 from rillcast.modeling.frame import FIT, VALIDATION, cached_training_frame
 from rillcast.modeling.metrics import RMSE, AggregateMetric
@@ -127,3 +129,14 @@ def test_linear_fits_and_scoring_take_a_task_per_core_while_trees_keep_their_lay
         for card in search.cards:
             plain = REGRESSION.fit(card.candidate, frame.part(FIT), frame.seed).transform(frame.part(VALIDATION))
             assert card.validation_score == pytest.approx(RMSE.measure(plain), rel=1e-12)
+
+
+def test_an_early_stop_scores_only_the_validation_rows_until_its_curve_is_asked_for(prepared):
+    plain = GBTRegressionModel.evaluateEachIteration
+    with patch.object(GBTRegressionModel, "evaluateEachIteration", autospec=True, side_effect=plain) as evaluate:
+        boosted = boost_with_early_stop(prepared, max_trees=3, depth=1, trees_per_fit=2)
+    assert [call.args[1].count() for call in evaluate.call_args_list] == [prepared.sizes[VALIDATION]] * 2
+    best = boosted.steps[boosted.size - 1]
+    errors = RMSE.measure_each(boosted.transform(prepared.examples), "role", list(prepared.sizes))
+    assert len(boosted.steps) == 3
+    assert [best.fit_rmse, best.validation_rmse, best.holdout_rmse] == pytest.approx(list(errors.values()))
