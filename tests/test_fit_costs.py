@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from rillcast.modeling import forests, memory
 from rillcast.modeling.boosting import boost_with_early_stop
 from rillcast.modeling.candidates import BOOSTED, FOREST, LINEAR, REGRESSION, Candidate, Problem
-from rillcast.modeling.frame import FIT, VALIDATION, cached_training_frame
+from rillcast.modeling.frame import FIT, VALIDATION, cached_training_frame, prepare_training_frame
 from rillcast.modeling.metrics import RMSE, AggregateMetric
 from rillcast.modeling.search import leaderboard, search_models
 from rillcast.modeling.weather import SNOW_FEATURES
@@ -140,3 +140,15 @@ def test_an_early_stop_scores_only_the_validation_rows_until_its_curve_is_asked_
     errors = RMSE.measure_each(boosted.transform(prepared.examples), "role", list(prepared.sizes))
     assert len(boosted.steps) == 3
     assert [best.fit_rmse, best.validation_rmse, best.holdout_rmse] == pytest.approx(list(errors.values()))
+
+
+def test_levels_are_counted_from_the_stored_rows_without_their_fills(table):
+    columns = {
+        "both": "if(a < 5, NULL, b < 20)",
+        "always": "if(a < 5, NULL, true)",
+        "unknown": "boolean(NULL)",
+        "code": "if(a < 5, NULL, string(a))",
+    }
+    rows = table.selectExpr("row_id", "amount", *(f"{value} AS `{name}`" for name, value in columns.items()))
+    frame = prepare_training_frame(rows, "amount", list(columns), categories=["code"], stored=True)
+    assert frame.level_counts() == {"both": 2, "always": 1, "unknown": 0, "code": 45}
