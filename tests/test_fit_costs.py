@@ -152,3 +152,15 @@ def test_levels_are_counted_from_the_stored_rows_without_their_fills(table):
     rows = table.selectExpr("row_id", "amount", *(f"{value} AS `{name}`" for name, value in columns.items()))
     frame = prepare_training_frame(rows, "amount", list(columns), categories=["code"], stored=True)
     assert frame.level_counts() == {"both": 2, "always": 1, "unknown": 0, "code": 45}
+
+
+def test_the_histograms_of_a_level_are_merged_by_a_task_per_core(spark, table, many_tasks):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    before = context.getConf().get("spark.default.parallelism")
+    with cached_training_frame(table, "amount", FEATURES) as frame:
+        REGRESSION.fit(forest(1, 2), frame.part(FIT), frame.seed)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    last_level = tracker.getJobInfo(max(tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))))
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in sorted(last_level.stageIds)[-2:]]
+    assert tasks == [many_tasks, context.defaultParallelism]
+    assert context.getConf().get("spark.default.parallelism") == before
