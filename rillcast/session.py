archive_compaction: count events without extra passes

Symptom: Compaction cached the parsed archive and ran three separate counts around its one write.
Evidence: On 3,000,000 events the query read 12,000,614 rows in 15 stages, with 7 exchanges and 2 cache scans, and took 526 CPU seconds a GB.
Fix: Count events as the write reads them, and compare that with the written files' footers before any day is swapped in. Cache a trigger only when stored days must be picked to join it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 437 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2186 -> 1574 s, shuffle 5.07 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 13.13 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1242 -> 436 MB; with hot keys, at 1 GB of input CPU 557 -> 432 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.16 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -67,6 +67,17 @@ def reducer_per_core(spark: SparkSession) -> Iterator[None]:
             settings.remove(key)
 
 
+@contextmanager
+def footer_counts(spark: SparkSession) -> Iterator[None]:
+    """Count the rows of Parquet files from their footers for the length of a ``with`` block.
+
+    The reader that can do so has no ``_metadata`` column, so pass a session that no other job uses, as a trigger's is.
+    """
+    settings = {"spark.sql.parquet.aggregatePushdown": "true", "spark.sql.sources.useV1SourceList": ""}
+    with session_defaults(spark, settings):
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep a batch on the executors for the length of a ``with`` block."""

@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillcast.functions.times import utc_day
 from rillcast.operators.parsing import EVENT_FIELDS, EVENT_SCHEMA, parse_events
-from rillcast.session import cached
+from rillcast.session import cached, footer_counts
 from rillcast.sources.files import read_csv_archive, stream_options
 from rillcast.sources.topics import EARLIEST, StartingOffsets, Topic, read_topic
 from rillcast.storage.commits import CommitFolder, Delivery
@@ -33,6 +33,22 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return read_csv_archive(spark.read, archive, EVENT_SCHEMA).select(*EVENT_FIELDS)
 
 
+def _write_days(events: DataFrame, path: str) -> dict:
+    """Write a trigger's events to one folder per day, and check that the files hold as many as were read."""
+    spark, seen = events.sparkSession, Observation()
+    counted = events.observe(seen, F.expr("count(*) AS events"))
+    # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
+    counted.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(path)
+    with footer_counts(spark):
+        stored = read_compacted(spark, path).count()
+    # Ahead of a shuffle, Spark observes a repeated task twice and empty input not at all, so a count decides then.
+    if not stored or stored != seen.get["events"]:
+        expected = events.count()
+        if stored != expected:
+            raise RuntimeError(f"compaction stored {stored} of {expected} events")
+    return {"events": stored}
+
+
 def compact_archive(spark: SparkSession, archive: str, table: str, trigger: Trigger = AVAILABLE_NOW) -> Job:
     """Rewrite the archive's many small files as a Parquet table with one folder per UTC day of the events themselves.
 
@@ -45,16 +61,14 @@ def compact_archive(spark: SparkSession, archive: str, table: str, trigger: Trig
     files = commits.files
 
     def rewrite_days(events: DataFrame, path: str) -> dict:
-        arrived = dict(events.groupBy(F.col("event_day").cast("string")).count().collect())
-        day = F.col("event_day").cast("string")
-        touched = day.isin([name for name in arrived if name]) | (day.isNull() & F.lit(None in arrived))
-        earlier = read_compacted(spark, table).where(touched)
-        # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
-        events.unionByName(earlier).hint("rebalance", "event_day").write.partitionBy("event_day").parquet(path)
-        expected, stored = sum(arrived.values()) + earlier.count(), read_compacted(spark, path).count()
-        if stored != expected:
-            raise RuntimeError(f"compaction stored {stored} of {expected} events")
-        return {"events": stored}
+        if not files.names(table):
+            return _write_days(events, path)
+        # The events are needed twice only where stored days must be picked to join them.
+        with cached(events):
+            day = F.col("event_day").cast("string")
+            arrived = [name for (name,) in events.select("event_day").distinct().select(day).collect()]
+            touched = day.isin([name for name in arrived if name]) | (day.isNull() & F.lit(None in arrived))
+            return _write_days(events.unionByName(read_compacted(spark, table).where(touched)), path)
 
     def swap_in() -> None:
         if latest := commits.latest():
@@ -65,8 +79,7 @@ def compact_archive(spark: SparkSession, archive: str, table: str, trigger: Trig
                 files.rename(f"{latest.path}/{day}", f"{table}/{day}")
 
     def compact(events: DataFrame, delivery: Delivery) -> bool:
-        with cached(events):
-            commit = commits.add(partial(rewrite_days, events), delivery)
+        commit = commits.add(partial(rewrite_days, events), delivery)
         swap_in()
         return commit is not None
 
