archive_compaction: summarise days in one aggregation

Symptom: The summary grouped events by file path, sensor and type, then shuffled those groups again for three distinct counts.
Evidence: On 3,000,000 events it took 3 exchanges, 15 MB of shuffle and 59 MB in its largest task. The whole query ran 11 stages, shuffled 82 MB and took 437 CPU seconds a GB.
Fix: Count a day's files by their first rows, so that no path is grouped or shuffled, and aggregate straight by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 437 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.16 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2186 -> 1574 s, shuffle 5.07 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 13.13 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1242 -> 436 MB; with hot keys, at 1 GB of input CPU 557 -> 432 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.16 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -84,17 +84,14 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_events(captured_topic(spark, data_dir, "sensor_topic"), f"{work}/archive", f"{work}/checkpoint").wait()
     compact_archive(spark, f"{work}/archive", f"{work}/table").wait()
 
-    # Counting per file, sensor and type first spares the three distinct counts from expanding every event.
-    stored = read_compacted(spark, f"{work}/table").withColumn("file", F.col("_metadata.file_path"))
-    groups = stored.groupBy("event_day", "file", "id", "type").agg(
-        F.expr("count(*) AS events"), F.expr("count_if(message IS NULL) AS null_messages")
-    )
-    return groups.groupBy("event_day").agg(
-        F.expr("sum(events) AS events"),
+    # Each file has one first row, so files are counted without grouping or shuffling their paths.
+    stored = read_compacted(spark, f"{work}/table")
+    return stored.groupBy("event_day").agg(
+        F.expr("count(*) AS events"),
         F.expr("count(DISTINCT id) AS sensors"),
         F.expr("count(DISTINCT type) AS types"),
-        F.expr("sum(null_messages) AS null_messages"),
-        F.expr("count(DISTINCT file) AS n_files"),
+        F.expr("count_if(message IS NULL) AS null_messages"),
+        F.expr("count_if(_metadata.row_index = 0) AS n_files"),
     )
 
 

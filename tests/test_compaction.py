@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Observation
 
 from rillcast.operators.parsing import EVENT_FIELDS, parse_events
+from rillcast.plans.tables import archive_compaction
+from rillcast.session import session_defaults
 from rillcast.sources.topics import open_topic
 from rillcast.streaming.archive import archive_events, compact_archive, read_compacted
 from rillcast.streaming.jobs import JobFailed
-from tests.builders import at, send
+from tests.builders import at, records, send
 from tests.compare import assert_rows, rows_of
 from tests.costs import count_plans, losing_a_file, spark_jobs
 
@@ -75,3 +77,23 @@ def test_a_task_that_is_observed_twice_does_not_fail_the_compaction(spark, table
     with patch.object(Observation, "get", {"events": 2}):
         compact(LINE).wait()
     assert read_compacted(spark, table).count() == 1
+
+
+def test_the_summary_counts_odd_events_and_every_file_of_a_day_in_two_shuffles(spark, tmp_path, capsys):
+    records(spark, ODD_LINES).write.parquet(f"{tmp_path}/sensor_topic.parquet")
+    with session_defaults(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        days = archive_compaction(spark, str(tmp_path))
+    days.explain()
+    expected = [
+        (None, 3, 2, 0, 3, 2),
+        (at().date(), 3, 2, 2, 0, 2),
+        (at(days=-9).date(), 1, 1, 0, 1, 1),
+        (at(days=1).date(), 1, 1, 1, 0, 1),
+    ]
+    assert_rows(days, expected)
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_an_empty_topic_has_no_days(spark, tmp_path):
+    records(spark, []).write.parquet(f"{tmp_path}/sensor_topic.parquet")
+    assert_rows(archive_compaction(spark, str(tmp_path)), [])
