sensor_line_quarantine: count records without extra passes

Symptom: Each trigger scanned its cached batch twice only to count it, then counted both written tables back row by row.
Evidence: On 3,000,000 records the query read 6,065,180 rows in 12 stages, with 4 cache scans and 4 exchanges, and took 283 to 301 CPU seconds a GB over five runs.
Fix: Count records and faults as the first write reads them, and compare those counts with the written files' footers before each commit. Table.merge now also takes the expected count as a function.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 303 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 1.65 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1256 -> 1253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.79 -> 9.91 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 284 -> 336 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 1.65 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,9 @@ from rillcast.storage.commits import COMMIT, CommitFolder, Delivery
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# A number of rows, or a function that tells it once they have been written.
+RowCount = int | Callable[[], int]
+
 
 def last_write(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine stored rows so that each key's newest commit wins. Null matches null."""
@@ -40,7 +43,7 @@ class Table:
         self._combine = combine
         self._max_commits = max_commits
 
-    def merge(self, changes: DataFrame, delivery: Delivery | None = None, expect_rows: int | None = None) -> bool:
+    def merge(self, changes: DataFrame, delivery: Delivery | None = None, expect_rows: RowCount | None = None) -> bool:
         """Store ``changes``, already combined among themselves. Return False for a repeated delivery.
 
         With ``expect_rows``, the written files are counted, and committed only if they hold that many rows.
@@ -78,14 +81,19 @@ class Table:
         return rows.select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, earlier: list[_Part], delivery: Delivery | None = None, expect_rows: int | None = None
+        self,
+        rows: DataFrame,
+        earlier: list[_Part],
+        delivery: Delivery | None = None,
+        expect_rows: RowCount | None = None,
     ) -> bool:
         def write(path: str) -> dict:
             rows.write.parquet(path)
             if expect_rows is not None:
-                stored = self._spark.read.schema(rows.schema).parquet(path).count()
-                if stored != expect_rows:
-                    raise RuntimeError(f"{self._commits.root} was to get {expect_rows} rows, not {stored}")
+                expected = expect_rows() if callable(expect_rows) else expect_rows
+                stored = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+                if stored != expected:
+                    raise RuntimeError(f"{self._commits.root} was to get {expected} rows, not {stored}")
             return {"schema": rows.schema.jsonValue(), "size": self._commits.files.size(path), "earlier": earlier}
 
         return self._commits.add(write, delivery) is not None

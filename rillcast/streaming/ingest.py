@@ -1,16 +1,16 @@
 """Jobs that load rows into tables and sort them on the way: sound from faulty, training from holdout."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillcast.operators.parsing import EVENT_FIELDS, RECORD_ID, check_lines
 from rillcast.operators.splitting import HOLDOUT, SEED, TRAIN, WEIGHTS, split_train_holdout
 from rillcast.operators.weather import check_weather
-from rillcast.session import cached
+from rillcast.session import cached, footer_counts
 from rillcast.sources.files import WEATHER_SCHEMA, read_csv_stream
 from rillcast.storage.commits import Delivery
 from rillcast.storage.tables import Table
@@ -21,14 +21,19 @@ log = logging.getLogger(__name__)
 
 
 def _store_both(
-    checked: DataFrame, accepted: tuple[Table, DataFrame], rejected: tuple[Table, DataFrame], delivery: Delivery | None
+    tally: Callable[[], dict[str, int]],
+    accepted: tuple[Table, DataFrame],
+    rejected: tuple[Table, DataFrame],
+    delivery: Delivery | None,
 ) -> None:
-    """Append the two parts of a cached batch to their tables, provided that what is stored adds up to the batch."""
+    """Append the two parts of a cached batch to their tables, provided that what is stored adds up to the batch.
+
+    ``tally`` tells the batch's ``total`` and ``faults``. It is asked only after a part has been written.
+    """
     (accepted_table, sound), (quarantine, faulty) = accepted, rejected
-    total, faults = checked.count(), faulty.count()
-    quarantine.merge(faulty, delivery, expect_rows=faults)
-    accepted_table.merge(sound, delivery, expect_rows=total - faults)
-    log.info("rejected %d of %d rows", faults, total)
+    quarantine.merge(faulty, delivery, expect_rows=lambda: tally()["faults"])
+    if accepted_table.merge(sound, delivery, expect_rows=lambda: tally()["total"] - tally()["faults"]):
+        log.info("rejected %(faults)d of %(total)d rows", tally())
 
 
 def quarantine_lines(
@@ -37,10 +42,13 @@ def quarantine_lines(
     """Append sound sensor events to one table, and faulty records with their raw bytes and reason to another."""
 
     def sort(batch: DataFrame, delivery: Delivery) -> bool:
-        with cached(batch):
-            sound = batch.where("reason IS NULL").select(*RECORD_ID, *EVENT_FIELDS)
-            faulty = batch.where("reason IS NOT NULL").select(*RECORD_ID, "raw.*", "reason")
-            _store_both(batch, (accepted, sound), (quarantine, faulty), delivery)
+        with cached(batch), footer_counts(batch.sparkSession):
+            # Whichever part is written first counts the whole batch on its way.
+            seen = Observation()
+            counted = batch.observe(seen, F.expr("count(*) AS total"), F.expr("count(reason) AS faults"))
+            sound = counted.where("reason IS NULL").select(*RECORD_ID, *EVENT_FIELDS)
+            faulty = counted.where("reason IS NOT NULL").select(*RECORD_ID, "raw.*", "reason")
+            _store_both(lambda: seen.get, (accepted, sound), (quarantine, faulty), delivery)
         return True
 
     return write_batches(check_lines(records), sort, "append", checkpoint, trigger)
@@ -51,7 +59,9 @@ def quarantine_weather(rows: DataFrame, passed: Table, quarantine: Table, delive
     with cached(check_weather(rows)) as checked:
         plausible = checked.where("size(rules) = 0").drop("raw", "rules")
         faulty = checked.where("size(rules) > 0").select("raw.*", "rules")
-        _store_both(checked, (passed, plausible), (quarantine, faulty), delivery)
+        # An Observation in the caller's own session would keep MLlib from serialising its models afterwards.
+        counts = {"total": checked.count(), "faults": faulty.count()}
+        _store_both(lambda: counts, (passed, plausible), (quarantine, faulty), delivery)
 
 
 def ingest_weather(
